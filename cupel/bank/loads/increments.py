@@ -41,7 +41,8 @@ def silver_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def transactions_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the next delivery's unseen transactions into silver; sending it again adds nothing."""
-    table = KeyedTable(Workspace.create(spark, "insert").table(TRANSACTIONS.name), ["txn_id"])
+    name = Workspace.create(spark, "insert").table(TRANSACTIONS.name)
+    table = KeyedTable(name, ["txn_id"], unique_deliveries=True)
     first = TRANSACTIONS.silver(spark, data_dir).withColumn("load_no", F.lit(1))
     second = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS).withColumn("load_no", F.lit(2))
     for delivery in (first, second, second):
@@ -56,7 +57,7 @@ def transactions_merge_corrections(spark: SparkSession, data_dir: str) -> DataFr
     A corrected transaction keeps its surrogate key. The delivery is then merged once more, to no effect.
     """
     name = Workspace.create(spark, "merge").table(TRANSACTIONS.name)
-    table = KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"])
+    table = KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
     table.merge(TRANSACTIONS.silver(spark, data_dir))
     delivery = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS)
     actions = table.merge(delivery).select("txn_id", MERGE_ACTION)

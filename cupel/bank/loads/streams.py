@@ -34,7 +34,8 @@ def land_postings(spark: SparkSession, source: str, bronze: str, pace: Pace) ->
 def refine_postings(spark: SparkSession, source: str, table: str, pace: Pace) -> StreamingQuery:
     """Clean arriving postings into ``table``, keeping the first row of each id however late its repeats come."""
     rules = chain_of(TRANSACTIONS.as_landed, *TRANSACTIONS.rules())
-    asset = SilverAsset(source, table, rules=rules, write_mode="insert_new", keyed=KeyedTable(table, ["txn_id"]))
+    keyed = KeyedTable(table, ["txn_id"], unique_deliveries=True)
+    asset = SilverAsset(source, table, rules=rules, write_mode="insert_new", keyed=keyed)
     return stream_silver(spark, asset, POSTING_SCHEMA, pace)
 
 
@@ -62,7 +63,7 @@ def monitor_settlements(spark: SparkSession, source: str, table: str, pace: Pace
         "outlier_rate_rows": ~F.col("fx_rate").between(*standards.FX_RATE_RANGE),
     }
     dated = rows.withColumn("settled_on", F.col("settled_at").cast("date"))
-    return stream_counts(dated, counted, KeyedTable(table, ["settled_on"], shards=1), pace)
+    return stream_counts(dated, counted, KeyedTable(table, ["settled_on"], unique_deliveries=True, shards=1), pace)
 
 
 def check_postings(accounts: DataFrame, source: str, outputs: RoutedFolder, pace: Pace) -> StreamingQuery:

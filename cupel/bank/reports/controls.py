@@ -56,8 +56,9 @@ def postings_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     with_state = attach_state_before(
         timed(TRANSACTIONS.silver(spark, data_dir)),
         states,
-        ["account_id"],
-        UPDATE_ORDER,
+        keys=["account_id"],
+        order=UPDATE_ORDER,
+        event_id="txn_id",
         events_like=timed(TRANSACTIONS.standardize(TRANSACTIONS.landed(spark, data_dir))),
     )
     return with_state.where(F.col("state.status") == "Closed").select(

@@ -41,5 +41,7 @@ def date_in_format(text: Column, pattern: str) -> Column:
     if len(set(fields)) < len(fields) or not set(_DATE_FIELDS) <= set(fields) <= set(_FIELD_DIGITS):
         return F.try_to_date(text, pattern)
     shape = "".join(_FIELD_DIGITS.get(piece) or re.escape(piece) for piece in pieces)
-    parts = [F.substring(text, pattern.index(field) + 1, len(field)) for field in _DATE_FIELDS]
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *parts).try_cast("date"))
+    iso = text
+    if pattern.partition(" ")[0] != "yyyy-MM-dd":
+        iso = F.concat_ws("-", *(F.substring(text, pattern.index(field) + 1, len(field)) for field in _DATE_FIELDS))
+    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("date"))

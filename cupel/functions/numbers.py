@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 WHOLE_NUMBER_TYPES = frozenset({"byte", "tinyint", "short", "smallint", "int", "integer", "long", "bigint"})
 
-_NOT_OF_A_NUMBER = "[^0-9.-]+"
+_NOT_OF_A_NUMBER = "[^0-9.-]"
 _WITH_FRACTION = r"^(?<sign>-?)(?=\.?[0-9])(?<whole>[0-9]*)\.[0-9]*$"
 
 

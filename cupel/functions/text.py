@@ -15,7 +15,7 @@ def empty_to_null(text: Column) -> Column:
 
 def digits_of(text: Column) -> Column:
     """The ASCII digits of ``text``, such as a phone number without its punctuation."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    return F.regexp_replace(text, "[^0-9]", "")
 
 
 def match_key(
@@ -30,7 +30,7 @@ def match_key(
     Punctuation is everything but ASCII letters, digits, ``_`` and white space, so accented
     letters vanish with it.
     """
-    edits = [(remove_punctuation, r"[^\w\s]+", ""), (collapse_spaces, r"\s{2,}|[\s&&[^ ]]", " ")]
+    edits = [(remove_punctuation, r"[^\w\s]", ""), (collapse_spaces, r"\s{2,}|[\s&&[^ ]]", " ")]
     for wanted, pattern, replacement in edits:
         if wanted:
             text = F.regexp_replace(text, pattern, replacement)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions import column
 from cupel.operators.rows import deduplicate, newest_first
-from cupel.operators.skew import scatter
 from cupel.operators.timeline import Timeline
 
 
@@ -62,30 +61,33 @@ def attach_state_before(
     states: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    event_id: str,
     *,
     events_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An as-of join: give each event the last row of ``states`` from before it, as a struct ``state``.
+    """An as-of join: give each event the last row of ``states`` from before it, as the struct ``state``.
 
-    ``order`` sorts a key's states. Its first column is the time, which ``events`` have too; a
-    state of the event's own time does not count, and one without a time holds from the start.
-    An event without a time has no state. Both sides go down one timeline, so the work is linear in each. ``events_like`` is a cheaper
+    ``order`` sorts a key's states. Its first column is the time, which ``events`` have too. A
+    state of the event's own time does not count, a state without a time holds from the start,
+    and an event without a time has no state.
+
+    Both sides go down one timeline, so the work is linear in each. ``events_like`` is a cheaper
     table that is spread as ``events`` is, from which to choose the slices of hot keys.
     """
     time, tie_break = order[0], order[1:]
     shared = [column(name) for name in (*keys, time)]
     details = F.struct(*(column(name) for name in states.columns if name not in keys))
-    state_rows = states.select(*shared, F.lit(1).alias("_turn"), *map(column, tie_break), details.alias("_state"))
+    state_rows = states.select(*shared, F.lit(0).alias("_turn"), *map(column, tie_break), details.alias("_state"))
+    # Negative turns put events before the states of their time. They differ by event, so that a
+    # slice can end among the events of one time.
+    event_turn = -1 - F.pmod(F.hash(column(event_id)), F.lit(1 << 30))
 
-    def interleave(rows: DataFrame) -> DataFrame:
-        # Negative turns put events before the states of their time, and scatter the events of
-        # one time so that a slice can end among them.
-        turn = -1 - scatter(rows, 1 << 30)
-        event_rows = rows.select(*shared, turn.alias("_turn"), F.struct("*").alias("_event"))
+    def interleaved(rows: DataFrame) -> DataFrame:
+        event_rows = rows.select(*shared, event_turn.alias("_turn"), F.struct("*").alias("_event"))
         return event_rows.unionByName(state_rows, allowMissingColumns=True)
 
-    merged = interleave(events)
-    like = merged if events_like is None else interleave(events_like)
+    merged = interleaved(events)
+    like = merged if events_like is None else interleaved(events_like)
     timeline = Timeline.over(like, keys, [time, "_turn", *tie_break])
     answered = timeline.earlier(merged, {"state": F.col("_state")}, sources=state_rows)
     return answered.where(F.col("_turn") < 0).select("_event.*", "state")

@@ -24,7 +24,7 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _SALT = "_cupel_salt"
 
 
@@ -53,16 +53,6 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
-def scatter(df: DataFrame, ways: Column | int) -> Column:
-    """A number from 0 to ``ways - 1`` that spreads the rows of ``df``, even those of one key.
-
-    A retried task must number its rows the same way, so this is a hash and no random number.
-    The partition's number takes part in it to separate exact copies.
-    """
-    content = [column(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(ways))
-
-
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is not worth splitting."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
@@ -115,7 +105,11 @@ def lookup(
     hot = find_hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return attach(facts, details, keys, match_nulls=match_nulls)
+
+    # A retried task must salt its rows the same way, so the salt is a hash and no random number.
+    # The partition's number takes part in it to separate exact copies.
+    content = [column(stored.name) for stored in facts.schema if isinstance(stored.dataType, AtomicType)]
     salts = F.when(hot.holds(keys), hot.fan_out).otherwise(1)
-    salted = facts.withColumn(_SALT, scatter(facts, salts))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
     repeated = details.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(salted, repeated, [*keys, _SALT], match_nulls=match_nulls).drop(_SALT)

@@ -1,6 +1,6 @@
 """What dropping and deduplicating will cost: lost rows, discarded versions and orphans.
 
-Everything is aggregated before it is joined, so a heavily repeated id weighs on no task.
+Rows are aggregated or salted before they are shuffled, so a heavily repeated id weighs on no one task.
 """
 
 from __future__ import annotations
@@ -37,14 +37,20 @@ def account_for_rows(df: DataFrame, key: str, required: Sequence[str]) -> DataFr
 
 
 def find_conflicts(df: DataFrame, key: str) -> DataFrame:
-    """Each ``id_value`` whose rows disagree, with its rows, its versions and the ``differing_columns``."""
+    """Each ``id_value`` whose rows disagree, with its rows, its versions and the ``differing_columns``.
+
+    Most ids occur once. A count over the key column alone rules them out before any rows are compared.
+    """
 
     def varies(value: Column) -> Column:
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
+    rows = drop_missing(df, [key])
+    occurrences = rows.groupBy(column(key)).agg(F.count("*").alias(_COPIES))
+    repeated = lookup(rows, occurrences, [key]).where(F.col(_COPIES) > 1).drop(_COPIES)
     differing = labels_where({name: varies(column(name)) for name in df.columns if name != key})
     return (
-        _versions(drop_missing(df, [key]))
+        _versions(repeated)
         .groupBy(column(key).alias("id_value"))
         .agg(
             F.sum(_COPIES).alias("row_count"),

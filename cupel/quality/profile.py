@@ -16,26 +16,12 @@ from cupel.functions import column, date_in_format, shape_of
 from cupel.operators.frequent import frequent_values
 from cupel.sources.literals import literal_rows
 
-COLUMN_ID = ["table_name", "column_name"]
-
 # A leading zero marks a code rather than a number, and 18 digits always fit a bigint.
-_INTEGER = r"\A-?(?:0|[1-9][0-9]{0,17})"
+_NUMBER = r"\A-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?\z"
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
 
-def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every value of ``tables`` as text: ``table_name``, ``column_name`` and ``value``, nulls included."""
-
-    def unpivoted(name: str, df: DataFrame) -> DataFrame:
-        values = F.array(*(column(source).cast("string") for source in df.columns))
-        return df.select(F.posexplode(values).alias("position", "value")).select(
-            F.lit(name).alias("table_name"), F.lit(df.columns)[F.col("position")].alias("column_name"), "value"
-        )
-
-    return reduce(DataFrame.union, (unpivoted(name, df) for name, df in tables.items()))
-
-
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts of null, blank, padded, non-ASCII and distinct values, and the greatest length."""
     value = F.col("value")
@@ -47,52 +33,51 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "padded_count": ~is_blank & (F.trim(value) != value),
         "non_ascii_count": F.octet_length(value) > F.length(value),
     }
-    measures = {name: F.sum(F.when(condition, F.col("count"))) for name, condition in counted.items()}
-    measures["distinct_count"] = F.count(value)
-    distinct = cells(tables).groupBy(*COLUMN_ID, "value").count()
-    return _per_column(tables, distinct, measures, max_length=F.max(F.length(value)))
+    counts = {name: F.sum(F.when(condition, F.col("count"))) for name, condition in counted.items()}
+    distinct = _cells(tables).groupBy("column_no", "value").count()
+    return _per_column(tables, distinct, {**counts, "distinct_count": F.count(value)}, max_length=F.max(F.length(value)))
 
 
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of values and a HyperLogLog estimate of the distinct ones. Only sketches are shuffled."""
     # The sketch would skip empty text, so it is given hashes.
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _HLL_BITS))
-    values = cells(tables).where(F.col("value").isNotNull())
-    return _per_column(tables, values, {"value_count": F.count("*"), "distinct_estimate": estimate})
+    return _per_column(tables, _values(tables), {"value_count": F.count("*"), "distinct_estimate": estimate})
 
 
 def suggest_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many trimmed values are integers, numbers and ISO dates, and the first type to fit over half."""
-    value = F.trim("value")
+    text, is_number = F.col("text"), F.col("is_number")
+    # Comparing bytes spares the patterns every value that starts with a letter.
+    could_be_numeric = text < ":"
+    values = _cells(tables).withColumn("text", F.trim("value"))
+    values = values.withColumn("is_number", could_be_numeric & text.rlike(_NUMBER))
     fits = {
-        "integer_count": value.rlike(rf"{_INTEGER}\z"),
-        "number_count": value.rlike(rf"{_INTEGER}(?:\.[0-9]+)?\z"),
-        "date_count": (F.octet_length(value) == 10) & date_in_format(value, "yyyy-MM-dd").isNotNull(),
+        "integer_count": is_number & ~text.contains("."),
+        "number_count": is_number,
+        "date_count": (F.octet_length(text) == 10) & date_in_format(text, "yyyy-MM-dd").isNotNull(),
     }
-    measures = {name: F.count_if(condition) for name, condition in {"value_count": value != "", **fits}.items()}
+    counts = {name: F.count_if(condition) for name, condition in {"value_count": text != "", **fits}.items()}
     majorities = [
         F.when(2 * F.col(count) > F.col("value_count"), type_name)
         for count, type_name in zip(fits, ("bigint", "double", "date"), strict=True)
     ]
-    counts = _per_column(tables, cells(tables), measures)
-    return counts.withColumn("suggested_type", F.coalesce(*majorities, F.lit("string")))
+    return _per_column(tables, values, counts).withColumn("suggested_type", F.coalesce(*majorities, F.lit("string")))
 
 
 def count_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every ``shape`` in which a column's values are written, with its count and its least ``example``."""
-    values = cells(tables).where(F.col("value").isNotNull())
-    return values.groupBy(*COLUMN_ID, shape_of(F.col("value")).alias("shape")).agg(
-        F.count("*").alias("row_count"), F.min("value").alias("example")
-    )
+    shapes = _values(tables).groupBy(shape_of(F.col("value")).alias("shape"), "column_no")
+    return _named(tables, shapes.agg(F.count("*").alias("row_count"), F.min("value").alias("example")))
 
 
 def dominant_values(tables: Mapping[str, DataFrame], share: float = 0.005, error: float = 0.0005) -> DataFrame:
     """Every value that makes up ``share`` of its column's non-null values, and none below ``share - error``."""
-    values = cells(tables).where(F.col("value").isNotNull())
-    summary = frequent_values(values, F.col("value"), top=int(1 / (share - error)) + 1, error=error, by=COLUMN_ID)
-    return summary.select(
-        *COLUMN_ID, F.inline("frequent").alias("key_value", "count_estimate"), F.col("row_count").alias("value_count")
-    ).where(F.col("count_estimate") / F.col("value_count") >= share)
+    top = int(1 / (share - error)) + 1
+    found = frequent_values(_values(tables), F.col("value"), top=top, error=error, by=["column_no"]).select(
+        "column_no", F.inline("frequent").alias("key_value", "count_estimate"), F.col("row_count").alias("value_count")
+    )
+    return _named(tables, found.where(F.col("count_estimate") / F.col("value_count") >= share))
 
 
 def estimate_quantiles(
@@ -106,11 +91,31 @@ def estimate_quantiles(
     return summary.where(F.col("value_count") > 0).select(*groups, "value_count", *named)
 
 
+def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every ``value`` of ``tables`` as text, nulls included, with a ``column_no`` that runs through all tables."""
+    parts, first = [], 0
+    for df in tables.values():
+        values = F.posexplode(F.array(*(column(name).cast("string") for name in df.columns)))
+        parts.append(df.select(values).select(F.col("pos") + first, "col").toDF("column_no", "value"))
+        first += len(df.columns)
+    return reduce(DataFrame.union, parts)
+
+
+def _values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _cells(tables).where(F.col("value").isNotNull())
+
+
+def _named(tables: Mapping[str, DataFrame], results: DataFrame, how: str = "inner") -> DataFrame:
+    """``results`` with their ``column_no`` turned back into the names of the table and the column."""
+    columns = [(table, name) for table, df in tables.items() for name in df.columns]
+    numbered = [(number, *names) for number, names in enumerate(columns)]
+    listed = literal_rows(results.sparkSession, numbered, "column_no int, table_name string, column_name string")
+    return listed.join(results, "column_no", how).drop("column_no")
+
+
 def _per_column(
     tables: Mapping[str, DataFrame], rows: DataFrame, counts: Mapping[str, Column], **others: Column
 ) -> DataFrame:
     """Aggregate ``rows`` by column. A column without rows is reported too, with zero ``counts``."""
-    ids = [(table, name) for table, df in tables.items() for name in df.columns]
-    listed = literal_rows(rows.sparkSession, ids, "table_name string, column_name string")
-    measured = rows.groupBy(*COLUMN_ID).agg(*(value.alias(name) for name, value in {**counts, **others}.items()))
-    return listed.join(measured, COLUMN_ID, "left").fillna(0, list(counts))
+    measured = rows.groupBy("column_no").agg(*(value.alias(name) for name, value in {**counts, **others}.items()))
+    return _named(tables, measured, "left").fillna(0, list(counts))

@@ -47,6 +47,7 @@ class KeyedTable:
     being least. Without them it replaces a stored row from which it differs in ``compare``
     (by default, every column that is not preserved).
     ``preserve``: columns that keep their stored value in an update, such as a surrogate key.
+    ``unique_deliveries``: promises one row per key in each delivery, which spares a deduplication.
     ``shards``: fixed when the table is created; aim at a gigabyte each. By default, one per core.
     """
 
@@ -55,6 +56,7 @@ class KeyedTable:
     sequence_by: Sequence[str] = ()
     compare: Sequence[str] = ()
     preserve: Sequence[str] = ()
+    unique_deliveries: bool = False
     shards: int | None = None
 
     def __post_init__(self) -> None:
@@ -74,8 +76,9 @@ class KeyedTable:
 
         Returns the rows that were written, with their ``merge_action``. Null keys are refused.
         """
-        spark = delivery.sparkSession
-        rows = deduplicate(delivery, self.keys, newest_first(self.sequence_by or self.keys))
+        spark, rows = delivery.sparkSession, delivery
+        if not self.unique_deliveries:
+            rows = deduplicate(delivery, self.keys, newest_first(self.sequence_by))
         if not spark.catalog.tableExists(self.name):
             self._create(rows)
             return self.read(spark).withColumn(MERGE_ACTION, F.lit(INSERTED))
