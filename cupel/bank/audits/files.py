@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import read_table
+from cupel.bank.feeds import BRANCH_FILE_LINES, read_table
 from cupel.bank.standards import SLIP_HEADER
 from cupel.functions import tidy_name
 from cupel.quality.csv_files import classify_lines, compare_headers, count_line_classes
@@ -22,13 +22,13 @@ def account_for_lines(lines: DataFrame, quarantine: str) -> DataFrame:
 
 
 @job
-def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_manifest(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Account for every line of every branch file, and set aside those with the wrong number of fields."""
-    quarantine = Workspace.create(spark, "slips").path("quarantine")
-    return account_for_lines(read_table(spark, data_dir, "branch_file_lines"), quarantine)
+    workspace = workspace or Workspace.create(spark, "slips")
+    return account_for_lines(read_table(spark, data_dir, BRANCH_FILE_LINES), workspace.path("quarantine", "slips"))
 
 
 @job
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect branch files with another header than agreed, whose values reading by position would misplace."""
-    return compare_headers(read_table(spark, data_dir, "branch_file_lines"), [tidy_name(name) for name in SLIP_HEADER])
+    return compare_headers(read_table(spark, data_dir, BRANCH_FILE_LINES), [tidy_name(name) for name in SLIP_HEADER])

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, FEEDS, TRANSACTIONS, chain_of, read_table
+from cupel.bank.feeds import ACCOUNTS, CARD_SETTLEMENTS, FEEDS, LOAN_APPLICATIONS, TRANSACTIONS, chain_of, read_table
 from cupel.errors import MissingColumnsError
+from cupel.matching.references import propose_parents
 from cupel.quality.integrity import account_for_rows, find_conflicts, find_orphans
 from cupel.sources.literals import literal_rows
 
+# Each feed that names a parent, with the parent's feed.
+REFERENCES = [(child, parent) for child in FEEDS for parent in FEEDS if parent.key == child.parent_key]
 # What downstream teams expect of each source.
 EXPECTED_COLUMNS = {
     ACCOUNTS.table: ["account_id", "customer_id"],
     TRANSACTIONS.table: ["txn_id", "currency_raw", "amount_raw", "branch_code"],
-    "card_settlements": ["Settlement_ID", "fee"],
-    "loan_applications": ["application_id", "applicant", "city"],
+    CARD_SETTLEMENTS: ["Settlement_ID", "fee"],
+    LOAN_APPLICATIONS: ["application_id", "applicant", "city"],
 }
 
 
@@ -46,13 +49,22 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = {feed.name: feed.landed(spark, data_dir) for feed in FEEDS}
     orphans = {
         child.name: find_orphans(landed[child.name], child.key, landed[parent.name], parent.key, parent.required)
-        for child in FEEDS
-        for parent in FEEDS
-        if parent.key == child.parent_key
+        for child, parent in REFERENCES
     }
     return _labelled("dataset", orphans)
 
 
+@job
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a parent for each orphaned id that differs from a silver id only in spaces, case or leading zeros."""
+    complete = {feed.name: feed.complete(spark, data_dir) for feed in FEEDS}
+    repairs = {
+        child.name: propose_parents(complete[child.name], complete[parent.name], parent.key)
+        for child, parent in REFERENCES
+    }
+    return _labelled("dataset", repairs)
+
+
 @job
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each source for the columns that are expected of it, and report all that are missing."""
@@ -61,8 +73,8 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             rows = chain_of(("schema_validation", {"required_columns": required}))(read_table(spark, data_dir, table))
         except MissingColumnsError as error:
-            refusal = (False, ",".join(error.columns), None)
-            verdicts[table] = literal_rows(spark, [refusal], "passed boolean, missing_columns string, rows_passed bigint")
+            schema = "passed boolean, missing_columns string, rows_passed bigint"
+            verdicts[table] = literal_rows(spark, [(False, ",".join(error.columns), None)], schema)
         else:
             verdicts[table] = rows.agg(
                 F.lit(True).alias("passed"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cupel.bank import standards
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, TRANSACTIONS, read_table
+from cupel.bank.feeds import ACCOUNTS, CODE_MAPPINGS, TRANSACTIONS, read_table, written_codes
 from cupel.functions import code_of, parse_number
+from cupel.operators.dictionary import audit_dictionary
 from cupel.quality.effects import count_effects
 from cupel.quality.formats import count_date_formats, count_unknown_codes, misread_hazard
 
@@ -41,6 +42,12 @@ def unmapped_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_accounts.union(count_unknown_codes(read_table(spark, data_dir, TRANSACTIONS.table), posting_codes))
 
 
+@job
+def code_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows each entry of the code dictionary maps, and which entries can never apply."""
+    return audit_dictionary(written_codes(spark, data_dir), "text", read_table(spark, data_dir, CODE_MAPPINGS))
+
+
 @job
 def rule_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the account rows that each rule changes, nulls or drops, to review the rules before a release."""

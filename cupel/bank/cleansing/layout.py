@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, Rule, chain_of, read_table
+from cupel.bank.feeds import ACCOUNTS, LOAN_APPLICATIONS, Rule, chain_of, filled, read_table
+from cupel.bank.standards import UNKNOWN_LOCALE
 
 
 def _applications(spark: SparkSession, data_dir: str, columns: list[str], *rules: Rule) -> DataFrame:
-    return chain_of(*rules)(read_table(spark, data_dir, "loan_applications").select("application_id", *columns))
+    return chain_of(*rules)(read_table(spark, data_dir, LOAN_APPLICATIONS).select("application_id", *columns))
 
 
 @job
@@ -42,7 +43,7 @@ def default_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform loan applications to a wider schema by adding constants for the columns that they lack."""
     defaults = {"tier": "basic", "risk_band": 0, "city": "unknown", "customer_id": "none", "remarks": "none"}
     entries = [{"name": name, "default": default} for name, default in defaults.items()]
-    conformed = chain_of(("json_key_default", {"columns": entries}))(read_table(spark, data_dir, "loan_applications"))
+    conformed = chain_of(("json_key_default", {"columns": entries}))(read_table(spark, data_dir, LOAN_APPLICATIONS))
     return conformed.select("application_id", "customer_id", "remarks", "tier", "risk_band", "city")
 
 
@@ -50,7 +51,9 @@ def default_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_collections_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the empty lists and maps of loan applications null, so that missing data has one form."""
     collections = ["tags", "pledges", "attrs"]
-    return _applications(spark, data_dir, collections, ("array_size_validation", {"columns": [*collections, "guarantors"]}))
+    # Only some versions of the form ask for guarantors.
+    rule = "array_size_validation", {"columns": [*collections, "guarantors"]}
+    return _applications(spark, data_dir, collections, rule)
 
 
 @job
@@ -62,6 +65,5 @@ def json_text_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         "prefix": "device",
         "valid_column": "is_valid",
     }
-    undetermined_locale = {"columns": [{"name": "device_locale", "value": "und"}]}
-    rules = ("parse_json", device), ("fill_missing", undetermined_locale)
+    rules = ("parse_json", device), filled(device_locale=UNKNOWN_LOCALE)
     return _applications(spark, data_dir, ["device_json"], *rules).drop("device_json")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.bank import standards
 from cupel.plans.chain import RuleChain, numbered
@@ -29,9 +30,15 @@ def chain_of(*rules: Rule) -> RuleChain:
     return RuleChain.from_config(numbered(*rules))
 
 
-def capped(name: str, bounds: tuple[float, float]) -> Settings:
-    """The ``outlier_capping`` entry that holds column ``name`` within ``bounds``."""
-    return {"name": name, "min": bounds[0], "max": bounds[1]}
+def capped(**bounds: tuple[float, float]) -> Rule:
+    """The rule that holds each named column within its lowest and highest value."""
+    entries = [{"name": name, "min": lowest, "max": highest} for name, (lowest, highest) in bounds.items()]
+    return "outlier_capping", {"columns": entries}
+
+
+def filled(**values: object) -> Rule:
+    """The rule that replaces the nulls of each named column by its value."""
+    return "fill_missing", {"columns": [{"name": name, "value": value} for name, value in values.items()]}
 
 
 @dataclass(frozen=True)
@@ -72,30 +79,40 @@ class Feed:
 
     @property
     def drop_incomplete(self) -> Rule:
-        """The rule that drops rows which lack a required id."""
-        return "null_handling", {"drop_if_null": self.required}
+        """The rule that drops rows which lack a required id. Put first, it is applied by the Parquet scan."""
+        return "null_handling", {"drop_if_empty": self.required}
+
+    @property
+    def version_rules(self) -> list[Rule]:
+        """The rules that clean every complete row, keeping all versions of an id."""
+        return [self.drop_incomplete, self.as_landed, *self.tidy, *self.derive]
 
     def rules(self, key_method: str = "uuid") -> list[Rule]:
-        """All rules from bronze to silver."""
+        """All rules from bronze, or from a Parquet export, to silver."""
         return [
             self.drop_incomplete,
+            self.as_landed,
             *self.tidy,
             ("duplicate_handling", {"unique_keys": [self.key], "order_by": self.columns[1:]}),
             *self.derive,
             ("surrogate_key", {"column": self.surrogate_key, "method": key_method, "keys": [self.key]}),
         ]
 
-    def landed(self, spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-        """The raw rows with empty text as null; ``table`` names another delivery of the same columns."""
-        return chain_of(self.as_landed)(read_table(spark, data_dir, table or self.table))
+    def landed(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The raw rows with empty text as null."""
+        return chain_of(self.as_landed)(read_table(spark, data_dir, self.table))
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Clean the values of landed ``rows`` without dropping any row."""
         return chain_of(*self.tidy, *self.derive)(rows)
 
-    def silver(self, spark: SparkSession, data_dir: str, table: str | None = None, key_method: str = "uuid") -> DataFrame:
-        """The feed's silver rows, one per id, computed lazily from its Parquet export."""
-        return chain_of(*self.rules(key_method))(self.landed(spark, data_dir, table))
+    def complete(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The landed rows that have all required ids."""
+        return chain_of(self.drop_incomplete, self.as_landed)(read_table(spark, data_dir, self.table))
+
+    def silver(self, spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+        """The feed's silver rows, one per id, computed lazily from its export or from a later delivery's ``table``."""
+        return chain_of(*self.rules())(read_table(spark, data_dir, table or self.table))
 
 
 _SNAKE_CASE = "standardize_column_case", {"format": "snake_case"}
@@ -138,11 +155,11 @@ ACCOUNTS = Feed(
     tidy=[("trim_strings", {"columns": ["balance_raw", "currency_raw", "opened_date_raw", "status_raw"]})],
     derive=[
         *_numbers(balance=(standards.BALANCE_NOISE, "double")),
-        ("outlier_capping", {"columns": [capped("balance", standards.BALANCE_RANGE)]}),
+        capped(balance=standards.BALANCE_RANGE),
         _date("opened_date", standards.OPENED_DATE_FORMATS),
         _code("status", standards.ACCOUNT_STATUSES),
         _code("currency", standards.CURRENCIES),
-        ("fill_missing", {"columns": [{"name": "currency", "value": standards.UNKNOWN_CURRENCY}]}),
+        filled(currency=standards.UNKNOWN_CURRENCY),
         _SNAKE_CASE,
     ],
 )
@@ -177,7 +194,7 @@ MARKETING_CALLS = Feed(
     parent_key="customer_id",
     tidy=[
         ("trim_strings", {"columns": ["age_raw", "job_raw", "marital_raw", "education_raw", "balance_raw"]}),
-        ("fill_missing", {"columns": [{"name": name, "value": standards.UNKNOWN} for name in ("job_raw", "marital_raw")]}),
+        filled(job_raw=standards.UNKNOWN, marital_raw=standards.UNKNOWN),
         ("cast_columns", {"column_types": {"day_raw": "date"}}),
     ],
     derive=_numbers(age=(standards.AGE_NOISE, "int"), balance=(standards.BALANCE_NOISE, "double")),
@@ -187,16 +204,31 @@ FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS, MARKETING_CALLS)
 
 NEXT_TRANSACTIONS = "raw_transactions_next"
 ACCOUNT_UPDATES = "raw_account_updates"
+CARD_SETTLEMENTS = "card_settlements"
+LOAN_APPLICATIONS = "loan_applications"
+BRANCH_FILE_LINES = "branch_file_lines"
+CODE_MAPPINGS = "code_mappings"
+
 # Updates of an account follow each other by their time, and then by their order of receipt.
 UPDATE_ORDER = ["changed_at", "record_id"]
 
 
 def account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that names its account and owner, with the values cleaned as an account's are."""
-    landed = ACCOUNTS.landed(spark, data_dir, ACCOUNT_UPDATES)
-    return ACCOUNTS.standardize(chain_of(ACCOUNTS.drop_incomplete)(landed))
+    return chain_of(*ACCOUNTS.version_rules)(read_table(spark, data_dir, ACCOUNT_UPDATES))
 
 
 def settlements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The id and ``columns`` of each card settlement, once. An id repeats only in exact copies."""
-    return read_table(spark, data_dir, "card_settlements").select("settlement_id", *columns).distinct()
+    return read_table(spark, data_dir, CARD_SETTLEMENTS).select("settlement_id", *columns).distinct()
+
+
+def written_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``text`` that the dictionary of codes is meant for, with its ``code_set`` and its ``row_id``."""
+
+    def of(feed: Feed, *code_sets: str) -> DataFrame:
+        columns = [F.col(f"{code_set}_raw").alias(code_set) for code_set in code_sets]
+        rows = read_table(spark, data_dir, feed.table)
+        return rows.unpivot(F.col(feed.key).alias("row_id"), columns, "code_set", "text")
+
+    return of(TRANSACTIONS, "channel").union(of(MARKETING_CALLS, "marital", "education"))

@@ -15,21 +15,26 @@ from cupel.matching.identifiers import blank_placeholders, cluster_by_identifier
 from cupel.matching.linkage import Field, link_records
 from cupel.matching.near_names import near_name_pairs
 from cupel.matching.survivorship import newest_known
-from cupel.operators.rows import drop_missing
 from cupel.operators.skew import lookup
 from cupel.sources.tables import save_table
-from cupel.sources.workspace import Workspace, checkpoint
+from cupel.sources.workspace import Workspace, materialize
 
 CONTACTS = ["email", "phone"]
 # A contact that more ids than this share is a placeholder, not a person's.
 MAX_CONTACT_HOLDERS = 20
 MIN_PHONE_DIGITS = 7
-COMPARED_FIELDS = [Field("first_name", 2), Field("last_name", 2), Field("birth_date"), Field("email", 2), Field("phone")]
+COMPARED_FIELDS = [
+    Field("first_name", close_edits=2),
+    Field("last_name", close_edits=2),
+    Field("birth_date"),
+    Field("email", close_edits=2),
+    Field("phone"),
+]
 
 
 def _identified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer that has an id, standardized."""
-    return standardize_contacts(drop_missing(CUSTOMERS.landed(spark, data_dir), ["customer_id"]))
+    return standardize_contacts(CUSTOMERS.complete(spark, data_dir))
 
 
 def _usable_contacts() -> list[Column]:
@@ -75,12 +80,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_golden_records(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Save one master record per identity cluster, with the newest known value of each field.
 
     The table ``customer_clusters``, saved beside it, leads from every customer id to its master record.
     """
-    workspace = Workspace.create(spark, "golden")
+    workspace = workspace or Workspace.create(spark, "golden")
     rows = _identified_rows(spark, data_dir)
     clusters = save_table(_clusters(rows), workspace.table("customer_clusters"))
     texts = ["first_name", "last_name", *CONTACTS]
@@ -100,18 +105,21 @@ def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def probabilistic_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def probabilistic_customer_matching(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Learn without labels what agreement on each field is worth, and score pairs of customers as one person.
 
     Silver customers are compared if they share an email or a phone, or have the same birth date
     and nearly the same name. Each pair comes with its level of agreement per field, so that a data
     steward can see why it scored as it did. The learned weights are saved as ``match_weights``.
     """
-    people = checkpoint(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir))))
+    workspace = workspace or Workspace.create(spark, "matching")
+    people = materialize(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir))))
     by_contact = pairs_by_identifier(people, CONTACTS, MAX_CONTACT_HOLDERS)
     candidates = by_contact.union(pairs_by_near_name(_names_by_birth_date(people))).distinct()
-    records = checkpoint(blank_placeholders(people, CONTACTS, MAX_CONTACT_HOLDERS))
+    records = materialize(blank_placeholders(people, CONTACTS, MAX_CONTACT_HOLDERS))
     scored, model = link_records(records, candidates, COMPARED_FIELDS)
-    save_table(model.describe(spark), Workspace.create(spark, "matching").table("match_weights"))
+    save_table(model.describe(spark), workspace.table("match_weights"))
     named = scored.withColumnsRenamed({"id_a": "customer_a", "id_b": "customer_b"})
     return named.withColumn("is_match", F.col("match_probability") >= 0.5)

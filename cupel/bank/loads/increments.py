@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, NEXT_TRANSACTIONS, TRANSACTIONS, UPDATE_ORDER, account_updates, chain_of
+from cupel.bank.feeds import (
+    ACCOUNT_UPDATES,
+    ACCOUNTS,
+    NEXT_TRANSACTIONS,
+    TRANSACTIONS,
+    UPDATE_ORDER,
+    account_updates,
+    chain_of,
+    read_table,
+)
 from cupel.bank.loads.landing import TIME_AND_BATCH, parquet_export
 from cupel.operators.changes import compare_versions
 from cupel.operators.history import versions
@@ -21,28 +30,28 @@ ACCOUNT_VALUES = ["customer_id", "balance", "opened_date", "status", "currency"]
 
 
 @job
-def silver_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append two ledger deliveries to silver, each through bronze under its own batch id.
+def silver_append_delivery(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Append two ledger deliveries to silver, each through bronze under its own batch id, and list what they added.
 
     An append never looks at the table, so an id that is in both deliveries ends up twice.
     """
-    workspace = Workspace.create(spark, "append")
-    table = workspace.table(TRANSACTIONS.name)
-    rules = chain_of(TRANSACTIONS.as_landed, *TRANSACTIONS.rules())
+    workspace = workspace or Workspace.create(spark, "append")
+    table, rules = workspace.table("transactions_as_delivered"), chain_of(*TRANSACTIONS.rules())
     batches = {delivery: Batch() for delivery in (TRANSACTIONS.table, NEXT_TRANSACTIONS)}
     for delivery, batch in batches.items():
         bronze = workspace.path("bronze", delivery)
         BronzeAsset(parquet_export(data_dir, delivery), bronze, audit=TIME_AND_BATCH).run(spark, batch)
         SilverAsset(bronze, table, rules=rules, write_mode="append").run(spark)
-    load_no = F.array_position(F.lit([batch.id for batch in batches.values()]), F.col(BATCH_ID))
-    return spark.table(table).select("txn_id", load_no.cast("int").alias("load_no"), "txn_sk")
+    batch_ids = [batch.id for batch in batches.values()]
+    load_no = F.array_position(F.lit(batch_ids), F.col(BATCH_ID)).cast("int").alias("load_no")
+    return spark.table(table).where(F.col(BATCH_ID).isin(batch_ids)).select("txn_id", load_no, "txn_sk")
 
 
 @job
-def transactions_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_insert_new(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Insert the next delivery's unseen transactions into silver; sending it again adds nothing."""
-    name = Workspace.create(spark, "insert").table(TRANSACTIONS.name)
-    table = KeyedTable(name, ["txn_id"], unique_deliveries=True)
+    workspace = workspace or Workspace.create(spark, "insert")
+    table = KeyedTable(workspace.table("transactions_as_first_seen"), ["txn_id"], unique_deliveries=True)
     first = TRANSACTIONS.silver(spark, data_dir).withColumn("load_no", F.lit(1))
     second = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS).withColumn("load_no", F.lit(2))
     for delivery in (first, second, second):
@@ -51,14 +60,15 @@ def transactions_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def transactions_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_merge_corrections(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Merge the next delivery's new, late and corrected transactions into silver, and say what became of each id.
 
     A corrected transaction keeps its surrogate key. The delivery is then merged once more, to no effect.
     """
-    name = Workspace.create(spark, "merge").table(TRANSACTIONS.name)
+    workspace = workspace or Workspace.create(spark, "merge")
+    name = workspace.table("transactions_as_corrected")
     table = KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
-    table.merge(TRANSACTIONS.silver(spark, data_dir))
+    table.insert_new(TRANSACTIONS.silver(spark, data_dir))
     delivery = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS)
     actions = table.merge(delivery).select("txn_id", MERGE_ACTION)
     table.merge(delivery)
@@ -67,30 +77,34 @@ def transactions_merge_corrections(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @job
-def accounts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Keep silver accounts current by upserting each delivery of updates; a late update never beats a newer one.
 
     The last delivery is applied twice, as after a stop, to no effect.
     """
-    name = Workspace.create(spark, "upsert").table(ACCOUNTS.name)
-    table = KeyedTable(name, ["account_id"], sequence_by=UPDATE_ORDER, preserve=["account_sk"])
+    workspace = workspace or Workspace.create(spark, "upsert")
+    table = KeyedTable(
+        workspace.table("current_accounts"), ["account_id"], sequence_by=UPDATE_ORDER, preserve=["account_sk"]
+    )
     with_key = chain_of(("surrogate_key", {"column": "account_sk", "method": "hash", "keys": ["account_id"]}))
     updates = account_updates(spark, data_dir).select("delivery_no", "account_id", *ACCOUNT_VALUES, *UPDATE_ORDER)
     never_updated = [F.lit(None).cast(updates.schema[name].dataType).alias(name) for name in UPDATE_ORDER]
-    table.merge(with_key(ACCOUNTS.silver(spark, data_dir).select("account_id", *ACCOUNT_VALUES, *never_updated)))
+    table.insert_new(with_key(ACCOUNTS.silver(spark, data_dir).select("account_id", *ACCOUNT_VALUES, *never_updated)))
 
-    deliveries = sorted(row.delivery_no for row in updates.select("delivery_no").distinct().collect())
+    numbers = read_table(spark, data_dir, ACCOUNT_UPDATES).select("delivery_no").distinct()
+    deliveries = sorted(number for (number,) in numbers.collect())
     for number in deliveries + deliveries[-1:]:
         table.merge(with_key(updates.where(F.col("delivery_no") == number).drop("delivery_no")))
     return table.read(spark)
 
 
 @job
-def accounts_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_status_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Save the periods in which each account had one owner, status and currency."""
+    workspace = workspace or Workspace.create(spark, "history")
     tracked = ["customer_id", "status", "currency"]
     history = versions(account_updates(spark, data_dir), ["account_id"], "changed_at", tracked, ["record_id"])
-    return save_table(history, Workspace.create(spark, "history").table("account_history"))
+    return save_table(history, workspace.table("account_history"))
 
 
 @job

@@ -1,25 +1,44 @@
-"""Landing the bank's other sources in bronze: the branches' cash slips and the card processor's export."""
+"""Landing the bank's other sources in bronze: the branches' cash slips and the card processor's exports."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import table_path
+from cupel.bank.feeds import BRANCH_FILE_LINES, CARD_SETTLEMENTS, read_table, table_path
 from cupel.bank.loads.medallion import FULL_AUDIT
-from cupel.bank.standards import SLIP_HEADER
-from cupel.plans.bronze import Audit, BronzeAsset
-from cupel.sources.files import FileSource
+from cupel.bank.standards import SLIP_HEADER, SLIP_TYPES
+from cupel.functions import tidy_name
+from cupel.operators.columns import cast_columns, map_names
+from cupel.plans.bronze import BATCH_ID, Audit, Batch, BronzeAsset
+from cupel.sources.files import FileSource, write_parquet
+from cupel.sources.lines import read_by_header
 from cupel.sources.workspace import Workspace
 
 TIME_AND_BATCH = Audit(add_ingest_ts=True, add_batch_id=True)
 
+# The card processor doubles a quote inside a field, and may break a line there.
+SETTLEMENT_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n"}
+# Inference picks the narrowest type that fits one delivery. These fit them all.
+SETTLEMENT_TYPES = {"settlement_id": "bigint", "gross_amount": "double", "fee": "double", "settled_on": "date"}
+
 
 def parquet_export(data_dir: str, table: str) -> FileSource:
     """The Parquet export of one of the bank's tables, as the source of a bronze asset."""
     return FileSource(table_path(data_dir, table), "parquet")
 
 
+def read_settlement_files(spark: SparkSession, source_path: str) -> DataFrame:
+    """The card processor's CSV export, typed by inference. Category codes stay text, to keep their leading zeros."""
+    inferred = FileSource(source_path, options=SETTLEMENT_DIALECT).read(spark, as_text=["category_code"])
+    return cast_columns(inferred, SETTLEMENT_TYPES)
+
+
 def land_branch_slips(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Land a folder of cash slip files with typed numbers and dates, tidy names and audit columns.
 
@@ -30,27 +49,71 @@ def land_branch_slips(spark: SparkSession, source_path: str, target_path: str) -
         target_path,
         options={"infer_schema": False},
         columns=SLIP_HEADER,
-        transformations={
-            "column_types": {"Slip No.": "bigint", "Amount ($)": "double", "Value Date": "date"},
-            "normalize_column_names": "snake_case",
-            "metadata": FULL_AUDIT,
-        },
+        transformations={"column_types": SLIP_TYPES, "normalize_column_names": "snake_case", "metadata": FULL_AUDIT},
+    )
+    asset.run(spark)
+    return asset.output(spark)
+
+
+def archive_branch_files(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
+    """Land the cash slip files as they were written: every field as text, and the header lines too."""
+    asset = BronzeAsset.from_settings(
+        source_path,
+        target_path,
+        options={"header": False, "infer_schema": False},
+        columns=[f"_c{position}" for position in range(len(SLIP_HEADER))],
     )
     asset.run(spark)
     return asset.output(spark)
 
 
+def compare_write_modes(spark: SparkSession, deliveries: Mapping[str, FileSource], folder: str) -> DataFrame:
+    """Land the same ``deliveries`` in turn under each write mode, in new folders under ``folder``.
+
+    One row per ``write_mode`` tells how many rows of each delivery are left, and whether one was ``refused``.
+    """
+
+    def outcome(mode: str) -> DataFrame:
+        batches, refused = {name: Batch() for name in deliveries}, False
+        for name, source in deliveries.items():
+            try:
+                BronzeAsset(source, f"{folder}/{mode}", write_mode=mode, audit=TIME_AND_BATCH).run(spark, batches[name])
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                refused = True
+        counts = [F.count_if(F.col(BATCH_ID) == batch.id).alias(f"{name}_rows") for name, batch in batches.items()]
+        stamps = spark.read.schema(f"{BATCH_ID} string").parquet(f"{folder}/{mode}")
+        return stamps.agg(F.lit(mode).alias("write_mode"), *counts, F.lit(refused).alias("refused"))
+
+    return reduce(DataFrame.union, map(outcome, ("overwrite", "append", "ignore", "error")))
+
+
 @job
-def bronze_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_parquet(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Land the card settlements in bronze, casting a few columns and stamping each row with its load.
 
     Only some processors send a ``terminal_id``; its cast is skipped where it is absent.
     """
+    workspace = workspace or Workspace.create(spark, "settlements")
     asset = BronzeAsset(
-        parquet_export(data_dir, "card_settlements"),
-        Workspace.create(spark, "settlements").path("bronze"),
+        parquet_export(data_dir, CARD_SETTLEMENTS),
+        workspace.path("bronze", CARD_SETTLEMENTS),
         column_types={"category_code": "int", "fee": "double", "settled_at": "date", "terminal_id": "string"},
         audit=TIME_AND_BATCH,
     )
     asset.run(spark)
     return asset.output(spark)
+
+
+@job
+def bronze_ingest_by_header(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Land the branches' cash slips with each value under the column that its own file's header names.
+
+    Some branches swap the desk and the amount, which reading by position cannot notice.
+    """
+    workspace = workspace or Workspace.create(spark, "slips")
+    slips = read_by_header(read_table(spark, data_dir, BRANCH_FILE_LINES), SLIP_HEADER)
+    folder = workspace.path("bronze", "slips_by_header")
+    write_parquet(map_names(cast_columns(slips, SLIP_TYPES), tidy_name), folder)
+    return spark.read.parquet(folder)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.feeds import FEEDS, Feed
+from cupel.errors import AssetError, ConfigError
 from cupel.functions import snake_name
 from cupel.plans.bronze import AUDIT_COLUMNS
 from cupel.plans.chain import numbered
 from cupel.plans.config import Settings
 from cupel.plans.pipeline import read_stages, run_pipeline
-from cupel.sources.workspace import Workspace
+from cupel.sources.workspace import Workspace, checkpoint
+
+logger = logging.getLogger(__name__)
 
 # The feeds double a quote inside a field, so a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -33,8 +37,9 @@ def bronze_settings(feed: Feed, source_path: str, target_path: str) -> Settings:
     }
 
 
-def medallion_config(landing: str, bronze: str, database: str, feeds: Sequence[Feed] = FEEDS) -> dict:
-    """The configuration that loads each feed from ``landing/<feed>`` to ``bronze/<feed>`` to ``database.<feed>``."""
+def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEEDS) -> dict:
+    """The configuration that loads each feed from ``landing/<feed>`` to a bronze folder and a table of its name."""
+    bronze, database = workspace.path("bronze"), workspace.database()
     return {
         "execution": {"order": ["bronze", "silver"]},
         "assets": {
@@ -52,10 +57,36 @@ def medallion_config(landing: str, bronze: str, database: str, feeds: Sequence[F
     }
 
 
+def load_all_feeds(spark: SparkSession, config: Settings) -> DataFrame:
+    """Run ``config``, and report the rows and distinct ids that each asset left in storage."""
+    run_pipeline(spark, config)
+    return measure_outputs(spark, config).drop("is_written")
+
+
+def load_with_restarts(spark: SparkSession, releases: Iterable[Settings], journal: str) -> DataFrame:
+    """Try the ``releases`` of a configuration in turn, each resuming where the last failed, until one finishes.
+
+    Reports what storage held after each ``attempt``. If none finishes, the last one's error is raised.
+    """
+    found, failure = [], ConfigError("there is no configuration to run")
+    for attempt, config in enumerate(releases, start=1):
+        try:
+            run_pipeline(spark, config, journal)
+            failure = None
+        except AssetError as error:
+            logger.warning("attempt %d stopped: %s", attempt, error)
+            failure = error
+        outputs = measure_outputs(spark, config).withColumn("attempt", F.lit(attempt))
+        # Counted now, before the next attempt changes what is stored.
+        found.append(checkpoint(outputs.select("attempt", "layer", "dataset", "is_written", "row_count")))
+        if failure is None:
+            return reduce(DataFrame.union, found)
+    raise failure
+
+
 def load_feed(feed: Feed, landing: str, workspace: Workspace) -> DataFrame:
     """Take one feed from its CSV folder under ``landing`` to silver, and return the table without audit columns."""
-    config = medallion_config(landing, workspace.path("bronze"), workspace.database(), [feed])
-    *_, silver = run_pipeline(workspace.spark, config)
+    *_, silver = run_pipeline(workspace.spark, daily_config(landing, workspace, [feed]))
     return silver.asset.output(workspace.spark).drop(*AUDIT_COLUMNS, *map(snake_name, AUDIT_COLUMNS))
 
 

@@ -13,16 +13,17 @@ from cupel.bank.loads.medallion import bronze_settings
 from cupel.operators.skew import lookup
 from cupel.plans.bronze import BronzeAsset
 from cupel.plans.silver import SilverAsset
-from cupel.quality.quarantine import RoutedFolder, screen
+from cupel.quality.quarantine import REASONS, ROUTE, RoutedFolder, screen
 from cupel.sources.files import FileSource
 from cupel.sources.tables import KeyedTable
-from cupel.sources.workspace import Workspace
+from cupel.sources.workspace import materialize
 from cupel.streaming.assets import stream_bronze, stream_silver
 from cupel.streaming.monitors import stream_counts, stream_routed
 from cupel.streaming.pace import Pace
 
 POSTING_SCHEMA = ", ".join(f"{name} string" for name in TRANSACTIONS.columns)
-UPDATE_SCHEMA = "record_id bigint, changed_at timestamp_ntz, " + ", ".join(f"{name} string" for name in ACCOUNTS.columns)
+ACCOUNT_SCHEMA = ", ".join(f"{name} string" for name in ACCOUNTS.columns)
+UPDATE_SCHEMA = f"record_id bigint, changed_at timestamp_ntz, {ACCOUNT_SCHEMA}"
 SETTLEMENT_SCHEMA = "txn_id string, account_id string, gross_amount double, fx_rate double, settled_at timestamp_ntz"
 
 
@@ -33,7 +34,7 @@ def land_postings(spark: SparkSession, source: str, bronze: str, pace: Pace) ->
 
 def refine_postings(spark: SparkSession, source: str, table: str, pace: Pace) -> StreamingQuery:
     """Clean arriving postings into ``table``, keeping the first row of each id however late its repeats come."""
-    rules = chain_of(TRANSACTIONS.as_landed, *TRANSACTIONS.rules())
+    rules = chain_of(*TRANSACTIONS.rules())
     keyed = KeyedTable(table, ["txn_id"], unique_deliveries=True)
     asset = SilverAsset(source, table, rules=rules, write_mode="insert_new", keyed=keyed)
     return stream_silver(spark, asset, POSTING_SCHEMA, pace)
@@ -41,13 +42,8 @@ def refine_postings(spark: SparkSession, source: str, table: str, pace: Pace) ->
 
 def upsert_accounts(spark: SparkSession, source: str, table: str, pace: Pace) -> StreamingQuery:
     """Keep each account's newest state in ``table``, in whatever order and however often updates arrive."""
-    rules = chain_of(
-        ACCOUNTS.as_landed,
-        ACCOUNTS.drop_incomplete,
-        *ACCOUNTS.tidy,
-        *ACCOUNTS.derive,
-        ("select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *UPDATE_ORDER]}),
-    )
+    stored = "select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *UPDATE_ORDER]}
+    rules = chain_of(*ACCOUNTS.version_rules, stored)
     keyed = KeyedTable(table, ["account_id"], sequence_by=UPDATE_ORDER)
     asset = SilverAsset(source, table, rules=rules, write_mode="merge", keyed=keyed)
     return stream_silver(spark, asset, UPDATE_SCHEMA, pace)
@@ -69,11 +65,11 @@ def monitor_settlements(spark: SparkSession, source: str, table: str, pace: Pace
 def check_postings(accounts: DataFrame, source: str, outputs: RoutedFolder, pace: Pace) -> StreamingQuery:
     """Accept the arriving postings of known accounts and quarantine the rest.
 
-    ``accounts`` are landed account rows; those that would reach silver are known, as of the start.
+    ``accounts`` are raw account rows; those that would reach silver are known, as of the start.
     """
     spark = accounts.sparkSession
     ids = chain_of(ACCOUNTS.drop_incomplete)(accounts).select("account_id").distinct()
-    known = Workspace.create(spark, "known_accounts").keep(ids, "ids").withColumn("is_known", F.lit(True))
+    known = materialize(ids).withColumn("is_known", F.lit(True))
 
     def check(batch: DataFrame) -> DataFrame:
         postings = lookup(chain_of(TRANSACTIONS.as_landed)(batch), known, ["account_id"])
@@ -83,3 +79,9 @@ def check_postings(accounts: DataFrame, source: str, outputs: RoutedFolder, pace
 
     rows = FileSource(source, "parquet").stream(spark, POSTING_SCHEMA, pace.files_per_batch)
     return stream_routed(rows, check, outputs, pace)
+
+
+def checked_postings(spark: SparkSession, outputs: RoutedFolder) -> DataFrame:
+    """Every posting that :func:`check_postings` has written; its ``route`` is its fault, or else ``accepted``."""
+    schema = f"txn_id string, account_id string, amount double, txn_timestamp date, {REASONS} string, {ROUTE} string"
+    return outputs.read(spark, schema).withColumn(ROUTE, F.coalesce(REASONS, ROUTE)).drop(REASONS)

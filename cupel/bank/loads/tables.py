@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,30 +10,66 @@ from pyspark.sql import functions as F
 
 from cupel.bank import standards
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, CUSTOMERS, MARKETING_CALLS, TRANSACTIONS, capped, chain_of, table_path
+from cupel.bank.feeds import (
+    ACCOUNTS,
+    CARD_SETTLEMENTS,
+    CUSTOMERS,
+    LOAN_APPLICATIONS,
+    MARKETING_CALLS,
+    TRANSACTIONS,
+    capped,
+    chain_of,
+    filled,
+    read_table,
+    table_path,
+)
 from cupel.bank.loads.landing import TIME_AND_BATCH, parquet_export
+from cupel.errors import SchemaMismatchError
+from cupel.operators.schema import require_schema
 from cupel.operators.skew import find_hot_keys, lookup
 from cupel.plans.bronze import BronzeAsset
 from cupel.plans.silver import SilverAsset
-from cupel.quality.quarantine import ACCEPTED, QUARANTINED, REASONS, ROUTE, RoutedFolder, screen
+from cupel.sources.literals import literal_rows
 from cupel.sources.tables import save_table
 from cupel.sources.workspace import Workspace
 
+# What the finance team's reports rely on.
+SETTLED_AMOUNTS_SCHEMA = {"settlement_id": "bigint", "account_id": "string", "gross_amount": "double"}
+
+
+def append_settled_amounts(spark: SparkSession, deliveries: Iterable[DataFrame], table: str) -> DataFrame:
+    """Append each delivery that has exactly the declared schema to ``table``, and turn the others away.
+
+    One row per ``attempt`` tells whether it was ``accepted``, each ``problem`` and its ``column_name``
+    (joined by commas if there are several), and the table's ``rows_after`` it.
+    """
+    log = []
+    for attempt, delivery in enumerate(deliveries, start=1):
+        kinds = names = None
+        try:
+            save_table(require_schema(delivery, SETTLED_AMOUNTS_SCHEMA), table, "append")
+        except SchemaMismatchError as refusal:
+            kinds = ",".join(problem.kind for problem in refusal.problems)
+            names = ",".join(problem.column for problem in refusal.problems)
+        rows_after = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+        log.append((attempt, kinds is None, kinds, names, rows_after))
+    schema = "attempt int, accepted boolean, problem string, column_name string, rows_after bigint"
+    return literal_rows(spark, log, schema)
+
 
 @job
-def silver_refine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refine_settlements(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Refine the card settlements into a silver table of complete, distinct rows with plausible numbers."""
-    defaults = [{"name": "merchant_name", "value": standards.UNKNOWN}, {"name": "fx_rate", "value": 1}]
-    bounds = [capped("fx_rate", standards.FX_RATE_RANGE), capped("gross_amount", standards.SETTLED_AMOUNT_RANGE)]
+    workspace = workspace or Workspace.create(spark, "settlements")
     asset = SilverAsset(
-        table_path(data_dir, "card_settlements"),
-        Workspace.create(spark, "settlements").table("settlements"),
+        table_path(data_dir, CARD_SETTLEMENTS),
+        workspace.table("settlements"),
         rules=chain_of(
             ("schema_validation", {"required_columns": ["settlement_id", "account_id", "gross_amount"]}),
             ("null_handling", {"drop_if_null": ["account_id", "gross_amount"]}),
             ("duplicate_handling", {"unique_keys": ["settlement_id"]}),
-            ("fill_missing", {"columns": defaults}),
-            ("outlier_capping", {"columns": bounds}),
+            filled(merchant_name=standards.UNKNOWN, fx_rate=1),
+            capped(fx_rate=standards.FX_RATE_RANGE, gross_amount=standards.SETTLED_AMOUNT_RANGE),
         ),
     )
     asset.run(spark)
@@ -40,23 +77,25 @@ def silver_refine_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def transactions_repeatable_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_repeatable_rebuild(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Rebuild silver transactions with hashed keys, so that tables which depend on them survive a rerun."""
+    workspace = workspace or Workspace.create(spark, "rebuild")
     asset = SilverAsset(
         table_path(data_dir, TRANSACTIONS.table),
-        Workspace.create(spark, "rebuild").table(TRANSACTIONS.name),
-        rules=chain_of(TRANSACTIONS.as_landed, *TRANSACTIONS.rules(key_method="hash")),
+        workspace.table(TRANSACTIONS.name),
+        rules=chain_of(*TRANSACTIONS.rules(key_method="hash")),
     )
     asset.run(spark)
     return asset.output(spark)
 
 
 @job
-def silver_overwrite_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_overwrite_new_schema(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Publish the calls without rules, then redeploy the table with rules that change its columns and types."""
-    first_release = SilverAsset(
-        table_path(data_dir, MARKETING_CALLS.table), Workspace.create(spark, "redeploy").table(MARKETING_CALLS.name)
-    )
+    workspace = workspace or Workspace.create(spark, "redeploy")
+    first_release = SilverAsset(table_path(data_dir, MARKETING_CALLS.table), workspace.table("campaign_calls"))
     new_rules = chain_of(
         ("parse_numeric", {"columns": [{"name": "balance_raw", "out": "balance_raw", "cast_type": "double"}]}),
         ("rename_columns", {"mapping": {"job_raw": "job"}}),
@@ -69,10 +108,12 @@ def silver_overwrite_new_schema(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 @job
-def applications_nested_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def applications_nested_to_silver(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Take the nested loan applications through bronze to a flat table with one row per pledge and lien."""
-    workspace = Workspace.create(spark, "collateral")
-    bronze = BronzeAsset(parquet_export(data_dir, "loan_applications"), workspace.path("bronze"), audit=TIME_AND_BATCH)
+    workspace = workspace or Workspace.create(spark, "collateral")
+    bronze = BronzeAsset(
+        parquet_export(data_dir, LOAN_APPLICATIONS), workspace.path("bronze", LOAN_APPLICATIONS), audit=TIME_AND_BATCH
+    )
     pledge_class = {"name": "pledges_kind", "out": "pledge_class", "mapping": standards.PLEDGE_CLASSES}
     silver = SilverAsset(
         bronze.target,
@@ -84,8 +125,8 @@ def applications_nested_to_silver(spark: SparkSession, data_dir: str) -> DataFra
             ("null_handling", {"drop_if_null": ["customer_id", "pledges"]}),
             ("flatten_json", {}),
             ("normalize_status", {"columns": [pledge_class]}),
-            ("fill_missing", {"columns": [{"name": "pledge_class", "value": standards.UNKNOWN}]}),
-            ("outlier_capping", {"columns": [capped("pledges_worth", standards.PLEDGE_WORTH_RANGE)]}),
+            filled(pledge_class=standards.UNKNOWN),
+            capped(pledges_worth=standards.PLEDGE_WORTH_RANGE),
             ("json_key_default", {"columns": [{"name": "currency", "default": "USD"}]}),
             ("surrogate_key", {"column": "row_sk"}),
         ),
@@ -106,9 +147,9 @@ def applications_nested_to_silver(spark: SparkSession, data_dir: str) -> DataFra
 
 
 @job
-def transactions_attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_attach_keys(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Load a fact table in which each transaction carries the saved keys of its account and that account's owner."""
-    workspace = Workspace.create(spark, "facts")
+    workspace = workspace or Workspace.create(spark, "facts")
     accounts, customers = (
         save_table(feed.silver(spark, data_dir), workspace.table(feed.name)) for feed in (ACCOUNTS, CUSTOMERS)
     )
@@ -119,34 +160,10 @@ def transactions_attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ["customer_id"],
     )
     postings = TRANSACTIONS.silver(spark, data_dir).select("txn_id", "account_id", "amount", "txn_timestamp")
-    busy_accounts = find_hot_keys(TRANSACTIONS.landed(spark, data_dir), ["account_id"])
+    busy_accounts = find_hot_keys(read_table(spark, data_dir, TRANSACTIONS.table), ["account_id"])
     facts = lookup(postings, owned_accounts, ["account_id"], hot=busy_accounts).withColumns(
         {"has_account": F.col("account_sk").isNotNull(), "has_customer": F.col("customer_sk").isNotNull()}
     )
     return save_table(facts, workspace.table("transaction_facts")).select(
         "txn_id", "account_id", "customer_id", "has_account", "has_customer", "account_sk", "customer_sk"
     )
-
-
-@job
-def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all transactions into an accepted table and a quarantine that keeps raw values and reasons."""
-    screened = screen(
-        TRANSACTIONS.standardize(TRANSACTIONS.landed(spark, data_dir)),
-        {
-            "missing_txn_id": F.col("txn_id").isNull(),
-            "missing_account_id": F.col("account_id").isNull(),
-            "bad_amount": F.col("amount").isNull(),
-            "bad_date": F.col("txn_timestamp").isNull(),
-        },
-    )
-    workspace = Workspace.create(spark, "quarantine")
-    outputs = RoutedFolder(workspace.path(TRANSACTIONS.name))
-    outputs.write(screened)
-    accepted, quarantined = (
-        outputs.publish(spark, route, workspace.table(f"{route}_transactions"), screened.schema).select(
-            "txn_id", "account_id", "amount", "txn_timestamp", "txn_type", F.lit(route).alias(ROUTE), REASONS
-        )
-        for route in (ACCEPTED, QUARANTINED)
-    )
-    return accepted.union(quarantined)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,11 +26,13 @@ def _background() -> dict[str, Column]:
 
 
 @job
-def call_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_response_model(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Learn from past calls who subscribes, save the model, and score the later calls with the saved one."""
+    workspace = workspace or Workspace.create(spark, "response")
     calls = MARKETING_CALLS.silver(spark, data_dir).withColumn("label", subscribed())
     features = {**_background(), "age": F.floor(plausible_age() / 5)}
-    model_path = Workspace.create(spark, "response").path("model")
+    # Every fit is saved beside the earlier ones, so that a score can be traced to its model.
+    model_path = workspace.path("models", "call_response", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     fit_probability(calls.where(F.col("day_raw") < TRAINING_END), features, F.col("label")).save(model_path)
     scored = predict(PipelineModel.load(model_path), calls.where(F.col("day_raw") >= TRAINING_END), features, "score")
     return scored.select("call_id", "label", "score")

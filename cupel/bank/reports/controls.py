@@ -45,9 +45,9 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def postings_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions whose account was closed at the start of their day, with the update that says so."""
-    updates = drop_missing(account_updates(spark, data_dir), ["changed_at"]).select("account_id", "status", *UPDATE_ORDER)
+    updates = account_updates(spark, data_dir).select("account_id", "status", *UPDATE_ORDER)
     opening = ACCOUNTS.silver(spark, data_dir).select("account_id", "status")
-    states = updates.unionByName(opening, allowMissingColumns=True)
+    states = drop_missing(updates, ["changed_at"]).unionByName(opening, allowMissingColumns=True)
 
     def timed(postings: DataFrame) -> DataFrame:
         start_of_day = F.col("txn_timestamp").cast(states.schema["changed_at"].dataType)
@@ -59,7 +59,7 @@ def postings_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame
         keys=["account_id"],
         order=UPDATE_ORDER,
         event_id="txn_id",
-        events_like=timed(TRANSACTIONS.standardize(TRANSACTIONS.landed(spark, data_dir))),
+        events_like=timed(TRANSACTIONS.standardize(TRANSACTIONS.complete(spark, data_dir))),
     )
     return with_state.where(F.col("state.status") == "Closed").select(
         "txn_id", "account_id", F.col("changed_at").cast("date").alias("txn_date"), "amount", "state.record_id"

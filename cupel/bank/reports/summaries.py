@@ -42,7 +42,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("call_count"), F.max("day_raw").alias("last_call_date"))
     )
     # Only the ids are needed, so it does not matter which row of a customer survives.
-    customers = CUSTOMERS.landed(spark, data_dir).select("customer_id").dropna().distinct()
+    customers = CUSTOMERS.complete(spark, data_dir).select("customer_id").distinct()
     overview = customers.join(holdings, "customer_id", "left").join(calls, "customer_id", "left")
     return overview.fillna(0, ["account_count", "active_accounts", "txn_count", "call_count"])
 

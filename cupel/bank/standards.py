@@ -5,6 +5,8 @@ OPENED_DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm:ss
 POSTING_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm:ss", "MM/dd/yyyy HH:mm:ss"]
 BIRTH_DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy"]
 SIGN_UP_FORMATS = [*POSTING_TIME_FORMATS, "yyyy-MM-dd"]
+# The ledger was never meant to send these, but they leave no doubt about the date.
+TOLERATED_POSTING_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd HH:mm:ss.SSS"]
 
 # The known spellings of each code, with their standard form.
 ACCOUNT_STATUSES = {"a": "Active", "active": "Active", "c": "Closed", "closed": "Closed"}
@@ -40,8 +42,10 @@ AGE_RANGE = (18, 100)
 
 # What stands for a value that nobody knows.
 UNKNOWN_CURRENCY = "UNKNOWN"
+UNKNOWN_LOCALE = "und"
 UNKNOWN = "Unknown"
 PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 
-# The header that branches are asked to put on their files of cash slips.
+# The header that branches are asked to put on their files of cash slips, and the fields that are not text.
 SLIP_HEADER = ["Slip No.", "Account ID", "tellerName", "Cash__Desk", "Amount ($)", "Value Date", "Memo"]
+SLIP_TYPES = {"Slip No.": "bigint", "Amount ($)": "double", "Value Date": "date"}

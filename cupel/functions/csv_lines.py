@@ -17,3 +17,15 @@ def csv_fields(line: Column) -> Column:
 def csv_field_count(line: Column) -> Column:
     """The number of fields in ``line``."""
     return F.size(csv_fields(line))
+
+
+def csv_value(field: Column) -> Column:
+    """What a field of :func:`csv_fields` holds: its text without quoting, null if it is empty."""
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(field)
+    return F.when(~field.isin("", '""'), unquoted)
+
+
+def is_blank_line(line: Column) -> Column:
+    """Whether ``line`` is empty or holds only ASCII white space."""
+    return line.rlike(r"\A\s*\z")

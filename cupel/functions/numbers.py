@@ -10,13 +10,22 @@ WHOLE_NUMBER_TYPES = frozenset({"byte", "tinyint", "short", "smallint", "int", "
 _NOT_OF_A_NUMBER = "[^0-9.-]"
 _WITH_FRACTION = r"^(?<sign>-?)(?=\.?[0-9])(?<whole>[0-9]*)\.[0-9]*$"
 
+# Full-width digits, the minus sign and two no-break spaces, and the ASCII characters that they stand for.
+_TYPOGRAPHIC, _ASCII = "０１２３４５６７８９−\u00a0\u202f", "0123456789-  "
+_PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# From the first digit to the last. A dot before them belongs to the number unless it ends a word, as in "Cr.70".
+_FIGURES = r"(?s)(?:(?<!\p{L})\.)?[0-9](?:.*[0-9])?"
+_WITH_DECIMAL_POINT = r"\A(?:[0-9]{1,3}(?:[, ][0-9]{3})++|[0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2})?\z"
+_WITH_DECIMAL_COMMA = r"\A(?:[0-9]{1,3}(?:[. ][0-9]{3})++|[0-9]++),[0-9]{1,2}\z"
+_MONEY_OUT = r"\A[^0-9]*[-(]|[0-9][^0-9-]*+-[^0-9]*+\z|(?i)(?<!\p{L})dr(?!\p{L})"
+
 
 def parse_number(text: Column, type_name: str = "double") -> Column:
     """The number left when all but ASCII digits, ``.`` and ``-`` is removed from ``text``.
 
     Malformed leftovers and overflows give null, and a whole-number type drops the fraction.
     There is no locale or accounting logic: ``(100)`` is 100 and ``1.234,56`` is 1.23456.
-    :func:`cupel.quality.formats.misread_hazard` finds such values.
+    :func:`cupel.quality.formats.misread_hazard` finds such values, and :func:`parse_money` reads them.
     """
     number = F.regexp_replace(text, _NOT_OF_A_NUMBER, "")
     if type_name.strip().lower() in WHOLE_NUMBER_TYPES:
@@ -24,6 +33,21 @@ def parse_number(text: Column, type_name: str = "double") -> Column:
     return number.try_cast(type_name)
 
 
+def parse_money(text: Column, type_name: str = "double") -> Column:
+    """The amount that a bookkeeper would read in ``text``, or null if its figures are in no known notation.
+
+    Brackets, a minus on either side and ``Dr`` make it negative. A comma before the last one or two
+    digits is a decimal comma; before three it groups thousands. Currency signs and words are ignored.
+    """
+    written = F.translate(text, _TYPOGRAPHIC, _ASCII)
+    figures = F.regexp_extract(written, _FIGURES, 0)
+    size = F.when(figures.rlike(_WITH_DECIMAL_POINT), F.translate(figures, ", ", "")).when(
+        figures.rlike(_WITH_DECIMAL_COMMA), F.translate(figures, ",. ", ".")
+    )
+    sign = F.when(written.rlike(_MONEY_OUT), "-").otherwise("")
+    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(F.concat(sign, size)).try_cast(type_name)
+
+
 def clamp(value: Column, lower: Column | float, upper: Column | float) -> Column:
     """``value`` held within the bounds. Null stays, NaN becomes ``upper``, a null bound is open."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))

@@ -18,6 +18,11 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def bare_id(text: Column) -> Column:
+    """An id without what spreadsheets and hands do to it: white space, lower case and leading zeros."""
+    return F.regexp_replace(F.upper(text), r"[\s\h]++|(?<![0-9])0+(?=[0-9])", "")
+
+
 def match_key(
     text: Column,
     *,

@@ -11,7 +11,7 @@ this event's. Surprises add up, so a score of 9.2 means ten thousand times less
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import column, is_finite
 from cupel.operators.skew import lookup
-from cupel.sources.workspace import checkpoint
+from cupel.sources.workspace import materialize
 
 # The population counts in each owner's profile as this many events.
 _PRIOR_EVENTS = 2.0
@@ -42,7 +42,7 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
     """
     value = column(amount)
     size = F.when(is_finite(value), F.log1p(F.abs(value)))
-    rows = checkpoint(events.withColumns({"_size": size, "_direction": F.when(value > 0, "in").otherwise("out")}))
+    rows = materialize(events).withColumns({"_size": size, "_direction": F.when(value > 0, "in").otherwise("out")})
 
     terms = {
         f"_{direction}_{power}": F.when(F.col("_direction") == direction, F.col("_size") ** power)
@@ -51,9 +51,9 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
     }
     for habit in habits:
         terms |= {name: F.when(column(habit.name) == choice, 1.0) for name, choice in _tallies(habit).items()}
-    sums = [F.coalesce(F.sum(term), F.lit(0.0)).alias(name) for name, term in terms.items()]
-    population = rows.agg(*sums).first()
-    profiled = lookup(rows, rows.groupBy(column(owner)).agg(*sums), [owner])
+    profiles = materialize(rows.groupBy(column(owner)).agg(*_sums(terms)))
+    population = profiles.agg(*_sums({name: F.col(name) for name in terms})).first()
+    profiled = lookup(rows, profiles, [owner])
 
     expected = F.coalesce(*(F.when(F.col("_direction") == way, _expected_size(way, population)) for way in _DIRECTIONS))
     surprises = {"amount": _amount_surprise(F.col("_expected"))}
@@ -70,6 +70,10 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
     return scored.withColumns({"anomaly_score": sum(parts.values(), F.lit(0.0)), "main_reason": greatest["reason"]})
 
 
+def _sums(terms: Mapping[str, Column]) -> list[Column]:
+    return [F.coalesce(F.sum(term), F.lit(0.0)).alias(name) for name, term in terms.items()]
+
+
 def _tallies(habit: Habit) -> dict[str, str]:
     return {f"_{habit.name}_is_{number}": choice for number, choice in enumerate(habit.choices)}
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import HotKeys, find_hot_keys, lookup, min_hot_rows
-from cupel.sources.workspace import Workspace
+from cupel.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,11 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type. Their direction and repeats do not matter.
     """
-    workspace = Workspace.create(links.sparkSession, "components")
     links = links.toDF("node", "other")
     passes: list[tuple[DataFrame, HotKeys]] = []
     for number in count():
-        links, link_count = _keep_both_ways(links, workspace, f"links_{number}")
+        links, link_count = _keep_both_ways(links)
         if passes and link_count == 0:
             break
         hubs = find_hot_keys(links, ["node"]) if link_count > min_hot_rows(links.sparkSession) else HotKeys()
@@ -41,16 +40,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders, hubs in reversed(passes):
         followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"], hot=hubs)
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = workspace.keep(roots, "roots")
+    roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["leader"]).drop("leader")
 
 
-def _keep_both_ways(links: DataFrame, workspace: Workspace, name: str) -> tuple[DataFrame, int]:
+def _keep_both_ways(links: DataFrame) -> tuple[DataFrame, int]:
     both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
     distinct = links.where(F.col("node") != F.col("other")).select(both_ways).distinct()
     written = Observation()
-    kept = workspace.keep(distinct.observe(written, F.count("*").alias("links")), name)
+    kept = materialize(distinct.observe(written, F.count("*").alias("links")))
     return kept, written.get["links"]
 
 

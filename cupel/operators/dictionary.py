@@ -31,3 +31,27 @@ def map_codes(
     is_mapped = F.col("_entry").isNotNull()
     clean_value = F.when(is_mapped, F.col("_entry.clean_value")).otherwise(F.col("_code"))
     return matched.withColumns({"clean_value": clean_value, "is_mapped": is_mapped}).drop("_code", "_entry")
+
+
+def audit_dictionary(df: DataFrame, source: str, dictionary: DataFrame) -> DataFrame:
+    """Give each entry of ``dictionary`` the ``row_count`` that it would map in :func:`map_codes`, and a ``finding``.
+
+    An entry is ``unreachable`` if its key is null or padded. If an earlier one has the same key, it is
+    ``repeated``, or ``overruled`` where they disagree. Any other is ``used`` or ``unused``.
+    """
+    keys = ["code_set", "_code"]
+    entries = dictionary.withColumn("_code", F.lower("raw_value"))
+    winners = entries.groupBy(*keys).agg(F.min_by(F.struct("entry_id", "clean_value"), "entry_id").alias("_winner"))
+    uses = df.groupBy("code_set", code_of(column(source)).alias("_code")).agg(F.count("*").alias("_uses"))
+    wins = F.col("_winner.entry_id") == F.col("entry_id")
+    finding = (
+        F.when(F.col("_winner").isNull() | (F.col("_code") != F.trim("_code")), "unreachable")
+        .when(wins, F.when(F.col("_uses").isNull(), "unused").otherwise("used"))
+        .when(F.col("_winner.clean_value").eqNullSafe(F.col("clean_value")), "repeated")
+        .otherwise("overruled")
+    )
+    return lookup(entries, winners.join(uses, keys, "left"), keys).select(
+        *map(column, dictionary.columns),
+        finding.alias("finding"),
+        F.coalesce(F.when(wins, F.col("_uses")), F.lit(0)).alias("row_count"),
+    )

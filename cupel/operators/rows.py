@@ -24,6 +24,13 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df
 
 
+def drop_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows in which any of ``columns`` is null or empty text. All-space text is a value."""
+    for name in columns:
+        df = df.where(column(name).cast("string") != "")
+    return df
+
+
 def deduplicate(df: DataFrame, keys: Sequence[str] = (), order_by: Sequence[Column] = ()) -> DataFrame:
     """Keep one whole row per value of ``keys``, null being a value like any other.
 

@@ -24,7 +24,9 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_SLICES_PER_PARTITION = 16
+# Slices are hashed to shuffle partitions, so they must be a good deal smaller than those to spread evenly.
+_SLICES_PER_PARTITION = 4
+_MIN_SLICES = 128
 _SALT = "_cupel_salt"
 
 
@@ -64,7 +66,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     if summary is None:
         return HotKeys()
     spark = df.sparkSession
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     slice_rows = max(min_hot_rows(spark), math.ceil(summary.row_count / slices))
     return HotKeys({key: rows for key, rows in summary.frequent if rows > slice_rows}, slice_rows)
 

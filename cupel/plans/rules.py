@@ -22,7 +22,7 @@ from cupel.operators.history import fill_forward
 from cupel.operators.json_text import expand_json
 from cupel.operators.nested import flatten
 from cupel.operators.outliers import LOWER_BOUND, UPPER_BOUND, cap_at_percentiles
-from cupel.operators.rows import deduplicate, drop_missing
+from cupel.operators.rows import deduplicate, drop_empty, drop_missing
 from cupel.operators.schema import require_columns
 from cupel.plans.config import Settings, configure
 
@@ -102,21 +102,30 @@ def fuzzy_normalize(columns: Sequence[Settings] = (), rules: Settings | None = N
     return _deriving(_entries(lambda name, out: _of_text(name, out, normalize), columns))
 
 
-@rule
-def parse_numeric(columns: Sequence[Settings] = ()) -> Transform:
-    """Read ``{name, out, cast_type}`` as a number, null if malformed. A numeric column is only cast."""
-
+def _reading_numbers(parse: Callable[[Column, str], Column], columns: Sequence[Settings]) -> Transform:
     def entry(name: str, out: str, cast_type: str) -> Derivation:
         def compute(value: Column, source_type: DataType) -> Column:
             if isinstance(source_type, NumericType):
                 return value.try_cast(cast_type)
-            return fn.parse_number(value.cast("string"), cast_type)
+            return parse(value.cast("string"), cast_type)
 
         return Derivation(name, out, compute)
 
     return _deriving(_entries(entry, columns))
 
 
+@rule
+def parse_numeric(columns: Sequence[Settings] = ()) -> Transform:
+    """Read ``{name, out, cast_type}`` as a number, null if malformed. A numeric column is only cast."""
+    return _reading_numbers(fn.parse_number, columns)
+
+
+@rule
+def parse_money(columns: Sequence[Settings] = ()) -> Transform:
+    """Read ``{name, out, cast_type}`` as an amount, minding brackets, trailing signs and decimal commas."""
+    return _reading_numbers(fn.parse_money, columns)
+
+
 @rule
 def parse_date(columns: Sequence[Settings] = ()) -> Transform:
     """Read ``{name, out, formats}`` as a date by the first format that fits, null if none does."""
@@ -212,9 +221,12 @@ def percentile_capping(column: str, by: Sequence[str] = (), lower: float = 0.01,
 
 
 @rule
-def null_handling(drop_if_null: Sequence[str] = ()) -> Transform:
-    """Drop the rows in which any listed column is null or NaN. The columns must exist."""
-    return partial(drop_missing, columns=drop_if_null)
+def null_handling(drop_if_null: Sequence[str] = (), drop_if_empty: Sequence[str] = ()) -> Transform:
+    """Drop the rows that lack a value in any listed column. The columns must exist.
+
+    ``drop_if_null`` counts null and NaN as missing, and ``drop_if_empty`` null and empty text.
+    """
+    return lambda df: drop_empty(drop_missing(df, drop_if_null), drop_if_empty)
 
 
 @rule

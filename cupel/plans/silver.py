@@ -36,7 +36,7 @@ class SilverAsset:
     write_mode: str = "overwrite"
     pinned_types: Mapping[str, str] = field(default_factory=DEFAULT_PINNED_TYPES.copy)
     schema: Mapping[str, str] | None = None
-    table_format: str = "parquet"
+    table_format: str | None = None
     partition_by: Sequence[str] = ()
     keyed: KeyedTable | None = None
 
@@ -46,7 +46,7 @@ class SilverAsset:
             raise ConfigError(f"write_mode must be one of {', '.join(modes)}, not {self.write_mode!r}")
         if (self.write_mode in KEYED_MODES) != (self.keyed is not None):
             raise ConfigError(f"merge settings go with the write modes {' and '.join(KEYED_MODES)}, and only with them")
-        if self.keyed and (self.table_format != "parquet" or self.partition_by):
+        if self.keyed and (self.table_format not in (None, "parquet") or self.partition_by):
             raise ConfigError("a table that is merged into is Parquet and is partitioned by its keys")
 
     @classmethod
@@ -59,7 +59,7 @@ class SilverAsset:
         write_mode: str = "overwrite",
         pin_column_types: Mapping[str, str] | None = None,
         schema: Mapping[str, str] | None = None,
-        table_format: str = "parquet",
+        table_format: str | None = None,
         partition_by: Sequence[str] = (),
         merge: Settings | None = None,
     ) -> SilverAsset:
@@ -72,7 +72,7 @@ class SilverAsset:
             write_mode=write_mode.lower(),
             pinned_types=DEFAULT_PINNED_TYPES if pin_column_types is None else pin_column_types,
             schema=schema,
-            table_format=table_format.lower(),
+            table_format=table_format,
             partition_by=partition_by,
             keyed=None if merge is None else configure(KeyedTable, {**merge, "name": target_table}, "merge"),
         )

@@ -11,19 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import csv_field_count, csv_fields
+from cupel.functions import csv_field_count, csv_fields, is_blank_line
 from cupel.operators.skew import lookup
+from cupel.sources.lines import file_headers
 
 LINE_CLASSES = ("good", "short", "long", "blank")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header_id`` and ``header_text``."""
-    return lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_text")
-    )
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the ``header_fields`` of each line's file and its ``line_class``: header, blank, short, long or good."""
     headers = file_headers(lines).select(
@@ -32,7 +26,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     surplus = F.sign(csv_field_count(F.col("line_text")) - F.col("header_fields")).cast("int")
     line_class = (
         F.when(F.col("line_id") == F.col("header_id"), "header")
-        .when(F.col("line_text").rlike(r"\A\s*\z"), "blank")
+        .when(is_blank_line(F.col("line_text")), "blank")
         .otherwise(F.lit(["short", "good", "long"])[surplus + 1])
     )
     return lookup(lines, headers, ["file_name"]).withColumn("line_class", line_class).drop("header_id")

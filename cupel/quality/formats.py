@@ -55,7 +55,8 @@ def count_unknown_codes(df: DataFrame, known: Mapping[str, Collection[str]]) ->
     )
     # One row per examined column.
     totals = F.broadcast(counts.groupBy("column_name").agg(F.sum("row_count").alias("total")))
-    code_lists = F.map_from_arrays(F.lit(list(known)), F.lit([[code.lower() for code in known[name]] for name in known]))
+    lowered = [[code.lower() for code in codes] for codes in known.values()]
+    code_lists = F.map_from_arrays(F.lit(list(known)), F.lit(lowered))
     return (
         counts.join(totals, "column_name")
         .where(~F.array_contains(code_lists[F.col("column_name")], F.col("code")))

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def start_session(name: str = "cupel", master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "cupel", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session in UTC. Without ``master``, ``spark-submit`` or Spark's own defaults choose where it runs."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ MERGE_ACTION = "merge_action"
 INSERTED, UPDATED = "inserted", "updated"
 
 _SHARD = "_shard"
+_SHARD_OF_FILE = re.compile(f"/{_SHARD}=([0-9]+)/[^/]+$")
 
 
 def save_table(
@@ -25,10 +28,14 @@ def save_table(
     name: str,
     mode: str = "overwrite",
     *,
-    table_format: str = "parquet",
+    table_format: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Save ``df`` under one of Spark's save modes and return the table. An overwrite replaces the schema too."""
+    """Save ``df`` under one of Spark's save modes and return the table. An overwrite replaces the schema too.
+
+    Without a ``table_format`` the table has the session's default one, which in plain Spark is Parquet.
+    """
+    table_format = (table_format or df.sparkSession.conf.get("spark.sql.sources.default")).lower()
     options = {"overwriteSchema": "true"} if (table_format, mode) == ("delta", "overwrite") else {}
     df.write.saveAsTable(name, format=table_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.table(name)
@@ -48,7 +55,8 @@ class KeyedTable:
     (by default, every column that is not preserved).
     ``preserve``: columns that keep their stored value in an update, such as a surrogate key.
     ``unique_deliveries``: promises one row per key in each delivery, which spares a deduplication.
-    ``shards``: fixed when the table is created; aim at a gigabyte each. By default, one per core.
+    ``shards``: fixed when the table is created; aim at a gigabyte each. By default there is one per
+    core, or one per shuffle partition if the session asks for more of those.
     """
 
     name: str
@@ -99,6 +107,18 @@ class KeyedTable:
             _in_shards(changes, extended).drop(MERGE_ACTION).write.insertInto(self.name)
         return changes.drop(_SHARD)
 
+    def compact(self, spark: SparkSession, max_files: int = 1) -> None:
+        """Rewrite as one file each shard that appends have left with more than ``max_files``. No row changes."""
+        stored = self._stored(spark)
+        files = Counter(int(_SHARD_OF_FILE.search(path)[1]) for path in stored.inputFiles())
+        scattered = [shard for shard, count in files.items() if count > max_files]
+        if scattered:
+            gathered = _in_shards(stored, scattered).repartition(self._stored_shard_count(spark), *self._key_columns())
+            gathered.write.insertInto(self.name, overwrite=True)
+
+    def _key_columns(self) -> list[Column]:
+        return [column(name) for name in self.keys]
+
     def _changes(self, rows: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
         def both(names: Sequence[str]) -> list[Column]:
             return [F.struct(*(column(name, side) for name in names)) for side in ("new", "old")]
@@ -121,7 +141,7 @@ class KeyedTable:
         return matched.where(is_new | replaces).select(*values.values()).toDF(*values)
 
     def _create(self, rows: DataFrame) -> None:
-        shards = self.shards or rows.sparkSession.sparkContext.defaultParallelism
+        shards = self.shards or _default_shards(rows.sparkSession)
         (
             self._sharded(rows, shards)
             .write.format("parquet")
@@ -133,7 +153,7 @@ class KeyedTable:
 
     def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
         """``rows`` with one task per shard, numbered by the hash that Spark uses for buckets."""
-        keys = [column(name) for name in self.keys]
+        keys = self._key_columns()
         has_null = F.array_contains(F.array(*(key.isNull() for key in keys)), True)
         refusal = F.raise_error(f"a row for table {self.name} has a null key")
         shard = F.when(has_null, refusal).otherwise(F.pmod(F.hash(*keys), F.lit(shards)))
@@ -152,5 +172,9 @@ class KeyedTable:
         return int(layout["Num Buckets"])
 
 
+def _default_shards(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def _in_shards(rows: DataFrame, shards: Collection[int]) -> DataFrame:
     return rows.where(F.col(_SHARD).isin(sorted(shards)))

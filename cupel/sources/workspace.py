@@ -32,11 +32,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into Parquet files in the shared folder, and read it back.
+
+    This takes longer to start than a checkpoint, but the result is smaller, can be read by column
+    and tells Spark its true size.
+    """
+    folder = Workspace.create(df.sparkSession, "step").root
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Workspace:
-    """A new folder under the shared one, with a database of the same name for one run's tables.
+    """Where a job writes: the folder ``root`` for files and the database ``name`` for tables.
 
-    Nothing in it is removed afterwards, because results are read from it lazily.
+    Name a lasting one to keep tables current from run to run, or :meth:`create` one for a single
+    run. Nothing in it is removed afterwards, because results are read from it lazily.
     """
 
     spark: SparkSession
@@ -45,7 +57,7 @@ class Workspace:
 
     @classmethod
     def create(cls, spark: SparkSession, label: str) -> Workspace:
-        """A workspace that no other run uses; ``label`` makes its name recognizable."""
+        """A workspace under the shared folder that no other run uses; ``label`` makes its name recognizable."""
         name = f"{label}_{uuid.uuid4().hex[:12]}"
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
@@ -62,11 +74,3 @@ class Workspace:
     def table(self, name: str) -> str:
         """The full name of table ``name`` in the workspace's database."""
         return f"{self.database()}.{name}"
-
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and read it back.
-
-        Unlike a checkpoint, the result can be read by column and tells Spark its true size.
-        """
-        df.write.parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,9 @@ from cupel.plans.silver import KEYED_MODES, SilverAsset
 from cupel.sources.files import FileSource
 from cupel.streaming.pace import Pace
 
+# Every batch adds a file to each shard of a table, so the table is compacted after this many.
+BATCHES_PER_COMPACTION = 64
+
 
 def stream_bronze(spark: SparkSession, asset: BronzeAsset, pace: Pace) -> StreamingQuery:
     """Append every new source file to the asset's folder exactly once.
@@ -34,4 +37,10 @@ def stream_silver(spark: SparkSession, asset: SilverAsset, schema: StructType |
     if asset.keyed is None:
         raise ConfigError(f"a streamed silver asset needs the write_mode {' or '.join(KEYED_MODES)}")
     rows = FileSource(asset.source, "parquet").stream(spark, schema, pace.files_per_batch)
-    return pace.start(rows.writeStream.foreachBatch(lambda batch, _: asset.load(batch)))
+
+    def load(batch: DataFrame, number: int) -> None:
+        asset.load(batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            asset.keyed.compact(batch.sparkSession, max_files=BATCHES_PER_COMPACTION // 2)
+
+    return pace.start(rows.writeStream.foreachBatch(load))
