@@ -15,7 +15,8 @@ from cupel.functions import snake_name
 from cupel.plans.bronze import AUDIT_COLUMNS
 from cupel.plans.chain import numbered
 from cupel.plans.config import Settings
-from cupel.plans.pipeline import read_stages, run_pipeline
+from cupel.plans.pipeline import run_pipeline
+from cupel.plans.report import measure_outputs
 from cupel.sources.workspace import Workspace, checkpoint
 
 logger = logging.getLogger(__name__)
@@ -28,7 +29,6 @@ FULL_AUDIT = {"add_ingest_ts": True, "add_batch_id": True, "add_source_file": Tr
 def bronze_settings(feed: Feed, source_path: str, target_path: str) -> Settings:
     """The asset that lands a feed's CSV files as text, with all audit columns."""
     return {
-        "name": feed.name,
         "source_path": source_path,
         "target_path": target_path,
         "options": {**CSV_DIALECT, "infer_schema": False},
@@ -39,27 +39,18 @@ def bronze_settings(feed: Feed, source_path: str, target_path: str) -> Settings:
 
 def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEEDS) -> dict:
     """The configuration that loads each feed from ``landing/<feed>`` to a bronze folder and a table of its name."""
-    bronze, database = workspace.path("bronze"), workspace.database()
-    return {
-        "execution": {"order": ["bronze", "silver"]},
-        "assets": {
-            "bronze": [bronze_settings(feed, f"{landing}/{feed.name}", f"{bronze}/{feed.name}") for feed in feeds],
-            "silver": [
-                {
-                    "name": feed.name,
-                    "source_path": f"{bronze}/{feed.name}",
-                    "target_table": f"{database}.{feed.name}",
-                    "transformations": numbered(*feed.rules()),
-                }
-                for feed in feeds
-            ],
-        },
-    }
+    database, bronze, silver = workspace.database(), [], []
+    for feed in feeds:
+        labels, folder = {"name": feed.name, "id_column": feed.key}, workspace.path("bronze", feed.name)
+        table, rules = f"{database}.{feed.name}", numbered(*feed.rules())
+        bronze.append(labels | bronze_settings(feed, f"{landing}/{feed.name}", folder))
+        silver.append(labels | {"source_path": folder, "target_table": table, "transformations": rules})
+    return {"execution": {"order": ["bronze", "silver"]}, "assets": {"bronze": bronze, "silver": silver}}
 
 
-def load_all_feeds(spark: SparkSession, config: Settings) -> DataFrame:
+def load_all_feeds(spark: SparkSession, config: Settings, journal: str | None = None) -> DataFrame:
     """Run ``config``, and report the rows and distinct ids that each asset left in storage."""
-    run_pipeline(spark, config)
+    run_pipeline(spark, config, journal)
     return measure_outputs(spark, config).drop("is_written")
 
 
@@ -88,25 +79,3 @@ def load_feed(feed: Feed, landing: str, workspace: Workspace) -> DataFrame:
     """Take one feed from its CSV folder under ``landing`` to silver, and return the table without audit columns."""
     *_, silver = run_pipeline(workspace.spark, daily_config(landing, workspace, [feed]))
     return silver.asset.output(workspace.spark).drop(*AUDIT_COLUMNS, *map(snake_name, AUDIT_COLUMNS))
-
-
-def measure_outputs(spark: SparkSession, config: Settings, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per asset of ``config``: whether its output ``is_written``, and its rows and distinct ids."""
-    keys = {feed.name: feed.key for feed in feeds}
-    measured = []
-    for stage in read_stages(config):
-        output = stage.asset.output(spark)
-        labels = [
-            F.lit(stage.layer).alias("layer"),
-            F.lit(stage.asset.name).alias("dataset"),
-            F.lit(stage.position).alias("run_order"),
-            F.lit(output is not None).alias("is_written"),
-        ]
-        if output is None:
-            unknown = F.lit(None).cast("bigint")
-            row = spark.range(1, numPartitions=1).select(*labels, unknown.alias("row_count"), unknown.alias("id_count"))
-        else:
-            ids = F.count_distinct(keys[stage.asset.name])
-            row = output.agg(*labels, F.count("*").alias("row_count"), ids.alias("id_count"))
-        measured.append(row)
-    return reduce(DataFrame.union, measured)

@@ -16,7 +16,6 @@ from pyspark.sql.types import AtomicType
 
 from cupel.errors import ConfigError
 from cupel.functions import column
-from cupel.operators.frequent import frequent_values
 
 HOT_ROWS_SETTING = "spark.cupel.hotKey.minRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -27,6 +26,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # Slices are hashed to shuffle partitions, so they must be a good deal smaller than those to spread evenly.
 _SLICES_PER_PARTITION = 4
 _MIN_SLICES = 128
+# So many rows of the lightest hot key are drawn, which tells its size to within a tenth or so.
+_DRAWS_PER_HOT_KEY = 100
 _SALT = "_cupel_salt"
 
 
@@ -61,14 +62,20 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Scan the key columns once for keys that would take up much of a shuffle partition."""
-    summary = frequent_values(df, fingerprint(keys), top=MAX_HOT_KEYS, error=1 / MAX_HOT_KEYS).first()
-    if summary is None:
-        return HotKeys()
-    spark = df.sparkSession
+    """Scan the key columns once for keys that would take up much of a shuffle partition.
+
+    Only the fingerprints of a random draw are counted, by default of one row in a thousand.
+    """
+    spark, least = df.sparkSession, min_hot_rows(df.sparkSession)
+    share = min(1.0, _DRAWS_PER_HOT_KEY / least)
+    drawn = df.select(*map(column, keys)).sample(fraction=share, seed=0).select(fingerprint(keys).alias("key"))
+    heaviest = drawn.rollup("key").count().orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS)
+    rows = {key: round(count / share) for key, count in heaviest}
+    # A fingerprint is never null, so the null key is the rollup's total.
+    row_count = rows.pop(None, 0)
     slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(min_hot_rows(spark), math.ceil(summary.row_count / slices))
-    return HotKeys({key: rows for key, rows in summary.frequent if rows > slice_rows}, slice_rows)
+    slice_rows = max(least, math.ceil(row_count / slices))
+    return HotKeys({key: count for key, count in rows.items() if count > slice_rows}, slice_rows)
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

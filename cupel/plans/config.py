@@ -29,13 +29,16 @@ _LOCATIONS = ("source_path", "target_path", "target_table")
 def load_config(path: str | Path, variables: Mapping[str, str] | None = None) -> dict[str, Any]:
     """Read a pipeline from a JSON or YAML file, filling ``${name}`` in paths and table names."""
     path = Path(path)
-    text = path.read_text(encoding="utf-8")
     if path.suffix.lower() == ".json":
-        document = json.loads(text)
+        parse, malformed = json.loads, json.JSONDecodeError
     elif yaml is None:
         raise ConfigError(f"reading {path} needs PyYAML; install it or write the configuration as JSON")
     else:
-        document = yaml.safe_load(text)
+        parse, malformed = yaml.safe_load, yaml.YAMLError
+    try:
+        document = parse(path.read_text(encoding="utf-8"))
+    except (OSError, malformed) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
     return _with_variables(document, variables or {})
 
 

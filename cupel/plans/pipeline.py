@@ -20,8 +20,8 @@ from cupel.sources.literals import literal_rows
 logger = logging.getLogger(__name__)
 
 LAYERS = {"bronze": BronzeAsset, "silver": SilverAsset}
-# Settings that only describe an asset to its readers.
-_LABELS = ("asset_type", "description")
+# Settings that only describe an asset, to its readers and in reports.
+_LABELS = ("asset_type", "description", "id_column")
 
 
 class Stage(NamedTuple):
@@ -31,6 +31,7 @@ class Stage(NamedTuple):
     layer: str
     asset: BronzeAsset | SilverAsset
     digest: str
+    id_column: str | None
 
 
 def read_stages(config: Settings) -> list[Stage]:
@@ -46,10 +47,10 @@ def read_stages(config: Settings) -> list[Stage]:
     for position, (layer, settings) in enumerate(configure(layers, config, "pipeline"), start=1):
         if not isinstance(settings, Mapping):
             raise ConfigError(f"{layer} asset {position}: expected settings by name, not {settings!r}")
-        settings = {key: value for key, value in settings.items() if key not in _LABELS}
-        asset = configure(LAYERS[layer].from_settings, settings, f"{layer} asset {settings.get('name', position)}")
-        digest.update(repr(settings).encode())
-        stages.append(Stage(position, layer, asset, digest.hexdigest()))
+        acting = {key: value for key, value in settings.items() if key not in _LABELS}
+        asset = configure(LAYERS[layer].from_settings, acting, f"{layer} asset {settings.get('name', position)}")
+        digest.update(repr(acting).encode())
+        stages.append(Stage(position, layer, asset, digest.hexdigest(), settings.get("id_column")))
     return stages
 
 

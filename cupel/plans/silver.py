@@ -22,7 +22,7 @@ KEYED_MODES = ("insert_new", "merge")
 
 @dataclass(frozen=True)
 class SilverAsset:
-    """Refines the Parquet folder ``source`` into the catalog table ``target``.
+    """Refines the Parquet folder ``source`` into the catalog table ``target``, stored at ``target_path`` if given.
 
     ``pinned_types`` are cast after all rules. If ``schema`` is given, rows with other names or
     types are refused before anything is written. Beside Spark's save modes, ``write_mode`` may be
@@ -38,6 +38,7 @@ class SilverAsset:
     schema: Mapping[str, str] | None = None
     table_format: str | None = None
     partition_by: Sequence[str] = ()
+    target_path: str | None = None
     keyed: KeyedTable | None = None
 
     def __post_init__(self) -> None:
@@ -46,8 +47,8 @@ class SilverAsset:
             raise ConfigError(f"write_mode must be one of {', '.join(modes)}, not {self.write_mode!r}")
         if (self.write_mode in KEYED_MODES) != (self.keyed is not None):
             raise ConfigError(f"merge settings go with the write modes {' and '.join(KEYED_MODES)}, and only with them")
-        if self.keyed and (self.table_format not in (None, "parquet") or self.partition_by):
-            raise ConfigError("a table that is merged into is Parquet and is partitioned by its keys")
+        if self.keyed and (self.table_format not in (None, "parquet") or self.partition_by or self.target_path):
+            raise ConfigError("a table that is merged into is Parquet, partitioned by its keys, placed by the catalog")
 
     @classmethod
     def from_settings(
@@ -61,6 +62,7 @@ class SilverAsset:
         schema: Mapping[str, str] | None = None,
         table_format: str | None = None,
         partition_by: Sequence[str] = (),
+        target_path: str | None = None,
         merge: Settings | None = None,
     ) -> SilverAsset:
         """The asset that an entry of a configuration's silver layer describes."""
@@ -74,6 +76,7 @@ class SilverAsset:
             schema=schema,
             table_format=table_format,
             partition_by=partition_by,
+            target_path=target_path,
             keyed=None if merge is None else configure(KeyedTable, {**merge, "name": target_table}, "merge"),
         )
 
@@ -88,9 +91,8 @@ class SilverAsset:
         if self.keyed:
             self.keyed.merge(cleaned, update=self.write_mode == "merge")
         else:
-            save_table(
-                cleaned, self.target, self.write_mode, table_format=self.table_format, partition_by=self.partition_by
-            )
+            layout = {"table_format": self.table_format, "partition_by": self.partition_by, "path": self.target_path}
+            save_table(cleaned, self.target, self.write_mode, **layout)
 
     def run(self, spark: SparkSession) -> None:
         """Load everything that the source folder holds."""

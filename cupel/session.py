@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 def start_session(
     name: str = "cupel", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC. Without ``master``, ``spark-submit`` or Spark's own defaults choose where it runs."""
+    """A session in UTC with no web page. Without ``master``, ``spark-submit`` or Spark chooses where it runs."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Recording the Python call site of every expression triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -24,7 +25,6 @@ def start_local_session(name: str = "cupel", cores: int = 8, settings: Mapping[s
     """A quiet session on this machine, with one shuffle partition per core."""
     local = {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

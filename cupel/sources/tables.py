@@ -30,13 +30,17 @@ def save_table(
     *,
     table_format: str | None = None,
     partition_by: Sequence[str] = (),
+    path: str | None = None,
 ) -> DataFrame:
     """Save ``df`` under one of Spark's save modes and return the table. An overwrite replaces the schema too.
 
     Without a ``table_format`` the table has the session's default one, which in plain Spark is Parquet.
+    Without a ``path`` the catalog chooses where its files lie.
     """
     table_format = (table_format or df.sparkSession.conf.get("spark.sql.sources.default")).lower()
     options = {"overwriteSchema": "true"} if (table_format, mode) == ("delta", "overwrite") else {}
+    if path:
+        options["path"] = path
     df.write.saveAsTable(name, format=table_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.table(name)
 
