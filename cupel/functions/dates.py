@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # The fixed-width fields of a Spark datetime pattern, with the digits that each can hold.
 _FIELD_DIGITS = {
-    "yyyy": "[0-9]{4}",
+    "yyyy": "(?!0000)[0-9]{4}",
     "MM": "(?:0[1-9]|1[0-2])",
     "dd": "[0-3][0-9]",
     "HH": "(?:[01][0-9]|2[0-3])",

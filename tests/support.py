@@ -1,8 +1,9 @@
-"""Helpers for comparing results."""
+"""Helpers for making inputs and comparing results."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -10,7 +11,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -28,6 +31,20 @@ def frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, schema), DataType.fromDDL(schema))
 
 
+def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write the lines of each named file into ``folder``, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def add_parquet_file(folder: Path, rows: Iterable[Sequence[object]], schema: str) -> None:
+    """Let one more Parquet file arrive in ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Sequence[object], type_name: str = "string") -> list:
     """``expression`` for each of ``values``, which it finds in the column ``value``."""
     rows = frame(spark, [(value,) for value in values], f"value {type_name}")
@@ -51,6 +68,14 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows of ``df`` that its busiest last task holds, out of 32 shuffle partitions."""
+    settings = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
+    with session_settings(df.sparkSession, settings):
+        tasks = Counter(row[-1] for row in df.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Run a block under other session settings."""
