@@ -25,7 +25,10 @@ def _screen_postings(postings: DataFrame) -> DataFrame:
 
 
 def _screened_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _screen_postings(TRANSACTIONS.standardize(TRANSACTIONS.landed(spark, data_dir)))
+    """Every posting with its typed values and its faults. Raw values stay untrimmed, as evidence for the source."""
+    delivered = TRANSACTIONS.landed(spark, data_dir).withColumn("delivered", F.struct("*"))
+    typed = TRANSACTIONS.standardize(delivered).select("delivered.*", "amount", "txn_timestamp", "txn_type")
+    return _screen_postings(typed)
 
 
 def _publish(screened: DataFrame, workspace: Workspace, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -68,6 +69,11 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_plan_scales(df: DataFrame) -> None:
+    """The plan of ``df`` stays in the JVM and pairs no table with all of another."""
+    assert not re.findall("Python|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin", plan_of(df))
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the rows of ``df`` that its busiest last task holds, out of 32 shuffle partitions."""
     settings = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}
