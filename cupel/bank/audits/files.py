@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
 from cupel.bank.feeds import BRANCH_FILE_LINES, read_table
 from cupel.bank.standards import SLIP_HEADER
 from cupel.functions import tidy_name
-from cupel.quality.csv_files import classify_lines, compare_headers, count_line_classes
+from cupel.quality.csv_files import compare_headers, count_line_classes, misshapen_lines
 from cupel.sources.files import write_parquet
-from cupel.sources.workspace import Workspace
-
-
-def account_for_lines(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the short and long ``lines`` to the folder ``quarantine``, and count each file's lines by class."""
-    classified = classify_lines(lines)
-    write_parquet(classified.where(F.col("line_class").isin("short", "long")), quarantine)
-    return count_line_classes(classified)
+from cupel.sources.workspace import Workspace, materialize
 
 
 @job
 def csv_file_manifest(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Account for every line of every branch file, and set aside those with the wrong number of fields."""
     workspace = workspace or Workspace.create(spark, "slips")
-    return account_for_lines(read_table(spark, data_dir, BRANCH_FILE_LINES), workspace.path("quarantine", "slips"))
+    lines = read_table(spark, data_dir, BRANCH_FILE_LINES)
+    manifest = materialize(count_line_classes(lines))
+    write_parquet(misshapen_lines(lines, manifest), workspace.path("quarantine", "slips"))
+    return manifest
 
 
 @job

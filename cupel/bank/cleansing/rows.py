@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNT_UPDATES, ACCOUNTS, TRANSACTIONS, UPDATE_ORDER, chain_of, read_table
+from cupel.bank.feeds import ACCOUNT_UPDATES, ACCOUNTS, KEEP_NEWEST_UPDATE, TRANSACTIONS, chain_of, read_table
 
 
 @job
@@ -18,9 +18,7 @@ def dedup_whole_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def dedup_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest update of each account, whichever delivery brought it."""
-    newest = [{"name": name, "descending": True} for name in UPDATE_ORDER]
-    rules = chain_of(("duplicate_handling", {"unique_keys": ["account_id"], "order_by": newest}))
-    return rules(read_table(spark, data_dir, ACCOUNT_UPDATES))
+    return chain_of(KEEP_NEWEST_UPDATE)(read_table(spark, data_dir, ACCOUNT_UPDATES))
 
 
 @job

@@ -83,9 +83,9 @@ class Feed:
         return "null_handling", {"drop_if_empty": self.required}
 
     @property
-    def version_rules(self) -> list[Rule]:
-        """The rules that clean every complete row, keeping all versions of an id."""
-        return [self.drop_incomplete, self.as_landed, *self.tidy, *self.derive]
+    def value_rules(self) -> list[Rule]:
+        """The rules that clean the values of raw rows, dropping none."""
+        return [self.as_landed, *self.tidy, *self.derive]
 
     def rules(self, key_method: str = "uuid") -> list[Rule]:
         """All rules from bronze, or from a Parquet export, to silver."""
@@ -211,11 +211,17 @@ CODE_MAPPINGS = "code_mappings"
 
 # Updates of an account follow each other by their time, and then by their order of receipt.
 UPDATE_ORDER = ["changed_at", "record_id"]
+KEEP_NEWEST_UPDATE: Rule = (
+    "duplicate_handling",
+    {"unique_keys": ["account_id"], "order_by": [{"name": name, "descending": True} for name in UPDATE_ORDER]},
+)
+# Only the update that survives is parsed.
+NEWEST_UPDATE_RULES = [ACCOUNTS.drop_incomplete, KEEP_NEWEST_UPDATE, *ACCOUNTS.value_rules]
 
 
 def account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that names its account and owner, with the values cleaned as an account's are."""
-    return chain_of(*ACCOUNTS.version_rules)(read_table(spark, data_dir, ACCOUNT_UPDATES))
+    return chain_of(ACCOUNTS.drop_incomplete, *ACCOUNTS.value_rules)(read_table(spark, data_dir, ACCOUNT_UPDATES))
 
 
 def settlements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cupel.bank.catalog import job
 from cupel.bank.feeds import (
     ACCOUNT_UPDATES,
     ACCOUNTS,
+    NEWEST_UPDATE_RULES,
     NEXT_TRANSACTIONS,
     TRANSACTIONS,
     UPDATE_ORDER,
@@ -19,7 +20,6 @@ from cupel.bank.feeds import (
 from cupel.bank.loads.landing import TIME_AND_BATCH, parquet_export
 from cupel.operators.changes import compare_versions
 from cupel.operators.history import versions
-from cupel.operators.rows import deduplicate, newest_first
 from cupel.plans.bronze import BATCH_ID, Batch, BronzeAsset
 from cupel.plans.silver import SilverAsset
 from cupel.sources.tables import MERGE_ACTION, KeyedTable, save_table
@@ -83,18 +83,19 @@ def accounts_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | N
     The last delivery is applied twice, as after a stop, to no effect.
     """
     workspace = workspace or Workspace.create(spark, "upsert")
-    table = KeyedTable(
-        workspace.table("current_accounts"), ["account_id"], sequence_by=UPDATE_ORDER, preserve=["account_sk"]
+    name = workspace.table("current_accounts")
+    table = KeyedTable(name, ["account_id"], sequence_by=UPDATE_ORDER, preserve=["account_sk"], unique_deliveries=True)
+    as_stored = chain_of(
+        ("select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *UPDATE_ORDER]}),
+        ("surrogate_key", {"column": "account_sk", "method": "hash", "keys": ["account_id"]}),
     )
-    with_key = chain_of(("surrogate_key", {"column": "account_sk", "method": "hash", "keys": ["account_id"]}))
-    updates = account_updates(spark, data_dir).select("delivery_no", "account_id", *ACCOUNT_VALUES, *UPDATE_ORDER)
-    never_updated = [F.lit(None).cast(updates.schema[name].dataType).alias(name) for name in UPDATE_ORDER]
-    table.insert_new(with_key(ACCOUNTS.silver(spark, data_dir).select("account_id", *ACCOUNT_VALUES, *never_updated)))
+    updates, newest = read_table(spark, data_dir, ACCOUNT_UPDATES), chain_of(*NEWEST_UPDATE_RULES)
+    never_updated = {field.name: F.lit(None).cast(field.dataType) for field in updates.select(UPDATE_ORDER).schema}
+    table.insert_new(as_stored(ACCOUNTS.silver(spark, data_dir).withColumns(never_updated)))
 
-    numbers = read_table(spark, data_dir, ACCOUNT_UPDATES).select("delivery_no").distinct()
-    deliveries = sorted(number for (number,) in numbers.collect())
+    deliveries = sorted(number for (number,) in updates.select("delivery_no").distinct().collect())
     for number in deliveries + deliveries[-1:]:
-        table.merge(with_key(updates.where(F.col("delivery_no") == number).drop("delivery_no")))
+        table.merge(as_stored(newest(updates.where(F.col("delivery_no") == number))))
     return table.read(spark)
 
 
@@ -110,7 +111,7 @@ def accounts_status_history(spark: SparkSession, data_dir: str, workspace: Works
 @job
 def accounts_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accounts that the updates add or change, and in which columns, for consumers of changes only."""
-    newest = deduplicate(account_updates(spark, data_dir), ["account_id"], newest_first(UPDATE_ORDER))
+    newest = chain_of(*NEWEST_UPDATE_RULES)(read_table(spark, data_dir, ACCOUNT_UPDATES))
     changes = compare_versions(ACCOUNTS.silver(spark, data_dir), newest, ["account_id"], sorted(ACCOUNT_VALUES))
     # An account without updates stays as it was.
     return changes.where(F.col("new").isNotNull()).select(

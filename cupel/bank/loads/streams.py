@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bank import standards
-from cupel.bank.feeds import ACCOUNTS, TRANSACTIONS, UPDATE_ORDER, chain_of
+from cupel.bank.feeds import ACCOUNTS, NEWEST_UPDATE_RULES, TRANSACTIONS, UPDATE_ORDER, chain_of
 from cupel.bank.loads.increments import ACCOUNT_VALUES
 from cupel.bank.loads.medallion import bronze_settings
 from cupel.operators.skew import lookup
@@ -43,8 +43,8 @@ def refine_postings(spark: SparkSession, source: str, table: str, pace: Pace) ->
 def upsert_accounts(spark: SparkSession, source: str, table: str, pace: Pace) -> StreamingQuery:
     """Keep each account's newest state in ``table``, in whatever order and however often updates arrive."""
     stored = "select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *UPDATE_ORDER]}
-    rules = chain_of(*ACCOUNTS.version_rules, stored)
-    keyed = KeyedTable(table, ["account_id"], sequence_by=UPDATE_ORDER)
+    rules = chain_of(*NEWEST_UPDATE_RULES, stored)
+    keyed = KeyedTable(table, ["account_id"], sequence_by=UPDATE_ORDER, unique_deliveries=True)
     asset = SilverAsset(source, table, rules=rules, write_mode="merge", keyed=keyed)
     return stream_silver(spark, asset, UPDATE_SCHEMA, pace)
 

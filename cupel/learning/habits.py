@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import column, is_finite
@@ -25,7 +25,6 @@ from cupel.sources.workspace import materialize
 _PRIOR_EVENTS = 2.0
 # Of log amounts: about ten percent either way is never a surprise, even after identical payments.
 _LEAST_VARIANCE = 0.01
-_DIRECTIONS = ("in", "out")
 
 
 class Habit(NamedTuple):
@@ -41,67 +40,77 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
     The sum is the ``anomaly_score``; ``main_reason`` names its greatest part.
     """
     value = column(amount)
-    size = F.when(is_finite(value), F.log1p(F.abs(value)))
-    rows = materialize(events).withColumns({"_size": size, "_direction": F.when(value > 0, "in").otherwise("out")})
-
-    terms = {
-        f"_{direction}_{power}": F.when(F.col("_direction") == direction, F.col("_size") ** power)
-        for direction in _DIRECTIONS
-        for power in range(3)
-    }
-    for habit in habits:
-        terms |= {name: F.when(column(habit.name) == choice, 1.0) for name, choice in _tallies(habit).items()}
-    profiles = materialize(rows.groupBy(column(owner)).agg(*_sums(terms)))
-    population = profiles.agg(*_sums({name: F.col(name) for name in terms})).first()
-    profiled = lookup(rows, profiles, [owner])
-
-    expected = F.coalesce(*(F.when(F.col("_direction") == way, _expected_size(way, population)) for way in _DIRECTIONS))
-    surprises = {"amount": _amount_surprise(F.col("_expected"))}
-    surprises |= {habit.name: _habit_surprise(habit, population) for habit in habits}
-    scored = profiled.withColumn("_expected", expected).select(
+    rows = materialize(events).withColumn("_size", F.when(is_finite(value), F.log1p(F.abs(value))))
+    scored = _judge_amount(lookup(rows, _profiles(rows, owner, value, habits), [owner]), value)
+    scored = scored.withColumns({f"{habit.name}_surprise": _habit_surprise(habit) for habit in habits})
+
+    reasons = ["amount", *(habit.name for habit in habits)]
+    parts = [column(f"{reason}_surprise") for reason in reasons]
+    greatest = F.array_position(F.array(*parts), F.greatest(F.lit(0.0), *parts)).cast("int")
+    return scored.select(
         *map(column, events.columns),
-        F.when(F.col("_size").isNotNull(), F.signum(value) * F.expm1("_expected.mean")).alias("usual_amount"),
-        *(F.coalesce(surprise, F.lit(0.0)).alias(f"{name}_surprise") for name, surprise in surprises.items()),
+        "usual_amount",
+        *parts,
+        sum(parts[1:], parts[0]).alias("anomaly_score"),
+        F.get(F.lit(reasons), greatest - 1).alias("main_reason"),
     )
-    parts = {name: column(f"{name}_surprise") for name in surprises}
-    greatest = F.array_max(
-        F.array(*(F.struct(part.alias("surprise"), F.lit(name).alias("reason")) for name, part in parts.items()))
-    )
-    return scored.withColumns({"anomaly_score": sum(parts.values(), F.lit(0.0)), "main_reason": greatest["reason"]})
 
 
-def _sums(terms: Mapping[str, Column]) -> list[Column]:
-    return [F.coalesce(F.sum(term), F.lit(0.0)).alias(name) for name, term in terms.items()]
+def _profiles(rows: DataFrame, owner: str, value: Column, habits: Sequence[Habit]) -> DataFrame:
+    """Each owner's sums as arrays, with the population's share added to them.
 
+    ``_in`` and ``_out`` hold the count, the sum and the sum of squares of the log amounts. Each habit
+    has the tally of every choice, and its two highest tallies.
+    """
+    size = F.col("_size")
+    moments = [size.isNotNull().cast("double"), size, size * size]
+    terms = {"_in": [F.when(value > 0, term) for term in moments], "_out": [F.when(value <= 0, term) for term in moments]}
+    for habit in habits:
+        terms[f"_{habit.name}_tallies"] = [(column(habit.name) == choice).cast("double") for choice in habit.choices]
+    owners = materialize(rows.groupBy(column(owner)).agg(*_sums(terms)))
+
+    own = {name: [column(name)[place] for place in range(len(summed))] for name, summed in terms.items()}
+    leaning = {}
+    for name, totals in owners.agg(*_sums(own)).first().asDict().items():
+        if name in ("_in", "_out"):
+            per_event = [total / max(totals[0], 1.0) for total in totals]
+        else:
+            per_event = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
+        leaning[name] = F.array(*(mine + _PRIOR_EVENTS * usual for mine, usual in zip(own[name], per_event)))
+    highest = {
+        f"_{habit.name}_highest": F.slice(F.sort_array(column(f"_{habit.name}_tallies"), asc=False), 1, 2)
+        for habit in habits
+    }
+    return owners.withColumns(leaning).withColumns(highest)
 
-def _tallies(habit: Habit) -> dict[str, str]:
-    return {f"_{habit.name}_is_{number}": choice for number, choice in enumerate(habit.choices)}
 
+def _sums(terms: Mapping[str, Sequence[Column]]) -> list[Column]:
+    return [
+        F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in summed)).alias(name) for name, summed in terms.items()
+    ]
 
-def _expected_size(direction: str, population: Row) -> Column:
-    """What the owner's other events predict of a log amount, by a normal model with a conjugate prior."""
-    all_count, all_sum, all_squares = (population[f"_{direction}_{power}"] for power in range(3))
-    prior_mean = all_sum / max(all_count, 1.0)
-    prior_square = all_squares / max(all_count, 1.0)
-    others = [F.col(f"_{direction}_{power}") - F.col("_size") ** power for power in range(3)]
-    count = others[0] + _PRIOR_EVENTS
-    mean = (others[1] + _PRIOR_EVENTS * prior_mean) / count
-    variance = F.greatest((others[2] + _PRIOR_EVENTS * prior_square) / count - mean * mean, F.lit(_LEAST_VARIANCE))
-    return F.struct(count.alias("count"), mean.alias("mean"), variance.alias("variance"))
 
+def _judge_amount(profiled: DataFrame, value: Column) -> DataFrame:
+    """Add what the owner's other events predict of the amount, and the surprise at it.
 
-def _amount_surprise(expected: Column) -> Column:
-    """By Student's t, whose wide tails keep a short history from making much of any amount."""
-    deviation, weight = F.col("_size") - expected["mean"], expected["count"] + 1
-    return weight / 2 * F.log1p(deviation * deviation / (weight * expected["variance"]))
+    The prediction is Student's t, whose wide tails keep a short history from making much of any amount.
+    """
+    size, sums, count, mean = (F.col(name) for name in ("_size", "_sums", "_count", "_mean"))
+    variance = F.greatest((F.get(sums, 2) - size * size) / count - mean * mean, F.lit(_LEAST_VARIANCE))
+    surprise = 0.5 * (count + 1) * F.log1p((size - mean) ** 2 / ((count + 1) * variance))
+    # Naming each step keeps the generated code small enough for the JVM to compile.
+    return (
+        profiled.withColumn("_sums", F.when(value > 0, F.col("_in")).otherwise(F.col("_out")))
+        .withColumn("_count", F.get(sums, 0) - 1)
+        .withColumn("_mean", (F.get(sums, 1) - size) / count)
+        .withColumn("usual_amount", F.signum(value) * F.expm1(mean))
+        .withColumn("amount_surprise", F.coalesce(surprise, F.lit(0.0)))
+    )
 
 
-def _habit_surprise(habit: Habit, population: Row) -> Column:
-    tallies = _tallies(habit)
-    all_count = sum(population[name] + 1 for name in tallies)
-    made, support = [], []
-    for name, choice in tallies.items():
-        is_made = column(habit.name) == choice
-        support.append(F.col(name) - is_made.cast("double") + _PRIOR_EVENTS * (population[name] + 1) / all_count)
-        made.append(F.when(is_made, support[-1]))
-    return F.log(F.array_max(F.array(*support)) / F.coalesce(*made))
+def _habit_surprise(habit: Habit) -> Column:
+    """Compares the tally of the event's choice, less the event itself, with the highest of another choice."""
+    place = F.array_position(F.lit(list(habit.choices)), column(habit.name)).cast("int") - 1
+    tally, highest = F.get(column(f"_{habit.name}_tallies"), place), column(f"_{habit.name}_highest")
+    rival = F.get(highest, (tally == F.get(highest, 0)).cast("int"))
+    return F.greatest(F.log(rival / (tally - 1)), F.lit(0.0))

@@ -1,33 +1,29 @@
 """Finding all names within two edits of each other, without comparing all names.
 
-Cut a name into m segments. Two edits damage at most two of them, so the other m - 2 appear
-unchanged in any near name, shifted by at most the edits before them (Li et al., "Pass-Join",
-VLDB 2011). Each choice of damaged segments gives a signature, and only names that share one
-are compared. None is missed. Crowded blocks are cut finer, which keeps more of the name in each
-signature and so keeps chance agreements rare.
+Cut a name in three. Two edits leave one third unchanged, and a near name holds it at one of a few
+known places (Li et al., "Pass-Join", VLDB 2011). So each name is filed in a bucket for each of its
+thirds, and looks into the buckets in which a name as long or up to two shorter could be filed.
+
+Names that share a third are still within two edits once it is taken out of both. A crowded bucket,
+such as that of a common first name, is therefore cut again on what is left of its names, until
+every bucket is small or holds only names that are all near each other. No pair is missed.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import lookup
-from cupel.sources.workspace import checkpoint
+from cupel.operators.skew import lookup, shuffle_partitions
+from cupel.sources.workspace import checkpoint, materialize
 
 MAX_EDITS = 2
-
-# How many segments to cut, by the least number of names in the block.
-SEGMENTS_BY_CROWD = {0: 3, 500: 5, 1_000_000: 7}
+# A bucket in which more names than this are filed is cut again.
+CROWD = 256
 
 _IDS_PER_TILE = 256
-_CUT_TYPE = "array<struct<segments: int, first: int, second: int, growth: int, shift: int>>"
-
-Cuts = list[dict[str, int]]
 
 
 def near_names(names: DataFrame) -> DataFrame:
@@ -36,19 +32,14 @@ def near_names(names: DataFrame) -> DataFrame:
     ``names`` has one row per ``block`` and ``name``. The result holds the two whole rows as the
     structs ``a`` and ``b``, and their ``distance``.
     """
-    crowds = names.groupBy("block").agg(F.count("*").alias("crowd"))
-    rows = checkpoint(lookup(names, crowds, ["block"]))
-
-    def signed(cuts: Callable[[int], Cuts], side: str) -> DataFrame:
-        cut_rows = rows.select("*", F.inline(_cuts_for_crowd(cuts)))
-        return cut_rows.select(_signature().alias("signature"), F.struct(*names.columns).alias(side))
-
+    entries = checkpoint(names.select(F.struct("*").alias("b"), _odd_letters(F.col("name")).alias("letters")))
+    places = _small_buckets(entries)
+    filed = places.where("is_filed").select("bucket", F.col("b").alias("a"), F.col("letters").alias("filed_letters"))
     a, b = F.col("a.name"), F.col("b.name")
-    in_order = (F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b))
+    could_be_near = F.bit_count(F.col("letters").bitwiseXOR(F.col("filed_letters"))) <= 2 * MAX_EDITS
     return (
-        signed(_own_cuts, "a")
-        .join(signed(_cuts_of_shorter_names, "b"), "signature")
-        .where(in_order & (F.col("a.block") == F.col("b.block")))
+        lookup(places, filed, ["bucket"])
+        .where(could_be_near & ((F.col("growth") > 0) | (a < b)) & (F.col("a.block") == F.col("b.block")))
         .select("a", "b", F.levenshtein(a, b, MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
@@ -77,9 +68,8 @@ def near_name_pairs(records: DataFrame) -> DataFrame:
     right = with_ids("b").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     tile_key = [*matches.columns, "tile"]
     # A stated number of partitions stops Spark from merging tiles because their input is small.
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        left.repartition(partitions, *tile_key)
+        left.repartition(shuffle_partitions(records.sparkSession), *tile_key)
         .join(right.hint("shuffle_merge"), tile_key)
         .where(F.col("id_a") != F.col("id_b"))
         .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
@@ -87,44 +77,71 @@ def near_name_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def _own_cuts(segments: int) -> Cuts:
-    """Every choice of two damaged segments."""
-    return [
-        {"segments": segments, "first": first, "second": second, "growth": 0, "shift": 0}
-        for first, second in combinations(range(segments), 2)
-    ]
+def _small_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` that an entry looks into for a name ``growth`` shorter, and whether it ``is_filed`` there."""
+    name, growth = F.col("b.name"), F.col("growth")
+    places = entries.withColumn("growth", F.explode(F.lit(list(range(MAX_EDITS + 1))))).withColumns(
+        {"bucket": F.xxhash64("b.block", F.length(name) - growth), "is_filed": growth == 0, "rest": name}
+    )
+    settled = []
+    while True:
+        places = _cut_in_three(places)
+        divisible = places.where(F.col("is_filed") & (F.length("rest") > MAX_EDITS))
+        crowds = materialize(divisible.groupBy("bucket").count().where(F.col("count") > CROWD))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled, places)
+        marked, is_crowded = lookup(places, crowds, ["bucket"]), F.col("count").isNotNull()
+        settled.append(marked.where(~is_crowded).drop("count"))
+        places = _without_common_ends(materialize(marked.where(is_crowded).drop("count").distinct()))
+
+
+def _cut_in_three(places: DataFrame) -> DataFrame:
+    """Move each third that could be the unchanged one out of ``rest`` and into the ``bucket``.
+
+    An unchanged first third has not moved, and an unchanged last one has moved by the whole growth.
+    Otherwise each of them holds one edit, which shifts the middle by at most one.
+    """
+    growth, third, shift = F.col("growth"), F.col("third"), F.col("shift")
+    ways = [(0, 0), (2, growth), (1, -1), (1, 0), (1, 1)]
+    choices = F.stack(F.lit(len(ways)), *(F.lit(value) for way in ways for value in way)).alias("third", "shift")
+    start, end = (F.floor(cut * F.col("length") / 3) for cut in (third, third + 1))
+    span = [bound.cast("int") for bound in (start + shift + 1, end - start)]
+    return (
+        places.withColumn("length", F.length("rest") - growth)
+        .select("*", choices)
+        .where((third != 1) | (growth - shift <= 1))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", third, F.substr("rest", *span)),
+                "is_filed": F.col("is_filed") & (shift == 0),
+                "rest": F.overlay("rest", F.lit(""), *span),
+            }
+        )
+        .select(*places.columns)
+    )
 
 
-def _cuts_of_shorter_names(segments: int) -> Cuts:
-    """Where a name that has grown by up to two characters holds the undamaged parts of the original.
+def _without_common_ends(places: DataFrame) -> DataFrame:
+    """Shorten each ``rest`` by the start and the end on which all names filed in its bucket agree.
 
-    Two edits in one segment are covered by damaging its neighbour too. Segments apart from each
-    other therefore have one edit each, and the first ``shift``s what lies between by at most one.
+    Those parts tell no two of them apart, and cutting equally much off two texts never moves them further apart.
     """
-    return [
-        {**cut, "growth": growth, "shift": shift}
-        for cut in _own_cuts(segments)
-        for growth in range(MAX_EDITS + 1)
-        for shift in ([0] if cut["second"] == cut["first"] + 1 else range(growth - 1, 2))
-    ]
-
-
-def _cuts_for_crowd(cuts: Callable[[int], Cuts]) -> Column:
-    choices = [
-        F.when(F.col("crowd") >= crowd, F.from_json(F.lit(json.dumps(cuts(segments))), _CUT_TYPE))
-        for crowd, segments in sorted(SEGMENTS_BY_CROWD.items(), reverse=True)
-    ]
-    return F.coalesce(*choices)
-
-
-def _signature() -> Column:
-    name = F.col("name")
-    length = F.length(name) - F.col("growth")
-    first, second = F.col("first"), F.col("second")
-    first_start, first_end, second_start, second_end = (
-        (segment * length / F.col("segments")).cast("int") for segment in (first, first + 1, second, second + 1)
-    )
-    before = F.left(name, first_start)
-    between = F.substr(name, first_end + F.col("shift") + 1, second_start - first_end)
-    after = F.substr(name, second_end + F.col("growth") + 1)
-    return F.xxhash64("block", length, first, second, before, between, after)
+
+    def agreed(text: Column) -> Column:
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+        return F.array_position(F.zip_with(first, last, lambda one, other: one == other), False).cast("int") - 1
+
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+    filed = places.where("is_filed").groupBy("bucket")
+    ends = materialize(filed.agg(agreed(rest).alias("head"), agreed(F.reverse(rest)).alias("tail")))
+    middle = F.substr(rest, head + 1, F.length(rest) - head - tail)
+    return lookup(places, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
+
+
+def _odd_letters(name: Column) -> Column:
+    """64 bits that tell which letters occur an odd number of times. One edit flips at most two of them."""
+
+    def flip(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.array_remove(F.split(name, ""), ""), F.lit(0).cast("bigint"), flip)

@@ -61,6 +61,11 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns once for keys that would take up much of a shuffle partition.
 
@@ -73,7 +78,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     rows = {key: round(count / share) for key, count in heaviest}
     # A fingerprint is never null, so the null key is the rollup's total.
     row_count = rows.pop(None, 0)
-    slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
     slice_rows = max(least, math.ceil(row_count / slices))
     return HotKeys({key: count for key, count in rows.items() if count > slice_rows}, slice_rows)
 
@@ -104,8 +109,8 @@ def lookup(
 ) -> DataFrame:
     """Give each row of ``facts`` the ``details`` of its key, however unevenly keys are spread.
 
-    ``details`` has one row per key and may be of any size. The facts of a hot key are salted
-    over many tasks and its one detail row is repeated for each; other keys join as usual.
+    This is a left join. ``details`` has one or a few rows per key and may be of any size. The facts of
+    a hot key are salted over many tasks and its details are repeated for each; other keys join as usual.
     Pass ``hot`` if ``facts`` is costly to compute and a cheaper table has much the same keys.
     """
     for name in keys:

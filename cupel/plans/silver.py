@@ -88,8 +88,10 @@ class SilverAsset:
     def load(self, rows: DataFrame) -> None:
         """Clean one delivery of ``rows`` and write it to the table."""
         cleaned = self.transform(rows)
-        if self.keyed:
-            self.keyed.merge(cleaned, update=self.write_mode == "merge")
+        if self.write_mode == "merge":
+            self.keyed.merge(cleaned)
+        elif self.write_mode == "insert_new":
+            self.keyed.insert_new(cleaned)
         else:
             layout = {"table_format": self.table_format, "partition_by": self.partition_by, "path": self.target_path}
             save_table(cleaned, self.target, self.write_mode, **layout)

@@ -8,34 +8,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import csv_field_count, csv_fields, is_blank_line
 from cupel.operators.skew import lookup
 from cupel.sources.lines import file_headers
 
-LINE_CLASSES = ("good", "short", "long", "blank")
 
+def count_line_classes(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header_fields``, and how many of its other lines are good, short, long or blank.
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``header_fields`` of each line's file and its ``line_class``: header, blank, short, long or good."""
-    headers = file_headers(lines).select(
-        "file_name", "header_id", csv_field_count(F.col("header_text")).alias("header_fields")
+    Lines are counted by their number of fields first, so only a few rows per file are shuffled.
+    """
+    text, fields, first_id = F.col("line_text"), F.col("fields"), F.col("first_id")
+    widths = lines.groupBy("file_name", csv_field_count(text).alias("fields"), is_blank_line(text).alias("is_blank"))
+    from_the_top = Window.partitionBy("file_name").orderBy(first_id)
+    holds_header = (F.row_number().over(from_the_top) == 1).cast("int")
+    below_header = widths.agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id")).withColumns(
+        {"header_fields": F.first(fields).over(from_the_top), "lines": F.col("lines") - holds_header}
     )
-    surplus = F.sign(csv_field_count(F.col("line_text")) - F.col("header_fields")).cast("int")
-    line_class = (
-        F.when(F.col("line_id") == F.col("header_id"), "header")
-        .when(is_blank_line(F.col("line_text")), "blank")
-        .otherwise(F.lit(["short", "good", "long"])[surplus + 1])
-    )
-    return lookup(lines, headers, ["file_name"]).withColumn("line_class", line_class).drop("header_id")
+    line_class = F.when(F.col("is_blank"), "blank").otherwise(_width_class(fields))
+    counts = [
+        F.sum(F.when(line_class == name, F.col("lines")).otherwise(0)).alias(f"{name}_lines")
+        for name in ("good", "short", "long", "blank")
+    ]
+    return below_header.groupBy("file_name", "header_fields").agg(*counts)
 
 
-def count_line_classes(classified: DataFrame) -> DataFrame:
-    """One row per file with the number of its lines in each class."""
-    counts = [F.count_if(F.col("line_class") == name).alias(f"{name}_lines") for name in LINE_CLASSES]
-    return classified.groupBy("file_name", "header_fields").agg(*counts)
+def misshapen_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``line_class`` is short or long, given the ``manifest`` of :func:`count_line_classes`."""
+    text = F.col("line_text")
+    faulty_files = manifest.where(F.col("short_lines") + F.col("long_lines") > 0).select("file_name", "header_fields")
+    classified = lookup(lines, faulty_files, ["file_name"]).withColumn("line_class", _width_class(csv_field_count(text)))
+    return classified.where((F.col("line_class") != "good") & ~is_blank_line(text))
 
 
 def compare_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -58,3 +64,7 @@ def compare_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
         listed(found, but_not=wanted).alias("extra_columns"),
         F.size(misplaced).alias("misplaced_count"),
     )
+
+
+def _width_class(fields: Column) -> Column:
+    return F.lit(["short", "good", "long"])[F.sign(fields - F.col("header_fields")).cast("int") + 1]

@@ -16,6 +16,8 @@ _HAZARDS = {
     "decimal_comma": r",[0-9]{1,2}(?![0-9])[^,]*+\z",
     "stray_dot": r"[A-Za-z]\.",
 }
+# Most values are empty or look like this, and one match spares them the search for each hazard.
+_PLAINLY_HARMLESS = r"\A(?: *+[-+]?[$]?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?[ A-Z]*+)?\z"
 
 
 def count_date_formats(df: DataFrame, source: str, formats: Sequence[str]) -> DataFrame:
@@ -42,7 +44,7 @@ def count_date_formats(df: DataFrame, source: str, formats: Sequence[str]) -> Da
 def misread_hazard(text: Column, number: Column) -> Column:
     """Why the ``number`` parsed from ``text`` is lost or probably wrong; null if nothing suggests so."""
     suspicions = [F.when(text.rlike(pattern), hazard) for hazard, pattern in _HAZARDS.items()]
-    return F.when(text != "", F.coalesce(F.when(number.isNull(), "unparsed"), *suspicions))
+    return F.when(~text.rlike(_PLAINLY_HARMLESS), F.coalesce(F.when(number.isNull(), "unparsed"), *suspicions))
 
 
 def count_unknown_codes(df: DataFrame, known: Mapping[str, Collection[str]]) -> DataFrame:

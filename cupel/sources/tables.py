@@ -52,7 +52,7 @@ class KeyedTable:
     The table is bucketed by its keys, so a merge shuffles the delivery and never the stored rows.
     Each bucket is also a partition, called a shard, so only shards that hold an updated row are
     rewritten; new keys elsewhere are appended. Merging a delivery again writes nothing, which
-    makes it safe to repeat a merge that was interrupted.
+    makes it safe to repeat a merge that was interrupted. Null keys are refused.
 
     ``sequence_by``: a row replaces the stored one only if it is greater in these columns, null
     being least. Without them it replaces a stored row from which it differs in ``compare``
@@ -80,26 +80,28 @@ class KeyedTable:
         return self._stored(spark).drop(_SHARD)
 
     def insert_new(self, delivery: DataFrame) -> None:
-        """Add the rows whose keys the table lacks. A key that is sent again keeps its stored row."""
-        self.merge(delivery, update=False)
+        """Add the rows whose keys the table lacks, creating it if need be. Only its key columns are read."""
+        spark = delivery.sparkSession
+        if spark.catalog.tableExists(self.name):
+            stored = self._stored(spark)
+            unseen = self._aligned(delivery, stored).join(stored, list(self.keys), "left_anti")
+            unseen.select(*map(column, stored.columns)).write.insertInto(self.name)
+        else:
+            self._create(delivery)
 
-    def merge(self, delivery: DataFrame, *, update: bool = True) -> DataFrame:
+    def merge(self, delivery: DataFrame) -> DataFrame:
         """Insert new keys and update known ones, creating the table if need be.
 
-        Returns the rows that were written, with their ``merge_action``. Null keys are refused.
+        Returns the rows that were written, with their ``merge_action``.
         """
-        spark, rows = delivery.sparkSession, delivery
-        if not self.unique_deliveries:
-            rows = deduplicate(delivery, self.keys, newest_first(self.sequence_by))
+        spark = delivery.sparkSession
         if not spark.catalog.tableExists(self.name):
-            self._create(rows)
+            self._create(delivery)
             return self.read(spark).withColumn(MERGE_ACTION, F.lit(INSERTED))
 
         stored = self._stored(spark)
-        require_schema(rows, {field.name: field.dataType for field in stored.schema if field.name != _SHARD})
-        shards = self._stored_shard_count(spark)
         # The changes depend on files that the merge replaces, so they are made durable first.
-        changes = checkpoint(self._changes(self._sharded(rows, shards), stored, update))
+        changes = checkpoint(self._changes(self._aligned(delivery, stored), stored))
         has_updates = dict(changes.groupBy(_SHARD).agg(F.bool_or(F.col(MERGE_ACTION) == UPDATED)).collect())
         rewritten = [shard for shard, updated in has_updates.items() if updated]
         extended = has_updates.keys() - rewritten
@@ -123,13 +125,11 @@ class KeyedTable:
     def _key_columns(self) -> list[Column]:
         return [column(name) for name in self.keys]
 
-    def _changes(self, rows: DataFrame, stored: DataFrame, update: bool) -> DataFrame:
+    def _changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         def both(names: Sequence[str]) -> list[Column]:
             return [F.struct(*(column(name, side) for name in names)) for side in ("new", "old")]
 
-        if not update:
-            replaces = F.lit(False)
-        elif self.sequence_by:
+        if self.sequence_by:
             new, old = both(self.sequence_by)
             replaces = new > old
         else:
@@ -155,8 +155,16 @@ class KeyedTable:
             .saveAsTable(self.name)
         )
 
+    def _aligned(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        """``delivery`` in the shards of the ``stored`` rows, whose schema it must have."""
+        shards = self._stored_shard_count(delivery.sparkSession)
+        require_schema(delivery, {field.name: field.dataType for field in stored.schema if field.name != _SHARD})
+        return self._sharded(delivery, shards)
+
     def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
-        """``rows`` with one task per shard, numbered by the hash that Spark uses for buckets."""
+        """One of ``rows`` per key, with one task per shard, numbered by the hash that Spark uses for buckets."""
+        if not self.unique_deliveries:
+            rows = deduplicate(rows, self.keys, newest_first(self.sequence_by))
         keys = self._key_columns()
         has_null = F.array_contains(F.array(*(key.isNull() for key in keys)), True)
         refusal = F.raise_error(f"a row for table {self.name} has a null key")

@@ -65,12 +65,13 @@ def test_placeholders_are_blanked_and_propose_no_pairs(spark):
     assert [email for _, email in rows_of(blank_placeholders(records, ["email"], 2))] == ["x", "x", None, None, None]
 
 
-@pytest.mark.parametrize("segments", sorted(set(near_names.SEGMENTS_BY_CROWD.values())))
-def test_no_near_pair_is_missed_however_names_are_cut(spark, monkeypatch, segments):
-    monkeypatch.setattr(near_names, "SEGMENTS_BY_CROWD", {0: segments})
-    chance = random.Random(segments)
+@pytest.mark.parametrize("crowd", [near_names.CROWD, 4, 1])
+def test_no_near_pair_is_missed_however_often_buckets_are_cut(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_names, "CROWD", crowd)
+    chance = random.Random(crowd)
     stems = ["".join(chance.choices("ab ", k=length)) for length in [*range(1, 18), 40]]
     names = [misspelt(chance, stem, chance.randrange(4)) for stem in stems for _ in range(14)]
+    names += [f"{'x' * 30}{number}{'y' * 30}" for number in range(980, 1_020)]
     rows = [(chance.randrange(220), chance.randrange(2), name) for name in names]
     expected = {}
     for (a, block_a, name_a), (b, block_b, name_b) in combinations(sorted(rows), 2):
@@ -80,6 +81,14 @@ def test_no_near_pair_is_missed_however_names_are_cut(spark, monkeypatch, segmen
     assert rows_of(found) == sorted((*pair, distance) for pair, distance in expected.items())
 
 
+def test_names_that_differ_only_in_a_short_part_are_not_all_compared(spark):
+    """Comparing all of these would take 450 million steps."""
+    letters = F.base64(F.unhex(F.md5(F.col("id").cast("string")))).substr(1, 12)
+    names = spark.range(30_000).select(F.lit(0).alias("block"), F.concat(F.lit("x" * 200), letters).alias("name"))
+    planted = names.limit(3).withColumn("name", F.concat(F.lit("y"), "name"))
+    assert rows_of(near_names.near_names(names.union(planted)).select("distance")) == [(1,)] * 3
+
+
 def test_many_namesakes_are_all_paired_but_propose_few_candidates(spark, as_at_scale):
     records = frame(spark, [(number, 0, "ann lee" if number % 5 else "anne lee") for number in range(400)], NAMES)
     distances = dict(near_names.near_name_pairs(records).groupBy("distance").count().collect())

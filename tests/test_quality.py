@@ -83,8 +83,11 @@ def test_drift_compares_each_delivery_with_the_one_before(spark):
 
 def test_every_line_of_a_file_is_accounted_for(spark):
     lines = [("a", number, text) for number, text in enumerate(["x,y", '"1,2",', "1", ",,", " \t", "x,y"])]
-    classified = csv_files.classify_lines(frame(spark, [*lines, ("b", 9, "x")], LINES))
-    assert rows_of(csv_files.count_line_classes(classified)) == [("a", 2, 2, 1, 1, 1), ("b", 1, 0, 0, 0, 0)]
+    delivered = frame(spark, [*lines, ("b", 9, "x")], LINES)
+    manifest = csv_files.count_line_classes(delivered)
+    assert rows_of(manifest) == [("a", 2, 2, 1, 1, 1), ("b", 1, 0, 0, 0, 0)]
+    set_aside = csv_files.misshapen_lines(delivered, manifest)
+    assert rows_of(set_aside.select("line_id", "line_class")) == [(2, "short"), (3, "long")]
 
 
 def test_header_drift(spark):

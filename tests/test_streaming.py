@@ -22,16 +22,18 @@ def pace(workspace):
 
 
 @pytest.fixture
-def crash_after_next_merge(monkeypatch):
-    """Lets one merge be stored and then fails its batch, so that the restart replays it."""
-    merge = KeyedTable.merge
+def crash_after_next(monkeypatch):
+    """Lets one write of a keyed table be stored and then fails its batch, so that the restart replays it."""
 
-    def merge_and_crash(table, rows, **options):
-        monkeypatch.setattr(KeyedTable, "merge", merge)
-        merge(table, rows, **options)
-        raise RuntimeError("stopped by the test")
+    def arm(write):
+        def write_and_crash(table, rows):
+            monkeypatch.setattr(KeyedTable, write.__name__, write)
+            write(table, rows)
+            raise RuntimeError("stopped by the test")
 
-    return lambda: monkeypatch.setattr(KeyedTable, "merge", merge_and_crash)
+        monkeypatch.setattr(KeyedTable, write.__name__, write_and_crash)
+
+    return arm
 
 
 def test_bronze_lands_each_file_once_across_a_restart(spark, tmp_path, workspace, pace):
@@ -50,14 +52,14 @@ def test_bronze_lands_each_file_once_across_a_restart(spark, tmp_path, workspace
 
 
 def test_silver_keeps_rows_and_keys_through_replay_and_compaction(
-    spark, tmp_path, workspace, pace, monkeypatch, crash_after_next_merge
+    spark, tmp_path, workspace, pace, monkeypatch, crash_after_next
 ):
     monkeypatch.setattr(assets, "BATCHES_PER_COMPACTION", 2)
     table = KeyedTable(workspace.table("t"), ["id"], shards=1)
     rules = RuleChain.from_config(numbered(("surrogate_key", {"column": "sk"})))
     asset = SilverAsset(str(tmp_path), table.name, rules=rules, write_mode="insert_new", keyed=table)
     add_parquet_file(tmp_path, [("a", 1), ("a", 1)], SCHEMA)
-    crash_after_next_merge()
+    crash_after_next(KeyedTable.insert_new)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         assets.stream_silver(spark, asset, SCHEMA, pace).awaitTermination()
     [stored] = rows_of(table.read(spark))
@@ -74,7 +76,7 @@ def test_a_streamed_silver_asset_must_be_safe_to_replay(spark, pace):
         assets.stream_silver(spark, SilverAsset("source", "table", write_mode="append"), SCHEMA, pace)
 
 
-def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, workspace, pace, crash_after_next_merge):
+def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, workspace, pace, crash_after_next):
     table = KeyedTable(workspace.table("counts"), ["id"], shards=1)
 
     def catch_up():
@@ -84,7 +86,7 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, workspace, pace,
     add_parquet_file(tmp_path, [("a", -1), ("b", None), (None, 1)], SCHEMA)
     catch_up()
     add_parquet_file(tmp_path, [("a", 1)], SCHEMA)
-    crash_after_next_merge()
+    crash_after_next(KeyedTable.merge)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         catch_up()
     catch_up()
