@@ -26,6 +26,10 @@ TIME_AND_BATCH = Audit(add_ingest_ts=True, add_batch_id=True)
 SETTLEMENT_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n"}
 # Inference picks the narrowest type that fits one delivery. These fit them all.
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "gross_amount": "double", "fee": "double", "settled_on": "date"}
+VERBATIM_SLIPS = {
+    "options": {"header": False, "infer_schema": False},
+    "columns": [f"_c{position}" for position in range(len(SLIP_HEADER))],
+}
 
 
 def parquet_export(data_dir: str, table: str) -> FileSource:
@@ -55,16 +59,9 @@ def land_branch_slips(spark: SparkSession, source_path: str, target_path: str) -
     return asset.output(spark)
 
 
-def archive_branch_files(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Land the cash slip files as they were written: every field as text, and the header lines too."""
-    asset = BronzeAsset.from_settings(
-        source_path,
-        target_path,
-        options={"header": False, "infer_schema": False},
-        columns=[f"_c{position}" for position in range(len(SLIP_HEADER))],
-    )
-    asset.run(spark)
-    return asset.output(spark)
+def read_branch_files_verbatim(spark: SparkSession, source_path: str) -> DataFrame:
+    """The cash slip files as they were written, for tracing a fault: every field as text, and the headers too."""
+    return FileSource.from_settings(source_path, **VERBATIM_SLIPS).read(spark)
 
 
 def compare_write_modes(spark: SparkSession, deliveries: Mapping[str, FileSource], folder: str) -> DataFrame:

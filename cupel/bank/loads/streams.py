@@ -29,7 +29,8 @@ SETTLEMENT_SCHEMA = "txn_id string, account_id string, gross_amount double, fx_r
 
 def land_postings(spark: SparkSession, source: str, bronze: str, pace: Pace) -> StreamingQuery:
     """Land each arriving ledger CSV file in the ``bronze`` folder exactly once."""
-    return stream_bronze(spark, BronzeAsset.from_settings(**bronze_settings(TRANSACTIONS, source, bronze)), pace)
+    asset = BronzeAsset.from_settings(**bronze_settings(TRANSACTIONS, source, bronze), write_mode="append")
+    return stream_bronze(spark, asset, pace)
 
 
 def refine_postings(spark: SparkSession, source: str, table: str, pace: Pace) -> StreamingQuery:

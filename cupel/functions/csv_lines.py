@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field in double quotes, inside which a backslash escapes the next character.
-_QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'
+# A whole field in double quotes, inside which a backslash escapes the next character.
+_QUOTED = r'"(?<![^,]")(?:[^"\\]++|\\[\s\S])*+"(?![^,])'
 
 
 def csv_fields(line: Column) -> Column:
@@ -16,7 +16,7 @@ def csv_fields(line: Column) -> Column:
 
 def csv_field_count(line: Column) -> Column:
     """The number of fields in ``line``."""
-    return F.size(csv_fields(line))
+    return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ","))
 
 
 def csv_value(field: Column) -> Column:

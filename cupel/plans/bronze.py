@@ -81,10 +81,7 @@ class BronzeAsset:
         transformations: Settings | None = None,
     ) -> BronzeAsset:
         """The asset that an entry of a configuration's bronze layer describes."""
-        options = dict(options or {})
-        header, infer_schema = (_is_on(options.pop(key, True)) for key in ("header", "infer_schema"))
-        infer_schema = _is_on(options.pop("inferSchema", infer_schema))
-        source = FileSource(source_path, file_format.lower(), header, infer_schema, columns, options)
+        source = FileSource.from_settings(source_path, file_format, options, columns)
 
         def asset(
             column_types: Mapping[str, str] | None = None,
@@ -117,7 +114,3 @@ class BronzeAsset:
     def output(self, spark: SparkSession) -> DataFrame | None:
         """What the target holds, or None if it has not been written."""
         return read_if_written(spark, self.target)
-
-
-def _is_on(switch: object) -> bool:
-    return str(switch).lower() == "true"

@@ -23,7 +23,7 @@ Settings = Mapping[str, Any]
 Built = TypeVar("Built")
 
 # Only these settings take ${variables}; a ``$`` in a regular expression means something else.
-_LOCATIONS = ("source_path", "target_path", "target_table")
+_LOCATIONS = ("source_path", "target_path", "target_table", "progress_path")
 
 
 def load_config(path: str | Path, variables: Mapping[str, str] | None = None) -> dict[str, Any]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ from cupel.plans.config import Settings, configure
 from cupel.plans.silver import SilverAsset
 from cupel.sources.files import read_if_written, write_parquet
 from cupel.sources.literals import literal_rows
+from cupel.streaming.assets import catch_up, require_replayable
+from cupel.streaming.pace import Pace
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +28,24 @@ _LABELS = ("asset_type", "description", "id_column")
 
 
 class Stage(NamedTuple):
-    """An asset at its ``position`` in a run, counted from 1. ``digest`` covers its settings and all earlier ones."""
+    """An asset at its ``position`` in a run, counted from 1.
+
+    ``digest`` covers its settings and all earlier ones. An incremental asset has a ``pace``.
+    """
 
     position: int
     layer: str
     asset: BronzeAsset | SilverAsset
     digest: str
     id_column: str | None
+    pace: Pace | None
+
+    def run(self, spark: SparkSession) -> None:
+        """Load the asset's whole source or, if it is incremental, the files that no earlier run has loaded."""
+        if self.pace:
+            catch_up(spark, self.asset, self.pace)
+        else:
+            self.asset.run(spark)
 
 
 def read_stages(config: Settings) -> list[Stage]:
@@ -47,10 +61,13 @@ def read_stages(config: Settings) -> list[Stage]:
     for position, (layer, settings) in enumerate(configure(layers, config, "pipeline"), start=1):
         if not isinstance(settings, Mapping):
             raise ConfigError(f"{layer} asset {position}: expected settings by name, not {settings!r}")
+        where = f"{layer} asset {settings.get('name', position)}"
         acting = {key: value for key, value in settings.items() if key not in _LABELS}
-        asset = configure(LAYERS[layer].from_settings, acting, f"{layer} asset {settings.get('name', position)}")
         digest.update(repr(acting).encode())
-        stages.append(Stage(position, layer, asset, digest.hexdigest(), settings.get("id_column")))
+        incremental = acting.pop("incremental", None)
+        asset = configure(LAYERS[layer].from_settings, acting, where)
+        pace = None if incremental is None else configure(partial(_pace, asset), incremental, f"{where}: incremental")
+        stages.append(Stage(position, layer, asset, digest.hexdigest(), settings.get("id_column"), pace))
     return stages
 
 
@@ -70,7 +87,7 @@ def run_pipeline(spark: SparkSession, config: Settings, journal: str | None = No
     for stage in due:
         logger.info("%d/%d: %s asset %s", stage.position, len(stages), stage.layer, stage.asset.name)
         try:
-            stage.asset.run(spark)
+            stage.run(spark)
         except Exception as error:
             raise AssetError(stage.layer, stage.asset.name, error) from error
         if journal:
@@ -78,6 +95,11 @@ def run_pipeline(spark: SparkSession, config: Settings, journal: str | None = No
     return due
 
 
+def _pace(asset: BronzeAsset | SilverAsset, progress_path: str, files_per_batch: int | None = None) -> Pace:
+    require_replayable(asset)
+    return Pace(progress_path, files_per_batch=files_per_batch)
+
+
 def _finished_digests(spark: SparkSession, journal: str) -> set[str]:
     notes = read_if_written(spark, journal)
     return set() if notes is None else {note.digest for note in notes.select("digest").collect()}

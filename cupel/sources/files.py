@@ -34,6 +34,20 @@ class FileSource:
         if self.file_format not in FILE_FORMATS:
             raise ConfigError(f"file_format must be one of {', '.join(FILE_FORMATS)}, not {self.file_format!r}")
 
+    @classmethod
+    def from_settings(
+        cls,
+        source_path: str,
+        file_format: str = "csv",
+        options: Mapping[str, object] | None = None,
+        columns: Sequence[str] = (),
+    ) -> FileSource:
+        """The source that these settings of an asset describe."""
+        options = dict(options or {})
+        header, infer_schema = (_is_on(options.pop(key, True)) for key in ("header", "infer_schema"))
+        infer_schema = _is_on(options.pop("inferSchema", infer_schema))
+        return cls(source_path, file_format.lower(), header, infer_schema, columns, options)
+
     def read(self, spark: SparkSession, as_text: Collection[str] = ()) -> DataFrame:
         """The rows of the files. CSV columns in ``as_text`` are never inferred, so ``007`` stays ``007``."""
         reader = spark.read.format(self.file_format).options(**self._reader_options())
@@ -77,3 +91,7 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def _is_on(switch: object) -> bool:
+    return str(switch).lower() == "true"

@@ -9,19 +9,35 @@ from pyspark.sql.types import StructType
 from cupel.errors import ConfigError
 from cupel.plans.bronze import Batch, BronzeAsset
 from cupel.plans.silver import KEYED_MODES, SilverAsset
-from cupel.sources.files import FileSource
+from cupel.sources.files import FileSource, read_if_written
 from cupel.streaming.pace import Pace
 
 # Every batch adds a file to each shard of a table, so the table is compacted after this many.
 BATCHES_PER_COMPACTION = 64
 
 
+def require_replayable(asset: BronzeAsset | SilverAsset) -> None:
+    """Raise unless the asset's write mode keeps earlier batches, and stores a replayed one only once."""
+    modes = ("append",) if isinstance(asset, BronzeAsset) else KEYED_MODES
+    if asset.write_mode not in modes:
+        raise ConfigError(f"loading files as they arrive needs the write_mode {' or '.join(modes)}")
+
+
+def catch_up(spark: SparkSession, asset: BronzeAsset | SilverAsset, pace: Pace) -> None:
+    """Load the source files that the progress of ``pace`` does not list yet, and wait until that is done."""
+    if isinstance(asset, BronzeAsset):
+        stream_bronze(spark, asset, pace).awaitTermination()
+    elif (landed := read_if_written(spark, asset.source)) is not None:
+        stream_silver(spark, asset, landed.schema, pace).awaitTermination()
+
+
 def stream_bronze(spark: SparkSession, asset: BronzeAsset, pace: Pace) -> StreamingQuery:
     """Append every new source file to the asset's folder exactly once.
 
     Each start has its own batch id, and ``_ingest_ts`` is the time of the micro-batch. Declare
     the source's ``columns`` to start a CSV stream before its first file has come.
     """
+    require_replayable(asset)
     schema = asset.source.schema(spark, as_text=asset.column_types)
     rows = asset.transform(asset.source.stream(spark, schema, pace.files_per_batch), Batch())
     writer = rows.writeStream.format("parquet").option("path", asset.target)
@@ -34,8 +50,7 @@ def stream_silver(spark: SparkSession, asset: SilverAsset, schema: StructType |
     The table itself remembers which keys were seen. So there is no watermark to drop late rows
     and no stream state to grow, and a batch that is replayed after a failure changes nothing.
     """
-    if asset.keyed is None:
-        raise ConfigError(f"a streamed silver asset needs the write_mode {' or '.join(KEYED_MODES)}")
+    require_replayable(asset)
     rows = FileSource(asset.source, "parquet").stream(spark, schema, pace.files_per_batch)
 
     def load(batch: DataFrame, number: int) -> None:

@@ -106,7 +106,7 @@ def test_descriptions_of_text(check):
 
 
 def test_csv_lines_are_split_outside_quotes(check):
-    check(fn.csv_field_count, {"": 1, ",": 2, 'a,"b,c",': 3, r'"say \"x,y\"",z': 2})
+    check(fn.csv_field_count, {"": 1, ",": 2, 'a,"b,c",': 3, r'"say \"x,y\"",z': 2, '5",7"': 2})
     check(lambda line: F.transform(fn.csv_fields(line), fn.csv_value), {r' a,"",,"b,\"c"': [" a", None, None, 'b,"c']})
 
 

@@ -136,6 +136,22 @@ def test_a_merge_can_be_configured(spark, config):
     assert rows_of(silver.asset.output(spark)) == [(7, "1.5")]
 
 
+def test_incremental_assets_load_only_new_files(spark, landing, workspace, config):
+    config["assets"] = {layer: assets[:1] for layer, assets in config["assets"].items()}
+    [bronze], [silver] = config["assets"]["bronze"], config["assets"]["silver"]
+    bronze |= {"options": {"infer_schema": False}, "incremental": {"progress_path": workspace.path("landed")}}
+    silver |= {"incremental": {"progress_path": workspace.path("refined")}}
+    with pytest.raises(ConfigError, match="silver asset first: incremental: .* insert_new or merge"):
+        run_pipeline(spark, config)
+
+    silver |= {"write_mode": "merge", "merge": {"keys": ["customer_id"]}}
+    run_pipeline(spark, config)
+    write_files(Path(landing), {"b.csv": ["Customer ID,Amount ($)", "007,9", "008,1"]})
+    landed, refined = (stage.asset.output(spark) for stage in run_pipeline(spark, config))
+    assert landed.count() == 5
+    assert rows_of(refined) == [("007", "9"), ("008", "1")]
+
+
 def test_variables_fill_locations_but_not_patterns(tmp_path):
     path = tmp_path / "pipeline.json"
     path.write_text(json.dumps({"assets": [{"source_path": "${lake}/raw", "pattern_remove": "${lake}$"}]}))

@@ -38,7 +38,8 @@ def crash_after_next(monkeypatch):
 
 def test_bronze_lands_each_file_once_across_a_restart(spark, tmp_path, workspace, pace):
     source = FileSource(str(tmp_path), infer_schema=False, columns=["id", "n"])
-    asset = BronzeAsset(source, workspace.path("bronze"), column_types={"n": "int"}, audit=Audit(True, True, True))
+    folder, audit = workspace.path("bronze"), Audit(add_batch_id=True, add_source_file=True)
+    asset = BronzeAsset(source, folder, write_mode="append", column_types={"n": "int"}, audit=audit)
     for files in ({}, {"a.csv": ["id,n", "007,1", ","]}, {"b.csv": ["id,n", "007,1"], "c.csv": ["id,n"]}, {}):
         write_files(tmp_path, files)
         assets.stream_bronze(spark, asset, pace).awaitTermination()
