@@ -1,5 +1,8 @@
 """A retail bank's data platform, built on the library: its feeds, loads, audits, reports and models.
 
-A job is a function of a session and the folder that holds the bank's Parquet tables. It returns
-its result as a DataFrame and keeps whatever it writes in a new workspace under the shared folder.
+A job is a function of a session and the folder that holds the bank's Parquet exports, and returns
+its result as a DataFrame. Two further arguments mean the same wherever they occur:
+
+``workspace``: where the job keeps what it saves. By default that is a new one under the shared folder.
+``silver``: the database that the daily load fills. By default silver rows are refined from the exports.
 """

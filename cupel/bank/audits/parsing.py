@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cupel.bank import standards
 from cupel.bank.catalog import job
-from cupel.bank.feeds import ACCOUNTS, CODE_MAPPINGS, TRANSACTIONS, read_table, written_codes
+from cupel.bank.feeds import ACCOUNTS, CODE_MAPPINGS, TRANSACTIONS, chain_of, read_table, written_codes
 from cupel.functions import code_of, parse_number
 from cupel.operators.dictionary import audit_dictionary
+from cupel.plans.preview import preview_rules
 from cupel.quality.effects import count_effects
 from cupel.quality.formats import count_date_formats, count_unknown_codes, misread_hazard
 
@@ -48,6 +49,12 @@ def code_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_dictionary(written_codes(spark, data_dir), "text", read_table(spark, data_dir, CODE_MAPPINGS))
 
 
+@job
+def transaction_rules_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the ledger's rules as configured, showing at which one rows and values are lost."""
+    return preview_rules(read_table(spark, data_dir, TRANSACTIONS.table), chain_of(*TRANSACTIONS.rules()))
+
+
 @job
 def rule_impact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the account rows that each rule changes, nulls or drops, to review the rules before a release."""

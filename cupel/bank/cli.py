@@ -37,12 +37,12 @@ def jobs(_: Namespace) -> None:
 
 def job(arguments: Namespace) -> None:
     """Run one job over the Parquet exports, and save its result or show the first rows."""
-    function, spark, extras = all_jobs()[arguments.name], start_session(arguments.name), {}
-    if arguments.workspace:
-        if "workspace" not in inspect.signature(function).parameters:
-            raise ConfigError(f"{arguments.name} keeps no tables, so it takes no workspace")
-        extras["workspace"] = Workspace(spark, *arguments.workspace)
-    result = function(spark, arguments.data, **extras)
+    function, spark = all_jobs()[arguments.name], start_session(arguments.name)
+    places = {"workspace": arguments.workspace and Workspace(spark, *arguments.workspace), "silver": arguments.silver}
+    given = {name: place for name, place in places.items() if place}
+    if unused := given.keys() - inspect.signature(function).parameters.keys():
+        raise ConfigError(f"{arguments.name} takes no {' and no '.join(sorted(unused))}")
+    result = function(spark, arguments.data, **given)
     if arguments.output:
         write_parquet(result, arguments.output, "error")
     else:
@@ -52,7 +52,7 @@ def job(arguments: Namespace) -> None:
 def daily(arguments: Namespace) -> None:
     """Take the four CSV feeds through bronze to silver, and report what was written."""
     spark = start_session("daily")
-    config = daily_config(arguments.landing, Workspace(spark, *arguments.workspace))
+    config = daily_config(arguments.landing, Workspace(spark, *arguments.workspace), incremental=arguments.incremental)
     print_report(load_all_feeds(spark, config, arguments.journal).orderBy("run_order"))
 
 
@@ -86,11 +86,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     command.add_argument("name", choices=all_jobs(), metavar="name")
     command.add_argument("--data", required=True, help=data_help)
     command.add_argument("--workspace", **workspace)
+    command.add_argument("--silver", metavar="DATABASE", help="read the daily load's tables instead of refining again")
     command.add_argument("--output", help="a new Parquet folder for the result")
 
     command = program.add(daily)
     command.add_argument("--landing", required=True, help="holds a folder of CSV files for each feed")
     command.add_argument("--workspace", required=True, **workspace)
+    command.add_argument("--incremental", action="store_true", help="merge only new files instead of rebuilding")
     command.add_argument("--journal", help="a folder of this run's own; a restart with it skips finished assets")
 
     command = program.add(slips)

@@ -110,9 +110,15 @@ class Feed:
         """The landed rows that have all required ids."""
         return chain_of(self.drop_incomplete, self.as_landed)(read_table(spark, data_dir, self.table))
 
-    def silver(self, spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-        """The feed's silver rows, one per id, computed lazily from its export or from a later delivery's ``table``."""
-        return chain_of(*self.rules())(read_table(spark, data_dir, table or self.table))
+    def refine(self, rows: DataFrame) -> DataFrame:
+        """One cleaned row per id of the raw ``rows``."""
+        return chain_of(*self.rules())(rows)
+
+    def silver(self, spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+        """The feed's table that the daily load saved in ``database``, or else the same rows refined from its export."""
+        if database:
+            return spark.table(f"{database}.{self.name}")
+        return self.refine(read_table(spark, data_dir, self.table))
 
 
 _SNAKE_CASE = "standardize_column_case", {"format": "snake_case"}

@@ -10,8 +10,8 @@ from cupel.bank.cleansing.values import standardize_contacts
 from cupel.bank.feeds import CUSTOMERS
 from cupel.bank.standards import PLACEHOLDER_BIRTH_DATE
 from cupel.functions import empty_to_null
-from cupel.matching.candidates import pairs_by_identifier, pairs_by_near_name
-from cupel.matching.identifiers import blank_placeholders, cluster_by_identifiers
+from cupel.matching.candidates import candidate_pairs, count_holders, holders
+from cupel.matching.identifiers import cluster_by_identifiers
 from cupel.matching.linkage import Field, link_records
 from cupel.matching.near_names import near_name_pairs
 from cupel.matching.survivorship import newest_known
@@ -56,9 +56,8 @@ def _people(standardized: DataFrame) -> DataFrame:
     )
 
 
-def _names_by_birth_date(people: DataFrame) -> DataFrame:
-    name = F.concat("first_name", F.lit(" "), "last_name")
-    return people.select("id", F.col("birth_date").alias("block"), name.alias("name")).dropna()
+def _full_name() -> Column:
+    return F.concat("first_name", F.lit(" "), "last_name")
 
 
 def _clusters(rows: DataFrame) -> DataFrame:
@@ -69,8 +68,9 @@ def _clusters(rows: DataFrame) -> DataFrame:
 @job
 def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of customer ids with the same birth date and names at most two edits apart."""
-    pairs = near_name_pairs(_names_by_birth_date(_people(_identified_rows(spark, data_dir))))
-    return pairs.toDF("customer_a", "customer_b", "distance")
+    people = _people(_identified_rows(spark, data_dir))
+    names = people.select("id", F.col("birth_date").alias("block"), _full_name().alias("name"))
+    return near_name_pairs(names).toDF("customer_a", "customer_b", "distance")
 
 
 @job
@@ -106,20 +106,21 @@ def customer_golden_records(spark: SparkSession, data_dir: str, workspace: Works
 
 @job
 def probabilistic_customer_matching(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, silver: str | None = None
 ) -> DataFrame:
     """Learn without labels what agreement on each field is worth, and score pairs of customers as one person.
 
-    Silver customers are compared if they share an email or a phone, or have the same birth date
-    and nearly the same name. Each pair comes with its level of agreement per field, so that a data
-    steward can see why it scored as it did. The learned weights are saved as ``match_weights``.
+    Silver customers are compared if they share a personal email or phone, or if they have nearly the same
+    name and share a birth date or a placeholder contact. Agreeing on a placeholder is no evidence.
+    Each pair comes with its level of agreement per field, so that a data steward can see why it scored
+    as it did. The learned weights are saved as ``match_weights``.
     """
     workspace = workspace or Workspace.create(spark, "matching")
-    people = materialize(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir))))
-    by_contact = pairs_by_identifier(people, CONTACTS, MAX_CONTACT_HOLDERS)
-    candidates = by_contact.union(pairs_by_near_name(_names_by_birth_date(people))).distinct()
-    records = materialize(blank_placeholders(people, CONTACTS, MAX_CONTACT_HOLDERS))
-    scored, model = link_records(records, candidates, COMPARED_FIELDS)
+    people = materialize(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir, silver))))
+    counted = materialize(count_holders(people, CONTACTS))
+    candidates = candidate_pairs(counted, CONTACTS, MAX_CONTACT_HOLDERS, F.col("birth_date"), _full_name())
+    personal = {name: F.when(holders(name) <= MAX_CONTACT_HOLDERS, F.col(name)) for name in CONTACTS}
+    scored, model = link_records(counted.withColumns(personal), candidates, COMPARED_FIELDS)
     save_table(model.describe(spark), workspace.table("match_weights"))
     named = scored.withColumnsRenamed({"id_a": "customer_a", "id_b": "customer_b"})
     return named.withColumn("is_match", F.col("match_probability") >= 0.5)

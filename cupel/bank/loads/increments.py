@@ -53,7 +53,7 @@ def transactions_insert_new(spark: SparkSession, data_dir: str, workspace: Works
     workspace = workspace or Workspace.create(spark, "insert")
     table = KeyedTable(workspace.table("transactions_as_first_seen"), ["txn_id"], unique_deliveries=True)
     first = TRANSACTIONS.silver(spark, data_dir).withColumn("load_no", F.lit(1))
-    second = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS).withColumn("load_no", F.lit(2))
+    second = TRANSACTIONS.refine(read_table(spark, data_dir, NEXT_TRANSACTIONS)).withColumn("load_no", F.lit(2))
     for delivery in (first, second, second):
         table.insert_new(delivery)
     return table.read(spark).select("txn_id", *POSTING_VALUES, "load_no")
@@ -69,7 +69,7 @@ def transactions_merge_corrections(spark: SparkSession, data_dir: str, workspace
     name = workspace.table("transactions_as_corrected")
     table = KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
     table.insert_new(TRANSACTIONS.silver(spark, data_dir))
-    delivery = TRANSACTIONS.silver(spark, data_dir, NEXT_TRANSACTIONS)
+    delivery = TRANSACTIONS.refine(read_table(spark, data_dir, NEXT_TRANSACTIONS))
     actions = table.merge(delivery).select("txn_id", MERGE_ACTION)
     table.merge(delivery)
     merged = table.read(spark).select("txn_id", *POSTING_VALUES)
@@ -109,10 +109,10 @@ def accounts_status_history(spark: SparkSession, data_dir: str, workspace: Works
 
 
 @job
-def accounts_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_change_report(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """List the accounts that the updates add or change, and in which columns, for consumers of changes only."""
     newest = chain_of(*NEWEST_UPDATE_RULES)(read_table(spark, data_dir, ACCOUNT_UPDATES))
-    changes = compare_versions(ACCOUNTS.silver(spark, data_dir), newest, ["account_id"], sorted(ACCOUNT_VALUES))
+    changes = compare_versions(ACCOUNTS.silver(spark, data_dir, silver), newest, ["account_id"], sorted(ACCOUNT_VALUES))
     # An account without updates stays as it was.
     return changes.where(F.col("new").isNotNull()).select(
         "account_id",

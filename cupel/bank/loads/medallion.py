@@ -37,15 +37,26 @@ def bronze_settings(feed: Feed, source_path: str, target_path: str) -> Settings:
     }
 
 
-def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEEDS) -> dict:
-    """The configuration that loads each feed from ``landing/<feed>`` to a bronze folder and a table of its name."""
-    database, bronze, silver = workspace.database(), [], []
+def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEEDS, incremental: bool = False) -> dict:
+    """The configuration that loads each feed from ``landing/<feed>`` to a bronze folder and a table of its name.
+
+    A plain run rebuilds both from all files. An ``incremental`` one appends only new files to bronze and
+    merges their rows into silver, where they replace earlier rows of the same ids. Keep to one kind per workspace.
+    """
+    database, assets = workspace.database(), {"bronze": [], "silver": []}
     for feed in feeds:
         labels, folder = {"name": feed.name, "id_column": feed.key}, workspace.path("bronze", feed.name)
-        table, rules = f"{database}.{feed.name}", numbered(*feed.rules())
-        bronze.append(labels | bronze_settings(feed, f"{landing}/{feed.name}", folder))
-        silver.append(labels | {"source_path": folder, "target_table": table, "transformations": rules})
-    return {"execution": {"order": ["bronze", "silver"]}, "assets": {"bronze": bronze, "silver": silver}}
+        rules = numbered(*feed.rules(key_method="hash" if incremental else "uuid"))
+        bronze = labels | bronze_settings(feed, f"{landing}/{feed.name}", folder)
+        silver = labels | {"source_path": folder, "target_table": f"{database}.{feed.name}", "transformations": rules}
+        if incremental:
+            landed, refined = ({"progress_path": workspace.path("progress", layer, feed.name)} for layer in assets)
+            matching = {"keys": [feed.key], "compare": feed.columns, "unique_deliveries": True}
+            bronze |= {"incremental": landed, "write_mode": "append"}
+            silver |= {"incremental": refined, "write_mode": "merge", "merge": matching}
+        assets["bronze"].append(bronze)
+        assets["silver"].append(silver)
+    return {"execution": {"order": ["bronze", "silver"]}, "assets": assets}
 
 
 def load_all_feeds(spark: SparkSession, config: Settings, journal: str | None = None) -> DataFrame:
@@ -75,7 +86,7 @@ def load_with_restarts(spark: SparkSession, releases: Iterable[Settings], journa
     raise failure
 
 
-def load_feed(feed: Feed, landing: str, workspace: Workspace) -> DataFrame:
+def load_feed(feed: Feed, landing: str, workspace: Workspace, incremental: bool = False) -> DataFrame:
     """Take one feed from its CSV folder under ``landing`` to silver, and return the table without audit columns."""
-    *_, silver = run_pipeline(workspace.spark, daily_config(landing, workspace, [feed]))
+    *_, silver = run_pipeline(workspace.spark, daily_config(landing, workspace, [feed], incremental))
     return silver.asset.output(workspace.spark).drop(*AUDIT_COLUMNS, *map(snake_name, AUDIT_COLUMNS))

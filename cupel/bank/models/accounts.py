@@ -22,11 +22,11 @@ UNUSUAL_SCORE = math.log(1_000)
 
 
 @job
-def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_segments(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Group the accounts into four segments by how busy they are, how much they move and how much of it comes in."""
     amount = F.when(is_finite(F.col("amount")), F.col("amount"))
     behaviour = (
-        TRANSACTIONS.silver(spark, data_dir)
+        TRANSACTIONS.silver(spark, data_dir, silver)
         .groupBy("account_id")
         .agg(
             F.log(F.count(amount)).alias("activity"),
@@ -39,14 +39,14 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Score every transaction by how far its amount, channel and time of day depart from its account's habits.
 
     This finds what fixed bounds miss: a sum that is ordinary for the bank but not for the account.
     Each row shows the account's usual amount and the parts of its score.
     """
     hour = F.regexp_substr("txn_timestamp_raw", F.lit("(?<= )[0-9]{2}(?=:)")).cast("int")
-    postings = TRANSACTIONS.silver(spark, data_dir).select(
+    postings = TRANSACTIONS.silver(spark, data_dir, silver).select(
         "txn_id",
         "account_id",
         "txn_timestamp",

@@ -14,23 +14,32 @@ from cupel.bank.feeds import MARKETING_CALLS
 from cupel.bank.standards import AGE_RANGE
 from cupel.functions import clamp, code_of
 from cupel.learning.additive import fit_probability, fit_value, log_band, predict
-from cupel.sources.workspace import Workspace
+from cupel.sources.workspace import Workspace, materialize
 
 # Models learn only from calls before this day, so that later ones can show how good they are.
 TRAINING_END = date(2024, 10, 1)
 
 
+def _calls(spark: SparkSession, data_dir: str, silver: str | None) -> DataFrame:
+    """What the models need of each call, computed once for both fitting and scoring."""
+    calls = MARKETING_CALLS.silver(spark, data_dir, silver)
+    noted = ["call_id", "day_raw", "job_raw", "marital_raw", "education_raw", "balance"]
+    return materialize(calls.select(*noted, plausible_age().alias("known_age"), subscribed().alias("label")))
+
+
 def _background() -> dict[str, Column]:
     noted = {name: code_of(F.col(f"{name}_raw")) for name in ("job", "marital", "education")}
     return {**noted, "balance": log_band(F.col("balance"))}
 
 
 @job
-def call_response_model(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def call_response_model(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, silver: str | None = None
+) -> DataFrame:
     """Learn from past calls who subscribes, save the model, and score the later calls with the saved one."""
     workspace = workspace or Workspace.create(spark, "response")
-    calls = MARKETING_CALLS.silver(spark, data_dir).withColumn("label", subscribed())
-    features = {**_background(), "age": F.floor(plausible_age() / 5)}
+    calls = _calls(spark, data_dir, silver)
+    features = {**_background(), "age": F.floor(F.col("known_age") / 5)}
     # Every fit is saved beside the earlier ones, so that a score can be traced to its model.
     model_path = workspace.path("models", "call_response", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     fit_probability(calls.where(F.col("day_raw") < TRAINING_END), features, F.col("label")).save(model_path)
@@ -39,9 +48,9 @@ def call_response_model(spark: SparkSession, data_dir: str, workspace: Workspace
 
 
 @job
-def impute_missing_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_age(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Fill each call's missing or implausible age with an estimate from job, marital status, education and balance."""
-    calls = MARKETING_CALLS.silver(spark, data_dir).withColumn("known_age", plausible_age())
+    calls = _calls(spark, data_dir, silver)
     features = _background()
     # A single student and a single pensioner are not the same distance from their jobs' usual ages.
     features["life_stage"] = F.struct(features["job"], features["marital"])

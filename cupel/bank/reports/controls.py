@@ -16,11 +16,11 @@ HALF_A_CENT = 0.005
 
 
 @job
-def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_reconciliation(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Hold each card posting against the processor's settlements, to find missing, unknown and misread amounts."""
     card_channels = [code for code, channel in CHANNELS.items() if channel == "Card"]
     posted = (
-        TRANSACTIONS.silver(spark, data_dir)
+        TRANSACTIONS.silver(spark, data_dir, silver)
         .where(code_of(F.col("channel_raw")).isin(card_channels))
         .select("txn_id", F.abs("amount").alias("posted_amount"), F.lit(True).alias("is_posted"))
     )
@@ -43,10 +43,10 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def postings_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_on_closed_accounts(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """List the transactions whose account was closed at the start of their day, with the update that says so."""
     updates = account_updates(spark, data_dir).select("account_id", "status", *UPDATE_ORDER)
-    opening = ACCOUNTS.silver(spark, data_dir).select("account_id", "status")
+    opening = ACCOUNTS.silver(spark, data_dir, silver).select("account_id", "status")
     states = drop_missing(updates, ["changed_at"]).unionByName(opening, allowMissingColumns=True)
 
     def timed(postings: DataFrame) -> DataFrame:
@@ -54,12 +54,12 @@ def postings_on_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame
         return postings.select("txn_id", "account_id", "amount", start_of_day.alias("changed_at"))
 
     with_state = attach_state_before(
-        timed(TRANSACTIONS.silver(spark, data_dir)),
+        timed(TRANSACTIONS.silver(spark, data_dir, silver)),
         states,
         keys=["account_id"],
         order=UPDATE_ORDER,
         event_id="txn_id",
-        events_like=timed(TRANSACTIONS.standardize(TRANSACTIONS.complete(spark, data_dir))),
+        events_like=None if silver else timed(TRANSACTIONS.standardize(TRANSACTIONS.complete(spark, data_dir))),
     )
     return with_state.where(F.col("state.status") == "Closed").select(
         "txn_id", "account_id", F.col("changed_at").cast("date").alias("txn_date"), "amount", "state.record_id"

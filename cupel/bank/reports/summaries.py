@@ -14,18 +14,18 @@ IMPOSSIBLE_AMOUNT = 1e12
 
 
 @job
-def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Sum up each customer's accounts, transactions and calls in one row.
 
     Each child table is aggregated before it is joined, so every join is one to one.
     """
     postings = (
-        TRANSACTIONS.silver(spark, data_dir)
+        TRANSACTIONS.silver(spark, data_dir, silver)
         .groupBy("account_id")
         .agg(F.count("*").alias("txn_count"), F.max("txn_timestamp").alias("last_txn_date"))
     )
     holdings = (
-        ACCOUNTS.silver(spark, data_dir)
+        ACCOUNTS.silver(spark, data_dir, silver)
         .join(postings, "account_id", "left")
         .groupBy("customer_id")
         .agg(
@@ -37,18 +37,19 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     calls = (
-        MARKETING_CALLS.silver(spark, data_dir)
+        MARKETING_CALLS.silver(spark, data_dir, silver)
         .groupBy("customer_id")
         .agg(F.count("*").alias("call_count"), F.max("day_raw").alias("last_call_date"))
     )
     # Only the ids are needed, so it does not matter which row of a customer survives.
-    customers = CUSTOMERS.complete(spark, data_dir).select("customer_id").distinct()
+    known = CUSTOMERS.silver(spark, data_dir, silver) if silver else CUSTOMERS.complete(spark, data_dir)
+    customers = known.select("customer_id").distinct()
     overview = customers.join(holdings, "customer_id", "left").join(calls, "customer_id", "left")
     return overview.fillna(0, ["account_count", "active_accounts", "txn_count", "call_count"])
 
 
 @job
-def account_daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_daily_cash_flow(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Give each account's money in, money out and running net for every day with postings, exact to the cent.
 
     The running sum is over daily totals, so the calendar bounds the rows of even the busiest account.
@@ -56,7 +57,7 @@ def account_daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     cents, money = F.col("cents"), "decimal(38,2)"
     bookable = F.when(F.abs("amount") < IMPOSSIBLE_AMOUNT, F.col("amount").cast("decimal(15,2)"))
     days = (
-        TRANSACTIONS.silver(spark, data_dir)
+        TRANSACTIONS.silver(spark, data_dir, silver)
         .select("account_id", F.col("txn_timestamp").alias("txn_date"), bookable.alias("cents"))
         .groupBy("account_id", "txn_date")
         .agg(
@@ -72,11 +73,11 @@ def account_daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def channel_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_monthly_totals(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Report each month's transactions, active accounts and volume by channel and type."""
     month, channel = F.trunc("txn_timestamp", "month").alias("month_start"), F.lower("channel_raw").alias("channel")
     return (
-        TRANSACTIONS.silver(spark, data_dir)
+        TRANSACTIONS.silver(spark, data_dir, silver)
         .groupBy(month, channel, "txn_type")
         .agg(
             F.count("*").alias("txn_count"),
@@ -87,11 +88,11 @@ def channel_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def campaign_response_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_response_by_segment(spark: SparkSession, data_dir: str, silver: str | None = None) -> DataFrame:
     """Report how often marketing calls succeed, by job and decade of age; -1 stands for an unknown age."""
     age = plausible_age()
     return (
-        MARKETING_CALLS.silver(spark, data_dir)
+        MARKETING_CALLS.silver(spark, data_dir, silver)
         .groupBy(F.lower("job_raw").alias("job"), F.coalesce(age - age % 10, F.lit(-1)).alias("age_band"))
         .agg(
             F.count("*").alias("call_count"),

@@ -1,4 +1,4 @@
-"""The command line: run or check a pipeline, list the rules, and profile a new source."""
+"""The command line: run, check or preview a pipeline, list the rules, and profile a new source."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from cupel.errors import AssetError, ConfigError
 from cupel.plans.config import load_config
 from cupel.plans.pipeline import read_stages, run_pipeline
+from cupel.plans.preview import preview_rules
 from cupel.plans.report import measure_outputs
 from cupel.plans.rules import RULES
 from cupel.quality.profile import profile_columns, suggest_types
@@ -77,6 +78,15 @@ def check(arguments: Namespace) -> None:
         print(f"{stage.position}. {stage.layer} {stage.asset.name}: {stage.asset.write_mode} {stage.asset.target}")
 
 
+def preview(arguments: Namespace) -> None:
+    """Show what the rules of each silver asset would do to its source, writing nothing."""
+    stages = read_stages(load_config(arguments.config, dict(arguments.set)))
+    spark = start_session()
+    for asset in (stage.asset for stage in stages if stage.layer == "silver"):
+        print(asset.name)
+        print_report(preview_rules(spark.read.parquet(asset.source), asset.rules).orderBy("rule_order", "column_name"))
+
+
 def rules(_: Namespace) -> None:
     """List the cleansing rules that a pipeline can name."""
     print_summaries(RULES)
@@ -93,8 +103,8 @@ def profile(arguments: Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """The ``cupel`` program."""
     program = CommandLine("cupel", __doc__)
-    running, checking = program.add(run), program.add(check)
-    for command in (running, checking):
+    running = program.add(run)
+    for command in (running, program.add(check), program.add(preview)):
         command.add_argument("config", help="a YAML or JSON pipeline")
         command.add_argument(
             "--set", type=_variable, action="append", default=[], metavar="NAME=VALUE", help="the value of ${NAME}"

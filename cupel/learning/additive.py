@@ -75,4 +75,5 @@ def _fit(
     cells = checkpoint(cells.unionByName(anchors, allowMissingColumns=True))
     row_count = cells.agg(F.sum("_weight")).first()[0]
     hasher = FeatureHasher(inputCols=_names(features), outputCol="_features", numFeatures=_SLOTS)
-    return Pipeline(stages=[hasher, estimator.setParams(regParam=penalty / row_count, standardization=False)]).fit(cells)
+    estimator.setParams(regParam=penalty / row_count, standardization=False)
+    return Pipeline(stages=[hasher, estimator]).fit(cells)

@@ -37,7 +37,7 @@ class Habit(NamedTuple):
 def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Habit]) -> DataFrame:
     """Add the owner's ``usual_amount``, an ``amount_surprise``, a surprise per habit, and their sum.
 
-    The sum is the ``anomaly_score``; ``main_reason`` names its greatest part.
+    The sum is the ``anomaly_score``; ``main_reason`` names its greatest part, and is null if it is 0.
     """
     value = column(amount)
     rows = materialize(events).withColumn("_size", F.when(is_finite(value), F.log1p(F.abs(value))))
@@ -46,13 +46,14 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
 
     reasons = ["amount", *(habit.name for habit in habits)]
     parts = [column(f"{reason}_surprise") for reason in reasons]
+    score = sum(parts[1:], parts[0])
     greatest = F.array_position(F.array(*parts), F.greatest(F.lit(0.0), *parts)).cast("int")
     return scored.select(
         *map(column, events.columns),
         "usual_amount",
         *parts,
-        sum(parts[1:], parts[0]).alias("anomaly_score"),
-        F.get(F.lit(reasons), greatest - 1).alias("main_reason"),
+        score.alias("anomaly_score"),
+        F.when(score > 0, F.get(F.lit(reasons), greatest - 1)).alias("main_reason"),
     )
 
 
@@ -64,7 +65,8 @@ def _profiles(rows: DataFrame, owner: str, value: Column, habits: Sequence[Habit
     """
     size = F.col("_size")
     moments = [size.isNotNull().cast("double"), size, size * size]
-    terms = {"_in": [F.when(value > 0, term) for term in moments], "_out": [F.when(value <= 0, term) for term in moments]}
+    directions = {"_in": value > 0, "_out": value <= 0}
+    terms = {name: [F.when(applies, moment) for moment in moments] for name, applies in directions.items()}
     for habit in habits:
         terms[f"_{habit.name}_tallies"] = [(column(habit.name) == choice).cast("double") for choice in habit.choices]
     owners = materialize(rows.groupBy(column(owner)).agg(*_sums(terms)))
@@ -72,7 +74,7 @@ def _profiles(rows: DataFrame, owner: str, value: Column, habits: Sequence[Habit
     own = {name: [column(name)[place] for place in range(len(summed))] for name, summed in terms.items()}
     leaning = {}
     for name, totals in owners.agg(*_sums(own)).first().asDict().items():
-        if name in ("_in", "_out"):
+        if name in directions:
             per_event = [total / max(totals[0], 1.0) for total in totals]
         else:
             per_event = [(total + 1) / (sum(totals) + len(totals)) for total in totals]

@@ -1,23 +1,52 @@
-"""Proposing the pairs of records that are worth comparing. Pairs come as ``id_a`` < ``id_b`` and may repeat."""
+"""Proposing the pairs of records that are worth comparing. Pairs come as ``id_a`` < ``id_b``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.matching.identifiers import holders_of_shared_values
+from cupel.functions import column
 from cupel.matching.near_names import near_names
-from cupel.operators.skew import lookup
-from cupel.sources.workspace import checkpoint
+from cupel.operators.skew import find_hot_keys, lookup
+from cupel.sources.workspace import materialize
 
 
-def pairs_by_identifier(records: DataFrame, identifiers: Sequence[str], max_holders: int) -> DataFrame:
-    """The pairs of ``id`` values that share an identifier which is no placeholder."""
-    groups = holders_of_shared_values(records, "id", identifiers, max_holders)
-    later = F.filter("holders", lambda holder: holder > F.col("id_a"))
-    return groups.withColumn("id_a", F.explode("holders")).select("id_a", F.explode(later).alias("id_b"))
+def count_holders(records: DataFrame, identifiers: Sequence[str]) -> DataFrame:
+    """Add, for each of ``identifiers``, the number of records that hold the same value; see :func:`holders`.
+
+    ``records`` has one row per ``id`` and is read several times.
+    """
+    counted = records
+    for name in identifiers:
+        shared = records.groupBy(column(name)).agg(F.count("*").alias(f"{name}_holders")).where(holders(name) > 1)
+        counted = lookup(counted, shared, [name], hot=find_hot_keys(records, [name]))
+    return counted
+
+
+def holders(identifier: str) -> Column:
+    """The number that :func:`count_holders` found for ``identifier``. A null value has one holder."""
+    return F.coalesce(column(f"{identifier}_holders"), F.lit(1))
+
+
+def candidate_pairs(
+    counted: DataFrame, identifiers: Sequence[str], max_holders: int, block: Column, name: Column
+) -> DataFrame:
+    """The distinct pairs of ``counted`` records that share a personal identifier, or a block and nearly a name.
+
+    A value with more than ``max_holders`` is no person's own and does not make a pair by itself. It
+    is one more block instead, so its holders are still paired if their names are near.
+    """
+    values = {field: F.concat(F.lit(f"{field}:"), column(field).cast("string")) for field in identifiers}
+    personal = [F.when(holders(field).between(2, max_holders), value) for field, value in values.items()]
+    widespread = [F.when(holders(field) > max_holders, value) for field, value in values.items()]
+
+    held = counted.select("id", F.explode(F.array(*personal))).dropna()
+    sharing = held.toDF("id_a", "value").join(held.toDF("id_b", "value"), "value").where("id_a < id_b")
+    blocks = F.array(block.cast("string"), *widespread)
+    named = counted.select("id", F.explode(blocks).alias("block"), name.alias("name")).dropna()
+    return sharing.drop("value").union(pairs_by_near_name(named)).distinct()
 
 
 def pairs_by_near_name(records: DataFrame) -> DataFrame:
@@ -26,8 +55,9 @@ def pairs_by_near_name(records: DataFrame) -> DataFrame:
     The least id of a name stands for it: the name's other ids are paired with that one, and near
     names through theirs. A group of copies so gives as many pairs as it has ids, not their square.
     """
-    names = checkpoint(records.groupBy("block", "name").agg(F.min("id").alias("least_id")))
-    namesakes = lookup(records, names, ["block", "name"]).where(F.col("id") != F.col("least_id"))
+    bearers = records.groupBy("block", "name").agg(F.min("id").alias("least_id"), F.count("*").alias("ids"))
+    names = materialize(bearers)
+    namesakes = lookup(records, names.where("ids > 1"), ["block", "name"]).where("id != least_id")
     ends = ["a.least_id", "b.least_id"]
-    near = near_names(names).select(F.least(*ends), F.greatest(*ends))
+    near = near_names(names.drop("ids")).select(F.least(*ends), F.greatest(*ends))
     return namesakes.select("least_id", "id").union(near).toDF("id_a", "id_b")

@@ -1,7 +1,7 @@
 """Linking records through personal identifiers such as an email address or a phone number.
 
 A value that more than ``max_holders`` ids share is a placeholder, like a branch's own address.
-It identifies nobody and counts as missing.
+It identifies nobody and links nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cupel.functions import column
 from cupel.matching.components import connected_components
 from cupel.operators.rows import drop_missing, first_per_key
-from cupel.operators.skew import find_hot_keys, lookup
 
 
 def holders_of_shared_values(records: DataFrame, key: str, identifiers: Sequence[str], max_holders: int) -> DataFrame:
@@ -41,14 +40,3 @@ def cluster_by_identifiers(records: DataFrame, key: str, identifiers: Sequence[s
         F.coalesce("component", column(key)).alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
-
-
-def blank_placeholders(records: DataFrame, identifiers: Sequence[str], max_holders: int) -> DataFrame:
-    """Make the placeholders in ``identifiers`` null. ``records`` has one row per id and is read several times."""
-    blanked = records
-    for name in identifiers:
-        holders = records.groupBy(column(name)).agg(F.count("*").alias("_holders"))
-        placeholders = holders.where(F.col("_holders") > max_holders)
-        marked = lookup(blanked, placeholders, [name], hot=find_hot_keys(records, [name]))
-        blanked = marked.withColumn(name, F.when(F.col("_holders").isNull(), column(name))).drop("_holders")
-    return blanked

@@ -49,11 +49,12 @@ def near_names(names: DataFrame) -> DataFrame:
 def near_name_pairs(records: DataFrame) -> DataFrame:
     """Every pair of ids that have names within two edits in one block, with the least ``distance``.
 
-    ``records`` has the non-null columns ``id``, ``block`` and ``name``. Names are compared once
-    however many ids bear them. The result has ``id_a`` < ``id_b``; it is inherently quadratic
-    in the ids that share a name and a block, so such a group is paired up in tiles.
+    ``records`` has the columns ``id``, ``block`` and ``name``; a row that lacks one matches nothing.
+    Names are compared once however many ids bear them. The result has ``id_a`` < ``id_b``; it is
+    inherently quadratic in the ids that share a name and a block, so such a group is paired up in tiles.
     """
-    members = checkpoint(records.select("block", "name", "id").distinct())
+    # Filtering before the checkpoint would make Spark derive every name and block twice.
+    members = checkpoint(records.select("block", "name", "id").distinct()).dropna()
     names = members.groupBy("block", "name").agg(F.count("*").alias("ids"))
     itself = F.struct(*names.columns)
     namesakes = names.where(F.col("ids") > 1).select(itself.alias("a"), itself.alias("b"), F.lit(0).alias("distance"))

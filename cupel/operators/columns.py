@@ -38,10 +38,14 @@ def derive(df: DataFrame, derivations: Iterable[Derivation]) -> DataFrame:
     return df.withColumns(pending) if pending else df
 
 
+def casts(types: Mapping[str, str]) -> list[Derivation]:
+    """The derivations that cast the listed columns in place."""
+    return [Derivation(name, name, partial(safe_cast, type_name=to)) for name, to in types.items()]
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the listed columns in place. Failures become null and absent columns are skipped."""
-    casts = [Derivation(name, name, partial(safe_cast, type_name=to)) for name, to in types.items()]
-    return derive(df, casts)
+    return derive(df, casts(types))
 
 
 def add_absent_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -17,26 +17,19 @@ LOWER_BOUND, UPPER_BOUND = "lower_bound", "upper_bound"
 
 
 def cap_at_percentiles(
-    df: DataFrame,
-    source: str,
-    target: str,
-    by: Sequence[str],
-    lower: float = 0.01,
-    upper: float = 0.99,
-    *,
-    like: DataFrame | None = None,
+    df: DataFrame, source: str, target: str, by: Sequence[str], lower: float = 0.01, upper: float = 0.99
 ) -> DataFrame:
     """Add each group's ``lower_bound`` and ``upper_bound``, and ``source`` clamped to them as ``target``.
 
     The bound for a fraction q of a group's n finite values is exactly the one at position
     ceiling(q * n). A group without finite values has no bounds and stays as it is; null is a
     group. Equal values are counted before they are ranked, and a large group is ranked in
-    slices. ``like`` is a cheaper table that is spread as ``df`` is, from which to choose them.
+    slices. ``df`` is read several times.
     """
     if not by or not 0 <= lower <= upper <= 1:
         raise ConfigError("percentile capping needs group columns and 0 <= lower <= upper <= 1")
     value, groups = column(source), [column(name) for name in by]
-    timeline = Timeline.over(df if like is None else like, by, [source])
+    timeline = Timeline.over(df, by, [source])
     counted = df.where(is_finite(value)).groupBy(*groups, value).agg(F.count("*").alias("_copies"))
     ranked = timeline.totals(counted, F.col("_copies"), running="_rank", overall="_size")
 

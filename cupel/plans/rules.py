@@ -7,7 +7,8 @@ otherwise, it skips columns that the table lacks, and names must match in case.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ Transform = Callable[[DataFrame], DataFrame]
 RuleBuilder = Callable[..., Transform]
 
 RULES: dict[str, RuleBuilder] = {}
+# The rules that can change the number of rows.
+ROW_RULES = frozenset({"null_handling", "duplicate_handling", "flatten_json"})
 
 
 def rule(build: RuleBuilder) -> RuleBuilder:
@@ -38,8 +41,14 @@ def rule(build: RuleBuilder) -> RuleBuilder:
     return build
 
 
-def _deriving(derivations: Iterable[Derivation]) -> Transform:
-    return partial(column_ops.derive, derivations=list(derivations))
+@dataclass(frozen=True)
+class ValueRule:
+    """A transformation that computes columns value by value, and so can say which ones."""
+
+    derivations: Sequence[Derivation]
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return column_ops.derive(df, self.derivations)
 
 
 def _entries(build: Callable[..., Derivation], entries: Sequence[Settings]) -> list[Derivation]:
@@ -61,13 +70,13 @@ def _of_text(name: str, out: str, *steps: Callable[[Column], Column] | bool) ->
 @rule
 def trim_strings(columns: Sequence[str] = ()) -> Transform:
     """Remove outer spaces in place. Tabs and no-break spaces stay."""
-    return _deriving(_of_text(name, name, F.trim) for name in columns)
+    return ValueRule([_of_text(name, name, F.trim) for name in columns])
 
 
 @rule
 def empty_to_null(columns: Sequence[str] = ()) -> Transform:
     """Make empty text null in place, so that a Parquet feed is cleaned like the same feed in CSV."""
-    return _deriving(_of_text(name, name, fn.empty_to_null) for name in columns)
+    return ValueRule([_of_text(name, name, fn.empty_to_null) for name in columns])
 
 
 @rule
@@ -83,7 +92,7 @@ def regex_clean(number_columns: Sequence[Settings] = (), email_columns: Sequence
     def email(name: str, out: str, trim: bool = False, lowercase: bool = False) -> Derivation:
         return _of_text(name, out, trim and F.trim, lowercase and F.lower)
 
-    return _deriving(_entries(number, number_columns) + _entries(email, email_columns))
+    return ValueRule(_entries(number, number_columns) + _entries(email, email_columns))
 
 
 @rule
@@ -99,7 +108,7 @@ def fuzzy_normalize(columns: Sequence[Settings] = (), rules: Settings | None = N
         )
 
     normalize = configure(switches, rules, "rules")
-    return _deriving(_entries(lambda name, out: _of_text(name, out, normalize), columns))
+    return ValueRule(_entries(lambda name, out: _of_text(name, out, normalize), columns))
 
 
 def _reading_numbers(parse: Callable[[Column, str], Column], columns: Sequence[Settings]) -> Transform:
@@ -111,7 +120,7 @@ def _reading_numbers(parse: Callable[[Column, str], Column], columns: Sequence[S
 
         return Derivation(name, out, compute)
 
-    return _deriving(_entries(entry, columns))
+    return ValueRule(_entries(entry, columns))
 
 
 @rule
@@ -141,7 +150,7 @@ def parse_date(columns: Sequence[Settings] = ()) -> Transform:
 
         return Derivation(name, out, compute)
 
-    return _deriving(_entries(entry, columns))
+    return ValueRule(_entries(entry, columns))
 
 
 @rule
@@ -156,13 +165,13 @@ def normalize_status(columns: Sequence[Settings] = ()) -> Transform:
                 raise ConfigError(f"the code {key!r} of {name} is not text; in YAML, quote yes, no and numbers")
         return _of_text(name, out, partial(fn.map_code, mapping=mapping))
 
-    return _deriving(_entries(entry, columns))
+    return ValueRule(_entries(entry, columns))
 
 
 @rule
 def cast_columns(column_types: Mapping[str, str] | None = None) -> Transform:
     """Cast columns in place; a value that does not convert becomes null."""
-    return partial(column_ops.cast_columns, types=column_types or {})
+    return ValueRule(column_ops.casts(column_types or {}))
 
 
 @rule
@@ -182,7 +191,7 @@ def fill_missing(columns: Sequence[Settings] = ()) -> Transform:
 
         return Derivation(name, name, compute)
 
-    return _deriving(_entries(entry, columns))
+    return ValueRule(_entries(entry, columns))
 
 
 @rule
@@ -209,7 +218,7 @@ def outlier_capping(columns: Sequence[Settings] = ()) -> Transform:
 
         return Derivation(name, name, compute)
 
-    return _deriving(_entries(entry, columns))
+    return ValueRule(_entries(entry, columns))
 
 
 @rule
@@ -307,4 +316,4 @@ def json_key_default(columns: Sequence[Settings] = ()) -> Transform:
 @rule
 def array_size_validation(columns: Sequence[str] = ()) -> Transform:
     """Make empty arrays and maps null in place."""
-    return _deriving(Derivation(name, name, lambda items, _: F.when(F.size(items) > 0, items)) for name in columns)
+    return ValueRule([Derivation(name, name, lambda items, _: F.when(F.size(items) > 0, items)) for name in columns])

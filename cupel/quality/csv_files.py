@@ -40,7 +40,8 @@ def misshapen_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """The ``lines`` whose ``line_class`` is short or long, given the ``manifest`` of :func:`count_line_classes`."""
     text = F.col("line_text")
     faulty_files = manifest.where(F.col("short_lines") + F.col("long_lines") > 0).select("file_name", "header_fields")
-    classified = lookup(lines, faulty_files, ["file_name"]).withColumn("line_class", _width_class(csv_field_count(text)))
+    with_headers = lookup(lines, faulty_files, ["file_name"])
+    classified = with_headers.withColumn("line_class", _width_class(csv_field_count(text)))
     return classified.where((F.col("line_class") != "good") & ~is_blank_line(text))
 
 

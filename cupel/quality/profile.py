@@ -35,7 +35,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     counts = {name: F.sum(F.when(condition, F.col("count"))) for name, condition in counted.items()}
     distinct = _cells(tables).groupBy("column_no", "value").count()
-    return _per_column(tables, distinct, {**counts, "distinct_count": F.count(value)}, max_length=F.max(F.length(value)))
+    counts["distinct_count"] = F.count(value)
+    return _per_column(tables, distinct, counts, max_length=F.max(F.length(value)))
 
 
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -41,6 +41,9 @@ def save_table(
     options = {"overwriteSchema": "true"} if (table_format, mode) == ("delta", "overwrite") else {}
     if path:
         options["path"] = path
+        if mode != "overwrite" and not df.sparkSession.catalog.tableExists(name):
+            # Creating a table replaces whatever lies at its path, unless the mode is this one.
+            mode = "error"
     df.write.saveAsTable(name, format=table_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.table(name)
 
@@ -102,6 +105,7 @@ class KeyedTable:
         stored = self._stored(spark)
         # The changes depend on files that the merge replaces, so they are made durable first.
         changes = checkpoint(self._changes(self._aligned(delivery, stored), stored))
+        # One row per shard.
         has_updates = dict(changes.groupBy(_SHARD).agg(F.bool_or(F.col(MERGE_ACTION) == UPDATED)).collect())
         rewritten = [shard for shard, updated in has_updates.items() if updated]
         extended = has_updates.keys() - rewritten

@@ -14,12 +14,14 @@ import pyarrow.parquet as pq
 
 ROWS_PER_TABLE = 400
 
-NOISE = [None, None, "", "  ", "\t", '"', '""', 'a,"b"', "\\", 'x\\"', "#", "null", "\u00a0", "😀", "\uffee", "Ж" * 3_000]
+NOISE = [None, None, "", "  ", "\t", '"', '""', 'a,"b"', "\\", 'x\\"', "#", "null"]
+NOISE += ["\u00a0", "😀", "\uffee", "Ж" * 3_000]
 CUSTOMER_IDS = [*["0000000001"] * 8, "0000000002", "1", " 0000000001", *(f"c{number}" for number in range(30))]
 ACCOUNT_IDS = [*["A0000000001"] * 20, "A0000000002", "a0000000002", "A2", "new"]
 TXN_IDS = [*["copied"] * 60, "T000000000001", *(f"t{number}" for number in range(120))]
 MONEY = [
-    *["12.50", " -0.00 ", "+-5", "5+5", "-", ".", "1.", "-.5", "1.2.3", "0.005", "1.005", "-2.675", "007", "1e5", "-1.2E3"],
+    *["12.50", " -0.00 ", "+-5", "5+5", "-", ".", "1.", "-.5", "1.2.3", "0.005", "1.005", "-2.675"],
+    *["007", "1e5", "-1.2E3"],
     *["(80)", "80-", "1.234,56", "12,5 €", "Cr. 70", "−３", "999999999999.995", "1000000000000", "9" * 30],
 ]
 TIMES = [
@@ -28,7 +30,8 @@ TIMES = [
     *["9999-12-31 23:59:59", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "0000-00-00", "2024-11-05\t", "1900-01-01"],
 ]
 NAMES = ["Ann", " ann ", "Anne", "A.n-n", "Ánn", "Lee", "Le", "L  ee", "x" * 1_000, "x" * 999 + "y"]
-MOMENTS = [None, datetime(2024, 3, 5), datetime(2024, 3, 4, 23, 59, 59, 999_999), datetime(1, 1, 1), datetime(9999, 12, 31)]
+MOMENTS = [None, datetime(2024, 3, 5), datetime(2024, 3, 4, 23, 59, 59, 999_999)]
+MOMENTS += [datetime(1, 1, 1), datetime(9999, 12, 31)]
 MOMENTS += [datetime(2024, month, 1, 12) for month in range(1, 13)]
 DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 12.5, -60.0, 0.5, 2.0, 1e300, 5e-324]
 PLEDGE = {"kind": " House", "worth": math.nan, "liens": ["a", "a", None]}
@@ -100,7 +103,8 @@ CHOICES = {
         "file_name": [*["large.csv"] * 6, "b.csv", "c_1.csv"],
         "line_text": [
             *["", "  ", ",", "x", ",,,,,,,,", '"",""', "#1,A1", "Slip No.,Account ID", '1,007, a ,"0,1",1e3,2024-3-5'],
-            *[r'+2,A1,"say \"x, y\"",,$12.00,2024,memo,more', " 3 ,A1,é😀,\\,NaN,2024-02-30,c:\\d", "1.5,,,,-.5,05/03/2024"],
+            *[r'+2,A1,"say \"x, y\"",,$12.00,2024,memo,more', " 3 ,A1,é😀,\\,NaN,2024-02-30,c:\\d"],
+            "1.5,,,,-.5,05/03/2024",
         ],
     },
     "code_mappings": {"code_set": ["channel", "marital"] * 8, "raw_value": ["POS", "m", " web"], "clean_value": ["X"]},

@@ -15,6 +15,7 @@ from cupel.bank.loads.quarantine import transactions_quarantine
 from cupel.bank.loads.tables import transactions_attach_keys
 from cupel.cli import BAD_CONFIG
 from cupel.quality.quarantine import RoutedFolder
+from cupel.sources.workspace import Workspace
 from tests.support import UUID, add_parquet_file, rows_of, write_files
 
 # Made up for the test.
@@ -49,13 +50,19 @@ EXPORTS = {
 MARCH_5 = date(2024, 3, 5)
 
 
-def test_the_daily_run(spark, tmp_path, workspace):
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A workspace that the daily run has filled from ``EXPORTS``."""
+    landing, workspace = tmp_path_factory.mktemp("landing"), Workspace.create(spark, "daily")
     for feed in FEEDS:
-        write_files(tmp_path / feed.name, {"export.csv": [",".join(feed.columns), *EXPORTS[feed.name]]})
-    assert cli.main(["daily", "--landing", str(tmp_path), "--workspace", workspace.name, workspace.root]) == 0
+        write_files(landing / feed.name, {"export.csv": [",".join(feed.columns), *EXPORTS[feed.name]]})
+    assert cli.main(["daily", "--landing", str(landing), "--workspace", workspace.name, workspace.root]) == 0
+    return workspace
 
+
+def test_the_daily_run(spark, loaded):
     def silver(name, *columns):
-        return rows_of(spark.table(workspace.table(name)).select(*columns))
+        return rows_of(spark.table(loaded.table(name)).select(*columns))
 
     assert silver("customers", "customer_id", "first_name", "last_name", "email", "phone_raw") == [
         ("001", "Ana", "Silva", "ana@example.com", "+15550100"),
@@ -80,9 +87,19 @@ def test_the_daily_run(spark, tmp_path, workspace):
         ("M3", 410, "", "single", None, None),
     ]
     for feed, batch_column in zip(FEEDS, ["batch_id", "batch_id", "_batch_id", "_batch_id"]):
-        bronze = spark.read.parquet(workspace.path("bronze", feed.name)).collect()
+        bronze = spark.read.parquet(loaded.path("bronze", feed.name)).collect()
         assert len(bronze) == len(EXPORTS[feed.name])
-        assert set(silver(feed.name, batch_column, F.col(feed.surrogate_key).rlike(UUID))) == {(bronze[0]._batch_id, True)}
+        has_key = F.col(feed.surrogate_key).rlike(UUID)
+        assert set(silver(feed.name, batch_column, has_key)) == {(bronze[0]._batch_id, True)}
+
+
+def test_a_report_can_read_the_stored_tables_instead_of_the_exports(spark, loaded, workspace):
+    command = ["job", "customer_overview", "--data", "unused", "--silver", loaded.name, "--output", workspace.root]
+    assert cli.main(command) == 0
+    assert rows_of(spark.read.parquet(workspace.root)) == [
+        ("001", 2, 1, -48_765.5, 4, date(2024, 12, 25), 1, MARCH_5),
+        ("002", 2, 0, None, 0, None, 1, None),
+    ]
 
 
 def test_slips_are_landed_by_position(spark, tmp_path, workspace):
@@ -113,7 +130,8 @@ def test_the_quarantine_keeps_raw_values_and_a_rerun_replaces_it(spark, awkward_
     for _ in range(2):
         transactions_quarantine(spark, awkward_tables, workspace)
     raw = spark.read.parquet(f"{awkward_tables}/raw_transactions.parquet").replace("", None)
-    accepted, quarantined = (spark.table(workspace.table(f"{route}_transactions")) for route in ("accepted", "quarantined"))
+    accepted = spark.table(workspace.table("accepted_transactions"))
+    quarantined = spark.table(workspace.table("quarantined_transactions"))
     assert accepted.where("reasons IS NOT NULL").union(quarantined.where("reasons IS NULL")).isEmpty()
     assert rows_of(accepted.union(quarantined).select(raw.columns)) == rows_of(raw)
 
@@ -148,7 +166,7 @@ def test_a_late_update_in_a_later_run_changes_nothing(spark, workspace, catch_up
 
 
 def test_postings_of_unknown_accounts_are_diverted(spark, usual_tables, workspace, catch_up):
-    postings = [(txn, account, None, "1", None, None) for txn, account in [("T1", "A0000000001"), ("T2", "?"), ("", "?")]]
+    postings = [(*ids, None, "1", None, None) for ids in [("T1", "A0000000001"), ("T2", "?"), ("", "?")]]
     outputs = RoutedFolder(workspace.path("checked"))
     catch_up("check_postings", outputs.path, postings, streams.POSTING_SCHEMA, "--data", usual_tables)
     routes = streams.checked_postings(spark, outputs).select("txn_id", "route")

@@ -112,7 +112,8 @@ def test_csv_lines_are_split_outside_quotes(check):
 
 def test_hash_key_tells_apart_values_that_only_concatenate_alike(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("x", None), (None, "x"), ("x", ""), ("x", "null"), (None, None), ("X", "")]
-    keys = [key for (key,) in frame(spark, pairs, "a string, b string").select(fn.hash_key(*map(F.col, "ab"))).collect()]
+    keyed = frame(spark, pairs, "a string, b string").select(fn.hash_key(F.col("a"), F.col("b")))
+    keys = [key for (key,) in keyed.collect()]
     assert len(set(keys)) == len(pairs)
     assert keys[0] == hashlib.sha256(b'{"1":"ab","2":"c"}').hexdigest()
 

@@ -71,13 +71,18 @@ def test_attach_state_before(spark, either_scale):
         order=["at", "id"],
         event_id="event",
     )
-    assert dict(answered.select("event", "state.id").collect()) == {event: deciding(key, at) for key, at, event in events}
+    expected = {event: deciding(key, at) for key, at, event in events}
+    assert dict(answered.select("event", "state.id").collect()) == expected
     assert answered.count() == len(events)
 
 
 def test_percentile_bounds_are_exact(spark, either_scale):
     chance = random.Random(5)
-    finite = {"hot": [float(chance.randrange(300)) for _ in range(700)], None: [float(n) for n in range(100)], "one": [5.0]}
+    finite = {
+        "hot": [float(chance.randrange(300)) for _ in range(700)],
+        None: [float(number) for number in range(100)],
+        "one": [5.0],
+    }
     odd = [("hot", math.nan), ("hot", -math.inf), ("hot", None), ("void", math.inf), ("void", None)]
     rows = [(group, value) for group, values in finite.items() for value in values] + odd
 

@@ -24,7 +24,8 @@ def test_a_merge_reports_its_changes_and_a_replay_writes_nothing(spark, workspac
     table.merge(delivery((1, 0, "same", "k1"), (2, 0, "old", "k2"), (3, 0, None, "k3")))
     second = delivery((1, 1, "same", "new"), (2, 1, None, "new"), (3, 1, None, "new"), (4, 1, "added", "k4"))
     assert rows_of(table.merge(second).select("id", "merge_action")) == [(2, "updated"), (4, "inserted")]
-    assert rows_of(table.read(spark)) == [(1, 0, "same", "k1"), (2, 1, None, "k2"), (3, 0, None, "k3"), (4, 1, "added", "k4")]
+    merged = [(1, 0, "same", "k1"), (2, 1, None, "k2"), (3, 0, None, "k3"), (4, 1, "added", "k4")]
+    assert rows_of(table.read(spark)) == merged
     written = files_of(spark, table)
     assert table.merge(second).isEmpty()
     assert files_of(spark, table) == written
@@ -32,7 +33,7 @@ def test_a_merge_reports_its_changes_and_a_replay_writes_nothing(spark, workspac
 
 def test_a_late_row_never_replaces_a_newer_one(spark, workspace, delivery):
     table = KeyedTable(workspace.table("t"), ["id"], sequence_by=["at"])
-    table.merge(delivery((1, 5, "newest", None), (1, 4, "older", None), (2, None, "undated", None), (3, 0, "dated", None)))
+    table.merge(delivery((1, 5, "newest", None), (1, 4, "old", None), (2, None, "old", None), (3, 0, "dated", None)))
     table.merge(delivery((1, 3, "late", None), (2, 0, None, None), (3, None, "undated", None)))
     assert rows_of(table.read(spark).drop("sk")) == [(1, 5, "newest"), (2, 0, None), (3, 0, "dated")]
 

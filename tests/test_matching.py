@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.matching import near_names
-from cupel.matching.candidates import pairs_by_identifier, pairs_by_near_name
+from cupel.matching.candidates import candidate_pairs, count_holders, pairs_by_near_name
 from cupel.matching.components import connected_components
-from cupel.matching.identifiers import blank_placeholders, cluster_by_identifiers
+from cupel.matching.identifiers import cluster_by_identifiers
 from cupel.matching.linkage import Field, link_records
 from cupel.matching.references import propose_parents
 from cupel.matching.spellings import group_spellings
@@ -55,14 +55,16 @@ def test_no_links_give_no_components(spark):
 def test_a_placeholder_links_nobody_and_repeats_do_not_make_one(spark):
     rows = [("a", "x", None), *[("b", "x", "1")] * 5, ("c", None, "1"), (None, "x", "2"), ("d", None, "x")]
     rows += [(holder, "shared", None) for holder in "efg"]
-    clusters = cluster_by_identifiers(frame(spark, rows, "id string, email string, phone string"), "id", ["email", "phone"], 2)
+    records = frame(spark, rows, "id string, email string, phone string")
+    clusters = cluster_by_identifiers(records, "id", ["email", "phone"], max_holders=2)
     assert rows_of(clusters) == [*((holder, "a", 3) for holder in "abc"), *((holder, holder, 1) for holder in "defg")]
 
 
-def test_placeholders_are_blanked_and_propose_no_pairs(spark):
-    records = frame(spark, [(1, "x"), (2, "x"), (3, "all"), (4, "all"), (5, "all")], "id int, email string")
-    assert rows_of(pairs_by_identifier(records, ["email"], 2)) == [(1, 2)]
-    assert [email for _, email in rows_of(blank_placeholders(records, ["email"], 2))] == ["x", "x", None, None, None]
+def test_holders_of_a_placeholder_are_candidates_only_if_their_names_are_near(spark):
+    rows = [(1, "own", 1, "ann lee"), (2, "own", 2, None), (3, None, 1, "anne lee"), (4, None, 4, "ann lee")]
+    rows += [(5, "all", None, "bo silva"), (6, "all", 6, "bo sylva"), (7, "all", 7, "cy ng")]
+    counted = count_holders(frame(spark, rows, "id int, email string, born int, name string"), ["email"])
+    assert rows_of(candidate_pairs(counted, ["email"], 2, F.col("born"), F.col("name"))) == [(1, 2), (1, 3), (5, 6)]
 
 
 @pytest.mark.parametrize("crowd", [near_names.CROWD, 4, 1])
@@ -104,7 +106,10 @@ def test_linkage_tells_planted_duplicates_from_relatives_without_labels(spark):
 
     # Everyone here is made up for the test.
     people = [(word(), word(), word(), chance.choice("NESW")) for _ in range(1_000)]
-    again = [(misspelt(chance, name, 1), born, chance.choice([phone, phone, word(), None]), region) for name, born, phone, region in people[:150]]
+    again = [
+        (misspelt(chance, name, 1), born, chance.choice([phone, phone, word(), None]), region)
+        for name, born, phone, region in people[:150]
+    ]
     relatives = [(word(), word(), phone, region) for _, _, phone, region in people[150:160]]
     strangers = [(number, number + 1) for number in range(200, 500)]
     duplicates = [(number, 1_000 + number) for number in range(150)]
@@ -112,7 +117,8 @@ def test_linkage_tells_planted_duplicates_from_relatives_without_labels(spark):
     schema = "id int, name string, born string, phone string, region string"
     records = frame(spark, [(number, *person) for number, person in enumerate(people + again + relatives)], schema)
     fields = [Field("name"), Field("born"), Field("phone"), Field("region", close_edits=0)]
-    scored, model = link_records(records, frame(spark, duplicates + households + strangers, "id_a int, id_b int"), fields)
+    candidates = frame(spark, duplicates + households + strangers, "id_a int, id_b int")
+    scored, model = link_records(records, candidates, fields)
 
     pairs = {(row.id_a, row.id_b): row for row in scored.collect()}
     assert min(pairs[pair].match_probability for pair in duplicates) > 0.9

@@ -70,7 +70,8 @@ def test_every_batch_has_its_own_id():
 
 @pytest.mark.parametrize(("mode", "kept"), [("overwrite", "2"), ("append", "12"), ("ignore", "1"), ("error", "1")])
 def test_write_modes_of_both_layers(spark, landing, workspace, mode, kept):
-    bronze = BronzeAsset.from_settings(landing, workspace.path("b"), write_mode=mode, transformations={"metadata": AUDITED})
+    settings = {"write_mode": mode, "transformations": {"metadata": AUDITED}}
+    bronze = BronzeAsset.from_settings(landing, workspace.path("b"), **settings)
     silver = SilverAsset("unused", workspace.table("s"), write_mode=mode)
     loads = [
         (bronze, lambda batch: bronze.run(spark, Batch(batch))),
@@ -86,6 +87,15 @@ def test_write_modes_of_both_layers(spark, landing, workspace, mode, kept):
         assert {row._batch_id for row in asset.output(spark).collect()} == set(kept)
 
 
+@pytest.mark.parametrize("mode", ["append", "ignore"])
+def test_a_new_table_never_replaces_files_at_its_path_unasked(spark, workspace, mode):
+    folder = workspace.path("forgotten")
+    spark.range(3).write.parquet(folder)
+    with pytest.raises(AnalysisException, match="non-empty directory"):
+        SilverAsset("unused", workspace.table("t"), write_mode=mode, target_path=folder).load(spark.range(1))
+    assert spark.read.parquet(folder).count() == 3
+
+
 def test_an_overwrite_replaces_the_schema_and_pins_the_day(spark, workspace):
     asset = SilverAsset("unused", workspace.table("t"))
     asset.load(frame(spark, [(1,)], "old int"))
@@ -111,7 +121,11 @@ def test_a_failed_run_keeps_its_writes_and_a_restart_doubles_nothing(spark, work
     rules.append({"order": 0, "schema_validation": {"required_columns": ["branch"]}})
     with pytest.raises(AssetError, match="silver asset second failed: .* branch"):
         run_pipeline(spark, config, journal)
-    finished = [("bronze", "first", 1, True, 3, None), ("bronze", "second", 2, True, 3, None), ("silver", "first", 3, True, 2, 1)]
+    finished = [
+        ("bronze", "first", 1, True, 3, None),
+        ("bronze", "second", 2, True, 3, None),
+        ("silver", "first", 3, True, 2, 1),
+    ]
     assert rows_of(measure_outputs(spark, config)) == [*finished, ("silver", "second", 4, False, None, None)]
 
     rules.pop()
@@ -129,7 +143,8 @@ def test_a_fault_in_the_last_asset_is_found_before_the_first_runs(spark, config)
 
 
 def test_a_merge_can_be_configured(spark, config):
-    config["assets"]["silver"][0] |= {"write_mode": "merge", "merge": {"keys": ["customer_id"], "sequence_by": ["amount"]}}
+    matching = {"keys": ["customer_id"], "sequence_by": ["amount"]}
+    config["assets"]["silver"][0] |= {"write_mode": "merge", "merge": matching}
     config["assets"] = {layer: assets[:1] for layer, assets in config["assets"].items()}
     run_pipeline(spark, config)
     _, silver = run_pipeline(spark, config)
@@ -172,6 +187,8 @@ def test_the_example_runs_from_the_command_line(spark, tmp_path, workspace, caps
     assert cli.main(["check", str(example), *variables]) == 0
     assert cli.main(["run", str(example), "--report", *variables]) == 0
     assert re.search(r"silver *\|settlements *\|4 *\|true *\|1 *\|1", capsys.readouterr().out)
+    assert cli.main(["preview", str(example), *variables]) == 0
+    assert re.search(r"null_handling *\|NULL *\|2", capsys.readouterr().out)
     accounts = spark.read.parquet(workspace.path("silver", "accounts"))
     assert rows_of(accounts.select("customer_id", "balance", "opened_on", "status")) == [
         ("007", Decimal("-80.00"), date(2024, 3, 5), "active")

@@ -46,7 +46,8 @@ def test_sketches_keep_their_error_bounds(spark):
 
 def test_the_date_census_counts_ambiguous_dates(spark):
     texts = ["03/04/2024", " 04/04/2024", "13/04/2024", "04/13/2024", "soon", " ", None]
-    census = formats.count_date_formats(frame(spark, [(text,) for text in texts], "d string"), "d", ["dd/MM/yyyy", "MM/dd/yyyy"])
+    rows = frame(spark, [(text,) for text in texts], "day string")
+    census = formats.count_date_formats(rows, "day", ["dd/MM/yyyy", "MM/dd/yyyy"])
     assert rows_of(census) == [
         ("MM/dd/yyyy", 1, 0, date(2024, 4, 13), date(2024, 4, 13)),
         ("dd/MM/yyyy", 3, 1, date(2024, 4, 3), date(2024, 4, 13)),
@@ -63,7 +64,8 @@ def test_misread_hazards(spark):
 
 
 def test_lost_rows_conflicts_and_orphans(spark, either_scale):
-    rows = [("a", "p", "x")] * 30 + [("a", "p", None), ("a", None, "x"), ("b", "q", "x"), ("c", "r", "x"), (None, "s", "x")]
+    rows = [("a", "p", "x")] * 30 + [("a", "p", None), ("a", None, "x")]
+    rows += [("b", "q", "x"), ("c", "r", "x"), (None, "s", "x")]
     children = frame(spark, rows, "id string, parent string, note string")
     assert rows_of(integrity.account_for_rows(children, "id", ["id", "parent"])) == [(35, 2, 29, 1, 3)]
     assert rows_of(integrity.find_conflicts(children, "id")) == [("a", 32, 3, "parent,note")]

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from cupel import ConfigError, MissingColumnsError, NameCollisionError, RuleChain
 from cupel.plans.chain import numbered
+from cupel.plans.preview import preview_rules
 from tests.support import UUID, frame, plan_of, rows_of
 
 
@@ -39,7 +40,8 @@ def test_a_later_entry_of_regex_clean_reads_an_earlier_ones_output(cleaned):
     emails = [{"name": "mail", "out": "mail", "trim": True, "lowercase": True}]
     rows = [(" $1,000 ", " Ann@Bank.Example ")]
     result = cleaned(rows, "raw string, mail string", "regex_clean", number_columns=numbers, email_columns=emails)
-    assert result.first().asDict() == {"raw": " $1,000 ", "mail": "ann@bank.example", "bare": " 1,000 ", "plain": "1000"}
+    assert result.columns == ["raw", "mail", "bare", "plain"]
+    assert rows_of(result) == [(" $1,000 ", "ann@bank.example", " 1,000 ", "1000")]
 
 
 def test_parse_numeric_does_not_send_numbers_through_text(cleaned):
@@ -73,7 +75,8 @@ def test_duplicate_handling_keeps_whole_rows(cleaned):
     survivors = rows_of(cleaned(rows, schema, "duplicate_handling", unique_keys=["id"]))
     assert [row[0] for row in survivors] == [None, 1]
     assert set(survivors) <= set(rows)
-    chosen = cleaned(rows, schema, "duplicate_handling", unique_keys=["id"], order_by=[{"name": "x", "descending": True}])
+    greatest_x = [{"name": "x", "descending": True}]
+    chosen = cleaned(rows, schema, "duplicate_handling", unique_keys=["id"], order_by=greatest_x)
     assert rows_of(chosen) == [(None, "d", "d"), (1, "a", None)]
     assert cleaned(rows, schema, "duplicate_handling").count() == 4
 
@@ -100,7 +103,8 @@ def test_fill_missing_replaces_only_nulls(cleaned, either_sql_mode):
     values = {"text": 0, "rate": 1, "whole": 0.5, "day": "2024-01-01"}
     entries = [{"name": name, "value": value} for name, value in values.items()]
     rows = [(None, None, None, None), ("", math.nan, 2, date(2020, 1, 1))]
-    filled, kept = cleaned(rows, "text string, rate double, whole int, day date", "fill_missing", columns=entries).collect()
+    schema = "text string, rate double, whole int, day date"
+    filled, kept = cleaned(rows, schema, "fill_missing", columns=entries).collect()
     assert tuple(filled) == ("0", 1.0, 0.5, date(2024, 1, 1))
     assert kept.text == "" and math.isnan(kept.rate)
 
@@ -112,7 +116,8 @@ def test_fill_missing_refuses_a_value_that_does_not_fit(cleaned):
 
 def test_fill_from_history(cleaned):
     rows = [("k", 1, None), ("k", 2, "x"), ("k", 3, None)]
-    result = cleaned(rows, "id string, at int, v string", "fill_from_history", keys=["id"], order_by=["at"], columns=["v"])
+    settings = {"keys": ["id"], "order_by": ["at"], "columns": ["v"]}
+    result = cleaned(rows, "id string, at int, v string", "fill_from_history", **settings)
     assert rows_of(result) == [("k", 1, None), ("k", 2, "x"), ("k", 3, "x")]
 
 
@@ -171,6 +176,26 @@ def test_rules_run_by_order_number_and_only_if_enabled(spark):
     assert rows_of(chain(frame(spark, [(None,), (-5,)], "n int"))) == [(-1,), (0,)]
 
 
+def test_a_preview_follows_rows_and_values_through_the_chain(spark):
+    rules = numbered(
+        ("trim_strings", {"columns": ["absent"]}),
+        ("flatten_json", {}),
+        ("trim_strings", {"columns": ["Text"]}),
+        ("standardize_column_case", {}),
+        ("parse_numeric", {"columns": [{"name": "text", "out": "n", "cast_type": "int"}]}),
+        ("fill_missing", {"columns": [{"name": "n", "value": 0}]}),
+        ("duplicate_handling", {"unique_keys": ["n"]}),
+    )
+    rows = frame(spark, [([" 1", "1", "x"],), ([],)], "Text array<string>")
+    assert rows_of(preview_rules(rows, RuleChain.from_config(rules))) == [
+        (20, "flatten_json", None, 4, None, None, None),
+        (30, "trim_strings", "Text", 4, 1, 0, 0),
+        (50, "parse_numeric", "n", 4, None, 1, 0),
+        (60, "fill_missing", "n", 4, 0, 0, 2),
+        (70, "duplicate_handling", None, 2, None, None, None),
+    ]
+
+
 def test_a_chain_is_one_plan_with_one_shuffle_and_its_filter_in_the_scan(spark, workspace):
     frame(spark, [("1", " 2 ", "x")], "id string, n string, unused string").write.parquet(workspace.root)
     rules = numbered(

@@ -32,9 +32,14 @@ def test_an_unknown_format_is_refused():
 
 
 def test_each_files_own_header_places_its_values(spark):
-    files = {"a": ["Slip No.,Amount ($)", "1,10", " "], "b": ["amount,note,SLIP NO", '20,"x,y",2,extra'], "c": ["slip_no", "3"]}
+    files = {
+        "a": ["Slip No.,Amount ($)", "1,10", " "],
+        "b": ["amount,note,SLIP NO", '20,"x,y",2,extra'],
+        "c": ["slip_no", "3"],
+    }
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]
-    rows = read_by_header(frame(spark, lines, "file_name string, line_id int, line_text string"), ["Slip No.", "Amount"])
+    delivered = frame(spark, lines, "file_name string, line_id int, line_text string")
+    rows = read_by_header(delivered, ["Slip No.", "Amount"])
     assert rows_of(rows) == [("a", 1, "1", "10", []), ("b", 1, "2", "20", ["x,y", "extra"]), ("c", 1, "3", None, [])]
 
 
