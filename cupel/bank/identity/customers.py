@@ -110,10 +110,10 @@ def probabilistic_customer_matching(
 ) -> DataFrame:
     """Learn without labels what agreement on each field is worth, and score pairs of customers as one person.
 
-    Silver customers are compared if they share a personal email or phone, or if they have nearly the same
-    name and share a birth date or a placeholder contact. Agreeing on a placeholder is no evidence.
-    Each pair comes with its level of agreement per field, so that a data steward can see why it scored
-    as it did. The learned weights are saved as ``match_weights``.
+    Silver customers are compared if they share a personal email, a personal phone or their name, or if they
+    have nearly the same name and share a birth date or a placeholder contact. Agreeing on a placeholder is
+    no evidence. Each pair comes with its level of agreement per field, so that a data steward can see why
+    it scored as it did. The learned weights are saved as ``match_weights``.
     """
     workspace = workspace or Workspace.create(spark, "matching")
     people = materialize(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir, silver))))

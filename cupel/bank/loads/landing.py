@@ -16,14 +16,14 @@ from cupel.bank.standards import SLIP_HEADER, SLIP_TYPES
 from cupel.functions import tidy_name
 from cupel.operators.columns import cast_columns, map_names
 from cupel.plans.bronze import BATCH_ID, Audit, Batch, BronzeAsset
-from cupel.sources.files import FileSource, write_parquet
+from cupel.sources.files import DOUBLED_QUOTES, FileSource, write_parquet
 from cupel.sources.lines import read_by_header
 from cupel.sources.workspace import Workspace
 
 TIME_AND_BATCH = Audit(add_ingest_ts=True, add_batch_id=True)
 
 # The card processor doubles a quote inside a field, and may break a line there.
-SETTLEMENT_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n"}
+SETTLEMENT_DIALECT = {**DOUBLED_QUOTES, "multiLine": True, "lineSep": "\n"}
 # Inference picks the narrowest type that fits one delivery. These fit them all.
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "gross_amount": "double", "fee": "double", "settled_on": "date"}
 VERBATIM_SLIPS = {

@@ -17,12 +17,13 @@ from cupel.plans.chain import numbered
 from cupel.plans.config import Settings
 from cupel.plans.pipeline import run_pipeline
 from cupel.plans.report import measure_outputs
+from cupel.sources.files import DOUBLED_QUOTES
 from cupel.sources.workspace import Workspace, checkpoint
 
 logger = logging.getLogger(__name__)
 
 # The feeds double a quote inside a field, so a backslash is an ordinary character.
-CSV_DIALECT = {"header": True, "escape": '"'}
+CSV_DIALECT = {"header": True, **DOUBLED_QUOTES}
 FULL_AUDIT = {"add_ingest_ts": True, "add_batch_id": True, "add_source_file": True}
 
 

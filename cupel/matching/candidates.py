@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions import column
 from cupel.matching.near_names import near_names
 from cupel.operators.skew import find_hot_keys, lookup
-from cupel.sources.workspace import materialize
+from cupel.operators.timeline import Timeline
 
 
 def count_holders(records: DataFrame, identifiers: Sequence[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def holders(identifier: str) -> Column:
 def candidate_pairs(
     counted: DataFrame, identifiers: Sequence[str], max_holders: int, block: Column, name: Column
 ) -> DataFrame:
-    """The distinct pairs of ``counted`` records that share a personal identifier, or a block and nearly a name.
+    """The distinct pairs of ``counted`` records that share a personal identifier or that :func:`pairs_by_name` finds.
 
     A value with more than ``max_holders`` is no person's own and does not make a pair by itself. It
     is one more block instead, so its holders are still paired if their names are near.
@@ -45,19 +45,19 @@ def candidate_pairs(
     held = counted.select("id", F.explode(F.array(*personal))).dropna()
     sharing = held.toDF("id_a", "value").join(held.toDF("id_b", "value"), "value").where("id_a < id_b")
     blocks = F.array(block.cast("string"), *widespread)
-    named = counted.select("id", F.explode(blocks).alias("block"), name.alias("name")).dropna()
-    return sharing.drop("value").union(pairs_by_near_name(named)).distinct()
+    named = counted.select("id", F.explode(blocks).alias("block"), name.alias("name")).dropna(subset="name")
+    return sharing.drop("value").union(pairs_by_name(named)).distinct()
 
 
-def pairs_by_near_name(records: DataFrame) -> DataFrame:
-    """Pairs that connect all ``id`` values whose ``name`` is equal or near within one ``block``.
+def pairs_by_name(records: DataFrame) -> DataFrame:
+    """Pairs that connect all ``id`` values whose ``name`` is equal, or is near within one ``block``. They may repeat.
 
-    The least id of a name stands for it: the name's other ids are paired with that one, and near
-    names through theirs. A group of copies so gives as many pairs as it has ids, not their square.
+    The bearers of a name are lined up by block, and each is paired with the one before it, so a missing
+    or mistyped block hides nobody. Near names are paired through their least ids. A group of copies
+    so gives as many pairs as it has ids, not their square.
     """
-    bearers = records.groupBy("block", "name").agg(F.min("id").alias("least_id"), F.count("*").alias("ids"))
-    names = materialize(bearers)
-    namesakes = lookup(records, names.where("ids > 1"), ["block", "name"]).where("id != least_id")
-    ends = ["a.least_id", "b.least_id"]
-    near = near_names(names.drop("ids")).select(F.least(*ends), F.greatest(*ends))
-    return namesakes.select("least_id", "id").union(near).toDF("id_a", "id_b")
+    in_line = Timeline.over(records, ["name"], ["block", "id"])
+    namesakes = in_line.earlier(records, {"other": F.col("id")}).select("id", "other")
+    names = records.dropna().groupBy("block", "name").agg(F.min("id").alias("least_id"))
+    pairs = namesakes.union(near_names(names).select("a.least_id", "b.least_id")).where("id != other")
+    return pairs.select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))

@@ -18,7 +18,7 @@ from cupel.errors import ConfigError
 from cupel.functions import column
 
 HOT_ROWS_SETTING = "spark.cupel.hotKey.minRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 50_000
 # A key outside the heaviest thousand holds less than a thousandth of the table.
 MAX_HOT_KEYS = 1_000
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,6 +26,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # Slices are hashed to shuffle partitions, so they must be a good deal smaller than those to spread evenly.
 _SLICES_PER_PARTITION = 4
 _MIN_SLICES = 128
+_SLICES_OF_LIGHTEST_KEY = 8
 # So many rows of the lightest hot key are drawn, which tells its size to within a tenth or so.
 _DRAWS_PER_HOT_KEY = 100
 _SALT = "_cupel_salt"
@@ -69,7 +70,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns once for keys that would take up much of a shuffle partition.
 
-    Only the fingerprints of a random draw are counted, by default of one row in a thousand.
+    Only the fingerprints of a random draw are counted, by default of one row in five hundred.
     """
     spark, least = df.sparkSession, min_hot_rows(df.sparkSession)
     share = min(1.0, _DRAWS_PER_HOT_KEY / least)
@@ -79,8 +80,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     # A fingerprint is never null, so the null key is the rollup's total.
     row_count = rows.pop(None, 0)
     slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(least, math.ceil(row_count / slices))
-    return HotKeys({key: count for key, count in rows.items() if count > slice_rows}, slice_rows)
+    slice_rows = math.ceil(max(least / _SLICES_OF_LIGHTEST_KEY, row_count / slices))
+    return HotKeys({key: count for key, count in rows.items() if count > max(least, slice_rows)}, slice_rows)
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

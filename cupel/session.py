@@ -14,6 +14,8 @@ def start_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # A stream that merges would otherwise leave a checkpoint behind for every batch.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

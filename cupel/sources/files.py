@@ -13,6 +13,8 @@ from cupel.errors import ConfigError
 
 FILE_FORMATS = ("csv", "parquet")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
+# Reader options for CSV that doubles a quote inside a field. Without the second, quoted NUL characters are lost.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)

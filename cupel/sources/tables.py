@@ -54,8 +54,9 @@ class KeyedTable:
 
     The table is bucketed by its keys, so a merge shuffles the delivery and never the stored rows.
     Each bucket is also a partition, called a shard, so only shards that hold an updated row are
-    rewritten; new keys elsewhere are appended. Merging a delivery again writes nothing, which
-    makes it safe to repeat a merge that was interrupted. Null keys are refused.
+    rewritten; new keys elsewhere are appended. Merging a delivery again writes nothing, so a merge
+    that failed can be repeated. Shards are swapped in only after all tasks have finished, but plain
+    Parquet cannot make that last step atomic. Null keys are refused.
 
     ``sequence_by``: a row replaces the stored one only if it is greater in these columns, null
     being least. Without them it replaces a stored row from which it differs in ``compare``

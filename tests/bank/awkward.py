@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 ROWS_PER_TABLE = 400
 
 NOISE = [None, None, "", "  ", "\t", '"', '""', 'a,"b"', "\\", 'x\\"', "#", "null"]
-NOISE += ["\u00a0", "😀", "\uffee", "Ж" * 3_000]
+NOISE += ['"\0', "\u00a0", "😀", "\uffee", "Ж" * 3_000]
 CUSTOMER_IDS = [*["0000000001"] * 8, "0000000002", "1", " 0000000001", *(f"c{number}" for number in range(30))]
 ACCOUNT_IDS = [*["A0000000001"] * 20, "A0000000002", "a0000000002", "A2", "new"]
 TXN_IDS = [*["copied"] * 60, "T000000000001", *(f"t{number}" for number in range(120))]

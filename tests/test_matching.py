@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.matching import near_names
-from cupel.matching.candidates import candidate_pairs, count_holders, pairs_by_near_name
+from cupel.matching.candidates import candidate_pairs, count_holders, pairs_by_name
 from cupel.matching.components import connected_components
 from cupel.matching.identifiers import cluster_by_identifiers
 from cupel.matching.linkage import Field, link_records
@@ -60,11 +60,12 @@ def test_a_placeholder_links_nobody_and_repeats_do_not_make_one(spark):
     assert rows_of(clusters) == [*((holder, "a", 3) for holder in "abc"), *((holder, holder, 1) for holder in "defg")]
 
 
-def test_holders_of_a_placeholder_are_candidates_only_if_their_names_are_near(spark):
+def test_candidates_share_a_contact_or_a_name_but_never_just_a_placeholder(spark):
     rows = [(1, "own", 1, "ann lee"), (2, "own", 2, None), (3, None, 1, "anne lee"), (4, None, 4, "ann lee")]
     rows += [(5, "all", None, "bo silva"), (6, "all", 6, "bo sylva"), (7, "all", 7, "cy ng")]
     counted = count_holders(frame(spark, rows, "id int, email string, born int, name string"), ["email"])
-    assert rows_of(candidate_pairs(counted, ["email"], 2, F.col("born"), F.col("name"))) == [(1, 2), (1, 3), (5, 6)]
+    pairs = candidate_pairs(counted, ["email"], 2, F.col("born"), F.col("name"))
+    assert rows_of(pairs) == [(1, 2), (1, 3), (1, 4), (5, 6)]
 
 
 @pytest.mark.parametrize("crowd", [near_names.CROWD, 4, 1])
@@ -95,7 +96,7 @@ def test_many_namesakes_are_all_paired_but_propose_few_candidates(spark, as_at_s
     records = frame(spark, [(number, 0, "ann lee" if number % 5 else "anne lee") for number in range(400)], NAMES)
     distances = dict(near_names.near_name_pairs(records).groupBy("distance").count().collect())
     assert distances == {0: 320 * 319 // 2 + 80 * 79 // 2, 1: 320 * 80}
-    assert pairs_by_near_name(records).count() == 399
+    assert pairs_by_name(records).count() == 399
 
 
 def test_linkage_tells_planted_duplicates_from_relatives_without_labels(spark):
