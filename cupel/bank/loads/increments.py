@@ -27,6 +27,8 @@ from cupel.sources.workspace import Workspace
 
 POSTING_VALUES = ["account_id", "amount", "txn_timestamp", "txn_type"]
 ACCOUNT_VALUES = ["customer_id", "balance", "opened_date", "status", "currency"]
+# Each merge rewrites much of the table, so a long backlog of deliveries is applied in this many steps.
+BACKLOG_STEPS = 8
 
 
 @job
@@ -80,7 +82,8 @@ def transactions_merge_corrections(spark: SparkSession, data_dir: str, workspace
 def accounts_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Keep silver accounts current by upserting each delivery of updates; a late update never beats a newer one.
 
-    The last delivery is applied twice, as after a stop, to no effect.
+    The oldest deliveries of a long backlog are applied together, which gives the same table. The last
+    one is applied twice, as after a stop, to no effect.
     """
     workspace = workspace or Workspace.create(spark, "upsert")
     name = workspace.table("current_accounts")
@@ -93,9 +96,9 @@ def accounts_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | N
     never_updated = {field.name: F.lit(None).cast(field.dataType) for field in updates.select(UPDATE_ORDER).schema}
     table.insert_new(as_stored(ACCOUNTS.silver(spark, data_dir).withColumns(never_updated)))
 
-    deliveries = sorted(number for (number,) in updates.select("delivery_no").distinct().collect())
-    for number in deliveries + deliveries[-1:]:
-        table.merge(as_stored(newest(updates.where(F.col("delivery_no") == number))))
+    deliveries = _split_deliveries(updates)
+    for delivery in deliveries + deliveries[-1:]:
+        table.merge(as_stored(newest(delivery)))
     return table.read(spark)
 
 
@@ -121,3 +124,10 @@ def accounts_change_report(spark: SparkSession, data_dir: str, silver: str | Non
         F.col("old.balance").alias("old_balance"),
         F.col("new.balance").alias("new_balance"),
     )
+
+
+def _split_deliveries(updates: DataFrame) -> list[DataFrame]:
+    """All ``updates``, by ascending delivery, in at most ``BACKLOG_STEPS`` parts."""
+    number = F.col("delivery_no")
+    ends = sorted(end for (end,) in updates.select(number).distinct().orderBy(number.desc()).take(BACKLOG_STEPS))
+    return [updates.where(number <= end if end == ends[0] else number == end) for end in ends]

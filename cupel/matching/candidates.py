@@ -58,6 +58,6 @@ def pairs_by_name(records: DataFrame) -> DataFrame:
     """
     in_line = Timeline.over(records, ["name"], ["block", "id"])
     namesakes = in_line.earlier(records, {"other": F.col("id")}).select("id", "other")
-    names = records.dropna().groupBy("block", "name").agg(F.min("id").alias("least_id"))
+    names = records.dropna().groupBy("name", "block").agg(F.min("id").alias("least_id"))
     pairs = namesakes.union(near_names(names).select("a.least_id", "b.least_id")).where("id != other")
     return pairs.select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))

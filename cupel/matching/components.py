@@ -56,7 +56,8 @@ def _keep_both_ways(links: DataFrame) -> tuple[DataFrame, int]:
 def _choose_leaders(links: DataFrame, number: int) -> DataFrame:
     def ranked(node: str) -> Column:
         # Links usually point at the least node of a group, so plain order settles most in the first pass.
-        rank = F.xxhash64(F.lit(number), node) if number else F.lit(0)
+        # A seed that is text lets the later passes share their generated code.
+        rank = F.xxhash64(F.lit(str(number)), node) if number else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     return links.groupBy("node").agg(F.least(ranked("node"), F.min(ranked("other")))["node"].alias("leader"))

@@ -18,8 +18,9 @@ from cupel.operators.rows import drop_missing, first_per_key
 
 def holders_of_shared_values(records: DataFrame, key: str, identifiers: Sequence[str], max_holders: int) -> DataFrame:
     """One row per identifier value that links ids: the sorted array of its ``holders``."""
-    value = ["identifier", "value"]
-    held = records.unpivot([column(key).alias("id")], [column(name) for name in identifiers], *value)
+    held = records.unpivot([column(key).alias("id")], [column(name) for name in identifiers], "identifier", "value")
+    # Spark sorts much faster if the first column tells most rows apart.
+    value = ["value", "identifier"]
     # One holder too many proves a placeholder, so its other holders need not be gathered.
     enough = first_per_key(drop_missing(held, ["id", "value"]).distinct(), value, [F.col("id")], max_holders + 1)
     gathered = enough.groupBy(*value).agg(F.sort_array(F.collect_list("id")).alias("holders"))

@@ -1,8 +1,9 @@
-"""Starting a Spark session for the command line and for tests. The library works with any session."""
+"""Spark sessions for the command line and for tests. The library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,19 @@ def start_local_session(name: str = "cupel", cores: int = 8, settings: Mapping[s
         "spark.log.level": "ERROR",
     }
     return start_session(name, f"local[{cores}]", {**local, **(settings or {})})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Run a block under other session settings, and put the earlier ones back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,16 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.rows import drop_missing
 from cupel.quality.quarantine import RoutedFolder
+from cupel.session import session_settings
 from cupel.sources.tables import KeyedTable
 from cupel.streaming.pace import Pace
 
 
-def stream_counts(rows: DataFrame, counted: Mapping[str, Column], table: KeyedTable, pace: Pace) -> StreamingQuery:
+def stream_counts(
+    rows: DataFrame, counted: Mapping[str, Column], table: KeyedTable, pace: Pace, state_partitions: int = 2
+) -> StreamingQuery:
     """Keep in ``table``, for each of its keys, how many ``rows`` met each ``counted`` condition.
 
     Rows count however late they come, so the state holds a row per key for good: use a coarse
     key such as the day. Rows without a key are left out. Each batch stores totals and not
     increments, which makes a replay harmless.
+
+    Every task counts its own rows, so only totals reach the state. Each of its ``state_partitions``
+    writes files in every batch, which is why there are far fewer than a cluster has shuffle partitions.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
     totals = drop_missing(rows, table.keys).groupBy(*table.keys).agg(*counts)
@@ -27,7 +33,9 @@ def stream_counts(rows: DataFrame, counted: Mapping[str, Column], table: KeyedTa
     def store(changed: DataFrame, _: int) -> None:
         table.merge(changed)
 
-    return pace.start(totals.writeStream.outputMode("update").foreachBatch(store))
+    # A stream keeps the settings with which it was started.
+    with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
+        return pace.start(totals.writeStream.outputMode("update").foreachBatch(store))
 
 
 def stream_routed(

@@ -10,13 +10,14 @@ from cupel.bank import cli
 from cupel.bank.audits.files import csv_file_manifest
 from cupel.bank.catalog import all_jobs
 from cupel.bank.feeds import FEEDS
-from cupel.bank.loads import streams
+from cupel.bank.loads import increments, streams
 from cupel.bank.loads.quarantine import transactions_quarantine
 from cupel.bank.loads.tables import transactions_attach_keys
+from cupel.bank.statements import statement_for
 from cupel.cli import BAD_CONFIG
 from cupel.quality.quarantine import RoutedFolder
 from cupel.sources.workspace import Workspace
-from tests.support import UUID, add_parquet_file, rows_of, write_files
+from tests.support import UUID, add_parquet_file, assert_matches_sql, rows_of, write_files
 
 # Made up for the test.
 EXPORTS = {
@@ -118,6 +119,12 @@ def test_a_job_saves_its_result_from_the_command_line(spark, usual_tables, works
     assert spark.read.parquet(workspace.root).count() == 10
 
 
+def test_a_long_backlog_of_deliveries_gives_the_same_accounts(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(increments, "BACKLOG_STEPS", 2)
+    job = increments.accounts_upsert
+    assert_matches_sql(job(spark, awkward_tables), statement_for(job), awkward_tables)
+
+
 def test_facts_carry_the_saved_keys(spark, awkward_tables, workspace):
     facts = transactions_attach_keys(spark, awkward_tables, workspace).collect()
     for kind in ("account", "customer"):

@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel.operators.skew import HOT_ROWS_SETTING
-from cupel.session import start_local_session
+from cupel.session import session_settings, start_local_session
 from cupel.sources.workspace import SHARED_FOLDER_SETTING, Workspace
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from cupel.session import session_settings
+
 UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
@@ -82,22 +84,6 @@ def largest_task_share(df: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Run a block under other session settings."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with each Parquet table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

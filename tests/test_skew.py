@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cupel import ConfigError
 from cupel.operators.dictionary import audit_dictionary, map_codes
 from cupel.operators.skew import HOT_ROWS_SETTING, find_hot_keys, lookup
-from tests.support import frame, largest_task_share, plan_of, rows_of, session_settings
+from cupel.session import session_settings
+from tests.support import frame, largest_task_share, plan_of, rows_of
 
 DICTIONARY = "entry_id int, code_set string, raw_value string, clean_value string"
 ENTRIES = [
