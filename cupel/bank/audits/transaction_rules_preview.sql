@@ -5,7 +5,8 @@ WITH complete AS (
 ), silver AS ${silver_transactions}, steps(rule_order, rule, column_name, old, new, keeps_type) AS (
     SELECT 20, 'empty_to_null', name, text, nullif(text, ''), true FROM cells
     UNION ALL
-    SELECT 30, 'trim_strings', name, nullif(text, ''), trim(nullif(text, ''), ' '), true FROM cells WHERE name LIKE '%raw'
+    SELECT 30, 'trim_strings', name, nullif(text, ''), trim(nullif(text, ''), ' '), true
+    FROM cells WHERE name LIKE '%raw'
     UNION ALL
     SELECT 50, 'regex_clean', 'amount_clean', amount_raw, amount_clean, true FROM silver
     UNION ALL

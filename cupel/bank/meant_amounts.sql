@@ -5,7 +5,8 @@ WITH written AS (
     FROM raw_transactions
 ), split AS (
     SELECT amount_raw, text, unnest(regexp_extract(
-        regexp_replace(text, '^(\D*\pL)\.(\d)', '\1 \2'), '^(\D*?)(\.?\d(?:.*\d)?)(\D*)$', ['before', 'figures', 'after']
+        regexp_replace(text, '^(\D*\pL)\.(\d)', '\1 \2'), '^(\D*?)(\.?\d(?:.*\d)?)(\D*)$',
+        ['before', 'figures', 'after']
     ))
     FROM written
 )

@@ -59,7 +59,7 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is not worth splitting."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    return max(1, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

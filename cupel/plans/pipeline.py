@@ -55,7 +55,8 @@ def read_stages(config: Settings) -> list[Stage]:
         order = configure(lambda order: order, execution, "execution")
         if not isinstance(order, list | tuple) or not set(order) <= set(LAYERS):
             raise ConfigError(f"execution.order must list layers out of {', '.join(LAYERS)}, not {order!r}")
-        return [(layer, settings) for layer in order for settings in (assets or {}).get(layer) or ()]
+        listed = configure(lambda bronze=(), silver=(): {"bronze": bronze, "silver": silver}, assets, "assets")
+        return [(layer, settings) for layer in order for settings in listed[layer]]
 
     stages, digest = [], hashlib.sha256()
     for position, (layer, settings) in enumerate(configure(layers, config, "pipeline"), start=1):
@@ -79,11 +80,11 @@ def run_pipeline(spark: SparkSession, config: Settings, journal: str | None = No
 
     ``journal`` is a folder that belongs to one run, such as one day's. Finished assets are noted
     there, and a restart with the same journal skips them instead of loading them twice. An asset
-    runs again if its settings, or those of an asset before it, have changed.
+    runs again if its settings, or those of an asset before it, have changed; if that would append
+    its rows a second time, the restart is refused.
     """
     stages = read_stages(config)
-    finished = _finished_digests(spark, journal) if journal else set()
-    due = [stage for stage in stages if stage.digest not in finished]
+    due = _still_due(spark, stages, journal) if journal else stages
     for stage in due:
         logger.info("%d/%d: %s asset %s", stage.position, len(stages), stage.layer, stage.asset.name)
         try:
@@ -100,9 +101,16 @@ def _pace(asset: BronzeAsset | SilverAsset, progress_path: str, files_per_batch:
     return Pace(progress_path, files_per_batch=files_per_batch)
 
 
-def _finished_digests(spark: SparkSession, journal: str) -> set[str]:
-    notes = read_if_written(spark, journal)
-    return set() if notes is None else {note.digest for note in notes.select("digest").collect()}
+def _still_due(spark: SparkSession, stages: list[Stage], journal: str) -> list[Stage]:
+    written = read_if_written(spark, journal)
+    notes = [] if written is None else written.collect()
+    finished, current = {note.digest for note in notes}, {stage.digest for stage in stages}
+    outdated = {(note.layer, note.asset) for note in notes if note.digest not in current}
+    due = [stage for stage in stages if stage.digest not in finished]
+    for stage in due:
+        if stage.asset.write_mode == "append" and not stage.pace and (stage.layer, stage.asset.name) in outdated:
+            raise ConfigError(f"{stage.layer} asset {stage.asset.name} was already appended under earlier settings")
+    return due
 
 
 def _note_finished(spark: SparkSession, journal: str, stage: Stage) -> None:

@@ -90,7 +90,8 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        # The error for the folder of a stream that has had no batch yet can be told only by its words.
+        if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
             return None
         raise
 

@@ -9,7 +9,7 @@ from cupel import KeyedTable
 from cupel.bank import cli
 from cupel.bank.audits.files import csv_file_manifest
 from cupel.bank.catalog import all_jobs
-from cupel.bank.feeds import FEEDS
+from cupel.bank.feeds import ACCOUNTS, FEEDS
 from cupel.bank.loads import increments, streams
 from cupel.bank.loads.quarantine import transactions_quarantine
 from cupel.bank.loads.tables import transactions_attach_keys
@@ -103,6 +103,19 @@ def test_a_report_can_read_the_stored_tables_instead_of_the_exports(spark, loade
     ]
 
 
+def test_an_incremental_daily_run_merges_only_the_new_file(spark, tmp_path, workspace):
+    command = ["daily", "--incremental", "--landing", str(tmp_path), "--workspace", workspace.name, workspace.root]
+    for feed in FEEDS:
+        write_files(tmp_path / feed.name, {})
+    header = ",".join(ACCOUNTS.columns)
+    for name, lines in {"first.csv": EXPORTS["accounts"][:2], "second.csv": ["A2,001,5,,,", "A7,001,7,,,"]}.items():
+        write_files(tmp_path / ACCOUNTS.name, {name: [header, *lines]})
+        assert cli.main(command) == 0
+    assert spark.read.parquet(workspace.path("bronze", ACCOUNTS.name)).count() == 4
+    accounts = KeyedTable(workspace.table(ACCOUNTS.name), [ACCOUNTS.key]).read(spark)
+    assert rows_of(accounts.select("account_id", "balance")) == [("A1", 1234.5), ("A2", 5), ("A7", 7)]
+
+
 def test_slips_are_landed_by_position(spark, tmp_path, workspace):
     source = write_files(tmp_path, {"a.csv": ["SLIP NO,account", '1,007,"Lee, Bo",03,$5,2024-03-05,x,extra', " ", "2"]})
     assert cli.main(["slips", "--source", source, "--target", workspace.root]) == 0

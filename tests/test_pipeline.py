@@ -133,6 +133,10 @@ def test_a_failed_run_keeps_its_writes_and_a_restart_doubles_nothing(spark, work
     assert rows_of(measure_outputs(spark, config)) == [*finished, ("silver", "second", 4, True, 2, None)]
     assert run_pipeline(spark, config, journal) == []
 
+    config["assets"]["bronze"][1]["options"] = {"infer_schema": False}
+    with pytest.raises(ConfigError, match="bronze asset second was already appended"):
+        run_pipeline(spark, config, journal)
+
 
 def test_a_fault_in_the_last_asset_is_found_before_the_first_runs(spark, config):
     config["assets"]["silver"][-1]["write_mode"] = "upsert"
