@@ -5,6 +5,7 @@ from cupel.plans.bronze import Audit, Batch, BronzeAsset
 from cupel.plans.chain import RuleChain
 from cupel.plans.config import load_config
 from cupel.plans.pipeline import read_stages, run_pipeline
+from cupel.plans.preview import preview_rules
 from cupel.plans.report import measure_outputs
 from cupel.plans.silver import SilverAsset
 from cupel.sources.files import FileSource
@@ -25,6 +26,7 @@ __all__ = [
     "SilverAsset",
     "load_config",
     "measure_outputs",
+    "preview_rules",
     "read_stages",
     "run_pipeline",
 ]

@@ -4,7 +4,8 @@ WITH written(code_set, text) AS (
     UNION ALL SELECT 'education', education_raw FROM raw_marketing_calls
 ), entries AS (
     SELECT *, row_number() OVER same_key = 1 AS wins, first_value(clean_value) OVER same_key AS first_value,
-        (SELECT count(*) FROM written w WHERE w.code_set = m.code_set AND lower(trim(text, ' ')) = lower(raw_value)) AS n
+        (SELECT count(*) FROM written w
+            WHERE w.code_set = m.code_set AND lower(trim(text, ' ')) = lower(raw_value)) AS n
     FROM code_mappings m WINDOW same_key AS (PARTITION BY code_set, lower(raw_value) ORDER BY entry_id)
 )
 SELECT entry_id, code_set, raw_value, clean_value,

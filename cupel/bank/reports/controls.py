@@ -48,19 +48,9 @@ def postings_on_closed_accounts(spark: SparkSession, data_dir: str, silver: str
     updates = account_updates(spark, data_dir).select("account_id", "status", *UPDATE_ORDER)
     opening = ACCOUNTS.silver(spark, data_dir, silver).select("account_id", "status")
     states = drop_missing(updates, ["changed_at"]).unionByName(opening, allowMissingColumns=True)
-
-    def timed(postings: DataFrame) -> DataFrame:
-        start_of_day = F.col("txn_timestamp").cast(states.schema["changed_at"].dataType)
-        return postings.select("txn_id", "account_id", "amount", start_of_day.alias("changed_at"))
-
-    with_state = attach_state_before(
-        timed(TRANSACTIONS.silver(spark, data_dir, silver)),
-        states,
-        keys=["account_id"],
-        order=UPDATE_ORDER,
-        event_id="txn_id",
-        events_like=None if silver else timed(TRANSACTIONS.standardize(TRANSACTIONS.complete(spark, data_dir))),
-    )
+    start_of_day = F.col("txn_timestamp").cast(states.schema["changed_at"].dataType).alias("changed_at")
+    postings = TRANSACTIONS.silver(spark, data_dir, silver).select("txn_id", "account_id", "amount", start_of_day)
+    with_state = attach_state_before(postings, states, keys=["account_id"], order=UPDATE_ORDER, event_id="txn_id")
     return with_state.where(F.col("state.status") == "Closed").select(
         "txn_id", "account_id", F.col("changed_at").cast("date").alias("txn_date"), "amount", "state.record_id"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions import column
 from cupel.operators.rows import deduplicate, newest_first
 from cupel.operators.timeline import Timeline
+from cupel.sources.workspace import materialize
 
 
 def fill_forward(
@@ -57,13 +58,7 @@ def versions(
 
 
 def attach_state_before(
-    events: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    event_id: str,
-    *,
-    events_like: DataFrame | None = None,
+    events: DataFrame, states: DataFrame, keys: Sequence[str], order: Sequence[str], event_id: str
 ) -> DataFrame:
     """An as-of join: give each event the last row of ``states`` from before it, as the struct ``state``.
 
@@ -71,8 +66,7 @@ def attach_state_before(
     state of the event's own time does not count, a state without a time holds from the start,
     and an event without a time has no state.
 
-    Both sides go down one timeline, so the work is linear in each. ``events_like`` is a cheaper
-    table that is spread as ``events`` is, from which to choose the slices of hot keys.
+    Both sides go down one timeline, so the work is linear in each.
     """
     time, tie_break = order[0], order[1:]
     shared = [column(name) for name in (*keys, time)]
@@ -81,13 +75,8 @@ def attach_state_before(
     # Negative turns put events before the states of their time. They differ by event, so that a
     # slice can end among the events of one time.
     event_turn = -1 - F.pmod(F.hash(column(event_id)), F.lit(1 << 30))
-
-    def interleaved(rows: DataFrame) -> DataFrame:
-        event_rows = rows.select(*shared, event_turn.alias("_turn"), F.struct("*").alias("_event"))
-        return event_rows.unionByName(state_rows, allowMissingColumns=True)
-
-    merged = interleaved(events)
-    like = merged if events_like is None else interleaved(events_like)
-    timeline = Timeline.over(like, keys, [time, "_turn", *tie_break])
-    answered = timeline.earlier(merged, {"state": F.col("_state")}, sources=state_rows)
+    event_rows = events.select(*shared, event_turn.alias("_turn"), F.struct("*").alias("_event"))
+    # A timeline reads its rows up to four times, so they are computed once.
+    merged = materialize(event_rows.unionByName(state_rows, allowMissingColumns=True))
+    answered = Timeline.over(merged, keys, [time, "_turn", *tie_break]).earlier(merged, {"state": F.col("_state")})
     return answered.where(F.col("_turn") < 0).select("_event.*", "state")

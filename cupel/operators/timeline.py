@@ -46,17 +46,13 @@ class Timeline:
         cuts, count = _draw_cuts(like.where(hot.holds(keys)).select(position.alias("position")), hot)
         return cls(keys, order, hot, F.when(hot.holds(keys), _count_up_to(cuts, count, position)))
 
-    def earlier(self, df: DataFrame, values: Mapping[str, Column], sources: DataFrame | None = None) -> DataFrame:
-        """Add, under each name, the nearest non-null value from an earlier row of the key.
-
-        If only some rows of ``df`` can have values, passing them as ``sources`` spares the
-        summary a pass over the rest.
-        """
-        return self._nearest(df, df if sources is None else sources, values, backwards=True)
+    def earlier(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name, the nearest non-null value from an earlier row of the key."""
+        return self._nearest(df, values, backwards=True)
 
     def later(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the nearest non-null value from a later row of the key."""
-        return self._nearest(df, df, values, backwards=False)
+        return self._nearest(df, values, backwards=False)
 
     def totals(self, df: DataFrame, weight: Column, running: str, overall: str) -> DataFrame:
         """Add the sum of the non-null ``weight`` up to and including each row, and over its whole key."""
@@ -76,9 +72,7 @@ class Timeline:
         }
         return self._carry_over(df, rows, carried, completed)
 
-    def _nearest(
-        self, df: DataFrame, sources: DataFrame, values: Mapping[str, Column], backwards: bool
-    ) -> DataFrame:
+    def _nearest(self, df: DataFrame, values: Mapping[str, Column], backwards: bool) -> DataFrame:
         def ordered(*names: str) -> list[Column]:
             return [column(name).asc() if backwards else column(name).desc() for name in names]
 
@@ -95,7 +89,7 @@ class Timeline:
             end_of_slice = at_end(value, F.when(value.isNotNull(), position))
             carried[f"_cupel_carried_{number}"] = F.last(end_of_slice, True).over(passed_slices)
             completed[name] = F.coalesce(column(name), f"_cupel_carried_{number}")
-        return self._carry_over(sources, rows, carried, completed)
+        return self._carry_over(df, rows, carried, completed)
 
     def _sliced(self, df: DataFrame) -> tuple[DataFrame, WindowSpec]:
         keys = [column(name) for name in self.keys]

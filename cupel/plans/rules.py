@@ -202,19 +202,34 @@ def fill_from_history(keys: Sequence[str] = (), order_by: Sequence[str] = (), co
     return partial(fill_forward, keys=keys, order=order_by, columns=columns)
 
 
+def _bound(written: object) -> object:
+    """A bound as a number if it spells one, since YAML reads ``1e7`` as text."""
+    if not isinstance(written, str):
+        return written
+    try:
+        number = float(written)
+    except ValueError:
+        return written
+    return int(number) if number.is_integer() and abs(number) < 2**63 else number
+
+
 @rule
 def outlier_capping(columns: Sequence[Settings] = ()) -> Transform:
     """Clamp ``{name, min, max}`` in place. Null stays and NaN becomes ``max``."""
 
-    def entry(name: str, min: float, max: float) -> Derivation:
-        if min is not None and max is not None and min > max:
-            raise ConfigError(f"{name} has min {min} above max {max}")
+    def entry(name: str, min: object, max: object) -> Derivation:
+        lower, upper = bounds = _bound(min), _bound(max)
+        is_number = [isinstance(bound, int | float) for bound in bounds]
+        if all(is_number) and lower > upper:
+            raise ConfigError(f"{name} has min {lower} above max {upper}")
 
         def compute(value: Column, column_type: DataType) -> Column:
-            if not (isinstance(column_type, StringType) and isinstance(min, int | float)):
-                return fn.clamp(value, min, max)
+            if not any(is_number):
+                return fn.clamp(value, *(F.lit(bound).cast(column_type) for bound in bounds))
+            if not isinstance(column_type, StringType):
+                return fn.clamp(value, lower, upper)
             number = value.try_cast("double")
-            return F.coalesce(F.when(number < min, str(min)), F.when(number > max, str(max)), value)
+            return F.coalesce(F.when(number < lower, str(lower)), F.when(number > upper, str(upper)), value)
 
         return Derivation(name, name, compute)
 

@@ -76,6 +76,13 @@ def test_attach_state_before(spark, either_scale):
     assert answered.count() == len(events)
 
 
+def test_a_state_holds_through_slices_that_have_only_events(spark, as_at_scale):
+    events = spark.range(1_000).select(F.lit("hot").alias("key"), F.col("id").alias("at"), F.col("id").alias("event"))
+    states = frame(spark, [("hot", 99, "open"), ("hot", 499, "closed")], "key string, at bigint, status string")
+    answered = attach_state_before(events, states, keys=["key"], order=["at"], event_id="event")
+    assert dict(answered.groupBy("state.status").count().collect()) == {None: 100, "open": 400, "closed": 500}
+
+
 def test_percentile_bounds_are_exact(spark, either_scale):
     chance = random.Random(5)
     finite = {

@@ -127,6 +127,14 @@ def test_outlier_capping_keeps_the_columns_type(cleaned, either_sql_mode):
     assert rows_of(result) == [(None, "5"), (0, "10"), (10, "x")]
 
 
+def test_outlier_capping_reads_bounds_that_are_written_as_text(cleaned):
+    entries = [{"name": "n", "min": None, "max": "1e3"}, {"name": "day", "min": "2024-01-01", "max": "2024-12-31"}]
+    rows = [(5_000, date(1900, 1, 1)), (-5_000, date(2024, 3, 5))]
+    result = cleaned(rows, "n int, day date", "outlier_capping", columns=entries)
+    assert result.dtypes == [("n", "int"), ("day", "date")]
+    assert rows_of(result) == [(-5_000, date(2024, 3, 5)), (1_000, date(2024, 1, 1))]
+
+
 def test_percentile_capping_adds_no_columns(cleaned):
     rows = [("g", float(value)) for value in range(1, 11)]
     result = cleaned(rows, "g string, v double", "percentile_capping", column="v", by=["g"], lower=0.2, upper=0.8)
