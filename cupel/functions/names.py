@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 def column(name: str, table: str | None = None) -> Column:
     """The top-level column ``name`` (of the alias ``table``), even if it holds dots or backticks."""
-    quoted = "`" + name.replace("`", "``") + "`"
-    return F.col(f"{table}.{quoted}" if table else quoted)
+    return F.col(f"{table}.{quoted_name(name)}" if table else quoted_name(name))
+
+
+def quoted_name(name: str) -> str:
+    """``name`` as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """``text`` as a literal in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def tidy_name(name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import HotKeys, find_hot_keys, lookup, min_hot_rows
-from cupel.sources.workspace import materialize
+from cupel.sources.workspace import Workspace, materialize, scratch_space
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type. Their direction and repeats do not matter.
     """
-    links = links.toDF("node", "other")
+    with scratch_space(links.sparkSession, "components") as scratch:
+        roots = materialize(_roots(links.toDF("node", "other"), scratch))
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, components, ["leader"]).drop("leader")
+
+
+def _roots(links: DataFrame, scratch: Workspace) -> DataFrame:
+    """Each linked ``node`` with the ``leader`` that its whole component ends up following."""
     passes: list[tuple[DataFrame, HotKeys]] = []
     for number in count():
-        links, link_count = _keep_both_ways(links)
+        links, link_count = _keep_both_ways(links, scratch)
         if passes and link_count == 0:
             break
         hubs = find_hot_keys(links, ["node"]) if link_count > min_hot_rows(links.sparkSession) else HotKeys()
@@ -40,16 +47,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders, hubs in reversed(passes):
         followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"], hot=hubs)
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["leader"]).drop("leader")
+    return roots
 
 
-def _keep_both_ways(links: DataFrame) -> tuple[DataFrame, int]:
+def _keep_both_ways(links: DataFrame, scratch: Workspace) -> tuple[DataFrame, int]:
     both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
     distinct = links.where(F.col("node") != F.col("other")).select(both_ways).distinct()
     written = Observation()
-    kept = materialize(distinct.observe(written, F.count("*").alias("links")))
+    kept = scratch.keep(distinct.observe(written, F.count("*").alias("links")))
     return kept, written.get["links"]
 
 

@@ -90,6 +90,11 @@ def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (size or 0) <= max_bytes
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for a broadcast join if it measures at most ``max_bytes``; a larger one joins by shuffle."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
+
+
 def attach(facts: DataFrame, details: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> DataFrame:
     """Left-join ``details`` on ``keys``, keeping the columns of ``facts`` in their order."""
     hidden = {name: f"_cupel_key_{position}" for position, name in enumerate(keys)}

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.errors import ConfigError
+from cupel.functions.names import quoted_text
+from cupel.session import session_settings
+from cupel.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a step's result is in the shared folder, nothing reads its shuffle files again.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +45,23 @@ def materialize(df: DataFrame) -> DataFrame:
     This takes longer to start than a checkpoint, but the result is smaller, can be read by column
     and tells Spark its true size.
     """
-    folder = Workspace.create(df.sparkSession, "step").root
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return Workspace.create(df.sparkSession, "result").keep(df)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A new workspace for a job's intermediate tables, removed when the block ends.
+
+    Whatever is to be read after the block must first be written elsewhere, as by :func:`materialize`.
+    """
+    scratch = Workspace.create(spark, label)
+    try:
+        yield scratch
+    finally:
+        if spark.catalog.databaseExists(scratch.name):
+            spark.sql(f"DROP DATABASE {scratch.name} CASCADE")
+        folder, store = hadoop_path(spark, scratch.root)
+        store.delete(folder, True)
 
 
 @dataclass(frozen=True)
@@ -65,10 +86,16 @@ class Workspace:
         """A path inside the workspace."""
         return "/".join([self.root, *parts])
 
+    def keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Compute ``df`` once, into a new Parquet folder of the workspace or the one named, and read it back."""
+        folder = self.path(name or f"step_{uuid.uuid4().hex[:12]}")
+        with session_settings(df.sparkSession, RELEASE_SHUFFLES):
+            df.write.parquet(folder, mode="overwrite")
+        return df.sparkSession.read.schema(df.schema).parquet(folder)
+
     def database(self) -> str:
         """The name of the workspace's database, which is created on first use."""
-        location = self.path("tables").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {quoted_text(self.path('tables'))}")
         return self.name
 
     def table(self, name: str) -> str:
