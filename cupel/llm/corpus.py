@@ -55,3 +55,8 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
             floor = count
             break
     return counts.where(F.col("count") > floor)
+
+
+def uniform_draw(name: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the column ``name``, so a retry draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(name), 11) / float(1 << 53)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.llm.arrays import distinct, row_numbers
+from cupel.llm.corpus import uniform_draw
 from cupel.llm.text import AT_PUNCTUATION, BYTE_MASKS, folded_bytes, text_chunks
 from cupel.llm.workers import Batches, apply_model, map_batches
 from cupel.operators.rows import first_per_key
@@ -138,7 +139,7 @@ def fit_language_classifier(
     languages = sorted(sizes)
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     shares = F.lit([max_examples_per_language / sizes[language] for language in languages])
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    draw = uniform_draw("text")
     drawn = usable.select("text", label.alias("label")).where(draw < F.get(shares, "label")).distinct()
     with scratch_space(examples.sparkSession, "language") as scratch:
         sample = scratch.keep(drawn)

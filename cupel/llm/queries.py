@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from cupel.llm.bpe import BpeTokenizer
 from cupel.llm.decontamination import find_contamination
+from cupel.llm.jaccard import JaccardJoin
 from cupel.llm.katz import KatzModel
 from cupel.llm.language import fit_language_classifier
 from cupel.llm.lines import deduplicate_lines
+from cupel.llm.neighbours import nearest_neighbours
 from cupel.llm.secrets import BASE_RULES, BlobLedger
 from cupel.llm.sharding import assign_shards, equal_shards, shard_of
+from cupel.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
+from cupel.operators.skew import broadcast_if_small
 from cupel.sources.workspace import Workspace, scratch_space
 
 SHARDS = 8
@@ -75,6 +79,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 with the largest inner product that were found among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, named by its least id."""
+    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because three or more hold them, and a digest of what it keeps."""
     stripped = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -100,6 +115,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a classifier that learns from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    classifier = learn_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -111,6 +134,16 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityClassifier:
+    """Learn from the ``docs`` that ``labels`` confirm as toxic, against all of them as unlabelled text.
+
+    The labels of clean documents serve only to estimate the class prior.
+    """
+    is_toxic = F.col("toxic") == 1
+    confirmed = docs.join(broadcast_if_small(labels.where(is_toxic).select("doc_id")), "doc_id", "left_semi")
+    return fit_toxicity_classifier(confirmed, docs, labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0)
+
+
 def word_tokenizer(folder: str | None = None) -> BpeTokenizer:
     """The lower-case tokenizer with word ends in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return BpeTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

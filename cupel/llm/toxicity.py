@@ -10,24 +10,30 @@ and keeps those that are much more common in toxic text; the small matrix that i
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.arrays import flat_lists, list_array, mix, row_numbers, run_bounds
-from cupel.llm.corpus import most_frequent
+from cupel.llm.arrays import flat_lists, list_array, mix, row_numbers
+from cupel.llm.corpus import uniform_draw
 from cupel.llm.text import AT_PUNCTUATION, BYTE_MASKS, split_words, text_chunks
 from cupel.llm.workers import Batches, apply_model, map_batches
 from cupel.sources.workspace import scratch_space
 
-_PREFIX_BYTES = range(4, 9)
-_MAX_CANDIDATES = 1 << 19
+_PREFIX_BYTES = range(3, 9)
+# A candidate cue is in so many toxic texts, and among the so many commonest there.
+_MIN_HOLDERS, _MAX_CANDIDATES = 3, 200_000
+# It is kept if this share of its holders is toxic, and the log likelihood ratio against chance is at least so large.
+_MIN_PRECISION, _MIN_SURPRISE = 0.5, 3
+_LONG_TEXT_WORDS = 1_000
+_STEPS, _LEARNING_RATE = 400, 0.1
 
 
 class Counts(NamedTuple):
@@ -40,7 +46,7 @@ class Counts(NamedTuple):
 
 
 def all_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every word and of every beginning of 4 to 8 bytes, and the texts' lengths."""
+    """The text and the hash of every word and of every beginning of 3 to 8 bytes, and the texts' lengths."""
     words = split_words(texts, AT_PUNCTUATION)
     rows, hashes = [row_numbers(words.bounds)], [words.hashes]
     for size in _PREFIX_BYTES:
@@ -57,3 +63,144 @@ def count_cues(cues: pd.Index, texts: pa.Array) -> Counts:
     found = np.flatnonzero(positions >= 0)
     cells, counts = np.unique(rows[found] << 32 | positions[found], return_counts=True)
     return Counts(cells >> 32, cells & 0xFFFFFFFF, counts, lengths)
+
+
+@dataclass(frozen=True)
+class ToxicityClassifier:
+    """The hashes of the ``cues`` that matter, and the ``weights`` of those cues, of a text's length and of the bias."""
+
+    cues: pd.Index
+    weights: np.ndarray
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with a ``score`` from 0 to 1, which replaces a column of that name. Only ``text`` is read.
+
+        Each row is scored on its own, by its whole text. A null or empty text has no cues, and so a low score.
+        """
+        return docs.withColumn("score", self._score(docs.sparkSession))
+
+    def reject(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The rows of ``docs``, unchanged, that score below ``threshold``."""
+        return docs.where(self._score(docs.sparkSession) < threshold)
+
+    def _score(self, spark: SparkSession) -> Column:
+        def score(model: ToxicityClassifier, texts: pa.Array) -> pa.Array:
+            return pa.array(Design(count_cues(model.cues, texts)).scores(model.weights))
+
+        return apply_model(spark, self, score, "double")
+
+
+def fit_toxicity_classifier(
+    toxic: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    *,
+    max_toxic: int = 10_000,
+    max_unlabelled: int = 50_000,
+    max_cues: int = 2_048,
+    sparsity: float = 0.05,
+) -> ToxicityClassifier:
+    """Learn from the ``text`` of confirmed ``toxic`` rows and of ``unlabelled`` ones, of which ``prior`` are toxic.
+
+    The fit uses about ``max_toxic`` and ``max_unlabelled`` whole texts, drawn by the hash of the text; copies count
+    once. ``sparsity`` is what a unit of a cue's weight costs, in misjudged toxic texts. Without toxic or unlabelled
+    texts there is nothing to learn, and every text scores 0.
+    """
+    if not 0 <= prior <= 1:
+        raise ConfigError("the class prior is a share, from 0 to 1")
+    with scratch_space(toxic.sparkSession, "toxicity") as scratch:
+        samples = [scratch.keep(_drawn(toxic, max_toxic)), scratch.keep(_drawn(unlabelled, max_unlabelled))]
+        sizes = [sample.count() for sample in samples]
+        if not all(sizes) or not prior:
+            return ToxicityClassifier(pd.Index([], np.uint64), np.array([0, -np.inf]))
+        cues = _telling_cues(*samples, sizes[0] / (sizes[1] + 1), prior, max_cues)
+        designs = [Design(_collected(sample, cues)) for sample in samples]
+    weights = minimise_risk(*designs, prior, len(cues), sparsity * prior / sizes[0])
+    used = weights[:-2] > 0
+    return ToxicityClassifier(cues[used], weights[np.append(used, [True, True])])
+
+
+class Design:
+    """The features of some texts: the logarithm of each cue's count, that of the length, and a constant."""
+
+    def __init__(self, counts: Counts) -> None:
+        self._rows, self._cues, self._values = counts.rows, counts.cues, np.log2(1 + counts.counts)
+        self._lengths = np.log1p(counts.lengths / _LONG_TEXT_WORDS)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The sigmoid of each text's weighted sum, which is also its loss if the text is clean."""
+        sums = np.bincount(self._rows, weights[self._cues] * self._values, len(self._lengths))
+        return 0.5 + 0.5 * np.tanh((sums + weights[-2] * self._lengths + weights[-1]) / 2)
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean of the scores, and its gradient."""
+        scores = self.scores(weights)
+        slopes = scores * (1 - scores) / len(scores)
+        of_cues = np.bincount(self._cues, slopes[self._rows] * self._values, len(weights) - 2)
+        return scores.mean(), np.append(of_cues, [slopes @ self._lengths, slopes.sum()])
+
+
+def minimise_risk(toxic: Design, unlabelled: Design, prior: float, cues: int, penalty: float) -> np.ndarray:
+    """The weights that minimise the non-negative risk under the sigmoid loss, found by Adam on the whole samples.
+
+    A cue can only raise a score and length can only lower it, since a long clean text holds some cues by chance.
+    """
+    weights, momentum, variance = np.zeros((3, cues + 2))
+    for step in range(1, _STEPS + 1):
+        (on_toxic, toxic_slope), (on_all, overall_slope) = toxic.mean_score(weights), unlabelled.mean_score(weights)
+        clean_risk, clean_slope = on_all - prior * on_toxic, overall_slope - prior * toxic_slope
+        # A negative risk on clean text is overfitting, which the step undoes instead of going on.
+        gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
+        gradient[:-2] += penalty
+        momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
+        weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
+        weights[:-2], weights[-2] = np.maximum(weights[:-2], 0), min(weights[-2], 0)
+    return weights
+
+
+def _drawn(docs: DataFrame, size: int) -> DataFrame:
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    share = size / max(texts.agg(F.approx_count_distinct("text")).first()[0], 1)
+    return texts.where(uniform_draw("text") < share).distinct()
+
+
+def _telling_cues(toxic: DataFrame, unlabelled: DataFrame, size_ratio: float, prior: float, limit: int) -> pd.Index:
+    """The cues whose excess in ``toxic`` texts is least likely to be chance, among those that often mean toxic."""
+
+    def holders(cues_of: Callable[[pa.Array], np.ndarray], sample: DataFrame) -> DataFrame:
+        def count(batches: Batches) -> Batches:
+            for chunk in text_chunks(batches):
+                cues, counts = np.unique(cues_of(chunk["text"]), return_counts=True)
+                yield pa.record_batch({"cue": cues.view(np.int64), "count": counts})
+
+        return map_batches(sample, count, "cue long, count long").groupBy("cue").agg(F.sum("count").alias("count"))
+
+    def every_cue(texts: pa.Array) -> np.ndarray:
+        rows, hashes, _ = all_cues(texts)
+        return hashes[~pd.Index(hashes ^ mix(rows.view(np.uint64))).duplicated()]
+
+    in_toxic = holders(every_cue, toxic).where(F.col("count") >= _MIN_HOLDERS)
+    counts = in_toxic.orderBy(F.desc("count"), "cue").limit(_MAX_CANDIDATES).toArrow().to_pandas().set_index("cue")
+    candidates = toxic.sparkSession.sparkContext.broadcast(pd.Index(counts.index.to_numpy().view(np.uint64)))
+    overall = holders(lambda texts: candidates.value.to_numpy()[count_cues(candidates.value, texts).cues], unlabelled)
+    overall = overall.toArrow().to_pandas().set_index("cue").reindex(counts.index, fill_value=0)
+    candidates.destroy()
+
+    seen, expected = counts["count"], (overall["count"] + 1) * size_ratio
+    surprise = seen * np.log(seen / expected) - (seen - expected)
+    telling = (seen > expected) & (prior * seen / expected >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE)
+    return pd.Index(surprise[telling].nlargest(limit).index.to_numpy().view(np.uint64))
+
+
+def _collected(sample: DataFrame, cues: pd.Index) -> Counts:
+    def count(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            found = count_cues(cues, chunk["text"])
+            bounds = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
+            lists = [list_array(values.astype(np.int32), bounds) for values in (found.cues, found.counts)]
+            yield pa.record_batch([chunk["place"], *lists, found.lengths], ["place", "cues", "counts", "length"])
+
+    schema = "place long, cues array<int>, counts array<int>, length long"
+    table = map_batches(sample.withColumn("place", F.xxhash64("text")), count, schema).toArrow().sort_by("place")
+    (held, bounds), (counts, _) = flat_lists(table["cues"]), flat_lists(table["counts"])
+    return Counts(row_numbers(bounds), held, counts, table["length"].to_numpy())
