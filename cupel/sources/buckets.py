@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,12 @@ def open_bucketed(spark: SparkSession, name: str, path: str, keys: Sequence[str]
             f"CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION {quoted_text(path)}"
         )
     return spark.table(name)
+
+
+def union_bucketed(tables: Iterable[DataFrame], filled: str) -> DataFrame:
+    """The rows of ``tables`` that are bucketed alike, bucket by bucket. ``filled`` is never null, and no key.
+
+    Spark 4.1 plans a union of bare Parquet scans as if it kept the buckets but runs it as a concatenation, which
+    gives wrong aggregates. The filter makes it a union of rows, which does keep them.
+    """
+    return reduce(DataFrame.union, (table.where(column(filled).isNotNull()) for table in tables))

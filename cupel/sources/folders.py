@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    """A number of ``files`` and their ``size`` in bytes."""
+
+    files: int
+    size: int
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """``location`` as a Hadoop path, and the file system that holds it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -28,3 +35,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders of ``folder`` that Spark has marked as completely written."""
     return [name for name in names_in(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small new text file, which appears at once and whole."""
+    path, store = hadoop_path(spark, location)
+    draft = path.suffix(".draft")
+    stream = store.create(draft, True)
+    stream.write(text.encode())
+    stream.close()
+    if not store.rename(draft, path):
+        raise OSError(f"could not write {location}")
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    path, store = hadoop_path(spark, location)
+    if not store.exists(path):
+        return None
+    stream = store.open(path)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def measure(spark: SparkSession, folder: str) -> Contents:
+    """What ``folder`` holds, with all its subfolders."""
+    path, store = hadoop_path(spark, folder)
+    summary = store.getContentSummary(path)
+    return Contents(summary.getFileCount(), summary.getLength())
