@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ from cupel.errors import ConfigError
 from cupel.llm.text import WHITE_SPACE
 from cupel.operators.skew import attach, broadcast_if_small, fits_broadcast, lookup, shuffle_partitions
 from cupel.session import session_settings
-from cupel.sources.buckets import TRUST_BUCKET_ORDER, open_bucketed, save_bucketed
+from cupel.sources.buckets import TRUST_BUCKET_ORDER, open_bucketed, save_bucketed, union_bucketed
 from cupel.sources.folders import finished_writes
 from cupel.sources.workspace import RELEASE_SHUFFLES, Workspace, materialize, scratch_space
 
@@ -140,7 +139,7 @@ class LineIndex:
         return joined.withColumns(results).drop(*(drops[name] for name in drops.columns))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        entries = union_bucketed(map(self._read, runs), "docs")
         return entries.groupBy(*_HASH).agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def _read(self, run: Run) -> DataFrame:
