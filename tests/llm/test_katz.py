@@ -63,7 +63,9 @@ class TextbookModel:
 
 def assert_scored_like(textbook, scored, rows):
     found = in_order(map(tuple, scored.select("doc_id", "n_tokens", "n_known", "base_score", "score").collect()))
-    assert found == [pytest.approx(row, rel=1e-8) for row in in_order(textbook.row(*row) for row in rows)]
+    wanted = in_order(textbook.row(*row) for row in rows)
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-8) for row in wanted]
 
 
 def made_up_rows(count, vocabulary):
