@@ -9,7 +9,7 @@ from cupel.plans.preview import preview_rules
 from cupel.plans.report import measure_outputs
 from cupel.plans.silver import SilverAsset
 from cupel.sources.files import FileSource
-from cupel.sources.tables import KeyedTable
+from cupel.sources.keyed import KeyedTable
 
 __all__ = [
     "AssetError",

@@ -22,7 +22,8 @@ from cupel.operators.changes import compare_versions
 from cupel.operators.history import versions
 from cupel.plans.bronze import BATCH_ID, Batch, BronzeAsset
 from cupel.plans.silver import SilverAsset
-from cupel.sources.tables import MERGE_ACTION, KeyedTable, save_table
+from cupel.sources.keyed import MERGE_ACTION, KeyedTable
+from cupel.sources.tables import save_table
 from cupel.sources.workspace import Workspace
 
 POSTING_VALUES = ["account_id", "amount", "txn_timestamp", "txn_type"]

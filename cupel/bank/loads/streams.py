@@ -15,7 +15,7 @@ from cupel.plans.bronze import BronzeAsset
 from cupel.plans.silver import SilverAsset
 from cupel.quality.quarantine import REASONS, ROUTE, RoutedFolder, screen
 from cupel.sources.files import FileSource
-from cupel.sources.tables import KeyedTable
+from cupel.sources.keyed import KeyedTable
 from cupel.sources.workspace import materialize
 from cupel.streaming.assets import stream_bronze, stream_silver
 from cupel.streaming.monitors import stream_counts, stream_routed

@@ -13,7 +13,8 @@ from cupel.operators.schema import require_schema
 from cupel.plans.chain import RuleChain
 from cupel.plans.config import Settings, configure
 from cupel.sources.files import SAVE_MODES
-from cupel.sources.tables import KeyedTable, save_table
+from cupel.sources.keyed import KeyedTable
+from cupel.sources.tables import save_table
 
 # Columns that have one type in every silver table, whatever a delivery made of them.
 DEFAULT_PINNED_TYPES = {"day_raw": "date"}
@@ -47,8 +48,8 @@ class SilverAsset:
             raise ConfigError(f"write_mode must be one of {', '.join(modes)}, not {self.write_mode!r}")
         if (self.write_mode in KEYED_MODES) != (self.keyed is not None):
             raise ConfigError(f"merge settings go with the write modes {' and '.join(KEYED_MODES)}, and only with them")
-        if self.keyed and (self.table_format not in (None, "parquet") or self.partition_by or self.target_path):
-            raise ConfigError("a table that is merged into is Parquet, partitioned by its keys, placed by the catalog")
+        if self.keyed and (self.table_format not in (None, "parquet") or self.partition_by):
+            raise ConfigError("a table that is merged into is Parquet, and laid out by its keys")
 
     @classmethod
     def from_settings(
@@ -66,6 +67,7 @@ class SilverAsset:
         merge: Settings | None = None,
     ) -> SilverAsset:
         """The asset that an entry of a configuration's silver layer describes."""
+        place = {"name": target_table, "path": target_path}
         return cls(
             source_path,
             target_table,
@@ -77,7 +79,7 @@ class SilverAsset:
             table_format=table_format,
             partition_by=partition_by,
             target_path=target_path,
-            keyed=None if merge is None else configure(KeyedTable, {**merge, "name": target_table}, "merge"),
+            keyed=None if merge is None else configure(KeyedTable, {**merge, **place}, "merge"),
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -102,6 +104,6 @@ class SilverAsset:
 
     def output(self, spark: SparkSession) -> DataFrame | None:
         """What the table holds, or None if it has not been written."""
-        if not spark.catalog.tableExists(self.target):
-            return None
-        return self.keyed.read(spark) if self.keyed else spark.table(self.target)
+        if self.keyed:
+            return self.keyed.read(spark) if self.keyed.exists(spark) else None
+        return spark.table(self.target) if spark.catalog.tableExists(self.target) else None

@@ -1,26 +1,10 @@
-"""Saving catalog tables, and merging deliveries into them."""
+"""Saving catalog tables."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cupel.errors import ConfigError
-from cupel.functions import column
-from cupel.operators.rows import deduplicate, newest_first
-from cupel.operators.schema import require_schema
-from cupel.sources.workspace import checkpoint
-
-MERGE_ACTION = "merge_action"
-INSERTED, UPDATED = "inserted", "updated"
-
-_SHARD = "_shard"
-_SHARD_OF_FILE = re.compile(f"/{_SHARD}=([0-9]+)/[^/]+$")
+from pyspark.sql import DataFrame
 
 
 def save_table(
@@ -46,152 +30,3 @@ def save_table(
             mode = "error"
     df.write.saveAsTable(name, format=table_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.table(name)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet catalog table with one row per value of ``keys``, kept current by merging deliveries.
-
-    The table is bucketed by its keys, so a merge shuffles the delivery and never the stored rows.
-    Each bucket is also a partition, called a shard, so only shards that hold an updated row are
-    rewritten; new keys elsewhere are appended. Merging a delivery again writes nothing, so a merge
-    that failed can be repeated. Shards are swapped in only after all tasks have finished, but plain
-    Parquet cannot make that last step atomic. Null keys are refused.
-
-    ``sequence_by``: a row replaces the stored one only if it is greater in these columns, null
-    being least. Without them it replaces a stored row from which it differs in ``compare``
-    (by default, every column that is not preserved).
-    ``preserve``: columns that keep their stored value in an update, such as a surrogate key.
-    ``unique_deliveries``: promises one row per key in each delivery, which spares a deduplication.
-    ``shards``: fixed when the table is created; aim at a gigabyte each. By default there is one per
-    core, or one per shuffle partition if the session asks for more of those.
-    """
-
-    name: str
-    keys: Sequence[str]
-    sequence_by: Sequence[str] = ()
-    compare: Sequence[str] = ()
-    preserve: Sequence[str] = ()
-    unique_deliveries: bool = False
-    shards: int | None = None
-
-    def __post_init__(self) -> None:
-        if not self.keys or isinstance(self.keys, str):
-            raise ConfigError(f"table {self.name} needs a list of key columns")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now, including what other sessions have written."""
-        return self._stored(spark).drop(_SHARD)
-
-    def insert_new(self, delivery: DataFrame) -> None:
-        """Add the rows whose keys the table lacks, creating it if need be. Only its key columns are read."""
-        spark = delivery.sparkSession
-        if spark.catalog.tableExists(self.name):
-            stored = self._stored(spark)
-            unseen = self._aligned(delivery, stored).join(stored, list(self.keys), "left_anti")
-            unseen.select(*map(column, stored.columns)).write.insertInto(self.name)
-        else:
-            self._create(delivery)
-
-    def merge(self, delivery: DataFrame) -> DataFrame:
-        """Insert new keys and update known ones, creating the table if need be.
-
-        Returns the rows that were written, with their ``merge_action``.
-        """
-        spark = delivery.sparkSession
-        if not spark.catalog.tableExists(self.name):
-            self._create(delivery)
-            return self.read(spark).withColumn(MERGE_ACTION, F.lit(INSERTED))
-
-        stored = self._stored(spark)
-        # The changes depend on files that the merge replaces, so they are made durable first.
-        changes = checkpoint(self._changes(self._aligned(delivery, stored), stored))
-        # One row per shard.
-        has_updates = dict(changes.groupBy(_SHARD).agg(F.bool_or(F.col(MERGE_ACTION) == UPDATED)).collect())
-        rewritten = [shard for shard, updated in has_updates.items() if updated]
-        extended = has_updates.keys() - rewritten
-        if rewritten:
-            changed = _in_shards(changes, rewritten).drop(MERGE_ACTION)
-            unchanged = _in_shards(stored, rewritten).join(changed, list(self.keys), "left_anti")
-            changed.unionByName(unchanged).write.insertInto(self.name, overwrite=True)
-        if extended:
-            _in_shards(changes, extended).drop(MERGE_ACTION).write.insertInto(self.name)
-        return changes.drop(_SHARD)
-
-    def compact(self, spark: SparkSession, max_files: int = 1) -> None:
-        """Rewrite as one file each shard that appends have left with more than ``max_files``. No row changes."""
-        stored = self._stored(spark)
-        files = Counter(int(_SHARD_OF_FILE.search(path)[1]) for path in stored.inputFiles())
-        scattered = [shard for shard, count in files.items() if count > max_files]
-        if scattered:
-            gathered = _in_shards(stored, scattered).repartition(self._stored_shard_count(spark), *self._key_columns())
-            gathered.write.insertInto(self.name, overwrite=True)
-
-    def _key_columns(self) -> list[Column]:
-        return [column(name) for name in self.keys]
-
-    def _changes(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        def both(names: Sequence[str]) -> list[Column]:
-            return [F.struct(*(column(name, side) for name in names)) for side in ("new", "old")]
-
-        if self.sequence_by:
-            new, old = both(self.sequence_by)
-            replaces = new > old
-        else:
-            new, old = both(self.compare or [name for name in stored.columns if name not in self.preserve])
-            replaces = ~new.eqNullSafe(old)
-
-        is_new = column(_SHARD, "old").isNull()
-        values = {name: column(name, "new") for name in stored.columns}
-        values |= {name: F.when(is_new, values[name]).otherwise(column(name, "old")) for name in self.preserve}
-        values[MERGE_ACTION] = F.when(is_new, INSERTED).otherwise(UPDATED)
-        same_keys = [column(name, "new") == column(name, "old") for name in self.keys]
-        matched = rows.alias("new").join(stored.alias("old"), same_keys, "left")
-        return matched.where(is_new | replaces).select(*values.values()).toDF(*values)
-
-    def _create(self, rows: DataFrame) -> None:
-        shards = self.shards or _default_shards(rows.sparkSession)
-        (
-            self._sharded(rows, shards)
-            .write.format("parquet")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_SHARD)
-            .bucketBy(shards, *self.keys)
-            .saveAsTable(self.name)
-        )
-
-    def _aligned(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
-        """``delivery`` in the shards of the ``stored`` rows, whose schema it must have."""
-        shards = self._stored_shard_count(delivery.sparkSession)
-        require_schema(delivery, {field.name: field.dataType for field in stored.schema if field.name != _SHARD})
-        return self._sharded(delivery, shards)
-
-    def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
-        """One of ``rows`` per key, with one task per shard, numbered by the hash that Spark uses for buckets."""
-        if not self.unique_deliveries:
-            rows = deduplicate(rows, self.keys, newest_first(self.sequence_by))
-        keys = self._key_columns()
-        has_null = F.array_contains(F.array(*(key.isNull() for key in keys)), True)
-        refusal = F.raise_error(f"a row for table {self.name} has a null key")
-        shard = F.when(has_null, refusal).otherwise(F.pmod(F.hash(*keys), F.lit(shards)))
-        return rows.repartition(shards, *keys).withColumn(_SHARD, shard)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        spark.catalog.refreshTable(self.name)
-        return spark.table(self.name)
-
-    def _stored_shard_count(self, spark: SparkSession) -> int:
-        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
-        layout = {row.col_name: row.data_type for row in described}
-        bucket_columns = "[" + ", ".join(f"`{name}`" for name in self.keys) + "]"
-        if _SHARD not in layout or layout.get("Bucket Columns") != bucket_columns:
-            raise ConfigError(f"table {self.name} was not created for merging by {', '.join(self.keys)}")
-        return int(layout["Num Buckets"])
-
-
-def _default_shards(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-
-
-def _in_shards(rows: DataFrame, shards: Collection[int]) -> DataFrame:
-    return rows.where(F.col(_SHARD).isin(sorted(shards)))

@@ -12,7 +12,7 @@ from cupel.plans.silver import KEYED_MODES, SilverAsset
 from cupel.sources.files import FileSource, read_if_written
 from cupel.streaming.pace import Pace
 
-# Every batch adds a file to each shard of a table, so the table is compacted after this many.
+# Every batch adds a file to each shard of a table, so its small files are gathered after this many.
 BATCHES_PER_COMPACTION = 64
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.operators.rows import drop_missing
 from cupel.quality.quarantine import RoutedFolder
 from cupel.session import session_settings
-from cupel.sources.tables import KeyedTable
+from cupel.sources.keyed import KeyedTable
 from cupel.streaming.pace import Pace
 
 

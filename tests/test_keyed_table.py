@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cupel import ConfigError, KeyedTable, SchemaMismatchError
+from cupel.sources import keyed
 from cupel.sources.tables import save_table
 from tests.support import frame, plan_of, rows_of
 
@@ -50,13 +52,67 @@ def test_insert_new_only_adds_files_and_compaction_keeps_the_rows(spark, workspa
     assert rows_of(table.read(spark).select("id", "value")) == [(1, "first"), (2, "second")]
 
 
-def test_an_update_rewrites_only_its_own_shard(spark, workspace, delivery):
+def test_a_merge_writes_only_the_changed_rows_though_they_lie_in_every_shard(spark, workspace):
     table = KeyedTable(workspace.table("t"), ["id"], shards=6)
-    table.merge(delivery(*((number, 0, "old", None) for number in range(100))))
+    table.merge(spark.range(20_000).withColumn("value", F.lit("old")))
     written = files_of(spark, table)
-    table.merge(delivery((7, 1, "new", None)).select("sk", "value", "at", "id"))
-    assert len(written - files_of(spark, table)) == 1
-    assert rows_of(table.read(spark).groupBy("value").count()) == [("new", 1), ("old", 99)]
+    table.merge(spark.range(0, 20_000, 200).select(F.lit("new").alias("value"), "id"))
+    added = files_of(spark, table) - written
+    assert written < files_of(spark, table) and len(added) == 6
+    assert spark.read.parquet(*added).count() == 100
+    counts = spark.sql(f"SELECT value, count(*), count(DISTINCT id) FROM {table.name} GROUP BY ROLLUP(value)")
+    assert rows_of(counts) == [(None, 20_000, 20_000), ("new", 100, 100), ("old", 19_900, 19_900)]
+
+
+def test_a_merge_reads_a_key_range_and_neither_shuffles_nor_sorts_it(spark, workspace, delivery, as_at_scale):
+    table = KeyedTable(workspace.table("t"), ["id"])
+    table.merge(delivery(*((number, 0, "old", None) for number in range(100))))
+    join = plan_of(table.changes(delivery((40, 1, "a", None), (45, 1, "b", None)))).partition("ShuffledHashJoin")[2]
+    assert "BuildLeft" in join and "Sort" not in join and join.count("Exchange") == 1
+    assert "Bucketed: true" in join and "GreaterThanOrEqual(id,40), LessThanOrEqual(id,45)" in join
+
+
+def test_a_delivery_too_large_to_hash_gives_the_same(spark, workspace, delivery, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_HASHED_ROWS", 0)
+    table = KeyedTable(workspace.table("t"), ["id", "at"])
+    for value in "abc":
+        table.merge(delivery((1, 0, value, None), (1, ord(value), value, None)))
+    assert rows_of(table.read(spark).select("at", "value")) == [(0, "c"), (97, "a"), (98, "b"), (99, "c")]
+
+
+def test_compaction_leaves_large_files_alone_and_a_purge_drops_old_versions(spark, workspace):
+    table = KeyedTable(workspace.table("t"), ["id"], shards=2, file_bytes=20_000)
+    table.merge(spark.range(20_000).withColumn("value", F.lit(0)))
+    large = files_of(spark, table)
+    for value in (1, 2, 3):
+        table.merge(spark.range(10).withColumn("value", F.lit(value)))
+    table.compact(spark)
+    assert large < files_of(spark, table) and len(files_of(spark, table)) == 4
+    assert rows_of(table.read(spark).groupBy("value").count()) == [(0, 19_990), (3, 10)]
+
+    for value, count in [(4, 20_000), (5, 10)]:
+        table.merge(spark.range(count).withColumn("value", F.lit(value)))
+        table.purge(spark)
+        assert spark.table(f"{table.name}_versions").count() == 20_000
+    assert rows_of(table.read(spark).groupBy("value").count()) == [(4, 19_990), (5, 10)]
+
+
+def test_a_deleted_key_is_hidden_and_only_a_newer_row_brings_it_back(spark, workspace):
+    table = KeyedTable(workspace.table("t"), ["id"], sequence_by=["at"], deleted_flag="gone")
+    for rows in ([(1, 1, None), (2, 1, False)], [(1, 5, True), (2, 5, True), (3, 5, True)], [(1, 4, None), (2, 6, None)]):
+        table.merge(frame(spark, rows, "id int, at int, gone boolean"))
+    assert rows_of(spark.table(table.name)) == [(2, 6)]
+    assert rows_of(table.find(frame(spark, [(1,), (2,), (2,), (None,), (9,)], "id int"))) == [(2, 6)]
+
+
+def test_a_table_is_entered_in_the_catalog_again_from_its_files(spark, workspace, delivery, tmp_path):
+    table = KeyedTable(workspace.table("t"), ["id"], path=str(tmp_path / "a table"))
+    table.merge(delivery((1, 0, "a", None), (2, 0, "a", None)))
+    spark.sql(f"DROP DATABASE {workspace.name} CASCADE")
+    table.merge(delivery((2, 1, "b", None)))
+    assert rows_of(spark.table(table.name).select("id", "value")) == [(1, "a"), (2, "b")]
+    with pytest.raises(ConfigError, match="holds other files"):
+        KeyedTable(workspace.table("other"), ["id"], path=str(tmp_path)).merge(delivery())
 
 
 def test_stored_rows_are_joined_without_a_shuffle(spark, workspace, delivery, as_at_scale):
