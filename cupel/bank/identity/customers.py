@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from cupel.bank.cleansing.values import standardize_contacts
 from cupel.bank.feeds import CUSTOMERS
 from cupel.bank.standards import PLACEHOLDER_BIRTH_DATE
 from cupel.functions import empty_to_null
-from cupel.matching.candidates import candidate_pairs, count_holders, holders
+from cupel.matching.candidates import Blocking, candidate_pairs
 from cupel.matching.identifiers import cluster_by_identifiers
 from cupel.matching.linkage import Field, link_records
 from cupel.matching.near_names import near_name_pairs
 from cupel.matching.survivorship import newest_known
 from cupel.operators.skew import lookup
 from cupel.sources.tables import save_table
-from cupel.sources.workspace import Workspace, materialize
+from cupel.sources.workspace import Workspace, scratch_space
 
 CONTACTS = ["email", "phone"]
 # A contact that more ids than this share is a placeholder, not a person's.
@@ -30,6 +32,11 @@ COMPARED_FIELDS = [
     Field("email", close_edits=2),
     Field("phone"),
 ]
+_DETAILS = ["birth_date", *CONTACTS]
+BLOCKING_RULES = [
+    *(Blocking([detail], near="name") for detail in _DETAILS),
+    *(Blocking(["first_name", *details]) for details in combinations(_DETAILS, 2)),
+]
 
 
 def _identified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +117,17 @@ def probabilistic_customer_matching(
 ) -> DataFrame:
     """Learn without labels what agreement on each field is worth, and score pairs of customers as one person.
 
-    Silver customers are compared if they share a personal email, a personal phone or their name, or if they
-    have nearly the same name and share a birth date or a placeholder contact. Agreeing on a placeholder is
-    no evidence. Each pair comes with its level of agreement per field, so that a data steward can see why
-    it scored as it did. The learned weights are saved as ``match_weights``.
+    Two silver customers are compared if their names are at most two edits apart and they share a birth date,
+    an email or a phone. So that a new surname hides nobody, they also are if they share their first name and
+    two of those three. Every such pair is scored, however many customers share a value; the more do, the less
+    it counts. Each pair comes with its level of agreement per field and the ``rarity`` of what it shares, so
+    that a data steward can see why it scored as it did. The learned weights are saved as ``match_weights``.
     """
     workspace = workspace or Workspace.create(spark, "matching")
-    people = materialize(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir, silver))))
-    counted = materialize(count_holders(people, CONTACTS))
-    candidates = candidate_pairs(counted, CONTACTS, MAX_CONTACT_HOLDERS, F.col("birth_date"), _full_name())
-    personal = {name: F.when(holders(name) <= MAX_CONTACT_HOLDERS, F.col(name)) for name in CONTACTS}
-    scored, model = link_records(counted.withColumns(personal), candidates, COMPARED_FIELDS)
+    with scratch_space(spark, "people") as scratch:
+        people = scratch.keep(_people(standardize_contacts(CUSTOMERS.silver(spark, data_dir, silver))))
+        candidates = candidate_pairs(people.withColumn("name", _full_name()), BLOCKING_RULES)
+        scored, model = link_records(people, candidates, COMPARED_FIELDS)
     save_table(model.describe(spark), workspace.table("match_weights"))
     named = scored.withColumnsRenamed({"id_a": "customer_a", "id_b": "customer_b"})
     return named.withColumn("is_match", F.col("match_probability") >= 0.5)

@@ -1,63 +1,37 @@
-"""Proposing the pairs of records that are worth comparing. Pairs come as ``id_a`` < ``id_b``."""
+"""Proposing the pairs of records that are worth comparing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import column
-from cupel.matching.near_names import near_names
-from cupel.operators.skew import find_hot_keys, lookup
-from cupel.operators.timeline import Timeline
+from cupel.matching.near_names import near_name_pairs
+from cupel.operators.skew import lookup
 
 
-def count_holders(records: DataFrame, identifiers: Sequence[str]) -> DataFrame:
-    """Add, for each of ``identifiers``, the number of records that hold the same value; see :func:`holders`.
+class Blocking(NamedTuple):
+    """Records are compared if they are equal in all of ``same`` and, if given, within two edits in ``near``."""
 
-    ``records`` has one row per ``id`` and is read several times.
-    """
-    counted = records
-    for name in identifiers:
-        shared = records.groupBy(column(name)).agg(F.count("*").alias(f"{name}_holders")).where(holders(name) > 1)
-        counted = lookup(counted, shared, [name], hot=find_hot_keys(records, [name]))
-    return counted
-
-
-def holders(identifier: str) -> Column:
-    """The number that :func:`count_holders` found for ``identifier``. A null value has one holder."""
-    return F.coalesce(column(f"{identifier}_holders"), F.lit(1))
+    same: Sequence[str]
+    near: str | None = None
 
 
-def candidate_pairs(
-    counted: DataFrame, identifiers: Sequence[str], max_holders: int, block: Column, name: Column
-) -> DataFrame:
-    """The distinct pairs of ``counted`` records that share a personal identifier or that :func:`pairs_by_name` finds.
+def candidate_pairs(records: DataFrame, rules: Sequence[Blocking]) -> DataFrame:
+    """Every pair ``id_a`` < ``id_b`` of ``records`` that meets any of the ``rules``, once. Null meets no rule.
 
-    A value with more than ``max_holders`` is no person's own and does not make a pair by itself. It
-    is one more block instead, so its holders are still paired if their names are near.
+    Each rule is carried out in full, so it must be selective by itself: all records that meet it are paired.
     """
-    values = {field: F.concat(F.lit(f"{field}:"), column(field).cast("string")) for field in identifiers}
-    personal = [F.when(holders(field).between(2, max_holders), value) for field, value in values.items()]
-    widespread = [F.when(holders(field) > max_holders, value) for field, value in values.items()]
 
-    held = counted.select("id", F.explode(F.array(*personal))).dropna()
-    sharing = held.toDF("id_a", "value").join(held.toDF("id_b", "value"), "value").where("id_a < id_b")
-    blocks = F.array(block.cast("string"), *widespread)
-    named = counted.select("id", F.explode(blocks).alias("block"), name.alias("name")).dropna(subset="name")
-    return sharing.drop("value").union(pairs_by_name(named)).distinct()
+    def entry(rule: Blocking) -> Column:
+        is_complete = ~F.array_contains(F.array(*(column(name).isNull() for name in rule.same)), True)
+        block = F.when(is_complete, F.to_json(F.struct(*map(column, rule.same))))
+        return F.struct(block.alias("block"), (column(rule.near) if rule.near else F.lit("")).alias("name"))
 
-
-def pairs_by_name(records: DataFrame) -> DataFrame:
-    """Pairs that connect all ``id`` values whose ``name`` is equal, or is near within one ``block``. They may repeat.
-
-    The bearers of a name are lined up by block, and each is paired with the one before it, so a missing
-    or mistyped block hides nobody. Near names are paired through their least ids. A group of copies
-    so gives as many pairs as it has ids, not their square.
-    """
-    in_line = Timeline.over(records, ["name"], ["block", "id"])
-    namesakes = in_line.earlier(records, {"other": F.col("id")}).select("id", "other")
-    names = records.dropna().groupBy("name", "block").agg(F.min("id").alias("least_id"))
-    pairs = namesakes.union(near_names(names).select("a.least_id", "b.least_id")).where("id != other")
-    return pairs.select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))
+    entries = records.select("id", F.inline(F.array(*map(entry, rules)))).dropna()
+    # Most blocks hold one record, and need no comparing of names.
+    shared = entries.groupBy("block").count().where(F.col("count") > 1)
+    return near_name_pairs(lookup(entries, shared, ["block"]).where(F.col("count").isNotNull())).drop("distance")

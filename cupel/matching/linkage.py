@@ -2,9 +2,11 @@
 
 This is the model of Fellegi and Sunter (1969). Each field of a pair agrees at some level, and a
 level is evidence to the extent that it is more common in true matches (m) than in unrelated
-pairs (u). u is measured on arbitrary pairs of records. m and the number of matches are fitted by
-expectation maximization, which needs only the count of each pattern of levels: a few hundred
-numbers that Spark aggregates, however many pairs there are.
+pairs (u). u is measured on arbitrary pairs of records; for equal values it is the share of all
+records that hold that value, so a common surname counts for little and a placeholder for next to
+nothing. m and the number of matches are fitted by expectation maximization, which needs only the
+count of each pattern of levels and rarity: a few thousand numbers that Spark aggregates, however
+many pairs there are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from cupel.sources.literals import literal_rows
 from cupel.sources.workspace import checkpoint
 
 SAME, CLOSE, DIFFERENT = LEVELS = ("same", "close", "different")
+# The bits by which the values that a pair shares are rarer than is usual for an agreement in their fields.
+RARITY = "rarity"
 
 # Where fitting starts, and what a field without evidence falls back on; worth one pair each.
 _MATCH_PRIOR = {SAME: 0.8, CLOSE: 0.1, DIFFERENT: 0.1}
@@ -31,7 +35,8 @@ _CHANCE_PRIOR = {SAME: 0.2, CLOSE: 0.3, DIFFERENT: 0.5}
 _MAX_ITERATIONS = 200
 _RECORDS_PER_DRAW = 1_000
 
-Pattern = tuple[str | None, ...]
+# The level of each field, and then the rarity in whole bits.
+Pattern = tuple[str | float | None, ...]
 Shares = Mapping[str, float]
 
 
@@ -61,13 +66,13 @@ class MatchModel:
         return [{level: math.log2(m[level] / u[level]) for level in LEVELS} for m, u in zip(self.m, self.u)]
 
     def score(self, compared: DataFrame) -> DataFrame:
-        """Add each pair's total ``match_weight`` in bits and its ``match_probability``."""
+        """Add each pair's ``match_weight`` in bits, which includes its ``rarity``, and its ``match_probability``."""
         evidence = [
             F.coalesce(*(F.when(column(field.agreement) == level, bits[level]) for level in LEVELS), F.lit(0.0))
             for field, bits in zip(self.fields, self.weights())
         ]
         odds_against = F.pow(2.0, -F.col("match_weight")) / self.prior_odds
-        weighed = compared.withColumn("match_weight", sum(evidence, F.lit(0.0)))
+        weighed = compared.withColumn("match_weight", sum(evidence, F.col(RARITY)))
         return weighed.withColumn("match_probability", 1 / (1 + odds_against))
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -88,35 +93,38 @@ def link_records(records: DataFrame, candidates: DataFrame, fields: Sequence[Fie
     ``id_a`` and ``id_b``; all other pairs are taken to be unrelated.
     """
     values = F.struct(*(column(field.name).cast("string").alias(field.name) for field in fields))
-    candidates = pairs = checkpoint(candidates)
-    for side in ("a", "b"):
-        key = [f"id_{side}"]
-        details = records.select(F.col("id").alias(*key), values.alias(side))
-        pairs = lookup(pairs, details, key, hot=find_hot_keys(candidates, key))
-    compared = checkpoint(pairs.select("id_a", "id_b", *map(_level, fields)))
-
     record_count = records.count()
     # Each record meets its neighbour in hash order, within draws small enough for any task.
     shuffled = F.xxhash64("id")
     draw = Window.partitionBy(F.pmod(shuffled, F.lit(1 + record_count // _RECORDS_PER_DRAW))).orderBy(shuffled)
     strangers = records.select(values.alias("a"), F.lag(values).over(draw).alias("b")).select(*map(_level, fields))
+    u = _level_shares(_count_patterns(strangers.withColumn(RARITY, F.lit(0)), fields), len(fields), _CHANCE_PRIOR)
 
-    pair_count = record_count * (record_count - 1) // 2
-    model = fit_model(fields, _count_patterns(compared, fields), _count_patterns(strangers, fields), pair_count)
+    candidates = pairs = checkpoint(candidates)
+    first, second = (records.select("id", values.alias(side)) for side in "ab")
+    for key, details in {"id_a": _with_frequencies(first), "id_b": second}.items():
+        pairs = lookup(pairs, details.withColumnRenamed("id", key), [key], hot=find_hot_keys(candidates, [key]))
+    rarities = [
+        F.when(_level(field) == SAME, F.log2(chance[SAME] / F.col("frequencies")[field.name])).otherwise(0.0)
+        for field, chance in zip(fields, u)
+    ]
+    compared = checkpoint(pairs.select("id_a", "id_b", *map(_level, fields), sum(rarities).alias(RARITY)))
+
+    model = fit_model(fields, _count_patterns(compared, fields), u, record_count * (record_count - 1) // 2)
     return model.score(compared), model
 
 
 def fit_model(
-    fields: Sequence[Field], candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], pair_count: int
+    fields: Sequence[Field], candidates: Mapping[Pattern, int], u: Sequence[Shares], pair_count: int
 ) -> MatchModel:
-    """Fit to the pattern counts of the ``candidates`` and of arbitrary pairs, out of ``pair_count`` in all."""
-    u = _level_shares(strangers, len(fields), _CHANCE_PRIOR)
+    """Fit to the pattern counts of the ``candidates``, out of ``pair_count`` pairs in all."""
     m, match_count = [_MATCH_PRIOR] * len(fields), sum(candidates.values()) / 2
     for _ in range(_MAX_ITERATIONS):
         model = MatchModel(fields, m, u, (match_count + 0.5) / (pair_count - match_count + 0.5))
         weights, matches = model.weights(), {}
         for pattern, pairs in candidates.items():
-            odds = model.prior_odds * 2 ** sum(bits.get(level, 0.0) for bits, level in zip(weights, pattern))
+            evidence = sum(bits.get(level, 0.0) for bits, level in zip(weights, pattern)) + pattern[-1]
+            odds = model.prior_odds * 2**evidence
             matches[pattern] = pairs * odds / (1 + odds)
         previous, match_count = match_count, sum(matches.values())
         m = _level_shares(matches, len(fields), _MATCH_PRIOR)
@@ -125,6 +133,17 @@ def fit_model(
     return model
 
 
+def _with_frequencies(records: DataFrame) -> DataFrame:
+    """Add, for each value in the struct ``a``, the share of the field's known values that are equal to it."""
+    names = records.schema["a"].dataType.names
+    known = records.agg(*(F.count(F.col("a")[name]) for name in names)).first()
+    held = records.select("id", "a.*").unpivot("id", list(map(column, names)), "field", "value").dropna()
+    total = F.map_from_arrays(F.lit(names), F.lit(list(known)))[F.col("field")]
+    shares = held.groupBy("value", "field").agg((F.count("*") / total).alias("share"))
+    frequencies = F.map_from_entries(F.collect_list(F.struct("field", "share"))).alias("frequencies")
+    return records.join(lookup(held, shares, ["value", "field"]).groupBy("id").agg(frequencies), "id", "left")
+
+
 def _level(field: Field) -> Column:
     a, b = F.col("a")[field.name], F.col("b")[field.name]
     is_close = F.levenshtein(a, b, field.close_edits) >= 0
@@ -132,8 +151,8 @@ def _level(field: Field) -> Column:
 
 
 def _count_patterns(compared: DataFrame, fields: Sequence[Field]) -> dict[Pattern, int]:
-    """At most four to the power of the number of fields rows, in a fixed order so that fits repeat exactly."""
-    counts = compared.groupBy(*(column(field.agreement) for field in fields)).count().collect()
+    """One row per combination of levels and whole bits of rarity, in a fixed order so that fits repeat exactly."""
+    counts = compared.groupBy(*(column(field.agreement) for field in fields), F.round(RARITY)).count().collect()
     return {tuple(row[:-1]): row[-1] for row in sorted(counts, key=repr)}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import lookup, shuffle_partitions
-from cupel.sources.workspace import checkpoint, materialize
+from cupel.sources.workspace import Workspace, checkpoint, scratch_space
 
 MAX_EDITS = 2
 # A bucket in which more names than this are filed is cut again.
@@ -33,7 +33,11 @@ def near_names(names: DataFrame) -> DataFrame:
     structs ``a`` and ``b``, and their ``distance``.
     """
     entries = checkpoint(names.select(F.struct("*").alias("b"), _odd_letters(F.col("name")).alias("letters")))
-    places = _small_buckets(entries)
+    with scratch_space(names.sparkSession, "names") as scratch:
+        return checkpoint(_compared(_small_buckets(entries, scratch)))
+
+
+def _compared(places: DataFrame) -> DataFrame:
     filed = places.where("is_filed").select("bucket", F.col("b").alias("a"), F.col("letters").alias("filed_letters"))
     a, b = F.col("a.name"), F.col("b.name")
     could_be_near = F.bit_count(F.col("letters").bitwiseXOR(F.col("filed_letters"))) <= 2 * MAX_EDITS
@@ -58,7 +62,7 @@ def near_name_pairs(records: DataFrame) -> DataFrame:
     names = members.groupBy("block", "name").agg(F.count("*").alias("ids"))
     itself = F.struct(*names.columns)
     namesakes = names.where(F.col("ids") > 1).select(itself.alias("a"), itself.alias("b"), F.lit(0).alias("distance"))
-    matches = checkpoint(near_names(names).union(namesakes))
+    matches = near_names(names).union(checkpoint(namesakes))
 
     def with_ids(side: str) -> DataFrame:
         bears_name = [F.col(f"{side}.{name}") == F.col(name) for name in ("block", "name")]
@@ -78,7 +82,7 @@ def near_name_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def _small_buckets(entries: DataFrame) -> DataFrame:
+def _small_buckets(entries: DataFrame, scratch: Workspace) -> DataFrame:
     """Each ``bucket`` that an entry looks into for a name ``growth`` shorter, and whether it ``is_filed`` there."""
     name, growth = F.col("b.name"), F.col("growth")
     places = entries.withColumn("growth", F.explode(F.lit(list(range(MAX_EDITS + 1))))).withColumns(
@@ -88,12 +92,12 @@ def _small_buckets(entries: DataFrame) -> DataFrame:
     while True:
         places = _cut_in_three(places)
         divisible = places.where(F.col("is_filed") & (F.length("rest") > MAX_EDITS))
-        crowds = materialize(divisible.groupBy("bucket").count().where(F.col("count") > CROWD))
+        crowds = scratch.keep(divisible.groupBy("bucket").count().where(F.col("count") > CROWD))
         if crowds.isEmpty():
             return reduce(DataFrame.unionByName, settled, places)
         marked, is_crowded = lookup(places, crowds, ["bucket"]), F.col("count").isNotNull()
         settled.append(marked.where(~is_crowded).drop("count"))
-        places = _without_common_ends(materialize(marked.where(is_crowded).drop("count").distinct()))
+        places = _without_common_ends(scratch.keep(marked.where(is_crowded).drop("count").distinct()), scratch)
 
 
 def _cut_in_three(places: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def _cut_in_three(places: DataFrame) -> DataFrame:
     )
 
 
-def _without_common_ends(places: DataFrame) -> DataFrame:
+def _without_common_ends(places: DataFrame, scratch: Workspace) -> DataFrame:
     """Shorten each ``rest`` by the start and the end on which all names filed in its bucket agree.
 
     Those parts tell no two of them apart, and cutting equally much off two texts never moves them further apart.
@@ -134,7 +138,7 @@ def _without_common_ends(places: DataFrame) -> DataFrame:
 
     rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
     filed = places.where("is_filed").groupBy("bucket")
-    ends = materialize(filed.agg(agreed(rest).alias("head"), agreed(F.reverse(rest)).alias("tail")))
+    ends = scratch.keep(filed.agg(agreed(rest).alias("head"), agreed(F.reverse(rest)).alias("tail")))
     middle = F.substr(rest, head + 1, F.length(rest) - head - tail)
     return lookup(places, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.matching import near_names
-from cupel.matching.candidates import candidate_pairs, count_holders, pairs_by_name
+from cupel.matching.candidates import Blocking, candidate_pairs
 from cupel.matching.components import connected_components
 from cupel.matching.identifiers import cluster_by_identifiers
 from cupel.matching.linkage import Field, link_records
@@ -60,12 +60,22 @@ def test_a_placeholder_links_nobody_and_repeats_do_not_make_one(spark):
     assert rows_of(clusters) == [*((holder, "a", 3) for holder in "abc"), *((holder, holder, 1) for holder in "defg")]
 
 
-def test_candidates_share_a_contact_or_a_name_but_never_just_a_placeholder(spark):
-    rows = [(1, "own", 1, "ann lee"), (2, "own", 2, None), (3, None, 1, "anne lee"), (4, None, 4, "ann lee")]
-    rows += [(5, "all", None, "bo silva"), (6, "all", 6, "bo sylva"), (7, "all", 7, "cy ng")]
-    counted = count_holders(frame(spark, rows, "id int, email string, born int, name string"), ["email"])
-    pairs = candidate_pairs(counted, ["email"], 2, F.col("born"), F.col("name"))
-    assert rows_of(pairs) == [(1, 2), (1, 3), (1, 4), (5, 6)]
+@pytest.mark.parametrize("labelling", [0, 1])
+def test_candidates_are_all_pairs_that_meet_a_rule_whatever_their_ids(spark, either_scale, labelling):
+    chance = random.Random(3)
+    names = ["ann lee", "anne lee", "anna leigh", "bo silva", None]
+    people = [(born, None, chance.choice(names[:2])) for born in (3, 21, 400) for _ in range(born)]
+    people += [tuple(map(chance.choice, ([None, 1, 2], [None, "a", "b"], names))) for _ in range(90)]
+    rows = [(key, *person) for key, person in zip(random.Random(labelling).sample(range(999), len(people)), people)]
+    near = {(a, b) for a in names[:-1] for b in names[:-1] if edit_distance(a, b) <= 2}
+
+    def meet(a, b):
+        born, email = (a[place] is not None and a[place] == b[place] for place in (1, 2))
+        return (born and email) or ((born or email) and (a[3], b[3]) in near)
+
+    rules = [Blocking(["born"], near="name"), Blocking(["email"], near="name"), Blocking(["born", "email"])]
+    pairs = candidate_pairs(frame(spark, rows, "id int, born int, email string, name string"), rules)
+    assert rows_of(pairs) == [(a[0], b[0]) for a, b in combinations(sorted(rows), 2) if meet(a, b)]
 
 
 @pytest.mark.parametrize("crowd", [near_names.CROWD, 4, 1])
@@ -92,11 +102,19 @@ def test_names_that_differ_only_in_a_short_part_are_not_all_compared(spark):
     assert rows_of(near_names.near_names(names.union(planted)).select("distance")) == [(1,)] * 3
 
 
-def test_many_namesakes_are_all_paired_but_propose_few_candidates(spark, as_at_scale):
+def test_many_namesakes_are_all_paired(spark, as_at_scale):
     records = frame(spark, [(number, 0, "ann lee" if number % 5 else "anne lee") for number in range(400)], NAMES)
     distances = dict(near_names.near_name_pairs(records).groupBy("distance").count().collect())
     assert distances == {0: 320 * 319 // 2 + 80 * 79 // 2, 1: 320 * 80}
-    assert pairs_by_name(records).count() == 399
+
+
+def test_a_shared_value_counts_for_less_the_more_records_hold_it(spark):
+    emails = ["own"] * 2 + ["family"] * 20 + ["street"] * 21 + ["none"] * 400 + [None] * 50
+    firsts = [emails.index(email) for email in ("own", "family", "street", "none")]
+    candidates = frame(spark, [(first, first + 1) for first in firsts], "id_a int, id_b int")
+    scored, _ = link_records(frame(spark, enumerate(emails), "id int, email string"), candidates, [Field("email")])
+    own, *others = (row.match_weight for row in scored.orderBy("id_a").collect())
+    assert [2 ** (own - other) for other in others] == pytest.approx([10, 10.5, 200])
 
 
 def test_linkage_tells_planted_duplicates_from_relatives_without_labels(spark):
