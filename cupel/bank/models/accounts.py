@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cupel.bank.catalog import job
 from cupel.bank.feeds import TRANSACTIONS
 from cupel.bank.standards import CHANNELS
-from cupel.functions import is_finite, map_code
-from cupel.learning.habits import Habit, score_events
+from cupel.functions import empty_to_null, is_finite, map_code
+from cupel.learning.habits import score_events
 from cupel.learning.segments import segment
 
 ACCOUNT_SEGMENTS = 4
@@ -43,17 +43,18 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str, silver: str |
     """Score every transaction by how far its amount, channel and time of day depart from its account's habits.
 
     This finds what fixed bounds miss: a sum that is ordinary for the bank but not for the account.
+    Known spellings of a channel count as one, and any other text is a channel of its own.
     Each row shows the account's usual amount and the parts of its score.
     """
-    hour = F.regexp_substr("txn_timestamp_raw", F.lit("(?<= )[0-9]{2}(?=:)")).cast("int")
+    hour = F.regexp_substr("txn_timestamp_raw", F.lit("(?<=[ T])[0-9]{1,2}(?=:)")).cast("int")
+    channel = empty_to_null(F.trim(F.regexp_replace("channel_raw", r"[\s\p{Z}]+", " ")))
     postings = TRANSACTIONS.silver(spark, data_dir, silver).select(
         "txn_id",
         "account_id",
         "txn_timestamp",
         "amount",
-        map_code(F.col("channel_raw"), CHANNELS).alias("channel"),
+        map_code(channel, CHANNELS).alias("channel"),
         F.get(F.lit(TIMES_OF_DAY), (hour / 6).cast("int")).alias("time_of_day"),
     )
-    habits = [Habit("channel", sorted(set(CHANNELS.values()))), Habit("time_of_day", TIMES_OF_DAY)]
-    scored = score_events(postings, owner="account_id", amount="amount", habits=habits)
+    scored = score_events(postings, owner="account_id", amount="amount", habits=["channel", "time_of_day"])
     return scored.withColumn("is_unusual", F.col("anomaly_score") >= UNUSUAL_SCORE)

@@ -1,9 +1,9 @@
 """Scoring how far each event departs from its owner's habits.
 
-An owner's profile is a fixed set of sums: of the logarithms of its incoming and its outgoing
-amounts, and of how often it made each choice of each habit. Sums aggregate before the shuffle,
-so a busy owner costs nothing extra, and an event can be taken out of them again, so it is judged
-only by the owner's other events. An owner with little history leans on the whole population.
+An owner's profile is made of sums: of the logarithms of its incoming and its outgoing amounts, and
+of how often it made each choice of each habit. Sums aggregate before the shuffle, so a busy owner
+costs nothing extra, and an event can be taken out of them again, so it is judged only by the
+owner's other events. An owner with little history leans on the whole population.
 
 A surprise is the natural logarithm of how much likelier the owner's most usual behaviour is than
 this event's. Surprises add up, so a score of 9.2 means ten thousand times less likely.
@@ -12,14 +12,14 @@ this event's. Surprises add up, so a score of 9.2 means ten thousand times less
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import column, is_finite
-from cupel.operators.skew import lookup
-from cupel.sources.workspace import materialize
+from cupel.operators.rows import drop_missing, first_per_key
+from cupel.operators.skew import enrich, find_hot_keys, lookup
+from cupel.sources.workspace import Workspace, materialize, scratch_space
 
 # The population counts in each owner's profile as this many events.
 _PRIOR_EVENTS = 2.0
@@ -27,25 +27,30 @@ _PRIOR_EVENTS = 2.0
 _LEAST_VARIANCE = 0.01
 
 
-class Habit(NamedTuple):
-    """The column ``name`` holds one of ``choices``. Anything else is unknown and no surprise."""
+def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[str]) -> DataFrame:
+    """Add the owner's ``usual_amount``, an ``amount_surprise``, a surprise per column of ``habits``, and their sum.
 
-    name: str
-    choices: Sequence[str]
-
-
-def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Habit]) -> DataFrame:
-    """Add the owner's ``usual_amount``, an ``amount_surprise``, a surprise per habit, and their sum.
-
-    The sum is the ``anomaly_score``; ``main_reason`` names its greatest part, and is null if it is 0.
+    A habit's choices are whatever values its column holds, so one that is new to everyone is a great surprise; null
+    is none. The sum is the ``anomaly_score``; ``main_reason`` names its greatest part, and is null if it is 0.
     """
-    value = column(amount)
+    value, size, keys = column(amount), F.col("_size"), [owner, *habits]
     rows = materialize(events).withColumn("_size", F.when(is_finite(value), F.log1p(F.abs(value))))
-    scored = _judge_amount(lookup(rows, _profiles(rows, owner, value, habits), [owner]), value)
-    scored = scored.withColumns({f"{habit.name}_surprise": _habit_surprise(habit) for habit in habits})
+    moments = [size.isNotNull().cast("double"), size, size * size]
+    directions = {"_in": value > 0, "_out": value <= 0}
+    terms = {name: [F.when(applies, moment) for moment in moments] for name, applies in directions.items()}
 
-    reasons = ["amount", *(habit.name for habit in habits)]
-    parts = [column(f"{reason}_surprise") for reason in reasons]
+    with scratch_space(events.sparkSession, "habits") as scratch:
+        # Everything is worked out per combination of owner and choices, so that the events are joined only once.
+        cells = scratch.keep(rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_events"), *_sums(terms)))
+        profiles = lookup(cells.select(*map(column, keys)), _amount_profiles(cells, owner), [owner])
+        for habit in habits:
+            surprises = _habit_surprises(cells, owner, habit, scratch)
+            profiles = lookup(profiles, surprises, [owner, habit], hot=find_hot_keys(cells, [owner, habit]))
+        profiles = materialize(profiles)
+    scored = _judge_amount(lookup(rows, profiles, keys, match_nulls=True), value)
+
+    reasons = ["amount", *habits]
+    parts = [F.coalesce(column(f"{reason}_surprise"), F.lit(0.0)).alias(f"{reason}_surprise") for reason in reasons]
     score = sum(parts[1:], parts[0])
     greatest = F.array_position(F.array(*parts), F.greatest(F.lit(0.0), *parts)).cast("int")
     return scored.select(
@@ -57,33 +62,32 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[Ha
     )
 
 
-def _profiles(rows: DataFrame, owner: str, value: Column, habits: Sequence[Habit]) -> DataFrame:
-    """Each owner's sums as arrays, with the population's share added to them.
-
-    ``_in`` and ``_out`` hold the count, the sum and the sum of squares of the log amounts. Each habit
-    has the tally of every choice, and its two highest tallies.
-    """
-    size = F.col("_size")
-    moments = [size.isNotNull().cast("double"), size, size * size]
-    directions = {"_in": value > 0, "_out": value <= 0}
-    terms = {name: [F.when(applies, moment) for moment in moments] for name, applies in directions.items()}
-    for habit in habits:
-        terms[f"_{habit.name}_tallies"] = [(column(habit.name) == choice).cast("double") for choice in habit.choices]
-    owners = materialize(rows.groupBy(column(owner)).agg(*_sums(terms)))
-
-    own = {name: [column(name)[place] for place in range(len(summed))] for name, summed in terms.items()}
-    leaning = {}
-    for name, totals in owners.agg(*_sums(own)).first().asDict().items():
-        if name in directions:
-            per_event = [total / max(totals[0], 1.0) for total in totals]
-        else:
-            per_event = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
-        leaning[name] = F.array(*(mine + _PRIOR_EVENTS * usual for mine, usual in zip(own[name], per_event)))
-    highest = {
-        f"_{habit.name}_highest": F.slice(F.sort_array(column(f"_{habit.name}_tallies"), asc=False), 1, 2)
-        for habit in habits
+def _amount_profiles(cells: DataFrame, owner: str) -> DataFrame:
+    """Per owner, ``_in`` and ``_out``: count, sum and sum of squares of log amounts, with the population's share."""
+    own = {name: [F.col(name)[place] for place in range(3)] for name in ("_in", "_out")}
+    leaning = {
+        name: F.array(*(mine + _PRIOR_EVENTS * total / max(totals[0], 1.0) for mine, total in zip(own[name], totals)))
+        for name, totals in cells.agg(*_sums(own)).first().asDict().items()
     }
-    return owners.withColumns(leaning).withColumns(highest)
+    return cells.groupBy(column(owner)).agg(*_sums(own)).withColumns(leaning)
+
+
+def _habit_surprises(cells: DataFrame, owner: str, habit: str, scratch: Workspace) -> DataFrame:
+    """Per owner and choice, how the tally of the likeliest other choice compares with its own, less one event."""
+    counts = drop_missing(cells, [habit]).groupBy(column(owner).alias("owner"), column(habit).alias("choice"))
+    counts = counts.agg(F.sum("_events").alias("count"))
+    popular = scratch.keep(counts.groupBy("choice").agg((F.sum("count") + 1).alias("popularity")))
+    unit = _PRIOR_EVENTS / (popular.agg(F.sum("popularity")).first()[0] or 1)
+    best, second, *_ = [unit * row.popularity for row in popular.orderBy(F.desc("popularity")).take(2)] + [0.0, 0.0]
+    prior, tally = unit * F.col("popularity"), F.col("tally")
+    tallies = scratch.keep(enrich(counts, popular, ["choice"]).withColumn("tally", F.col("count") + prior))
+
+    two_highest = first_per_key(tallies, ["owner"], [tally.desc()], 2).groupBy("owner")
+    highest = two_highest.agg(F.sort_array(F.collect_list(tally), asc=False).alias("highest"))
+    among_own = F.get("highest", (tally == F.get("highest", 0)).cast("int"))
+    rival = F.greatest(among_own, F.when(prior == best, second).otherwise(best), tally - 1)
+    surprises = lookup(tallies, highest, ["owner"]).select("owner", "choice", F.log(rival / (tally - 1)))
+    return surprises.toDF(owner, habit, f"{habit}_surprise")
 
 
 def _sums(terms: Mapping[str, Sequence[Column]]) -> list[Column]:
@@ -108,11 +112,3 @@ def _judge_amount(profiled: DataFrame, value: Column) -> DataFrame:
         .withColumn("usual_amount", F.signum(value) * F.expm1(mean))
         .withColumn("amount_surprise", F.coalesce(surprise, F.lit(0.0)))
     )
-
-
-def _habit_surprise(habit: Habit) -> Column:
-    """Compares the tally of the event's choice, less the event itself, with the highest of another choice."""
-    place = F.array_position(F.lit(list(habit.choices)), column(habit.name)).cast("int") - 1
-    tally, highest = F.get(column(f"_{habit.name}_tallies"), place), column(f"_{habit.name}_highest")
-    rival = F.get(highest, (tally == F.get(highest, 0)).cast("int"))
-    return F.greatest(F.log(rival / (tally - 1)), F.lit(0.0))

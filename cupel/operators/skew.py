@@ -133,3 +133,10 @@ def lookup(
     salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *content), salts))
     repeated = details.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(salted, repeated, [*keys, _SALT], match_nulls=match_nulls).drop(_SALT)
+
+
+def enrich(facts: DataFrame, details: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """As :func:`lookup`, but ``details`` that measure at most ``max_bytes`` are broadcast. They are read twice."""
+    if fits_broadcast(details, max_bytes):
+        return attach(facts, F.broadcast(details), keys)
+    return lookup(facts, details, keys)

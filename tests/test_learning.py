@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.learning.additive import fit_probability, fit_value, predict
-from cupel.learning.habits import Habit, score_events
+from cupel.learning.habits import score_events
 from cupel.learning.segments import segment
 from tests.support import frame
 
@@ -66,11 +66,12 @@ def test_an_event_is_judged_by_its_own_owners_habits(spark, either_scale):
     rows = [("usual", "kiosk", -chance.uniform(8, 12), "card") for _ in range(300)]
     rows += [("usual", "trader", -chance.uniform(8_000, 12_000), "web") for _ in range(300)]
     rows += [("large", "kiosk", -10_000.0, "card"), ("elsewhere", "kiosk", -10.0, "web")]
-    rows += [("usual", "kiosk", None, None), ("usual", "kiosk", math.inf, "pigeon"), ("usual", "new", -50.0, "web")]
+    rows += [("usual", "kiosk", None, None), ("unheard of", "kiosk", math.inf, "pigeon"), ("usual", "new", -50.0, "web")]
     events = frame(spark, rows, "kind string, owner string, amount double, channel string")
-    scored = score_events(events, "owner", "amount", [Habit("channel", ["card", "web"])])
-    first, second, *others = scored.orderBy(F.desc("anomaly_score")).collect()
-    assert [(row.kind, row.main_reason) for row in (first, second)] == [("large", "amount"), ("elsewhere", "channel")]
+    scored = score_events(events, "owner", "amount", ["channel"])
+    first, second, third, *others = scored.orderBy(F.desc("anomaly_score")).collect()
+    reasons = [(row.kind, row.main_reason) for row in (first, second, third)]
+    assert reasons == [("large", "amount"), ("unheard of", "channel"), ("elsewhere", "channel")]
     assert first.usual_amount == pytest.approx(-10, abs=1)
-    assert len(others) == len(rows) - 2
+    assert len(others) == len(rows) - 3
     assert all(0 <= row.anomaly_score < 2 for row in others)
