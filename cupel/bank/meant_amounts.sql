@@ -15,7 +15,9 @@ SELECT DISTINCT amount_raw,
             THEN TRY_CAST(replace(replace(figures, ',', ''), ' ', '') AS DOUBLE)
         WHEN regexp_full_match(figures, '(\d{1,3}([. ]\d{3})+|\d+),\d\d?')
             THEN TRY_CAST(replace(regexp_replace(figures, '[. ]', '', 'g'), ',', '.') AS DOUBLE)
-    END * CASE WHEN regexp_matches(before, '[-(]') OR contains(after, '-')
+    END * CASE WHEN regexp_matches(before || after, '\pN') THEN NULL
+        WHEN (regexp_matches(before, '\([^()]*$') AND regexp_matches(after, '^[^()]*\)'))
+        OR regexp_matches(before || ' ' || after, '(^|\PL)-|-(\PL|$)')
         OR list_contains(regexp_extract_all(lower(text), '\pL+'), 'dr') THEN -1 ELSE 1
     END AS meant
 FROM split

@@ -17,7 +17,16 @@ _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _FIGURES = r"(?s)(?:(?<!\p{L})\.)?[0-9](?:.*[0-9])?"
 _WITH_DECIMAL_POINT = r"\A(?:[0-9]{1,3}(?:[, ][0-9]{3})++|[0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2})?\z"
 _WITH_DECIMAL_COMMA = r"\A(?:[0-9]{1,3}(?:[. ][0-9]{3})++|[0-9]++),[0-9]{1,2}\z"
-_MONEY_OUT = r"\A[^0-9]*[-(]|[0-9][^0-9-]*+-[^0-9]*+\z|(?i)(?<!\p{L})dr(?!\p{L})"
+_MONEY_OUT = "|".join(
+    [
+        # Brackets around the figures.
+        r"\([^0-9()]*+[0-9][^()]*+\)[^0-9]*+\z",
+        # A minus before or after them, unless it joins two words.
+        r"\A[^0-9]*(?:(?<!\p{L})-|-(?!\p{L}))|(?:(?<!\p{L})-|-(?!\p{L}))[^0-9]*+\z",
+        r"(?i:(?<!\p{L})dr(?!\p{L}))",
+    ]
+)
+_UNREAD_DIGIT = r"[\p{N}&&[^0-9]]"
 
 
 def parse_number(text: Column, type_name: str = "double") -> Column:
@@ -36,15 +45,16 @@ def parse_number(text: Column, type_name: str = "double") -> Column:
 def parse_money(text: Column, type_name: str = "double") -> Column:
     """The amount that a bookkeeper would read in ``text``, or null if its figures are in no known notation.
 
-    Brackets, a minus on either side and ``Dr`` make it negative. A comma before the last one or two
-    digits is a decimal comma; before three it groups thousands. Currency signs and words are ignored.
+    Brackets around the figures, a minus on either side and ``Dr`` make it negative; a hyphen inside a word
+    does not. A comma before the last one or two digits is a decimal comma; before three it groups thousands.
+    Currency signs and words are ignored. Digits other than ASCII and full-width ones give null.
     """
     written = F.translate(text, _TYPOGRAPHIC, _ASCII)
     figures = F.regexp_extract(written, _FIGURES, 0)
     size = F.when(figures.rlike(_WITH_DECIMAL_POINT), F.translate(figures, ", ", "")).when(
         figures.rlike(_WITH_DECIMAL_COMMA), F.translate(figures, ",. ", ".")
     )
-    sign = F.when(written.rlike(_MONEY_OUT), "-").otherwise("")
+    sign = F.when(written.rlike(_UNREAD_DIGIT), None).when(written.rlike(_MONEY_OUT), "-").otherwise("")
     return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(F.concat(sign, size)).try_cast(type_name)
 
 

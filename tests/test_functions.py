@@ -41,6 +41,12 @@ def test_parse_money_reads_what_a_bookkeeper_would(check):
     check(fn.parse_money, signs | notations | dict.fromkeys(["N/A", "1.2.3", "40-49", "", None]))
 
 
+def test_parse_money_invents_neither_signs_nor_amounts(check):
+    read = {"(USD) 80.00": 80.0, "80 (net)": 80.0, "USD-EUR 80": 80.0, "80 pre-tax": 80.0, "1e-2": 0.01}
+    read |= {"(USD 80.00)": -80.0, "$(80) net": -80.0, "USD-80": -80.0, "80 USD-": -80.0}
+    check(fn.parse_money, read | dict.fromkeys(["٨٠.50", "1½", "5²"]))
+
+
 def test_clamp_keeps_null_and_sends_nan_to_the_top(check):
     cases = {-1.0: 0.0, 0.0: 0.0, 4.5: 4.5, 11.0: 10.0, math.nan: 10.0, -math.inf: 0.0, None: None}
     check(lambda value: fn.clamp(value, 0, 10), cases, "double")
