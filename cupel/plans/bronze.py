@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cupel.errors import ConfigError
 from cupel.functions import tidy_name
 from cupel.operators.columns import cast_columns, map_names
-from cupel.plans.config import Settings, configure
+from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES, FileSource, read_if_written, write_parquet
 
 INGEST_TS, BATCH_ID, SOURCE_FILE = AUDIT_COLUMNS = ("_ingest_ts", "_batch_id", "_source_file")
@@ -64,6 +64,7 @@ class BronzeAsset:
     partition_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
+        require_types(self.column_types.values())
         if self.write_mode not in SAVE_MODES:
             raise ConfigError(f"write_mode must be one of {', '.join(SAVE_MODES)}, not {self.write_mode!r}")
 

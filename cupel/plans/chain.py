@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cupel.errors import ConfigError
-from cupel.plans.config import Settings, configure
+from cupel.plans.config import Settings, configure, refuse_unknown
 from cupel.plans.rules import RULES, Transform
 
 # These guard the shape of a table and cannot be switched off. All others need ``enabled: true``.
@@ -63,9 +64,13 @@ def _step(entry: Settings) -> Step:
         found = ", ".join(str(name) for name in entry if name != "order") or "nothing"
         raise ConfigError(f"rule {order} must name exactly one known rule, but has {found}")
     name = names[0]
+    refuse_unknown(entry, ["order", *RULES], f"rule {order}")
     if not isinstance(entry[name], Mapping | None):
         raise ConfigError(f"rule {order} ({name}): expected settings by name, not {entry[name]!r}")
     settings = dict(entry[name] or {})
-    if not settings.pop("enabled", False) and name not in ALWAYS_ON:
+    refuse_unknown(settings, ["enabled", *inspect.signature(RULES[name]).parameters], f"rule {order} ({name})")
+    if not isinstance(enabled := settings.pop("enabled", False), bool | None):
+        raise ConfigError(f"rule {order} ({name}): enabled must be true or false, not {enabled!r}")
+    if not enabled and name not in ALWAYS_ON:
         return Step(order, name, None)
     return Step(order, name, configure(RULES[name], settings, f"rule {order} ({name})"))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import difflib
 import inspect
 import json
-import logging
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 from string import Template
 from typing import Any, TypeVar
 
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
+
 from cupel.errors import ConfigError
 
 try:
@@ -17,13 +22,20 @@ try:
 except ImportError:
     yaml = None
 
-logger = logging.getLogger(__name__)
-
 Settings = Mapping[str, Any]
 Built = TypeVar("Built")
 
 # Only these settings take ${variables}; a ``$`` in a regular expression means something else.
 _LOCATIONS = ("source_path", "target_path", "target_table", "progress_path")
+# Settings that may stand anywhere, since they only speak to a document's readers.
+NOTES = ("description", "comment")
+# The names of Spark's column types, with their parameters.
+_TYPE_NAME = re.compile(
+    r"boolean|byte|tinyint|short|smallint|int|integer|long|bigint|float|real|double|string|binary|variant|void"
+    r"|date|timestamp(_ltz|_ntz)?|(decimal|dec|numeric)\s*(\(\s*\d+\s*(,\s*\d+\s*)?\))?|(var)?char\s*\(\s*\d+\s*\)"
+    r"|(interval|string\s+collate)\s.+|(array|map|struct)\s*<.*>",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 def load_config(path: str | Path, variables: Mapping[str, str] | None = None) -> dict[str, Any]:
@@ -58,25 +70,49 @@ def _with_variables(node: Any, variables: Mapping[str, str], key: object = None)
 def configure(build: Callable[..., Built], settings: Settings | None, where: str) -> Built:
     """Call ``build`` with ``settings`` as its keyword arguments; errors say ``where`` they arose.
 
-    Missing settings are an error, and so is plain text for a setting that defaults to a list.
-    Unknown ones are only logged, because documents often carry notes for their readers.
+    Missing and unknown settings are errors, since a misspelt one would leave a default at work. So is
+    plain text for a setting that defaults to a list, and anything but true or false for a switch.
     """
     if not isinstance(settings, Mapping | None):
         raise ConfigError(f"{where}: expected settings by name, not {settings!r}")
     settings = settings or {}
     parameters = inspect.signature(build).parameters
+    refuse_unknown(settings, parameters, where)
     missing = [name for name, wanted in parameters.items() if wanted.default is wanted.empty and name not in settings]
     if missing:
         raise ConfigError(f"{where}: needs {', '.join(missing)}")
     arguments = {}
     for name, value in settings.items():
         if name not in parameters:
-            logger.warning("%s: ignoring the unknown setting %r", where, name)
-        elif parameters[name].default == () and not isinstance(value, list | tuple | None):
+            continue
+        if isinstance(parameters[name].default, bool) and not isinstance(value, bool | None):
+            raise ConfigError(f"{where}: {name} must be true or false, not {value!r}")
+        if parameters[name].default == () and not isinstance(value, list | tuple | None):
             raise ConfigError(f"{where}: {name} must be a list")
-        elif value is not None or parameters[name].default is inspect.Parameter.empty:
+        if value is not None or parameters[name].default is inspect.Parameter.empty:
             arguments[name] = value
     try:
         return build(**arguments)
     except ConfigError as error:
         raise ConfigError(f"{where}: {error}") from None
+
+
+def refuse_unknown(names: Iterable[object], known: Iterable[str], where: str) -> None:
+    """Raise at the first of ``names`` that is neither ``known`` nor a note, and say what may have been meant."""
+    known = [*known, *NOTES]
+    for name in names:
+        if name not in known:
+            hints = (f"; did you mean {meant}?" for meant in difflib.get_close_matches(str(name), known, 1))
+            raise ConfigError(f"{where}: unknown setting {name!r}{''.join(hints)}")
+
+
+def require_types(type_names: Iterable[object]) -> None:
+    """Raise unless all are Spark types. What is nested in them is checked only if a session is there to ask."""
+    for name in type_names:
+        if not isinstance(name, str) or not _TYPE_NAME.fullmatch(name.strip()):
+            raise ConfigError(f"{name!r} is not a type")
+        if SparkSession.getActiveSession() and not name.isidentifier():
+            try:
+                DataType.fromDDL(name)
+            except PySparkException:
+                raise ConfigError(f"{name!r} is not a type") from None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import AssetError, ConfigError
 from cupel.plans.bronze import BronzeAsset
-from cupel.plans.config import Settings, configure
+from cupel.plans.config import NOTES, Settings, configure
 from cupel.plans.silver import SilverAsset
 from cupel.sources.files import read_if_written, write_parquet
 from cupel.sources.literals import literal_rows
@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 LAYERS = {"bronze": BronzeAsset, "silver": SilverAsset}
 # Settings that only describe an asset, to its readers and in reports.
-_LABELS = ("asset_type", "description", "id_column")
+_LABELS = ("asset_type", "id_column", *NOTES)
 
 
 class Stage(NamedTuple):

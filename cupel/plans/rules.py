@@ -25,7 +25,7 @@ from cupel.operators.nested import flatten
 from cupel.operators.outliers import LOWER_BOUND, UPPER_BOUND, cap_at_percentiles
 from cupel.operators.rows import deduplicate, drop_empty, drop_missing
 from cupel.operators.schema import require_columns
-from cupel.plans.config import Settings, configure
+from cupel.plans.config import Settings, configure, require_types
 
 Transform = Callable[[DataFrame], DataFrame]
 RuleBuilder = Callable[..., Transform]
@@ -113,6 +113,8 @@ def fuzzy_normalize(columns: Sequence[Settings] = (), rules: Settings | None = N
 
 def _reading_numbers(parse: Callable[[Column, str], Column], columns: Sequence[Settings]) -> Transform:
     def entry(name: str, out: str, cast_type: str) -> Derivation:
+        require_types([cast_type])
+
         def compute(value: Column, source_type: DataType) -> Column:
             if isinstance(source_type, NumericType):
                 return value.try_cast(cast_type)
@@ -171,6 +173,7 @@ def normalize_status(columns: Sequence[Settings] = ()) -> Transform:
 @rule
 def cast_columns(column_types: Mapping[str, str] | None = None) -> Transform:
     """Cast columns in place; a value that does not convert becomes null."""
+    require_types((column_types or {}).values())
     return ValueRule(column_ops.casts(column_types or {}))
 
 

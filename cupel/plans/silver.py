@@ -11,7 +11,7 @@ from cupel.errors import ConfigError
 from cupel.operators.columns import cast_columns
 from cupel.operators.schema import require_schema
 from cupel.plans.chain import RuleChain
-from cupel.plans.config import Settings, configure
+from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.tables import save_table
@@ -43,6 +43,7 @@ class SilverAsset:
     keyed: KeyedTable | None = None
 
     def __post_init__(self) -> None:
+        require_types([*self.pinned_types.values(), *(self.schema or {}).values()])
         modes = SAVE_MODES + KEYED_MODES
         if self.write_mode not in modes:
             raise ConfigError(f"write_mode must be one of {', '.join(modes)}, not {self.write_mode!r}")

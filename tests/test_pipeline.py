@@ -20,8 +20,10 @@ from cupel import (
     cli,
     load_config,
     measure_outputs,
+    read_stages,
     run_pipeline,
 )
+from cupel.plans.chain import numbered
 from tests.support import frame, rows_of, write_files
 
 AUDITED = {"add_ingest_ts": True, "add_batch_id": True, "add_source_file": True}
@@ -146,6 +148,56 @@ def test_a_fault_in_the_last_asset_is_found_before_the_first_runs(spark, config)
     assert [row.is_written for row in measure_outputs(spark, config).collect()] == [False] * 3
 
 
+def one_rule(**rules):
+    return {"transformations": [{"order": 1, **rules}]}
+
+
+@pytest.mark.parametrize(
+    ("layer", "typo", "complaint"),
+    [
+        ("bronze", {"writemode": "append"}, "'writemode'; did you mean write_mode"),
+        ("bronze", {"transformations": {"metadata": {"add_batchid": True}}}, "did you mean add_batch_id"),
+        ("bronze", {"transformations": {"column_types": {"a": "array<strng>"}}}, "is not a type"),
+        ("silver", one_rule(duplicate_handling={"enabled": True, "unique_key": ["a"]}), "did you mean unique_keys"),
+        ("silver", one_rule(flatten_json={"enabled": True}, trim_string={}), "did you mean trim_strings"),
+        ("silver", one_rule(trim_strings={"enable": True}), "did you mean enabled"),
+        ("silver", one_rule(trim_strings={"enabled": "false"}), "must be true or false"),
+        (
+            "silver",
+            one_rule(parse_numeric={"enabled": True, "columns": [{"name": "a", "out": "a", "cast_type": "dubble"}]}),
+            "'dubble' is not a type",
+        ),
+    ],
+)
+def test_a_typo_is_refused_before_anything_is_written(spark, workspace, config, layer, typo, complaint):
+    config["assets"][layer][-1] |= typo
+    with pytest.raises(ConfigError, match=complaint):
+        run_pipeline(spark, config)
+    assert not Path(workspace.path("first")).exists()
+
+
+def test_labels_notes_and_all_documented_settings_are_accepted(config):
+    config["description"] = "Two copies of one export."
+    config["assets"]["bronze"][0] |= {
+        "asset_type": "export",
+        "file_format": "csv",
+        "options": {"header": True, "infer_schema": False},
+        "transformations": {"column_types": {"a": "DECIMAL(9, 2)", "b": "map<string, int>"}, "metadata": AUDITED},
+    }
+    email = {"name": "mail", "out": "mail", "trim": True, "lowercase": True, "comment": "not validated"}
+    config["assets"]["silver"][0] |= {
+        "asset_type": "table",
+        "transformations": numbered(
+            ("surrogate_key", {"column": "key", "method": "uuid"}),
+            ("regex_clean", {"number_columns": [], "email_columns": [email]}),
+            ("duplicate_handling", {"unique_keys": ["mail"]}),
+            ("trim_strings", {"columns": ["mail"]}),
+            ("standardize_column_case", {"format": "snake_case"}),
+        ),
+    }
+    assert len(read_stages(config)) == 4
+
+
 def test_a_merge_can_be_configured(spark, config):
     matching = {"keys": ["customer_id"], "sequence_by": ["amount"]}
     config["assets"]["silver"][0] |= {"write_mode": "merge", "merge": matching}
