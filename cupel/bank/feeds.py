@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank import standards
+from cupel.functions import snake_name
 from cupel.plans.chain import RuleChain, numbered
 from cupel.plans.config import Settings
 
@@ -30,6 +31,11 @@ def chain_of(*rules: Rule) -> RuleChain:
     return RuleChain.from_config(numbered(*rules))
 
 
+def descending(names: Sequence[str]) -> list[Settings]:
+    """The order, for the rule that removes duplicates, in which the greatest of ``names`` survives."""
+    return [{"name": name, "descending": True} for name in names]
+
+
 def capped(**bounds: tuple[float, float]) -> Rule:
     """The rule that holds each named column within its lowest and highest value."""
     entries = [{"name": name, "min": lowest, "max": highest} for name, (lowest, highest) in bounds.items()]
@@ -87,17 +93,22 @@ class Feed:
         """The rules that clean the values of raw rows, dropping none."""
         return [self.as_landed, *self.tidy, *self.derive]
 
-    def rules(self, key_method: str = "uuid") -> list[Rule]:
-        """All rules from bronze, or from a Parquet export, to silver."""
+    def rules(self, key_method: str = "uuid", latest_by: Sequence[str] = ()) -> list[Rule]:
+        """All rules from bronze, or from a Parquet export, to silver. Rows that are greater in ``latest_by`` win."""
+        order = [*descending(latest_by), *self.columns[1:]]
         return [
             self.drop_incomplete,
             self.as_landed,
             *self.tidy,
-            ("duplicate_handling", {"unique_keys": [self.key], "order_by": self.columns[1:]}),
+            ("duplicate_handling", {"unique_keys": [self.key], "order_by": order}),
             *self.derive,
             ("surrogate_key", {"column": self.surrogate_key, "method": key_method, "keys": [self.key]}),
         ]
 
+    def silver_name(self, name: str) -> str:
+        """What the bronze column ``name`` is called after the feed's rules."""
+        return snake_name(name) if _SNAKE_CASE in self.derive else name
+
     def landed(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows with empty text as null."""
         return chain_of(self.as_landed)(read_table(spark, data_dir, self.table))
@@ -210,6 +221,7 @@ FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS, MARKETING_CALLS)
 
 NEXT_TRANSACTIONS = "raw_transactions_next"
 ACCOUNT_UPDATES = "raw_account_updates"
+ACCOUNT_CHANGES = "raw_account_changes"
 CARD_SETTLEMENTS = "card_settlements"
 LOAN_APPLICATIONS = "loan_applications"
 BRANCH_FILE_LINES = "branch_file_lines"
@@ -217,14 +229,22 @@ CODE_MAPPINGS = "code_mappings"
 
 # Updates of an account follow each other by their time, and then by their order of receipt.
 UPDATE_ORDER = ["changed_at", "record_id"]
-KEEP_NEWEST_UPDATE: Rule = (
-    "duplicate_handling",
-    {"unique_keys": ["account_id"], "order_by": [{"name": name, "descending": True} for name in UPDATE_ORDER]},
-)
+KEEP_NEWEST_UPDATE: Rule = "duplicate_handling", {"unique_keys": ["account_id"], "order_by": descending(UPDATE_ORDER)}
 # Only the update that survives is parsed.
 NEWEST_UPDATE_RULES = [ACCOUNTS.drop_incomplete, KEEP_NEWEST_UPDATE, *ACCOUNTS.value_rules]
 
 
+def next_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's next delivery, with one cleaned row per id."""
+    return TRANSACTIONS.refine(read_table(spark, data_dir, NEXT_TRANSACTIONS))
+
+
+def deliveries(rows: DataFrame) -> dict[int, DataFrame]:
+    """``rows`` by their ``delivery_no``, in ascending order."""
+    numbers = sorted(number for (number,) in rows.select("delivery_no").distinct().collect())
+    return {number: rows.where(F.col("delivery_no") == number) for number in numbers}
+
+
 def account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that names its account and owner, with the values cleaned as an account's are."""
     return chain_of(ACCOUNTS.drop_incomplete, *ACCOUNTS.value_rules)(read_table(spark, data_dir, ACCOUNT_UPDATES))

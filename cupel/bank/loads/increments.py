@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
 from cupel.bank.feeds import (
+    ACCOUNT_CHANGES,
     ACCOUNT_UPDATES,
     ACCOUNTS,
     NEWEST_UPDATE_RULES,
     NEXT_TRANSACTIONS,
     TRANSACTIONS,
     UPDATE_ORDER,
+    Rule,
     account_updates,
     chain_of,
+    deliveries,
+    descending,
+    next_postings,
     read_table,
 )
 from cupel.bank.loads.landing import TIME_AND_BATCH, parquet_export
@@ -28,8 +35,27 @@ from cupel.sources.workspace import Workspace
 
 POSTING_VALUES = ["account_id", "amount", "txn_timestamp", "txn_type"]
 ACCOUNT_VALUES = ["customer_id", "balance", "opened_date", "status", "currency"]
-# Each merge rewrites much of the table, so a long backlog of deliveries is applied in this many steps.
-BACKLOG_STEPS = 8
+ACCOUNT_KEY_RULE = "surrogate_key", {"column": "account_sk", "method": "hash", "keys": ["account_id"]}
+DELETED = "is_deleted"
+# Of two changes of the same time, a deletion is the later.
+CHANGE_ORDER = ["changed_at", DELETED, "record_id"]
+
+
+def corrected_postings(name: str) -> KeyedTable:
+    """A table of transactions in which a row with other values replaces the stored one but keeps its key."""
+    return KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
+
+
+def accounts_table(name: str, order: Sequence[str], deleted_flag: str | None = None) -> KeyedTable:
+    """A table of accounts in which the row that is greatest in ``order`` wins, whenever it comes."""
+    return KeyedTable(name, ["account_id"], sequence_by=order, deleted_flag=deleted_flag, unique_deliveries=True)
+
+
+def insert_postings(postings: DataFrame, load_no: int, workspace: Workspace) -> DataFrame:
+    """Add the cleaned ``postings`` with unseen ids to the workspace's table, and return all that it then holds."""
+    table = KeyedTable(workspace.table("transactions_as_first_seen"), ["txn_id"], unique_deliveries=True)
+    table.insert_new(postings.withColumn("load_no", F.lit(load_no)))
+    return table.read(workspace.spark).select("txn_id", *POSTING_VALUES, "load_no")
 
 
 @job
@@ -54,27 +80,19 @@ def silver_append_delivery(spark: SparkSession, data_dir: str, workspace: Worksp
 def transactions_insert_new(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Insert the next delivery's unseen transactions into silver; sending it again adds nothing."""
     workspace = workspace or Workspace.create(spark, "insert")
-    table = KeyedTable(workspace.table("transactions_as_first_seen"), ["txn_id"], unique_deliveries=True)
-    first = TRANSACTIONS.silver(spark, data_dir).withColumn("load_no", F.lit(1))
-    second = TRANSACTIONS.refine(read_table(spark, data_dir, NEXT_TRANSACTIONS)).withColumn("load_no", F.lit(2))
-    for delivery in (first, second, second):
-        table.insert_new(delivery)
-    return table.read(spark).select("txn_id", *POSTING_VALUES, "load_no")
+    insert_postings(TRANSACTIONS.silver(spark, data_dir), 1, workspace)
+    return insert_postings(next_postings(spark, data_dir), 2, workspace)
 
 
 @job
 def transactions_merge_corrections(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Merge the next delivery's new, late and corrected transactions into silver, and say what became of each id.
 
-    A corrected transaction keeps its surrogate key. The delivery is then merged once more, to no effect.
+    A corrected transaction keeps its surrogate key, and merging the delivery again changes nothing.
     """
-    workspace = workspace or Workspace.create(spark, "merge")
-    name = workspace.table("transactions_as_corrected")
-    table = KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
+    table = corrected_postings((workspace or Workspace.create(spark, "merge")).table("transactions_as_corrected"))
     table.insert_new(TRANSACTIONS.silver(spark, data_dir))
-    delivery = TRANSACTIONS.refine(read_table(spark, data_dir, NEXT_TRANSACTIONS))
-    actions = table.merge(delivery).select("txn_id", MERGE_ACTION)
-    table.merge(delivery)
+    actions = table.merge(next_postings(spark, data_dir)).select("txn_id", MERGE_ACTION)
     merged = table.read(spark).select("txn_id", *POSTING_VALUES)
     return merged.join(actions, "txn_id", "left").fillna({MERGE_ACTION: "kept"})
 
@@ -83,24 +101,25 @@ def transactions_merge_corrections(spark: SparkSession, data_dir: str, workspace
 def accounts_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Keep silver accounts current by upserting each delivery of updates; a late update never beats a newer one.
 
-    The oldest deliveries of a long backlog are applied together, which gives the same table. The last
-    one is applied twice, as after a stop, to no effect.
+    So a delivery that is replayed after a stop changes nothing.
     """
-    workspace = workspace or Workspace.create(spark, "upsert")
-    name = workspace.table("current_accounts")
-    table = KeyedTable(name, ["account_id"], sequence_by=UPDATE_ORDER, preserve=["account_sk"], unique_deliveries=True)
-    as_stored = chain_of(
-        ("select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *UPDATE_ORDER]}),
-        ("surrogate_key", {"column": "account_sk", "method": "hash", "keys": ["account_id"]}),
-    )
-    updates, newest = read_table(spark, data_dir, ACCOUNT_UPDATES), chain_of(*NEWEST_UPDATE_RULES)
-    never_updated = {field.name: F.lit(None).cast(field.dataType) for field in updates.select(UPDATE_ORDER).schema}
-    table.insert_new(as_stored(ACCOUNTS.silver(spark, data_dir).withColumns(never_updated)))
+    table = accounts_table((workspace or Workspace.create(spark, "upsert")).table("current_accounts"), UPDATE_ORDER)
+    updates = read_table(spark, data_dir, ACCOUNT_UPDATES)
+    return _apply_in_turn(table, ACCOUNTS.silver(spark, data_dir), updates, NEWEST_UPDATE_RULES)
+
 
-    deliveries = _split_deliveries(updates)
-    for delivery in deliveries + deliveries[-1:]:
-        table.merge(as_stored(newest(delivery)))
-    return table.read(spark)
+@job
+def accounts_apply_deletes(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Apply each delivery of updates and deletions to silver accounts; only a newer update undoes a deletion.
+
+    The table remembers deletions without showing them, even of accounts that it has not seen yet.
+    """
+    workspace = workspace or Workspace.create(spark, "deletes")
+    table = accounts_table(workspace.table("remaining_accounts"), CHANGE_ORDER, DELETED)
+    changes = read_table(spark, data_dir, ACCOUNT_CHANGES).fillna({DELETED: False})
+    usable = changes.where((F.col("account_id") != "") & (F.col(DELETED) | (F.col("customer_id") != "")))
+    newest = "duplicate_handling", {"unique_keys": ["account_id"], "order_by": descending(CHANGE_ORDER)}
+    return _apply_in_turn(table, ACCOUNTS.silver(spark, data_dir), usable, [newest, *ACCOUNTS.value_rules])
 
 
 @job
@@ -127,8 +146,11 @@ def accounts_change_report(spark: SparkSession, data_dir: str, silver: str | Non
     )
 
 
-def _split_deliveries(updates: DataFrame) -> list[DataFrame]:
-    """All ``updates``, by ascending delivery, in at most ``BACKLOG_STEPS`` parts."""
-    number = F.col("delivery_no")
-    ends = sorted(end for (end,) in updates.select(number).distinct().orderBy(number.desc()).take(BACKLOG_STEPS))
-    return [updates.where(number <= end if end == ends[0] else number == end) for end in ends]
+def _apply_in_turn(table: KeyedTable, opening: DataFrame, changes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Fill ``table`` with the ``opening`` accounts, which any change beats, and merge ``changes`` by delivery."""
+    stored = "select_columns", {"columns": ["account_id", *ACCOUNT_VALUES, *table.sequence_by]}
+    unchanged = {name: F.lit(None).cast(changes.schema[name].dataType) for name in table.sequence_by}
+    table.insert_new(chain_of(stored, ACCOUNT_KEY_RULE)(opening.withColumns(unchanged)))
+    for delivery in deliveries(changes).values():
+        table.merge(chain_of(*rules, stored, ACCOUNT_KEY_RULE)(delivery))
+    return table.read(opening.sparkSession)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,8 +22,8 @@ from cupel.functions.names import column, quoted_name, quoted_text
 from cupel.operators.rows import deduplicate, newest_first
 from cupel.operators.schema import require_columns, require_schema
 from cupel.operators.skew import shuffle_partitions
-from cupel.sources.files import write_parquet
 from cupel.sources.folders import Contents, measure, names_in, read_note, write_note
+from cupel.sources.tables import empty_partition
 from cupel.sources.workspace import checkpoint
 
 MERGE_ACTION, PREVIOUS = "merge_action", "previous"
@@ -111,11 +112,18 @@ class KeyedTable:
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Insert new keys and update known ones, creating the table if need be. Returns the :meth:`changes` made."""
+        with self.merging(delivery) as changes:
+            return changes
+
+    @contextmanager
+    def merging(self, delivery: DataFrame, *, update: bool = True) -> Iterator[DataFrame]:
+        """A merge whose changes are seen first, and written when the block ends. Without ``update`` it only inserts."""
         storage, counted = self._open(delivery.sparkSession) or self._create(delivery), Observation()
-        changes = checkpoint(self._changes(delivery, storage).observe(counted, F.count("*").alias("rows")))
+        changes = self._changes(delivery, storage).where(F.lit(update) | (F.col(MERGE_ACTION) == INSERTED))
+        changes = checkpoint(changes.observe(counted, F.count("*").alias("rows")))
+        yield changes.drop(_VERSION)
         if counted.get["rows"]:
             self._append(changes.repartition(storage.shards, *self._key_columns()), storage)
-        return changes.drop(_VERSION)
 
     def compact(self, spark: SparkSession, max_files: int = 1) -> None:
         """Gather the small files of each generation that has more than ``max_files`` per shard. No row changes."""
@@ -131,14 +139,10 @@ class KeyedTable:
 
         Generations are rewritten one by one, the oldest first, so the table is right after each of them.
         """
-        storage = self._open(spark)
-        for generation in _generations(storage):
+        for generation in _generations(self._open(spark)):
             current = spark.sql(self._current_rows()).where(F.col(_GENERATION) == generation)
             if current.isEmpty():
-                # Overwriting the table with no rows would leave the generation as it is.
-                folder = f"{storage.path}/{_GENERATION}={generation}"
-                write_parquet(current.limit(0), folder, partition_by=[_GENERATION])
-                spark.catalog.refreshTable(self._versions)
+                empty_partition(spark, self._versions, _GENERATION, generation)
             else:
                 current.withColumn(_VERSION, F.lit(0)).write.insertInto(self._versions, overwrite=True)
 
@@ -180,7 +184,8 @@ class KeyedTable:
         rows = checkpoint(rows.observe(measured, *figures)).repartition(storage.shards, *self._key_columns())
         count, *ends = measured.get.values()
         stored = storage.versions
-        if isinstance(ends[0], str | int):
+        # Only these come back from Python unchanged; text that is not valid UTF-8 does not.
+        if all(isinstance(end, int) or (isinstance(end, str) and "\ufffd" not in end) for end in ends):
             stored = stored.where(first_key.between(*ends))
         strategy = "shuffle_hash" if count <= _MAX_HASHED_ROWS * storage.shards else "merge"
         same_keys = [column(name, "new") == column(name, "old") for name in self.keys]

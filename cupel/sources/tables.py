@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.errors import ConfigError
+from cupel.functions.names import quoted_name, quoted_text
 
 
 def save_table(
@@ -30,3 +33,22 @@ def save_table(
             mode = "error"
     df.write.saveAsTable(name, format=table_format, mode=mode, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.table(name)
+
+
+def point_table_at(spark: SparkSession, name: str, folder: str) -> None:
+    """Make the table ``name`` show the Parquet files in ``folder``: in one step, unless its schema changes too."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ConfigError(f"table {name} is not one that lies at a path of its own")
+        if spark.table(name).dtypes == spark.read.parquet(folder).dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted_text(folder)}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, folder, "parquet")
+
+
+def empty_partition(spark: SparkSession, name: str, partition_column: str, value: object) -> None:
+    """Overwrite one partition of the table ``name`` with no rows."""
+    partition = quoted_name(partition_column)
+    nothing = spark.createDataFrame([], spark.table(name).drop(partition_column).schema).limit(0)
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition} = {{value}}) TABLE {{rows}}", value=value, rows=nothing)

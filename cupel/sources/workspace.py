@@ -33,6 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name(label: str) -> str:
+    """A name for a folder or a table that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -79,7 +84,7 @@ class Workspace:
     @classmethod
     def create(cls, spark: SparkSession, label: str) -> Workspace:
         """A workspace under the shared folder that no other run uses; ``label`` makes its name recognizable."""
-        name = f"{label}_{uuid.uuid4().hex[:12]}"
+        name = unique_name(label)
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     def path(self, *parts: str) -> str:
@@ -88,7 +93,7 @@ class Workspace:
 
     def keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Compute ``df`` once, into a new Parquet folder of the workspace or the one named, and read it back."""
-        folder = self.path(name or f"step_{uuid.uuid4().hex[:12]}")
+        folder = self.path(name or unique_name("step"))
         with session_settings(df.sparkSession, RELEASE_SHUFFLES):
             df.write.parquet(folder, mode="overwrite")
         return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -52,6 +52,7 @@ POSTING = {
     "txn_type_raw": ["CR", " db", "Débit"],
     "channel_raw": [" POS ", "Card Terminal", "web"] * 4,
 }
+CHANGE = {"delivery_no": [1, 5, 12], "changed_at": MOMENTS[:4], "is_deleted": [None, False, True]}
 # What each column may hold. Text columns also get the noise.
 CHOICES = {
     "raw_customers": {
@@ -78,6 +79,7 @@ CHOICES = {
         "subscribed_raw": [" YES ", "no", "call back", "yes\t"],
     },
     "raw_account_updates": ACCOUNT | {"delivery_no": [-1, 2, 4], "changed_at": MOMENTS},
+    "raw_account_changes": ACCOUNT | CHANGE | {"account_id": ACCOUNT_IDS + TXN_IDS},
     "card_settlements": {
         "txn_id": TXN_IDS,
         "account_id": ACCOUNT_IDS,

@@ -10,14 +10,13 @@ from cupel.bank import cli
 from cupel.bank.audits.files import csv_file_manifest
 from cupel.bank.catalog import all_jobs
 from cupel.bank.feeds import ACCOUNTS, FEEDS
-from cupel.bank.loads import increments, streams
+from cupel.bank.loads import streams
 from cupel.bank.loads.quarantine import transactions_quarantine
 from cupel.bank.loads.tables import transactions_attach_keys
-from cupel.bank.statements import statement_for
 from cupel.cli import BAD_CONFIG
 from cupel.quality.quarantine import RoutedFolder
 from cupel.sources.workspace import Workspace
-from tests.support import UUID, add_parquet_file, assert_matches_sql, rows_of, write_files
+from tests.support import UUID, add_parquet_file, rows_of, write_files
 
 # Made up for the test.
 EXPORTS = {
@@ -116,8 +115,9 @@ def test_an_incremental_daily_run_merges_only_the_new_file(spark, tmp_path, work
     assert rows_of(accounts.select("account_id", "balance")) == [("A1", 1234.5), ("A2", 5), ("A7", 7)]
 
 
-def test_slips_are_landed_by_position(spark, tmp_path, workspace):
-    source = write_files(tmp_path, {"a.csv": ["SLIP NO,account", '1,007,"Lee, Bo",03,$5,2024-03-05,x,extra', " ", "2"]})
+def test_slips_are_landed_by_position_and_blank_lines_give_no_row(spark, tmp_path, workspace):
+    lines = ["SLIP NO,account", '1,007,"Lee, Bo",03,$5,2024-03-05,x,extra', " ", "\t", "2"]
+    source = write_files(tmp_path, {"a.csv": lines})
     assert cli.main(["slips", "--source", source, "--target", workspace.root]) == 0
     slips = spark.read.parquet(workspace.root).drop("_ingest_ts", "_batch_id", "_source_file")
     assert rows_of(slips) == [(1, "007", "Lee, Bo", "03", None, MARCH_5, "x"), (2, *[None] * 6)]
@@ -132,12 +132,6 @@ def test_a_job_saves_its_result_from_the_command_line(spark, usual_tables, works
     assert spark.read.parquet(workspace.root).count() == 10
 
 
-def test_a_long_backlog_of_deliveries_gives_the_same_accounts(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(increments, "BACKLOG_STEPS", 2)
-    job = increments.accounts_upsert
-    assert_matches_sql(job(spark, awkward_tables), statement_for(job), awkward_tables)
-
-
 def test_facts_carry_the_saved_keys(spark, awkward_tables, workspace):
     facts = transactions_attach_keys(spark, awkward_tables, workspace).collect()
     for kind in ("account", "customer"):
