@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.bank.feeds import FEEDS, Feed
 from cupel.errors import AssetError, ConfigError
 from cupel.functions import snake_name
-from cupel.plans.bronze import AUDIT_COLUMNS
+from cupel.plans.bronze import AUDIT_COLUMNS, SOURCE_FILE, SOURCE_TS
 from cupel.plans.chain import numbered
 from cupel.plans.config import Settings
 from cupel.plans.pipeline import run_pipeline
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 # The feeds double a quote inside a field, so a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, **DOUBLED_QUOTES}
 FULL_AUDIT = {"add_ingest_ts": True, "add_batch_id": True, "add_source_file": True}
+# Files follow each other by the time at which they were written, and then by their paths.
+DELIVERY_ORDER = [SOURCE_TS, SOURCE_FILE]
 
 
 def bronze_settings(feed: Feed, source_path: str, target_path: str) -> Settings:
@@ -42,17 +44,20 @@ def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEE
     """The configuration that loads each feed from ``landing/<feed>`` to a bronze folder and a table of its name.
 
     A plain run rebuilds both from all files. An ``incremental`` one appends only new files to bronze and
-    merges their rows into silver, where they replace earlier rows of the same ids. Keep to one kind per workspace.
+    merges their rows into silver. There an id has its row from the latest file that holds it, however the files
+    fell into runs and batches. Keep to one kind per workspace.
     """
     database, assets = workspace.database(), {"bronze": [], "silver": []}
     for feed in feeds:
         labels, folder = {"name": feed.name, "id_column": feed.key}, workspace.path("bronze", feed.name)
-        rules = numbered(*feed.rules(key_method="hash" if incremental else "uuid"))
+        rules = numbered(*feed.rules("hash", DELIVERY_ORDER) if incremental else feed.rules())
         bronze = labels | bronze_settings(feed, f"{landing}/{feed.name}", folder)
         silver = labels | {"source_path": folder, "target_table": f"{database}.{feed.name}", "transformations": rules}
         if incremental:
             landed, refined = ({"progress_path": workspace.path("progress", layer, feed.name)} for layer in assets)
-            matching = {"keys": [feed.key], "compare": feed.columns, "unique_deliveries": True}
+            order = [feed.silver_name(name) for name in DELIVERY_ORDER]
+            matching = {"keys": [feed.key], "sequence_by": order, "unique_deliveries": True}
+            bronze["transformations"]["metadata"] = FULL_AUDIT | {"add_source_ts": True}
             bronze |= {"incremental": landed, "write_mode": "append"}
             silver |= {"incremental": refined, "write_mode": "merge", "merge": matching}
         assets["bronze"].append(bronze)

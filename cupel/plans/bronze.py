@@ -16,7 +16,7 @@ from cupel.operators.columns import cast_columns, map_names
 from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES, FileSource, read_if_written, write_parquet
 
-INGEST_TS, BATCH_ID, SOURCE_FILE = AUDIT_COLUMNS = ("_ingest_ts", "_batch_id", "_source_file")
+INGEST_TS, BATCH_ID, SOURCE_FILE, SOURCE_TS = AUDIT_COLUMNS = ("_ingest_ts", "_batch_id", "_source_file", "_source_ts")
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,12 @@ class Batch:
 
 @dataclass(frozen=True)
 class Audit:
-    """Which audit columns to add: the time of the load, its batch id, and each row's file."""
+    """Which audit columns to add: the time of the load, its batch id, each row's file, and when that was written."""
 
     add_ingest_ts: bool = False
     add_batch_id: bool = False
     add_source_file: bool = False
+    add_source_ts: bool = False
 
     def stamp(self, df: DataFrame, batch: Batch) -> DataFrame:
         """``df`` with the chosen audit columns appended."""
@@ -44,6 +45,8 @@ class Audit:
             stamps[BATCH_ID] = F.lit(batch.id)
         if self.add_source_file:
             stamps[SOURCE_FILE] = F.col("_metadata.file_path")
+        if self.add_source_ts:
+            stamps[SOURCE_TS] = F.col("_metadata.file_modification_time")
         return df.withColumns(stamps) if stamps else df
 
 
