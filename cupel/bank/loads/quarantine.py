@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel.bank.catalog import job
 from cupel.bank.feeds import TRANSACTIONS, chain_of
+from cupel.bank.loads.streams import POSTING_SCHEMA
 from cupel.bank.standards import POSTING_TIME_FORMATS, TOLERATED_POSTING_FORMATS
 from cupel.quality.quarantine import ACCEPTED, QUARANTINED, REASONS, ROUTE, RoutedFolder, screen
+from cupel.sources.folders import exists
+from cupel.sources.literals import literal_rows
 from cupel.sources.workspace import Workspace
 
 _SHOWN = ["txn_id", "account_id", "amount", "txn_timestamp", "txn_type", ROUTE, REASONS]
@@ -24,40 +27,46 @@ def _screen_postings(postings: DataFrame) -> DataFrame:
     return screen(postings, faults)
 
 
-def _screened_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screened_ledger(landed: DataFrame) -> DataFrame:
     """Every posting with its typed values and its faults. Raw values stay untrimmed, as evidence for the source."""
-    delivered = TRANSACTIONS.landed(spark, data_dir).withColumn("delivered", F.struct("*"))
+    delivered = landed.withColumn("delivered", F.struct("*"))
     typed = TRANSACTIONS.standardize(delivered).select("delivered.*", "amount", "txn_timestamp", "txn_type")
     return _screen_postings(typed)
 
 
-def _publish(screened: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Write the tables ``accepted_<name>`` and ``quarantined_<name>``, and return the rows of both."""
-    outputs = RoutedFolder(workspace.path("screened", name))
-    outputs.write(screened)
+def _outputs(workspace: Workspace) -> RoutedFolder:
+    return RoutedFolder(workspace.path("screened", TRANSACTIONS.name))
 
-    def table_of(route: str) -> DataFrame:
-        table = outputs.publish(workspace.spark, route, workspace.table(f"{route}_{name}"), screened.schema)
-        return table.withColumn(ROUTE, F.lit(route))
 
-    return table_of(ACCEPTED).union(table_of(QUARANTINED))
+def _published(workspace: Workspace) -> list[DataFrame]:
+    """The tables ``accepted_transactions`` and ``quarantined_transactions``, as their files now are."""
+    spark, outputs = workspace.spark, _outputs(workspace)
+    schema = _screened_ledger(literal_rows(spark, [], POSTING_SCHEMA)).schema
+    tables = {route: workspace.table(f"{route}_{TRANSACTIONS.name}") for route in (ACCEPTED, QUARANTINED)}
+    return [outputs.publish(spark, route, table, schema) for route, table in tables.items()]
 
 
 @job
 def transactions_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Split all transactions into an accepted table and a quarantine that keeps raw values and reasons."""
     workspace = workspace or Workspace.create(spark, "quarantine")
-    return _publish(_screened_ledger(spark, data_dir), workspace, TRANSACTIONS.name).select(*_SHOWN)
+    _outputs(workspace).write(_screened_ledger(TRANSACTIONS.landed(spark, data_dir)))
+    accepted, quarantined = _published(workspace)
+    both = accepted.withColumn(ROUTE, F.lit(ACCEPTED)).union(quarantined.withColumn(ROUTE, F.lit(QUARANTINED)))
+    return both.select(*_SHOWN)
 
 
 @job
 def transactions_quarantine_retry(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Read the transactions that fail screening again with more tolerant rules, and release those that now pass.
+    """Read the quarantined transactions again with more tolerant rules, and release those that now pass.
 
-    The tolerant rules are slower, so only the rejected rows go through them. ``first_reasons`` tells
-    why a row was rejected at first.
+    Only the stored quarantine is read; the ledger is screened first only if the workspace has none yet. Released rows
+    move to the accepted table, so a second retry changes nothing. Returns the retried rows, in which
+    ``first_reasons`` tells why each was in quarantine.
     """
     workspace = workspace or Workspace.create(spark, "retry")
+    if not exists(spark, f"{_outputs(workspace).path}/_SUCCESS"):
+        transactions_quarantine(spark, data_dir, workspace)
     formats = [*POSTING_TIME_FORMATS, *TOLERATED_POSTING_FORMATS]
     unpadded = {"name": "txn_timestamp_raw", "out": "txn_timestamp", "pattern_remove": r"\A\s+|\s+\z"}
     tolerant_rules = chain_of(
@@ -65,6 +74,11 @@ def transactions_quarantine_retry(spark: SparkSession, data_dir: str, workspace:
         ("regex_clean", {"number_columns": [unpadded]}),
         ("parse_date", {"columns": [{"name": "txn_timestamp", "out": "txn_timestamp", "formats": formats}]}),
     )
-    rejected = _screened_ledger(spark, data_dir).where(F.col(ROUTE) == QUARANTINED)
-    retried = _screen_postings(tolerant_rules(rejected.withColumnRenamed(REASONS, "first_reasons")))
-    return _publish(retried, workspace, "on_retry").select(*_SHOWN, "first_reasons")
+
+    def screen_again(rejected: DataFrame) -> DataFrame:
+        return _screen_postings(tolerant_rules(rejected.withColumnRenamed(REASONS, "first_reasons")))
+
+    _, quarantined = _published(workspace)
+    retried = _outputs(workspace).retry(quarantined, screen_again)
+    _published(workspace)
+    return retried.select(*_SHOWN, "first_reasons")

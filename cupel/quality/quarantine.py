@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions import labels_where
+from cupel.errors import ConfigError
+from cupel.functions import column, labels_where
+from cupel.sources.workspace import materialize
 
 ROUTE, REASONS = "route", "reasons"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -35,12 +38,28 @@ class RoutedFolder:
 
     def write(self, screened: DataFrame, delivery: int | None = None) -> None:
         """Replace both outputs by ``screened``, or only their part from the numbered ``delivery``."""
-        if delivery is None:
-            writer = screened.write.partitionBy(ROUTE).option("partitionOverwriteMode", "static")
+        writer = screened.withColumn(_DELIVERY, F.lit(delivery or 0)).write.partitionBy(ROUTE, _DELIVERY)
+        scope = "static" if delivery is None else "dynamic"
+        writer.option("partitionOverwriteMode", scope).parquet(self.path, mode="overwrite")
+
+    def retry(self, quarantined: DataFrame, screen_again: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Screen the stored ``quarantined`` rows of a folder that was written whole again, and return the outcome.
+
+        Rows that pass are added to the accepted output, and only then does the rest replace the quarantine. They are
+        added under a number that the quarantine's files decide, so a retry that stops in between can be repeated.
+        """
+        if any(f"/{_DELIVERY}=0/" not in path for path in quarantined.inputFiles()):
+            raise ConfigError(f"the quarantine in {self.path} was written by deliveries")
+        retried = materialize(screen_again(quarantined))
+        stored = retried.select(*map(column, quarantined.columns), ROUTE)
+        number = -1 - zlib.crc32(repr(sorted(quarantined.inputFiles())).encode())
+        self.write(stored.where(F.col(ROUTE) == ACCEPTED), number)
+        if (rest := stored.where(F.col(ROUTE) == QUARANTINED)).isEmpty():
+            # Without a row there is no partition for the usual write to replace.
+            rest.drop(ROUTE).write.parquet(f"{self.path}/{ROUTE}={QUARANTINED}/{_DELIVERY}=0", mode="overwrite")
         else:
-            numbered = screened.withColumn(_DELIVERY, F.lit(delivery))
-            writer = numbered.write.partitionBy(ROUTE, _DELIVERY).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+            self.write(rest, 0)
+        return retried
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The rows of both outputs, with the columns of ``schema``."""
