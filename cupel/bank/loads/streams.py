@@ -16,7 +16,7 @@ from cupel.plans.silver import SilverAsset
 from cupel.quality.quarantine import REASONS, ROUTE, RoutedFolder, screen
 from cupel.sources.files import FileSource
 from cupel.sources.keyed import KeyedTable
-from cupel.sources.workspace import materialize
+from cupel.sources.workspace import Workspace
 from cupel.streaming.assets import stream_bronze, stream_silver
 from cupel.streaming.monitors import stream_counts, stream_routed
 from cupel.streaming.pace import Pace
@@ -66,14 +66,17 @@ def monitor_settlements(spark: SparkSession, source: str, table: str, pace: Pace
 def check_postings(accounts: DataFrame, source: str, outputs: RoutedFolder, pace: Pace) -> StreamingQuery:
     """Accept the arriving postings of known accounts and quarantine the rest.
 
-    ``accounts`` are raw account rows; those that would reach silver are known, as of the start.
+    ``accounts`` are raw account rows; those that would reach silver are known, as of the start. Their ids
+    are bucketed once, so a batch shuffles only its own.
     """
     spark = accounts.sparkSession
     ids = chain_of(ACCOUNTS.drop_incomplete)(accounts).select("account_id").distinct()
-    known = materialize(ids).withColumn("is_known", F.lit(True))
+    known = KeyedTable(Workspace.create(spark, "known").table("accounts"), ["account_id"], unique_deliveries=True)
+    known.insert_new(ids)
 
     def check(batch: DataFrame) -> DataFrame:
-        postings = lookup(chain_of(TRANSACTIONS.as_landed)(batch), known, ["account_id"])
+        landed = chain_of(TRANSACTIONS.as_landed)(batch)
+        postings = lookup(landed, known.find(landed).withColumn("is_known", F.lit(True)), ["account_id"])
         lacks_id = F.col("txn_id").isNull() | F.col("account_id").isNull()
         faults = {"missing_id": lacks_id, "unknown_account": ~lacks_id & F.col("is_known").isNull()}
         return screen(TRANSACTIONS.standardize(postings), faults).drop("is_known")

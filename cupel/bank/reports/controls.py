@@ -11,6 +11,8 @@ from cupel.bank.standards import CHANNELS
 from cupel.functions import code_of, is_finite
 from cupel.operators.history import attach_state_before
 from cupel.operators.rows import drop_missing
+from cupel.operators.skew import enrich
+from cupel.sources.workspace import checkpoint
 
 HALF_A_CENT = 0.005
 
@@ -47,10 +49,16 @@ def postings_on_closed_accounts(spark: SparkSession, data_dir: str, silver: str
     """List the transactions whose account was closed at the start of their day, with the update that says so."""
     updates = account_updates(spark, data_dir).select("account_id", "status", *UPDATE_ORDER)
     opening = ACCOUNTS.silver(spark, data_dir, silver).select("account_id", "status")
-    states = drop_missing(updates, ["changed_at"]).unionByName(opening, allowMissingColumns=True)
+    states = checkpoint(drop_missing(updates, ["changed_at"]).unionByName(opening, allowMissingColumns=True))
     start_of_day = F.col("txn_timestamp").cast(states.schema["changed_at"].dataType).alias("changed_at")
     postings = TRANSACTIONS.silver(spark, data_dir, silver).select("txn_id", "account_id", "amount", start_of_day)
-    with_state = attach_state_before(postings, states, keys=["account_id"], order=UPDATE_ORDER, event_id="txn_id")
+
+    # Only the dated postings of accounts that were ever closed need their state looked up.
+    closed = states.where(F.col("status") == "Closed").select("account_id", F.lit(True).alias("was_closed")).distinct()
+    # As one condition on both sides, this stays above the join, so dates are parsed only once.
+    is_suspect = F.when(F.col("was_closed"), F.col("changed_at")).isNotNull()
+    suspects = enrich(postings, closed, ["account_id"]).where(is_suspect)
+    with_state = attach_state_before(suspects, states, keys=["account_id"], order=UPDATE_ORDER, event_id="txn_id")
     return with_state.where(F.col("state.status") == "Closed").select(
         "txn_id", "account_id", F.col("changed_at").cast("date").alias("txn_date"), "amount", "state.record_id"
     )
