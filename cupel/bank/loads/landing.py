@@ -26,8 +26,10 @@ TIME_AND_BATCH = Audit(add_ingest_ts=True, add_batch_id=True)
 SETTLEMENT_DIALECT = {**DOUBLED_QUOTES, "multiLine": True, "lineSep": "\n"}
 # Inference picks the narrowest type that fits one delivery. These fit them all.
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "gross_amount": "double", "fee": "double", "settled_on": "date"}
+# Branches may sort their files into subfolders.
+SLIP_OPTIONS = {"infer_schema": False, "recursiveFileLookup": True}
 VERBATIM_SLIPS = {
-    "options": {"header": False, "infer_schema": False},
+    "options": {"header": False, **SLIP_OPTIONS},
     "columns": [f"_c{position}" for position in range(len(SLIP_HEADER))],
 }
 
@@ -46,12 +48,13 @@ def read_settlement_files(spark: SparkSession, source_path: str) -> DataFrame:
 def land_branch_slips(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Land a folder of cash slip files with typed numbers and dates, tidy names and audit columns.
 
-    Branches respell their headers freely, so fields count by position.
+    Branches respell their headers freely, so fields count by position. A line that holds nothing but spaces, tabs
+    or other control characters is blank, and gives no row.
     """
     asset = BronzeAsset.from_settings(
         source_path,
         target_path,
-        options={"infer_schema": False},
+        options=SLIP_OPTIONS,
         columns=SLIP_HEADER,
         transformations={"column_types": SLIP_TYPES, "normalize_column_names": "snake_case", "metadata": FULL_AUDIT},
     )
