@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.bank.calls import plausible_age, subscribed
@@ -11,6 +11,12 @@ from cupel.bank.feeds import ACCOUNTS, CUSTOMERS, MARKETING_CALLS, TRANSACTIONS
 
 # An amount of this size is a misread, and is kept out of the books.
 IMPOSSIBLE_AMOUNT = 1e12
+MONEY = "decimal(38,2)"
+
+
+def booked_cents() -> Column:
+    """A transaction's amount rounded to cents, or null if it is impossible."""
+    return F.when(F.abs("amount") < IMPOSSIBLE_AMOUNT, F.col("amount").cast("decimal(15,2)"))
 
 
 @job
@@ -54,22 +60,21 @@ def account_daily_cash_flow(spark: SparkSession, data_dir: str, silver: str | No
 
     The running sum is over daily totals, so the calendar bounds the rows of even the busiest account.
     """
-    cents, money = F.col("cents"), "decimal(38,2)"
-    bookable = F.when(F.abs("amount") < IMPOSSIBLE_AMOUNT, F.col("amount").cast("decimal(15,2)"))
+    cents = F.col("cents")
     days = (
         TRANSACTIONS.silver(spark, data_dir, silver)
-        .select("account_id", F.col("txn_timestamp").alias("txn_date"), bookable.alias("cents"))
+        .select("account_id", F.col("txn_timestamp").alias("txn_date"), booked_cents().alias("cents"))
         .groupBy("account_id", "txn_date")
         .agg(
             F.count_if(cents.isNotNull() & F.col("txn_date").isNotNull()).alias("txn_count"),
-            F.sum(F.when(cents > 0, cents).otherwise(0)).cast(money).alias("money_in"),
-            F.sum(F.when(cents < 0, -cents).otherwise(0)).cast(money).alias("money_out"),
+            F.sum(F.when(cents > 0, cents).otherwise(0)).cast(MONEY).alias("money_in"),
+            F.sum(F.when(cents < 0, -cents).otherwise(0)).cast(MONEY).alias("money_out"),
         )
         # Filtering the postings instead would make Spark parse every date and amount twice.
         .where(F.col("txn_count") > 0)
     )
     to_date = Window.partitionBy("account_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumn("running_net", F.sum(F.col("money_in") - F.col("money_out")).over(to_date).cast(money))
+    return days.withColumn("running_net", F.sum(F.col("money_in") - F.col("money_out")).over(to_date).cast(MONEY))
 
 
 @job

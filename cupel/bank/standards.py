@@ -49,3 +49,18 @@ PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 # The header that branches are asked to put on their files of cash slips, and the fields that are not text.
 SLIP_HEADER = ["Slip No.", "Account ID", "tellerName", "Cash__Desk", "Amount ($)", "Value Date", "Memo"]
 SLIP_TYPES = {"Slip No.": "bigint", "Amount ($)": "double", "Value Date": "date"}
+
+# What a silver table must meet to be published. Limits are percentages of its rows.
+PUBLICATION_CHECKS = [
+    {"dataset": "customers", "check": "lost_rows", "limit": 10},
+    {"dataset": "customers", "check": "null_values", "column": "email", "limit": 5},
+    {"dataset": "accounts", "check": "lost_rows", "limit": 10},
+    {"dataset": "accounts", "check": "null_values", "column": "balance", "limit": 5},
+    {"dataset": "accounts", "check": "orphans", "column": "customer_id", "parent": "customers", "limit": 5},
+    {"dataset": "transactions", "check": "lost_rows", "limit": 10},
+    {"dataset": "transactions", "check": "null_values", "column": "amount", "limit": 5},
+    {"dataset": "transactions", "check": "orphans", "column": "account_id", "parent": "accounts", "limit": 5},
+    {"dataset": "marketing_calls", "check": "lost_rows", "limit": 10},
+    {"dataset": "marketing_calls", "check": "null_values", "column": "age", "limit": 5},
+    {"dataset": "marketing_calls", "check": "orphans", "column": "customer_id", "parent": "customers", "limit": 5},
+]

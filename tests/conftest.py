@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cupel.operators.skew import HOT_ROWS_SETTING
 from cupel.session import session_settings, start_local_session
 from cupel.sources.workspace import SHARED_FOLDER_SETTING, Workspace
+from tests.support import assert_plan_scales
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +57,20 @@ def as_at_scale(spark: SparkSession) -> Iterator[None]:
 def either_scale(request: pytest.FixtureRequest) -> None:
     if request.param == "at_scale":
         request.getfixturevalue("as_at_scale")
+
+
+@pytest.fixture
+def checked_writes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Checks the plan of every frame that is written or checkpointed, since a job's result often only reads a table."""
+
+    def checking(method: Callable) -> Callable:
+        def checked(owner: object, *arguments: object, **options: object) -> object:
+            assert_plan_scales(owner._df if isinstance(owner, DataFrameWriter) else owner)
+            return method(owner, *arguments, **options)
+
+        return checked
+
+    methods = {DataFrameWriter: ["parquet", "saveAsTable", "insertInto"], type(spark.range(0)): ["checkpoint"]}
+    for kind, names in methods.items():
+        for name in names:
+            monkeypatch.setattr(kind, name, checking(getattr(kind, name)))
