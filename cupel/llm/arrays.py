@@ -5,21 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many numbers fit in the processor's cache.
+_BLOCK = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit ``values``, one to one."""
     mixed = values + _INCREMENT
-    mixed ^= mixed >> 30
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
+    for start in range(0, len(mixed), _BLOCK):
+        block = mixed[start : start + _BLOCK]
+        block ^= block >> 30
+        block *= _MULTIPLIERS[0]
+        block ^= block >> 27
+        block *= _MULTIPLIERS[1]
+        block ^= block >> 31
     return mixed
 
 
@@ -36,6 +41,28 @@ def hash_range(hashes: np.ndarray, size: int) -> np.ndarray:
     return (((hashes & 0xFFFFFFFF) * np.uint64(size)) >> 32).view(np.int64)
 
 
+class HashList:
+    """Distinct ``hashes``, for lookups that mostly fail: a small table of their low bits turns most keys away."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes.view(np.uint64)
+        self._index = pd.Index(self.hashes)
+        self._occupied = np.zeros(1 << min(len(hashes).bit_length() + 7, 23), bool)
+        self._occupied[self._slots(self.hashes)] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def positions(self, keys: np.ndarray) -> np.ndarray:
+        """Where each of ``keys`` stands in the list, or -1."""
+        positions, possible = np.full(len(keys), -1), np.flatnonzero(self._occupied.take(self._slots(keys)))
+        positions[possible] = self._index.get_indexer(keys[possible])
+        return positions
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (len(self._occupied) - 1)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these ``lengths`` start, and after that where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

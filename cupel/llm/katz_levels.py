@@ -8,14 +8,15 @@ together with the probabilities of its most frequent n-grams.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from cupel.llm.arrays import hash_range, hash_rows, mix
+from cupel.llm.arrays import HashList, hash_range, hash_rows, mix, row_numbers, run_bounds
 from cupel.llm.parcels import unpack
 
 Grams = Sequence[np.ndarray]
@@ -78,18 +79,18 @@ class Level:
 
     order: int
     shards: int
-    hot_contexts: pd.Index
+    hot_contexts: HashList
     discounts: np.ndarray | None = None
     hot_divisors: np.ndarray | None = None
     hot_log_backoffs: np.ndarray | None = None
-    frequent: pd.Index = field(default_factory=lambda: pd.Index([], np.uint64))
+    frequent: HashList | None = None
     frequent_probabilities: np.ndarray | None = None
 
     def place(self, grams: Grams) -> Placed:
         """Where the n-grams belong whose word codes are the columns ``grams``."""
         contexts = hash_rows(grams[:-1], len(grams[-1]))
         keys = mix(contexts ^ grams[-1])
-        hot = self.hot_contexts.get_indexer(contexts)
+        hot = self.hot_contexts.positions(contexts)
         return Placed(keys, contexts, hot, hash_range(np.where(hot < 0, contexts, keys), self.shards))
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
@@ -99,22 +100,34 @@ class Level:
     def broadcast_probabilities(self, placed: Placed) -> np.ndarray:
         """The probability of each frequent n-gram, and 0 for those that only their shard can tell."""
         probabilities, in_hot = np.zeros(len(placed.keys)), np.flatnonzero(placed.hot >= 0)
-        positions = self.frequent.get_indexer(placed.keys[in_hot])
+        positions = self.frequent.positions(placed.keys[in_hot])
         probabilities[in_hot[positions >= 0]] = self.frequent_probabilities[positions[positions >= 0]]
         return probabilities
 
 
 class Shard:
-    """The stored ``ngrams`` of one shard of a ``level``, with their counts."""
+    """The stored ``ngrams`` of one shard of a ``level``, with their counts. Those of a context lie together."""
 
     def __init__(self, level: Level, ngrams: pa.ChunkedArray) -> None:
         *self.grams, counts = unpack(ngrams, level.order + 1)
-        self._level, counts = level, counts.view(np.int64)
+        self._level, self._counts = level, counts.view(np.int64)
         self._context_hashes = hash_rows(self.grams[:-1], len(counts))
-        self.context_of, self.contexts = pd.factorize(self._context_hashes, size_hint=len(counts))
-        self.hot = level.hot_contexts.get_indexer(self.contexts)
-        self._kept = level.discounted(counts)
-        self.sums = ContextSums(*(np.bincount(self.context_of, part) for part in (counts, counts - self._kept)))
+        self._bounds = run_bounds(self._context_hashes)
+        self.contexts, self.context_of = self._context_hashes[self._bounds[:-1]], row_numbers(self._bounds)
+
+    @cached_property
+    def hot(self) -> np.ndarray:
+        """The number of each context among the hot ones, or -1."""
+        return self._level.hot_contexts.positions(self.contexts)
+
+    @cached_property
+    def sums(self) -> ContextSums:
+        """The sums of each context within this shard."""
+        return ContextSums(*(np.bincount(self.context_of, part) for part in (self._counts, self._counts - self._kept)))
+
+    @cached_property
+    def _kept(self) -> np.ndarray:
+        return self._level.discounted(self._counts)
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         """The discounted probability of the n-grams with these hashes, or 0 for those that were never seen."""
@@ -125,7 +138,7 @@ class Shard:
     def log_backoffs(self, backoffs: pa.ChunkedArray, contexts: np.ndarray) -> np.ndarray:
         """The logarithm of the backoff weight of ``contexts``, from the stored ``backoffs``; 0 if never seen."""
         stored = unpack(backoffs, 2)[1].view(float)
-        logs, hot = _looked_up(self.contexts, stored, contexts), self._level.hot_contexts.get_indexer(contexts)
+        logs, hot = _looked_up(self.contexts, stored, contexts), self._level.hot_contexts.positions(contexts)
         return np.where(hot < 0, logs, self._level.hot_log_backoffs[hot])
 
 

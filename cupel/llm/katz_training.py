@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import bounds_of, ranges
+from cupel.llm.arrays import HashList, bounds_of, hash_rows, ranges
 from cupel.llm.corpus import most_frequent
 from cupel.llm.katz_levels import ContextSums, Grams, Level, Shard, good_turing_discounts
 from cupel.llm.parcels import PARCELS, pack, pack_one, table_of, unpack
@@ -25,7 +25,7 @@ from cupel.llm.text import Words, split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.session import session_settings
 from cupel.sources.buckets import open_bucketed, save_bucketed
-from cupel.sources.folders import exists
+from cupel.sources.folders import exists, write_note
 from cupel.sources.literals import literal_rows
 from cupel.sources.workspace import RELEASE_SHUFFLES, Workspace
 
@@ -97,11 +97,11 @@ class Trainer:
         """The level above ``lower``, or that of single words."""
         broadcast = self.workspace.spark.sparkContext.broadcast
         order = lower.level.value.order + 1 if lower else 1
-        level = Level(order, self.shards if lower else self.buckets, pd.Index([], np.uint64))
-        # A context is about as frequent as the n-gram of the same words, and every text starts with the same one.
-        start = pd.Index(level.place([np.full(1, BOUNDARY, np.uint64)] * order).contexts)
-        hot_contexts = start.union(self._frequent(lower.counts, self._hot_count)[0]) if lower else start
-        level = replace(level, hot_contexts=hot_contexts)
+        # Every text starts with the same context, and any other is about as frequent as the n-gram of its words.
+        hot = hash_rows([np.full(1, BOUNDARY, np.uint64)] * (order - 1), 1)
+        if lower:
+            hot = np.union1d(hot, self._frequent(lower.counts, self._hot_count)[0])
+        level = Level(order, self.shards if lower else self.buckets, HashList(hot))
 
         counts = self._table(f"counts_{order}", partial(self._counts, broadcast(level)))
         spectrum = dict(counts.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect())
@@ -109,19 +109,25 @@ class Trainer:
         level = replace(level, discounts=discounts)
 
         weigh = partial(self._backoffs, broadcast(level), counts, lower)
-        waves = [self._table(f"backoffs_{order}_{wave}", partial(weigh, wave)) for wave in range(self.waves)]
-        backoffs = reduce(DataFrame.union, waves)
+        # Only the highest orders have shuffles large enough to be worth dividing.
+        waves = self.waves if order > 2 else 1
+        parts = [partial(weigh, F.col("shard") % waves == wave) for wave in range(waves)]
+        backoffs = self._table(f"backoffs_{order}", *parts)
         return StoredLevel(broadcast(self._completed(level, counts, backoffs)), counts, backoffs)
 
     @property
     def _hot_count(self) -> float:
         return _HOT_SHARE * self.tokens / self.shards
 
-    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _table(self, name: str, first: Callable[[], DataFrame], *more: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name``, written part by part unless it is complete already."""
         spark, table, path = self.workspace.spark, self.workspace.table(name), self.workspace.path(name)
-        if not exists(spark, f"{path}/_SUCCESS"):
+        if not exists(spark, f"{path}/_COMPLETE"):
             with session_settings(spark, RELEASE_SHUFFLES):
-                save_bucketed(build(), table, path, ["shard"], self.buckets, in_place=True)
+                save_bucketed(first(), table, path, ["shard"], self.buckets, in_place=True)
+                for part in more:
+                    part().write.insertInto(table)
+            write_note(spark, f"{path}/_COMPLETE")
         return open_bucketed(spark, table, path, ["shard"], self.buckets)
 
     def _counts(self, shared: Broadcast[Level]) -> DataFrame:
@@ -146,9 +152,11 @@ class Trainer:
         parcels = map_batches(*source, PARCELS).repartition(self.buckets, "shard")
         return parcels.groupBy("shard").applyInArrow(count, _COUNTS)
 
-    def _backoffs(self, shared: Broadcast[Level], counts: DataFrame, lower: StoredLevel | None, wave: int) -> DataFrame:
+    def _backoffs(
+        self, shared: Broadcast[Level], counts: DataFrame, lower: StoredLevel | None, in_wave: Column
+    ) -> DataFrame:
         """Every n-gram asks the lower order for the probability of its last word, and its context adds these up."""
-        ngrams = counts.where(F.col("shard") % self.waves == wave).select("shard", "ngrams")
+        ngrams = counts.where(in_wave).select("shard", "ngrams")
         below = lower and lower.level
 
         def ask(batches: Batches) -> Batches:
@@ -179,15 +187,15 @@ class Trainer:
             level,
             hot_divisors=hot.divisor,
             hot_log_backoffs=hot.log_backoff(covered),
-            frequent=keys,
+            frequent=HashList(keys),
             frequent_probabilities=level.discounted(frequencies) / hot.divisor[contexts],
         )
 
-    def _frequent(self, counts: DataFrame, least: float) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    def _frequent(self, counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes, hot contexts and counts of the most frequent n-grams that were seen at ``least`` so often."""
         frequent = counts.select(F.inline("frequent")).where(F.col("count") >= least)
         keys, hot, seen = (values.to_numpy() for values in most_frequent(frequent, MAX_BROADCAST_ENTRIES).toArrow())
-        return pd.Index(keys.view(np.uint64)), hot, seen
+        return keys.view(np.uint64), hot, seen
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -214,7 +222,7 @@ def common_words(vocabulary: DataFrame) -> CommonWords:
 
 
 def _occurrences(level: Level, grams: Grams) -> pa.RecordBatch:
-    """``grams`` on their way to be counted. Only those of hot contexts repeat often, so only they are added up first."""
+    """``grams`` on their way to be counted. Those of hot contexts repeat often, so they are added up first."""
     placed = level.place(grams)
     counts, in_hot = np.ones(len(placed.keys), np.int64), np.flatnonzero(placed.hot >= 0)
     groups, examples = _groups(placed.keys[in_hot])
@@ -228,15 +236,17 @@ def _counted(level: Level, parcels: pa.Table, spectrum_size: int, least_frequent
     occurrences, *grams = unpack(parcels["parcel"], level.order + 1)
     placed = level.place(grams)
     groups, examples = _groups(placed.keys)
-    order = np.argsort(grams[0][examples])
+    # By first word, which compresses well, and then by context.
+    contexts = _groups(placed.contexts[examples])[0]
+    order = np.argsort(np.minimum(grams[0][examples], MAX_BROADCAST_ENTRIES).view(np.int64) << 32 | contexts)
     examples, counts = examples[order], np.bincount(groups, occurrences).astype(np.int64)[order]
     is_frequent = (counts >= least_frequent) & (placed.hot[examples] >= 0)
-    frequent = examples[is_frequent]
+    keys, hot = (values[examples[is_frequent]].view(np.int64) for values in (placed.keys, placed.hot))
     return _row(
         shard=parcels["shard"][0].as_py(),
         ngrams=pack_one([*(codes[examples] for codes in grams), counts]),
         spectrum=np.bincount(counts[counts < spectrum_size], minlength=spectrum_size),
-        frequent=_structs(key=placed.keys[frequent].view(np.int64), hot=placed.hot[frequent], count=counts[is_frequent]),
+        frequent=_structs(key=keys, hot=hot, count=counts[is_frequent]),
     )
 
 

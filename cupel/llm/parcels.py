@@ -41,7 +41,7 @@ def pack(shards: np.ndarray, columns: Sequence[np.ndarray], *, settled: bool = F
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
     bounds = run_bounds(shards)
-    parcels = _encode([values.view(np.uint64)[order] for values in columns], bounds)
+    parcels = _encode([values.view(np.uint64).take(order) for values in columns], bounds)
     return pa.record_batch([shards[bounds[:-1]], [settled] * len(parcels), parcels], _ARROW_SCHEMA)
 
 
@@ -101,7 +101,8 @@ def _encode(columns: list[np.ndarray], bounds: np.ndarray) -> list[bytes]:
             parcels.append(compressor.compress(b"".join(blocks)))
         else:
             stream = compressor.compressobj(sum(map(len, blocks)))
-            pieces = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
+            end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+            pieces = [stream.compress(block) + stream.flush(end_block) for block in blocks if block]
             parcels.append(b"".join([*pieces, stream.flush()]))
     return parcels
 
