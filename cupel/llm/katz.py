@@ -28,7 +28,7 @@ from cupel.llm.arrays import hash_range, list_array, mix, row_numbers
 from cupel.llm.corpus import Corpus
 from cupel.llm.katz_levels import Grams, Level, Shard, rounded_log10
 from cupel.llm.katz_training import PARCEL_CHUNK_BYTES, CommonWords, StoredLevel, Trainer, common_words, count_words
-from cupel.llm.parcels import PARCELS, pack, shard_count, split_settled, table_of, unpack
+from cupel.llm.parcels import PARCELS, SHARD_RECORDS, pack, shard_count, split_settled, table_of, unpack
 from cupel.llm.text import split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.operators.skew import lookup, shuffle_partitions
@@ -39,6 +39,9 @@ from cupel.sources.workspace import Workspace, materialize, scratch_space
 _SETTINGS = "order int, words long, tokens long, max_discounted int, shards long, buckets int, waves int"
 _SHARDS_PER_BUCKET = 8
 _MAX_BUCKETS = 100_000
+_TOKENS_PER_SHARD = 2 * SHARD_RECORDS
+# A document's running sum is a much smaller record than a token, so sums are gathered in fewer shards.
+_SHARDS_PER_SUM_SHARD = 6
 
 
 @dataclass(frozen=True)
@@ -104,14 +107,20 @@ class KatzModel:
         """
         corpus = Corpus.of(docs)
         with scratch_space(docs.sparkSession, "katz") as scratch:
-            texts, wave = corpus.texts(), F.pmod(F.xxhash64("doc"), F.lit(self.waves))
-            scores = [scratch.keep(self._scores(texts.where(wave == number))) for number in range(self.waves)]
-            results = self._word_statistics(texts, scratch).join(reduce(DataFrame.union, scores), "doc")
+            texts = corpus.texts()
+            statistics = scratch.keep(self._word_statistics(texts, scratch))
+            # More text than the model was counted from takes more waves, so that a shard's tokens still fit a task.
+            room = _TOKENS_PER_SHARD * self.levels[-1].level.value.shards
+            waves = max(self.waves, math.ceil((statistics.agg(F.sum("n_tokens")).first()[0] or 0) / room))
+            wave = F.pmod(F.xxhash64("doc"), F.lit(waves))
+            scores = [scratch.keep(self._scores(texts.where(wave == number))) for number in range(waves)]
+            results = statistics.join(reduce(DataFrame.union, scores), "doc")
             perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
             return materialize(corpus.per_row(results).drop("doc").withColumn("perplexity", perplexity))
 
     def _scores(self, texts: DataFrame) -> DataFrame:
-        common, top, sum_shards = self.common, self.levels[-1].level, shuffle_partitions(texts.sparkSession)
+        common, top = self.common, self.levels[-1].level
+        sum_shards = math.ceil(top.value.shards / _SHARDS_PER_SUM_SHARD)
 
         def start(batches: Batches) -> Batches:
             for chunk in text_chunks(batches, PARCEL_CHUNK_BYTES):
