@@ -28,7 +28,7 @@ from cupel.llm.arrays import hash_range, list_array, mix, row_numbers
 from cupel.llm.corpus import Corpus
 from cupel.llm.katz_levels import Grams, Level, Shard, rounded_log10
 from cupel.llm.katz_training import PARCEL_CHUNK_BYTES, CommonWords, StoredLevel, Trainer, common_words, count_words
-from cupel.llm.parcels import PARCELS, SHARD_RECORDS, pack, shard_count, split_settled, table_of, unpack
+from cupel.llm.parcels import PARCELS, SHARD_RECORDS, Route, shard_count, split_settled, table_of, unpack
 from cupel.llm.text import split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.operators.skew import lookup, shuffle_partitions
@@ -127,17 +127,17 @@ class KatzModel:
                 words = split_words(chunk["text"])
                 docs = np.repeat(chunk["doc"].to_numpy().view(np.uint64), np.diff(words.bounds) + 1)
                 tokens, terms = _send(top.value, docs, common.value.ngrams(words, top.value.order))
-                yield from (tokens, _settled([terms], sum_shards))
+                yield from (tokens, _settled([terms], top.value.route, sum_shards))
 
         def finish(parcels: pa.Table) -> pa.Table:
             docs, sums = _per_document([unpack(parcels["parcel"], 2)])
             return pa.table({"doc": docs.view(np.int64), "score": sums})
 
-        parcels = map_batches(texts, start, PARCELS)
+        parcels = top.value.route.deliver(map_batches(texts, start, PARCELS))
         for stored, lower in reversed(list(zip(self.levels, [None, *self.levels]))):
             step = partial(_back_off, stored.level, lower and lower.level, sum_shards)
             met = stored.shards().groupBy("shard").cogroup(parcels.groupBy("shard"))
-            parcels = met.applyInArrow(step, PARCELS)
+            parcels = top.value.route.deliver(met.applyInArrow(step, PARCELS))
         return parcels.groupBy("shard").applyInArrow(finish, "doc long, score double")
 
     def _word_statistics(self, texts: DataFrame, scratch: Workspace) -> DataFrame:
@@ -195,7 +195,7 @@ def _back_off(
             tokens, known = _send(lower.value, docs[unseen], [codes[unseen] for codes in grams[1:]])
             onward.append(tokens)
             terms.append(known)
-    return table_of(*onward, _settled(terms, sum_shards))
+    return table_of(*onward, _settled(terms, level.route, sum_shards))
 
 
 def _send(level: Level, docs: np.ndarray, grams: Grams) -> tuple[pa.RecordBatch, Terms]:
@@ -203,7 +203,7 @@ def _send(level: Level, docs: np.ndarray, grams: Grams) -> tuple[pa.RecordBatch,
     placed = level.place(grams)
     probabilities = level.broadcast_probabilities(placed)
     unknown, known = np.flatnonzero(probabilities == 0), np.flatnonzero(probabilities)
-    tokens = pack(placed.shards[unknown], [values[unknown] for values in (docs, *grams)])
+    tokens = level.route.send(placed.shards[unknown], [values[unknown] for values in (docs, *grams)])
     return tokens, (docs[known], rounded_log10(probabilities[known]))
 
 
@@ -212,6 +212,6 @@ def _per_document(terms: list[Terms]) -> Terms:
     return docs, np.bincount(groups, np.concatenate([logs.view(float) for _, logs in terms]))
 
 
-def _settled(terms: list[Terms], shards: int) -> pa.RecordBatch:
+def _settled(terms: list[Terms], route: Route, shards: int) -> pa.RecordBatch:
     docs, sums = _per_document(terms)
-    return pack(hash_range(mix(docs), shards), [docs, sums], settled=True)
+    return route.send(hash_range(mix(docs), shards), [docs, sums], settled=True)

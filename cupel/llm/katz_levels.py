@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 from cupel.llm.arrays import HashList, hash_range, hash_rows, mix, row_numbers, run_bounds
-from cupel.llm.parcels import unpack
+from cupel.llm.parcels import Route, unpack
 
 Grams = Sequence[np.ndarray]
 
@@ -79,6 +79,7 @@ class Level:
 
     order: int
     shards: int
+    route: Route
     hot_contexts: HashList
     discounts: np.ndarray | None = None
     hot_divisors: np.ndarray | None = None

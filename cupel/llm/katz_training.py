@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import HashList, bounds_of, hash_rows, ranges
 from cupel.llm.corpus import most_frequent
 from cupel.llm.katz_levels import ContextSums, Grams, Level, Shard, good_turing_discounts
-from cupel.llm.parcels import PARCELS, pack, pack_one, table_of, unpack
+from cupel.llm.parcels import PARCELS, Route, pack_one, table_of, unpack
 from cupel.llm.text import Words, split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.session import session_settings
@@ -101,7 +101,7 @@ class Trainer:
         hot = hash_rows([np.full(1, BOUNDARY, np.uint64)] * (order - 1), 1)
         if lower:
             hot = np.union1d(hot, self._frequent(lower.counts, self._hot_count)[0])
-        level = Level(order, self.shards if lower else self.buckets, HashList(hot))
+        level = Level(order, self.shards if lower else self.buckets, Route.to(self.shards), HashList(hot))
 
         counts = self._table(f"counts_{order}", partial(self._counts, broadcast(level)))
         spectrum = dict(counts.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect())
@@ -131,12 +131,12 @@ class Trainer:
         return open_bucketed(spark, table, path, ["shard"], self.buckets)
 
     def _counts(self, shared: Broadcast[Level]) -> DataFrame:
-        common, order = self.common, shared.value.order
+        common, order, route = self.common, shared.value.order, shared.value.route
 
         def from_vocabulary(batches: Batches) -> Batches:
             for batch in batches:
                 codes = common.value.codes(batch["word"].to_numpy().view(np.uint64))
-                yield pack(shared.value.place([codes]).shards, [batch["count"].to_numpy(), codes])
+                yield route.send(shared.value.place([codes]).shards, [batch["count"].to_numpy(), codes])
 
         def from_texts(batches: Batches) -> Batches:
             for chunk in text_chunks(batches, PARCEL_CHUNK_BYTES):
@@ -149,7 +149,7 @@ class Trainer:
             return _counted(shared.value, parcels, spectrum_size, least_frequent)
 
         source = (self.texts, from_texts) if order > 1 else (self.vocabulary, from_vocabulary)
-        parcels = map_batches(*source, PARCELS).repartition(self.buckets, "shard")
+        parcels = route.deliver(map_batches(*source, PARCELS)).repartition(self.buckets, "shard")
         return parcels.groupBy("shard").applyInArrow(count, _COUNTS)
 
     def _backoffs(
@@ -157,7 +157,7 @@ class Trainer:
     ) -> DataFrame:
         """Every n-gram asks the lower order for the probability of its last word, and its context adds these up."""
         ngrams = counts.where(in_wave).select("shard", "ngrams")
-        below = lower and lower.level
+        below, route = lower and lower.level, shared.value.route
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
@@ -173,7 +173,8 @@ class Trainer:
         answers = literal_rows(self.workspace.spark, [], PARCELS)
         if lower:
             asked = lower.counts.select("shard", "ngrams").groupBy("shard")
-            answers = asked.cogroup(map_batches(ngrams, ask, PARCELS).groupBy("shard")).applyInArrow(answer, PARCELS)
+            questions = route.deliver(map_batches(ngrams, ask, PARCELS)).groupBy("shard")
+            answers = route.deliver(asked.cogroup(questions).applyInArrow(answer, PARCELS))
         return ngrams.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(weigh, _BACKOFFS)
 
     def _completed(self, level: Level, counts: DataFrame, backoffs: DataFrame) -> Level:
@@ -229,7 +230,7 @@ def _occurrences(level: Level, grams: Grams) -> pa.RecordBatch:
     counts[in_hot] = 0
     counts[in_hot[examples]] = np.bincount(groups)
     sent = np.flatnonzero(counts)
-    return pack(placed.shards[sent], [values[sent] for values in (counts, *grams)])
+    return level.route.send(placed.shards[sent], [values[sent] for values in (counts, *grams)])
 
 
 def _counted(level: Level, parcels: pa.Table, spectrum_size: int, least_frequent: float) -> pa.Table:
@@ -255,7 +256,7 @@ def _questions(shard: Shard, number: int, lower: Level) -> pa.RecordBatch:
     askers, endings = shard.context_of + (number << 32), shard.grams[1:]
     placed = lower.place(endings)
     unknown = np.flatnonzero(lower.broadcast_probabilities(placed) == 0)
-    return pack(placed.shards[unknown], [values[unknown] for values in (askers, *endings)])
+    return lower.route.send(placed.shards[unknown], [values[unknown] for values in (askers, *endings)])
 
 
 def _answers(lower: Level, stored: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -265,7 +266,7 @@ def _answers(lower: Level, stored: pa.Table, parcels: pa.Table) -> pa.Table:
     probabilities = Shard(lower, stored["ngrams"]).probabilities(lower.place(endings).keys)
     groups, examples = _groups(askers)
     askers = askers[examples].view(np.int64)
-    return table_of(pack(askers >> 32, [askers, np.bincount(groups, probabilities)]))
+    return table_of(lower.route.send(askers >> 32, [askers, np.bincount(groups, probabilities)]))
 
 
 def _weighed(level: Level, lower: Level | None, stored: pa.Table, answers: pa.Table) -> pa.Table:

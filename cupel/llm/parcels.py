@@ -7,13 +7,15 @@ single compressed row, a parcel, and Spark groups the parcels by shard. The reco
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from cupel.llm.arrays import run_bounds
 from cupel.operators.skew import shuffle_partitions
@@ -22,6 +24,8 @@ from cupel.operators.skew import shuffle_partitions
 PARCELS = "shard long, settled boolean, parcel binary"
 # The records of a shard are worked on together, in one task's memory.
 SHARD_RECORDS = 1 << 19
+# Split any further, a shard's worth of records would make parcels too small to pay.
+MAX_FAN_OUT = 2_048
 
 _ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "settled": pa.bool_(), "parcel": pa.binary()})
 # From so many records on, each byte position of each column is worth a code table of its own.
@@ -33,6 +37,34 @@ def shard_count(spark: SparkSession, records: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(records / SHARD_RECORDS))
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records to their shards: one shuffle for each of ``strides``, of which the last is 1.
+
+    With very many shards, a task would have only a record or two for each. So records first go to the right range of
+    ``stride`` shards, where those of many tasks meet and are sent on together. Parcels keep their size at any scale:
+    two shuffles serve two trillion records.
+    """
+
+    strides: tuple[int, ...]
+
+    @classmethod
+    def to(cls, shards: int) -> Route:
+        """The shortest route to so many ``shards``."""
+        hops = next(hops for hops in range(1, 64) if MAX_FAN_OUT**hops >= shards)
+        return cls(tuple(math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))))
+
+    def send(self, shards: np.ndarray, columns: Sequence[np.ndarray], *, settled: bool = False) -> pa.RecordBatch:
+        """Parcels that start the records in ``columns`` on their way. A retried task sends each the same way."""
+        return _hop(self.strides[0], TaskContext.get().partitionId(), shards, columns, settled)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """``parcels`` that were sent, taken so far that grouping them by ``shard`` completes their way."""
+        for stride in self.strides[1:]:
+            parcels = parcels.groupBy("shard", "settled").applyInArrow(_relay(stride), PARCELS)
+        return parcels
+
+
 def pack(shards: np.ndarray, columns: Sequence[np.ndarray], *, settled: bool = False) -> pa.RecordBatch:
     """One parcel for each of the ``shards`` that the records in ``columns`` go to. Their order is kept.
 
@@ -54,11 +86,11 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The ``width`` columns of all records in ``parcels``, as unsigned numbers."""
     decompressor = zstandard.ZstdDecompressor()
     contents = [decompressor.decompressobj().decompress(parcel) for parcel in parcels.to_pylist()]
-    headers = [np.frombuffer(content, np.int64, 1 + 2 * width).tolist() for content in contents]
+    headers = [np.frombuffer(content, np.int64, 2 + 2 * width)[1:].tolist() for content in contents]
     columns = np.zeros((width, sum(header[0] for header in headers)), np.uint64)
     start = 0
     for content, (count, *layout) in zip(contents, headers):
-        offset = 8 * (1 + 2 * width)
+        offset = 8 * (2 + 2 * width)
         for values, size, wide in zip(columns[:, start : start + count], layout[0::2], layout[1::2]):
             as_bytes = values.view(np.uint8)
             for plane in range(size):
@@ -84,14 +116,33 @@ def split_settled(parcels: pa.Table) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
     return parcels["parcel"].filter(~settled), parcels["parcel"].filter(settled)
 
 
+def _hop(stride: int, sender: int, shards: np.ndarray, columns: Sequence[np.ndarray], settled: bool) -> pa.RecordBatch:
+    stops = shards - shards % stride + sender % stride if stride > 1 else shards
+    return pack(stops, [*columns, shards] if stride > 1 else columns, settled=settled)
+
+
+def _relay(stride: int) -> Callable[[pa.Table], pa.Table]:
+    def send_on(parcels: pa.Table) -> pa.Table:
+        stop, settled, first = (values[0].as_py() for values in parcels.select(_ARROW_SCHEMA.names))
+        width = np.frombuffer(zstandard.ZstdDecompressor().stream_reader(first).read(8), np.int64).item()
+        *columns, shards = unpack(parcels["parcel"], width)
+        return table_of(_hop(stride, stop, shards.view(np.int64), columns, settled))
+
+    return send_on
+
+
 def _encode(columns: list[np.ndarray], bounds: np.ndarray) -> list[bytes]:
+    """A parcel is its numbers of columns and records, two sizes per column, and the columns as ``_narrow`` cuts them.
+
+    The first column is stored as its steps, with the sign in the lowest bit.
+    """
     steps = np.diff(columns[0], prepend=np.uint64(0))
     steps[bounds[:-1][: len(steps)]] = columns[0][bounds[:-1][: len(steps)]]
     zigzag = (steps << 1) ^ (steps.view(np.int64) >> 63).view(np.uint64)
     narrowed = [_narrow(values, bounds) for values in (zigzag, *columns[1:])]
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
     for number, (start, end) in enumerate(pairwise(bounds.tolist())):
-        header, blocks = [end - start], []
+        header, blocks = [len(columns), end - start], []
         for planes, wide, wide_bounds in narrowed:
             header += [len(planes), wide_bounds[number + 1] - wide_bounds[number]]
             blocks += [plane[start:end] for plane in planes]

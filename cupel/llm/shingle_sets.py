@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import bounds_of, hash_range, list_array, mix, row_numbers, run_bounds
 from cupel.llm.corpus import most_frequent
-from cupel.llm.parcels import PARCELS, pack, shard_count, split_settled, table_of, unpack
+from cupel.llm.parcels import PARCELS, Route, shard_count, split_settled, table_of, unpack
 from cupel.llm.text import split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.sources.workspace import Workspace
@@ -46,10 +46,10 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, scratch: Wor
     """
     spark = texts.sparkSession
     shards = shard_count(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD)
-    common = spark.sparkContext.broadcast(_common_shingles(texts, width, scratch))
+    route, common = Route.to(shards), spark.sparkContext.broadcast(_common_shingles(texts, width, scratch))
 
     def to_holders(docs: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-        return pack(hash_range(mix(docs), shards), [docs, tokens], settled=True)
+        return route.send(hash_range(mix(docs), shards), [docs, tokens], settled=True)
 
     def post(batches: Batches) -> Batches:
         common_shingles, common_tokens = common.value
@@ -58,7 +58,7 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, scratch: Wor
             docs = chunk["doc"].to_numpy().view(np.uint64)
             holders, positions = np.repeat(docs, sizes), common_shingles.get_indexer(shingles)
             rare, frequent = np.flatnonzero(positions < 0), np.flatnonzero(positions >= 0)
-            yield pack(hash_range(shingles[rare], shards), [holders[rare], shingles[rare]])
+            yield route.send(hash_range(shingles[rare], shards), [holders[rare], shingles[rare]])
             # A set's size travels as a number below all tokens.
             known = np.concatenate([sizes.view(np.uint64), common_tokens[positions[frequent]]])
             yield to_holders(np.concatenate([docs, holders[frequent]]), known)
@@ -75,8 +75,8 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, scratch: Wor
     def assemble(parcels: pa.Table) -> pa.Table:
         return _assembled(*(values.view(np.int64) for values in unpack(parcels["parcel"], 2)), threshold)
 
-    measured = map_batches(texts, post, PARCELS).groupBy("shard").applyInArrow(measure_lists, PARCELS)
-    return scratch.keep(measured.groupBy("shard").applyInArrow(assemble, SETS))
+    measured = route.deliver(map_batches(texts, post, PARCELS)).groupBy("shard").applyInArrow(measure_lists, PARCELS)
+    return scratch.keep(route.deliver(measured).groupBy("shard").applyInArrow(assemble, SETS))
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm import shingle_sets
+from cupel.llm import parcels, shingle_sets
 from cupel.llm.divide_skip import InvertedLists, merge_skip
 from cupel.llm.jaccard import JaccardJoin
 from cupel.llm.queries import near_duplicate_groups
@@ -65,6 +65,7 @@ def test_a_search_finds_exactly_the_similar_sets(sets, threshold, scale):
 @pytest.mark.parametrize(("width", "threshold", "segment_tokens"), [(5, 0.75, 100_000), (5, 0.75, 900), (2, 0.5, 2_000)])
 def test_groups_equal_those_of_all_pairs(spark, as_at_scale, monkeypatch, width, threshold, segment_tokens):
     monkeypatch.setattr(shingle_sets, "_DRAW", 16)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     rows = tangled_rows()
     found = JaccardJoin(width, threshold, segment_tokens).groups(documents(spark, rows))
     assert rows_of(found) == all_pairs(rows, width, Fraction(threshold))

@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from cupel.llm import katz_training
+from cupel.llm import katz_training, parcels
 from cupel.llm.katz import KatzModel
 from cupel.llm.queries import document_likelihoods, read_table
 from tests.llm.corpora import ODD_ROWS, documents, random_words, words_of
@@ -73,8 +73,9 @@ def made_up_rows(count, vocabulary):
     return [(number, " ".join(random_words(chance, chance.randrange(60), vocabulary))) for number in range(count)]
 
 
-@pytest.mark.parametrize(("order", "broadcast", "waves"), [(1, 50, 1), (2, 1 << 20, 1), (4, 30, 2)])
-def test_scores_equal_the_textbook_recursion(spark, workspace, monkeypatch, order, broadcast, waves):
+@pytest.mark.parametrize(("order", "broadcast", "waves", "fan_out"), [(1, 50, 1, 9), (2, 1 << 20, 1, 2), (4, 30, 2, 9)])
+def test_scores_equal_the_textbook_recursion(spark, workspace, monkeypatch, order, broadcast, waves, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(katz_training, "MAX_BROADCAST_ENTRIES", broadcast)
     rows = made_up_rows(400, 3_000) + [(400 + number, "w1 w2 w1 w2 w3") for number in range(200)]
     training, scored = rows[100:] + ODD_ROWS[:5], rows + ODD_ROWS
