@@ -9,7 +9,8 @@ WITH changes AS (
     SELECT * FROM (
         SELECT * FROM changes
         UNION ALL
-        SELECT account_id, customer_id, balance, opened_date, status, currency, NULL, NULL, false FROM ${silver_accounts}
+        SELECT account_id, customer_id, balance, opened_date, status, currency, NULL, NULL, false
+        FROM ${silver_accounts}
     )
     QUALIFY row_number() OVER (
         PARTITION BY account_id ORDER BY changed_at DESC NULLS LAST, deletes DESC, record_id DESC NULLS LAST

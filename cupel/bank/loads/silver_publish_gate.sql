@@ -3,7 +3,8 @@ WITH customers AS ${silver_customers}, accounts AS ${silver_accounts}, audited A
     UNION ALL
     SELECT 'accounts', balance IS NULL, customer_id NOT IN (SELECT customer_id FROM customers) FROM accounts
     UNION ALL
-    SELECT 'transactions', amount IS NULL, account_id NOT IN (SELECT account_id FROM accounts) FROM ${silver_transactions}
+    SELECT 'transactions', amount IS NULL, account_id NOT IN (SELECT account_id FROM accounts)
+    FROM ${silver_transactions}
     UNION ALL
     SELECT 'marketing_calls', age IS NULL, customer_id NOT IN (SELECT customer_id FROM customers) FROM ${silver_calls}
 ), figures AS (
@@ -12,7 +13,8 @@ WITH customers AS ${silver_customers}, accounts AS ${silver_accounts}, audited A
     FROM audited JOIN (SELECT dataset, count(*) AS delivered FROM ${landed_rows} GROUP BY dataset) USING (dataset)
     GROUP BY dataset
 ), checks AS (
-    SELECT dataset, kept, 'lost_rows' AS check_name, delivered AS checked_rows, delivered - kept AS failed_rows, 10 AS most
+    SELECT dataset, kept, 'lost_rows' AS check_name, delivered AS checked_rows, delivered - kept AS failed_rows,
+        10 AS most
     FROM figures
     UNION ALL
     SELECT dataset, kept, 'null_values', kept, lacking, 5 FROM figures

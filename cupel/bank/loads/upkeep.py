@@ -35,7 +35,7 @@ from cupel.sources.workspace import Workspace
 
 @job
 def silver_publish_gate(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Build the four silver tables, and publish each only if it stays within the limits on losses, nulls and orphans."""
+    """Build the four silver tables, and publish each only if it is within the limits on losses, nulls and orphans."""
     sources = [read_table(spark, data_dir, feed.table) for feed in FEEDS]
     candidates = {feed.name: Candidate(feed.refine(source), source) for feed, source in zip(FEEDS, sources)}
     return publish_if_sound(candidates, PUBLICATION_CHECKS, workspace or Workspace.create(spark, "gate"))
@@ -50,7 +50,8 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, workspace: W
     """
     workspace = workspace or Workspace.create(spark, "summary")
     groups = {"account_id": F.col("account_id"), "month_start": F.trunc("txn_timestamp", "month")}
-    summary = Summary(workspace.table("account_months"), groups, {"net_amount": booked_cents().cast(MONEY)}, "txn_count")
+    sums = {"net_amount": booked_cents().cast(MONEY)}
+    summary = Summary(workspace.table("account_months"), groups, sums, count_name="txn_count")
     silver = corrected_postings(workspace.table("summarized_transactions"))
     for load, delivery in enumerate([TRANSACTIONS.silver(spark, data_dir), next_postings(spark, data_dir)]):
         with silver.merging(delivery, update=load > 0) as changes:

@@ -14,6 +14,11 @@ _SKETCH_ERROR = 3.5
 _MERGE_GROUPS = 64
 
 
+def merge_group() -> Column:
+    """A column by which to merge sketches first, so that no task takes in one from every input partition."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
+
+
 def frequent_values(
     df: DataFrame, value: Column, *, top: int, error: float, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,9 +30,8 @@ def frequent_values(
     """
     counters = max(top, int(_SKETCH_ERROR / error))
     groups = [column(name) for name in by]
-    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
     sketches = (
-        df.select(*groups, merge_group, value.alias("item"))
+        df.select(*groups, merge_group(), value.alias("item"))
         .groupBy(*groups, "merge_group")
         .agg(
             F.count("*").alias("row_count"),

@@ -61,7 +61,9 @@ class Check:
         return _added_up(_tally(met, F.col("count"), F.when(F.col("known").isNull(), F.col("count"))))
 
 
-def publish_if_sound(candidates: Mapping[str, Candidate], checks: Sequence[Settings], workspace: Workspace) -> DataFrame:
+def publish_if_sound(
+    candidates: Mapping[str, Candidate], checks: Sequence[Settings], workspace: Workspace
+) -> DataFrame:
     """Write each candidate where no reader looks, run the configured ``checks``, and publish those that pass them all.
 
     Publishing points the table ``published_<dataset>`` at the very files that were audited. A dataset that fails keeps
@@ -72,7 +74,8 @@ def publish_if_sound(candidates: Mapping[str, Candidate], checks: Sequence[Setti
     if unknown := {name for check in checks for name in (check.dataset, check.parent)} - {None, *candidates}:
         raise ConfigError(f"checks name datasets that are no candidates: {', '.join(sorted(unknown))}")
     written = {
-        name: Candidate(workspace.keep(rows, f"{release}/{name}"), source) for name, (rows, source) in candidates.items()
+        name: Candidate(workspace.keep(rows, f"{release}/{name}"), source)
+        for name, (rows, source) in candidates.items()
     }
 
     counts = [check.count(written).select(F.lit(number), "*") for number, check in enumerate(checks)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import column, date_in_format, shape_of
-from cupel.operators.frequent import frequent_values
+from cupel.operators.frequent import frequent_values, merge_group
 from cupel.sources.literals import literal_rows
 
 # A leading zero marks a code rather than a number, and 18 digits always fit a bigint.
@@ -42,8 +42,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of values and a HyperLogLog estimate of the distinct ones. Only sketches are shuffled."""
     # The sketch would skip empty text, so it is given hashes.
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _HLL_BITS))
-    return _per_column(tables, _values(tables), {"value_count": F.count("*"), "distinct_estimate": estimate})
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), _HLL_BITS).alias("sketch")
+    grouped = _values(tables).select("*", merge_group()).groupBy("column_no", "merge_group")
+    totals = {"value_count": F.sum("values"), "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg("sketch"))}
+    return _per_column(tables, grouped.agg(F.count("*").alias("values"), sketch), totals)
 
 
 def suggest_types(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -118,7 +118,8 @@ def test_a_retry_releases_rows_from_the_stored_quarantine_exactly_once(spark, aw
 
 
 def test_a_retry_can_empty_the_quarantine(spark, tmp_path, workspace):
-    add_parquet_file(tmp_path / f"{TRANSACTIONS.table}.parquet", [("T1", "A1", "2024-03-05", "8-", "", "")], POSTING_SCHEMA)
+    postings = [("T1", "A1", "2024-03-05", "8-", "", "")]
+    add_parquet_file(tmp_path / f"{TRANSACTIONS.table}.parquet", postings, POSTING_SCHEMA)
     assert [transactions_quarantine_retry(spark, str(tmp_path), workspace).count() for _ in range(2)] == [1, 0]
     assert rows_of(spark.table(workspace.table("accepted_transactions")).select("amount")) == [(-8,)]
 
@@ -151,7 +152,7 @@ def test_a_refused_candidate_leaves_the_published_version_and_stops_no_other(spa
     def publish(rows, nulls):
         candidate = spark.range(rows).withColumn("value", F.when(F.col("id") >= nulls, "x"))
         limits = {"strict": 10, "lenient": 50}
-        checks = [{"dataset": name, "check": "null_values", "column": "value", "limit": limits[name]} for name in limits]
+        checks = [{"dataset": key, "check": "null_values", "column": "value", "limit": limits[key]} for key in limits]
         results = publish_if_sound(dict.fromkeys(limits, Candidate(candidate, candidate)), checks, workspace)
         return rows_of(results.select("dataset", "passed", "published_rows"))
 

@@ -99,7 +99,8 @@ def test_compaction_leaves_large_files_alone_and_a_purge_drops_old_versions(spar
 
 def test_a_deleted_key_is_hidden_and_only_a_newer_row_brings_it_back(spark, workspace):
     table = KeyedTable(workspace.table("t"), ["id"], sequence_by=["at"], deleted_flag="gone")
-    for rows in ([(1, 1, None), (2, 1, False)], [(1, 5, True), (2, 5, True), (3, 5, True)], [(1, 4, None), (2, 6, None)]):
+    deletions = [(1, 5, True), (2, 5, True), (3, 5, True)]
+    for rows in ([(1, 1, None), (2, 1, False)], deletions, [(1, 4, None), (2, 6, None)]):
         table.merge(frame(spark, rows, "id int, at int, gone boolean"))
     assert rows_of(spark.table(table.name)) == [(2, 6)]
     assert rows_of(table.find(frame(spark, [(1,), (2,), (2,), (None,), (9,)], "id int"))) == [(2, 6)]

@@ -66,7 +66,8 @@ def test_an_event_is_judged_by_its_own_owners_habits(spark, either_scale):
     rows = [("usual", "kiosk", -chance.uniform(8, 12), "card") for _ in range(300)]
     rows += [("usual", "trader", -chance.uniform(8_000, 12_000), "web") for _ in range(300)]
     rows += [("large", "kiosk", -10_000.0, "card"), ("elsewhere", "kiosk", -10.0, "web")]
-    rows += [("usual", "kiosk", None, None), ("unheard of", "kiosk", math.inf, "pigeon"), ("usual", "new", -50.0, "web")]
+    rows += [("usual", "kiosk", None, None), ("unheard of", "kiosk", math.inf, "pigeon")]
+    rows += [("usual", "new", -50.0, "web")]
     events = frame(spark, rows, "kind string, owner string, amount double, channel string")
     scored = score_events(events, "owner", "amount", ["channel"])
     first, second, third, *others = scored.orderBy(F.desc("anomaly_score")).collect()

@@ -19,8 +19,9 @@ def test_scratch_space_is_released_even_after_a_failure_and_results_stay(spark):
 
 
 def test_reopened_bucketed_tables_are_aggregated_together_without_a_shuffle(spark, workspace):
+    rows = spark.range(50).selectExpr("id", "1 AS n")
     for name in "ab":
-        save_bucketed(spark.range(50).selectExpr("id", "1 AS n"), workspace.table(name), workspace.path(name), ["id"], 4)
+        save_bucketed(rows, workspace.table(name), workspace.path(name), ["id"], 4)
         spark.sql(f"DROP TABLE {workspace.table(name)}")
     tables = [open_bucketed(spark, workspace.table(name), workspace.path(name), ["id"], 4) for name in "ab"]
     counts = union_bucketed(tables, "n").groupBy("id").sum("n")
