@@ -10,7 +10,7 @@ from cupel.bank.catalog import all_jobs
 from cupel.bank.feeds import ACCOUNTS, read_table
 from cupel.bank.loads import streams
 from cupel.bank.loads.landing import land_branch_slips
-from cupel.bank.loads.medallion import daily_config, load_all_feeds
+from cupel.bank.loads.medallion import daily_config, erase_former_customers, load_all_feeds
 from cupel.cli import CommandLine, print_report, print_summaries
 from cupel.errors import ConfigError
 from cupel.quality.quarantine import RoutedFolder
@@ -56,6 +56,12 @@ def daily(arguments: Namespace) -> None:
     print_report(load_all_feeds(spark, config, arguments.journal).orderBy("run_order"))
 
 
+def erase(arguments: Namespace) -> None:
+    """Erase former customers from the bronze and silver of the daily load, and report what is left."""
+    report = erase_former_customers(Workspace(start_session("erase"), *arguments.workspace), arguments.journal)
+    print_report(report.orderBy("layer", "dataset"))
+
+
 def slips(arguments: Namespace) -> None:
     """Land the branches' CSV files of cash slips in bronze."""
     land_branch_slips(start_session("slips"), arguments.source, arguments.target)
@@ -95,6 +101,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     command.add_argument("--incremental", action="store_true", help="merge only new files instead of rebuilding")
     command.add_argument("--journal", help="a folder of this run's own; a restart with it skips finished assets")
 
+    command = program.add(erase)
+    command.add_argument("--workspace", required=True, **workspace)
+    command.add_argument("--journal", required=True, help="a folder of this erasure's own; a restart with it resumes")
+
     command = program.add(slips)
     command.add_argument("--source", required=True, help="the folder of CSV files")
     command.add_argument("--target", required=True, help="the bronze folder, which is overwritten")

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.bank.feeds import FEEDS, Feed
+from cupel.bank.feeds import ACCOUNTS, FEEDS, Feed
 from cupel.errors import AssetError, ConfigError
 from cupel.functions import snake_name
+from cupel.operators.skew import lookup
 from cupel.plans.bronze import AUDIT_COLUMNS, SOURCE_FILE, SOURCE_TS
 from cupel.plans.chain import numbered
 from cupel.plans.config import Settings
+from cupel.plans.erasure import erase
 from cupel.plans.pipeline import run_pipeline
 from cupel.plans.report import measure_outputs
 from cupel.sources.files import DOUBLED_QUOTES
@@ -96,3 +99,18 @@ def load_feed(feed: Feed, landing: str, workspace: Workspace, incremental: bool
     """Take one feed from its CSV folder under ``landing`` to silver, and return the table without audit columns."""
     *_, silver = run_pipeline(workspace.spark, daily_config(landing, workspace, [feed], incremental))
     return silver.asset.output(workspace.spark).drop(*AUDIT_COLUMNS, *map(snake_name, AUDIT_COLUMNS))
+
+
+def erase_former_customers(workspace: Workspace, journal: str) -> DataFrame:
+    """Erase the customers who have accounts but only closed ones, with all their rows, from the daily run's outputs.
+
+    The landed CSV files are not touched, so have the sources stop sending these customers first.
+    """
+
+    def former() -> dict[str, DataFrame]:
+        accounts = workspace.spark.table(workspace.table(ACCOUNTS.name)).select("account_id", "customer_id", "status")
+        owners = accounts.groupBy("customer_id").agg(F.every(F.col("status").eqNullSafe("Closed")).alias("has_left"))
+        due = checkpoint(lookup(accounts, owners, ["customer_id"]).where("has_left"))
+        return {name: due.select(name) for name in ("customer_id", "account_id")}
+
+    return erase(daily_config("", workspace), replace(workspace, root=journal), former)

@@ -115,6 +115,10 @@ class BronzeAsset:
         rows = self.transform(self.source.read(spark, as_text=self.column_types), batch or Batch())
         write_parquet(rows, self.target, self.write_mode, self.partition_by)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all that the target holds by ``rows``, as they are."""
+        write_parquet(rows, self.target, "overwrite", self.partition_by)
+
     def output(self, spark: SparkSession) -> DataFrame | None:
         """What the target holds, or None if it has not been written."""
         return read_if_written(spark, self.target)

@@ -96,8 +96,11 @@ class SilverAsset:
         elif self.write_mode == "insert_new":
             self.keyed.insert_new(cleaned)
         else:
-            layout = {"table_format": self.table_format, "partition_by": self.partition_by, "path": self.target_path}
-            save_table(cleaned, self.target, self.write_mode, **layout)
+            self._save(cleaned, self.write_mode)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all that the table holds by ``rows``, as they are."""
+        self._save(rows, "overwrite")
 
     def run(self, spark: SparkSession) -> None:
         """Load everything that the source folder holds."""
@@ -108,3 +111,7 @@ class SilverAsset:
         if self.keyed:
             return self.keyed.read(spark) if self.keyed.exists(spark) else None
         return spark.table(self.target) if spark.catalog.tableExists(self.target) else None
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        layout = {"table_format": self.table_format, "partition_by": self.partition_by, "path": self.target_path}
+        save_table(rows, self.target, mode, **layout)

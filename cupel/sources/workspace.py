@@ -54,19 +54,21 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession, label: str) -> Iterator[Workspace]:
+def scratch_space(spark: SparkSession, label: str, *, keep_after_failure: bool = False) -> Iterator[Workspace]:
     """A new workspace for a job's intermediate tables, removed when the block ends.
 
     Whatever is to be read after the block must first be written elsewhere, as by :func:`materialize`.
     """
-    scratch = Workspace.create(spark, label)
+    scratch, is_needed = Workspace.create(spark, label), keep_after_failure
     try:
         yield scratch
+        is_needed = False
     finally:
-        if spark.catalog.databaseExists(scratch.name):
-            spark.sql(f"DROP DATABASE {scratch.name} CASCADE")
-        folder, store = hadoop_path(spark, scratch.root)
-        store.delete(folder, True)
+        if not is_needed:
+            if spark.catalog.databaseExists(scratch.name):
+                spark.sql(f"DROP DATABASE {scratch.name} CASCADE")
+            folder, store = hadoop_path(spark, scratch.root)
+            store.delete(folder, True)
 
 
 @dataclass(frozen=True)

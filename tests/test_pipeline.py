@@ -24,6 +24,7 @@ from cupel import (
     run_pipeline,
 )
 from cupel.plans.chain import numbered
+from cupel.plans.erasure import erase
 from tests.support import frame, rows_of, write_files
 
 AUDITED = {"add_ingest_ts": True, "add_batch_id": True, "add_source_file": True}
@@ -223,6 +224,23 @@ def test_incremental_assets_load_only_new_files(spark, landing, workspace, confi
     assert rows_of(refined) == [("007", "9"), ("008", "1")]
 
 
+def test_an_erasure_that_dies_in_an_overwrite_is_completed_by_a_restart(spark, landing, workspace, config, monkeypatch):
+    write_files(Path(landing), {"b.csv": ["Customer ID,Amount ($)", "8,1"]})
+    stages = run_pipeline(spark, config)
+    rewrite = SilverAsset.rewrite
+
+    def die_half_way(asset, rows):
+        rewrite(asset, rows.limit(0))
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(SilverAsset, "rewrite", die_half_way)
+        erase(config, workspace, lambda: {"customer_id": frame(spark, [(7,), (7,), (None,)], "id int")})
+    report = erase(config, workspace, lambda: pytest.fail("the ids are settled already"))
+    assert set(rows_of(report.select("layer", "rows_before", "rows_after"))) == {("bronze", 4, 2), ("silver", 3, 1)}
+    assert [rows_of(stage.asset.output(spark)) for stage in stages] == [[(None, "3"), (8, "1")]] * 2 + [[(8, "1")]] * 2
+
+
 def test_variables_fill_locations_but_not_patterns(tmp_path):
     path = tmp_path / "pipeline.json"
     path.write_text(json.dumps({"assets": [{"source_path": "${lake}/raw", "pattern_remove": "${lake}$"}]}))
