@@ -25,7 +25,7 @@ from cupel.errors import ConfigError
 from cupel.llm.arrays import bounds_of, flat_lists, list_array
 from cupel.llm.bpe_trie import Merges
 from cupel.llm.text import WHITE_SPACE
-from cupel.llm.workers import apply_model, let_workers_import
+from cupel.llm.workers import apply_model, prepare_workers
 
 # Per worker, the ids of one to two times so many pieces are remembered, unless the pieces are long.
 _REMEMBERED_PIECES = 400_000
@@ -60,7 +60,7 @@ class BpeTokenizer:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``encoded`` with the text of its ``token_ids`` as ``decoded``. Unknown ids are skipped, and null is empty."""
-        let_workers_import(encoded.sparkSession)
+        prepare_workers(encoded.sparkSession)
         shared = encoded.sparkSession.sparkContext.broadcast(self)
 
         def decode(ids: pa.Array) -> pa.Array:

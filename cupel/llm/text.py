@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -89,16 +89,6 @@ def split_words(texts: pa.Array, folding: bytes = AT_SPACES) -> Words:
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into runs of rows with about ``max_bytes`` of ``text``. A text is never cut."""
     for batch in batches:
-        for start, end in _chunk_rows(batch["text"], max_bytes):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes).tolist()):
             yield batch.slice(start, end - start)
-
-
-def map_texts(function: Callable[[pa.Array], pa.Array], texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> pa.Array:
-    """``function``, which gives a value per text, applied to about ``max_bytes`` of ``texts`` at a time."""
-    results = [function(texts[start:end]) for start, end in _chunk_rows(texts, max_bytes)]
-    return pa.concat_arrays(results) if results else function(texts)
-
-
-def _chunk_rows(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    return pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes).tolist())

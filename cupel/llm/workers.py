@@ -1,7 +1,8 @@
-"""Running this package's functions in Spark's Python workers."""
+"""Running this package's functions in Spark's Python workers, within little memory."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -11,14 +12,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.text import CHUNK_BYTES, map_texts
+from cupel.llm.text import CHUNK_BYTES, text_chunks
 
 Batches = Iterator[pa.RecordBatch]
 Model = TypeVar("Model")
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+# Only the GNU C library has this function.
+_trim_heap = getattr(ctypes.pythonapi, "malloc_trim", lambda _: 0)
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Let the workers of a local session import the library from where it lies. A cluster has it installed."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session fit for whole documents, and let local workers import the library; a cluster has it installed.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap. So it is made smaller, for the rest of
+    the session, unless the session has chosen a size itself.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and root not in paths:
@@ -27,8 +38,13 @@ def let_workers_import(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``function`` applied to the Arrow batches of each partition of ``df``."""
-    let_workers_import(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    prepare_workers(df.sparkSession)
+    return df.mapInArrow(apply, schema)
 
 
 def apply_model(
@@ -42,11 +58,20 @@ def apply_model(
 
     Only the text goes to Python; the other columns of a row stay in the JVM.
     """
-    let_workers_import(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return map_texts(lambda chunk: function(shared.value, chunk), texts, chunk_bytes)
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
+        for chunk in text_chunks((pa.record_batch({"text": texts}) for texts in columns), chunk_bytes):
+            yield function(shared.value, chunk["text"])
+        _release_memory()
 
     # Spark would otherwise copy the call into a filter on its result, and so make it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()("text")
+
+
+def _release_memory() -> None:
+    """A worker serves many jobs in turn. Without this, each allocator would hold on to its peak in any of them."""
+    pa.default_memory_pool().release_unused()
+    _trim_heap(0)

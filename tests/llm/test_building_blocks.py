@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cupel.llm.parcels import pack, pack_one, unpack
-from cupel.llm.text import map_texts, split_words
+from cupel.llm.text import split_words, text_chunks
 from tests.llm.corpora import ODD_ROWS, shingles_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAbé😀\x00\x1c \t\n\x0b ", max_size=60), max_size=6)
@@ -39,8 +39,9 @@ def test_shingles_never_reach_into_the_next_text(texts, width):
 
 
 def test_chunks_keep_every_text_whole_and_in_order():
-    texts = pa.array([text for _, text in ODD_ROWS])
-    assert map_texts(lambda chunk: chunk, texts, max_bytes=50) == texts
+    batch = pa.record_batch({"text": [text for _, text in ODD_ROWS]})
+    chunks = list(text_chunks([batch[:0], batch], max_bytes=50))
+    assert len(chunks) > 3 and pa.concat_batches(chunks) == batch
 
 
 @settings(deadline=None)
