@@ -5,30 +5,26 @@
 
 Counts are discounted by Good-Turing, and each backoff weight makes its context's probabilities add up to 1. What the
 discounts free among single words is the probability of the unknown word. No word or n-gram is pruned.
-
-The recursion runs as one shuffle per order: each token goes to the shard of its n-gram, adds either the probability
-or the backoff weight to its document's sum, and in the second case goes on to the next lower order.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.arrays import hash_range, list_array, mix, row_numbers
+from cupel.llm.arrays import list_array, row_numbers
 from cupel.llm.corpus import Corpus
-from cupel.llm.katz_levels import Grams, Level, Shard, rounded_log10
-from cupel.llm.katz_training import PARCEL_CHUNK_BYTES, CommonWords, StoredLevel, Trainer, common_words, count_words
-from cupel.llm.parcels import PARCELS, SHARD_RECORDS, Route, shard_count, split_settled, table_of, unpack
+from cupel.llm.katz_scoring import log_probabilities, with_hot_ngrams
+from cupel.llm.katz_training import CommonWords, StoredLevel, Trainer, common_words, count_words
+from cupel.llm.parcels import SHARD_RECORDS, shard_count
 from cupel.llm.text import split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
 from cupel.operators.skew import lookup, shuffle_partitions
@@ -39,9 +35,8 @@ from cupel.sources.workspace import Workspace, materialize, scratch_space
 _SETTINGS = "order int, words long, tokens long, max_discounted int, shards long, buckets int, waves int"
 _SHARDS_PER_BUCKET = 8
 _MAX_BUCKETS = 100_000
-_TOKENS_PER_SHARD = 2 * SHARD_RECORDS
-# A document's running sum is a much smaller record than a token, so sums are gathered in fewer shards.
-_SHARDS_PER_SUM_SHARD = 6
+# What a shard takes of one wave of tokens to score, and how many of them may have the same n-gram.
+_TOKENS_PER_SHARD, _HOT_TOKENS = 2 * SHARD_RECORDS, SHARD_RECORDS // 2
 
 
 @dataclass(frozen=True)
@@ -75,7 +70,7 @@ class KatzModel:
             vocabulary = workspace.keep(count_words(texts), "vocabulary")
             words, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
             shards = shard_count(spark, tokens)
-            buckets = min(max(shuffle_partitions(spark), shards // _SHARDS_PER_BUCKET), _MAX_BUCKETS)
+            buckets = min(max(shuffle_partitions(spark), shards // _SHARDS_PER_BUCKET), shards, _MAX_BUCKETS)
             settings = (order, words, tokens, max_discounted, shards, buckets, waves)
             workspace.keep(literal_rows(spark, [settings], _SETTINGS), "settings")
         return cls._assemble(workspace, texts)
@@ -112,34 +107,13 @@ class KatzModel:
             # More text than the model was counted from takes more waves, so that a shard's tokens still fit a task.
             room = _TOKENS_PER_SHARD * self.levels[-1].level.value.shards
             waves = max(self.waves, math.ceil((statistics.agg(F.sum("n_tokens")).first()[0] or 0) / room))
-            wave = F.pmod(F.xxhash64("doc"), F.lit(waves))
-            scores = [scratch.keep(self._scores(texts.where(wave == number))) for number in range(waves)]
+            levels = with_hot_ngrams(texts, self.common, self.levels, _HOT_TOKENS * waves, scratch)
+            parts = (texts.where(F.pmod(F.xxhash64("doc"), F.lit(waves)) == wave) for wave in range(waves))
+            scores = [scratch.keep(log_probabilities(part, self.common, levels)) for part in parts]
             results = statistics.join(reduce(DataFrame.union, scores), "doc")
             perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
             return materialize(corpus.per_row(results).drop("doc").withColumn("perplexity", perplexity))
 
-    def _scores(self, texts: DataFrame) -> DataFrame:
-        common, top = self.common, self.levels[-1].level
-        sum_shards = math.ceil(top.value.shards / _SHARDS_PER_SUM_SHARD)
-
-        def start(batches: Batches) -> Batches:
-            for chunk in text_chunks(batches, PARCEL_CHUNK_BYTES):
-                words = split_words(chunk["text"])
-                docs = np.repeat(chunk["doc"].to_numpy().view(np.uint64), np.diff(words.bounds) + 1)
-                tokens, terms = _send(top.value, docs, common.value.ngrams(words, top.value.order))
-                yield from (tokens, _settled([terms], top.value.route, sum_shards))
-
-        def finish(parcels: pa.Table) -> pa.Table:
-            docs, sums = _per_document([unpack(parcels["parcel"], 2)])
-            return pa.table({"doc": docs.view(np.int64), "score": sums})
-
-        parcels = top.value.route.deliver(map_batches(texts, start, PARCELS))
-        for stored, lower in reversed(list(zip(self.levels, [None, *self.levels]))):
-            step = partial(_back_off, stored.level, lower and lower.level, sum_shards)
-            met = stored.shards().groupBy("shard").cogroup(parcels.groupBy("shard"))
-            parcels = top.value.route.deliver(met.applyInArrow(step, PARCELS))
-        return parcels.groupBy("shard").applyInArrow(finish, "doc long, score double")
-
     def _word_statistics(self, texts: DataFrame, scratch: Workspace) -> DataFrame:
         """Common words are looked up where they are read, and only the rare ones are joined with the vocabulary."""
         shared, log_total = self.common, math.log10(self.tokens + 0.5 * (self.words + 1))
@@ -171,47 +145,3 @@ class KatzModel:
         of_rare = rare.select("doc", F.lit(0), (count > 0).cast("long"), F.log10(count + 0.5) - log_total)
         both = of_common.drop("rare").union(of_rare)
         return both.groupBy("doc").agg(total("n_tokens"), total("n_known"), total("base_score"))
-
-
-Terms = tuple[np.ndarray, np.ndarray]
-
-
-def _back_off(
-    shared: Broadcast[Level], lower: Broadcast[Level] | None, sum_shards: int, stored: pa.Table, parcels: pa.Table
-) -> pa.Table:
-    """One step of the recursion, for the tokens that have come to one shard."""
-    level, (waiting, settled) = shared.value, split_settled(parcels)
-    terms, onward = [unpack(settled, 2)], []
-    if len(waiting):
-        docs, *grams = unpack(waiting, level.order + 1)
-        shard, placed = Shard(level, stored["ngrams"]), level.place(grams)
-        probabilities = shard.probabilities(placed.keys)
-        unseen = np.flatnonzero(probabilities == 0)
-        probabilities[unseen] = 1
-        logs = rounded_log10(probabilities)
-        logs[unseen] = shard.log_backoffs(stored["backoffs"], placed.contexts[unseen])
-        terms.append((docs, logs))
-        if lower:
-            tokens, known = _send(lower.value, docs[unseen], [codes[unseen] for codes in grams[1:]])
-            onward.append(tokens)
-            terms.append(known)
-    return table_of(*onward, _settled(terms, level.route, sum_shards))
-
-
-def _send(level: Level, docs: np.ndarray, grams: Grams) -> tuple[pa.RecordBatch, Terms]:
-    """The tokens that must go to a shard of ``level``, and the terms of those whose probability is broadcast."""
-    placed = level.place(grams)
-    probabilities = level.broadcast_probabilities(placed)
-    unknown, known = np.flatnonzero(probabilities == 0), np.flatnonzero(probabilities)
-    tokens = level.route.send(placed.shards[unknown], [values[unknown] for values in (docs, *grams)])
-    return tokens, (docs[known], rounded_log10(probabilities[known]))
-
-
-def _per_document(terms: list[Terms]) -> Terms:
-    groups, docs = pd.factorize(np.concatenate([docs for docs, _ in terms]))
-    return docs, np.bincount(groups, np.concatenate([logs.view(float) for _, logs in terms]))
-
-
-def _settled(terms: list[Terms], route: Route, shards: int) -> pa.RecordBatch:
-    docs, sums = _per_document(terms)
-    return route.send(hash_range(mix(docs), shards), [docs, sums], settled=True)

@@ -98,11 +98,11 @@ class Level:
         """What the discounts leave of ``counts``."""
         return counts * self.discounts[np.minimum(counts, len(self.discounts) - 1)]
 
-    def broadcast_probabilities(self, placed: Placed) -> np.ndarray:
+    def broadcast_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """The probability of each frequent n-gram, and 0 for those that only their shard can tell."""
-        probabilities, in_hot = np.zeros(len(placed.keys)), np.flatnonzero(placed.hot >= 0)
-        positions = self.frequent.positions(placed.keys[in_hot])
-        probabilities[in_hot[positions >= 0]] = self.frequent_probabilities[positions[positions >= 0]]
+        probabilities, positions = np.zeros(len(keys)), self.frequent.positions(keys)
+        found = np.flatnonzero(positions >= 0)
+        probabilities[found] = self.frequent_probabilities[positions[found]]
         return probabilities
 
 

@@ -255,7 +255,7 @@ def _questions(shard: Shard, number: int, lower: Level) -> pa.RecordBatch:
     """What shard ``number`` must ask the shards of ``lower``. An asker is that number and a context's in the shard."""
     askers, endings = shard.context_of + (number << 32), shard.grams[1:]
     placed = lower.place(endings)
-    unknown = np.flatnonzero(lower.broadcast_probabilities(placed) == 0)
+    unknown = np.flatnonzero(lower.broadcast_probabilities(placed.keys) == 0)
     return lower.route.send(placed.shards[unknown], [values[unknown] for values in (askers, *endings)])
 
 
@@ -274,7 +274,7 @@ def _weighed(level: Level, lower: Level | None, stored: pa.Table, answers: pa.Ta
     askers, probabilities = unpack(answers["parcel"], 2)
     covered = np.bincount((askers & 0xFFFFFFFF).view(np.int64), probabilities.view(float), len(shard.contexts))
     if lower:
-        known = lower.broadcast_probabilities(lower.place(shard.grams[1:]))
+        known = lower.broadcast_probabilities(lower.place(shard.grams[1:]).keys)
         covered = covered + np.bincount(shard.context_of, known)
     hot = np.flatnonzero(shard.hot >= 0)
     total, freed = shard.sums

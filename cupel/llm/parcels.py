@@ -24,6 +24,8 @@ from cupel.operators.skew import shuffle_partitions
 PARCELS = "shard long, settled boolean, parcel binary"
 # The records of a shard are worked on together, in one task's memory.
 SHARD_RECORDS = 1 << 19
+# Fewer records than this are not worth a task of their own.
+MIN_SHARD_RECORDS = 1 << 14
 # Split any further, a shard's worth of records would make parcels too small to pay.
 MAX_FAN_OUT = 2_048
 
@@ -34,7 +36,7 @@ _MANY_RECORDS = 512
 
 def shard_count(spark: SparkSession, records: int) -> int:
     """Enough shards for so many ``records`` to fit in memory, and for all tasks to have work."""
-    return max(shuffle_partitions(spark), math.ceil(records / SHARD_RECORDS))
+    return max(min(shuffle_partitions(spark), 1 + records // MIN_SHARD_RECORDS), math.ceil(records / SHARD_RECORDS))
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cupel.llm import parcels
 from tests.llm.corpora import ODD_ROWS
 
 
+@pytest.fixture(autouse=True)
+def several_shards(monkeypatch):
+    """Spreads even the smallest corpus over several shards."""
+    monkeypatch.setattr(parcels, "MIN_SHARD_RECORDS", 10)
+
+
 @pytest.fixture(scope="session")
 def corpus(data_root) -> str:
     return str(data_root / "sf0.01")

@@ -1,13 +1,18 @@
 """Hashed words, shingles and parcels, against plain Python."""
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm.parcels import pack, pack_one, unpack
+from cupel.llm import parcels
+from cupel.llm.parcels import PARCELS, Route, pack, pack_one, unpack
 from cupel.llm.text import split_words, text_chunks
+from cupel.llm.workers import map_batches
 from tests.llm.corpora import ODD_ROWS, shingles_of, words_of
+from tests.support import rows_of
 
 TEXTS = st.lists(st.none() | st.text("aAbé😀\x00\x1c \t\n\x0b ", max_size=60), max_size=6)
 
@@ -50,7 +55,23 @@ def test_parcels_give_back_their_records(count, choices, mostly_small):
     random = np.random.default_rng(count)
     values = np.array([*choices, 255, 65_535, 2**24 - 1, 2**64 - 1, *range(900 * mostly_small)], np.uint64)
     shards, columns = random.integers(0, 3, count) * 40_000, list(random.choice(values, (3, count)))
-    parcels = pack(shards, columns)
-    assert parcels["shard"].to_pylist() == sorted(set(shards))
-    assert np.array_equal(unpack(parcels["parcel"], 3), np.array(columns)[:, np.argsort(shards, kind="stable")])
+    packed = pack(shards, columns)
+    assert packed["shard"].to_pylist() == sorted(set(shards))
+    assert np.array_equal(unpack(packed["parcel"], 3), np.array(columns)[:, np.argsort(shards, kind="stable")])
     assert np.array_equal(unpack(pa.array([pack_one(columns)]), 3), columns)
+
+
+def test_a_route_of_several_hops_delivers_every_record_in_few_parcels(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
+    route = Route.to(50)
+
+    def send(batches):
+        for numbers in (batch["id"].to_numpy() for batch in batches):
+            yield from (route.send(numbers % 50, [numbers, -numbers]), route.send(numbers % 7, [numbers], settled=True))
+
+    arrived = defaultdict(list)
+    for shard, settled, parcel in rows_of(route.deliver(map_batches(spark.range(0, 2_000, 1, 16), send, PARCELS))):
+        arrived[shard, settled].append(parcel)
+    assert len(route.strides) == 3 and len(arrived) == 57 and max(map(len, arrived.values())) <= 4
+    for (shard, settled), own in arrived.items():
+        assert sorted(unpack(pa.array(own), 2 - settled)[0]) == list(range(shard, 2_000, 7 if settled else 50))

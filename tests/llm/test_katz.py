@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from cupel.llm import katz_training, parcels
+from cupel.llm import katz, katz_scoring, katz_training, parcels
 from cupel.llm.katz import KatzModel
 from cupel.llm.queries import document_likelihoods, read_table
 from tests.llm.corpora import ODD_ROWS, documents, random_words, words_of
@@ -85,6 +85,18 @@ def test_scores_equal_the_textbook_recursion(spark, workspace, monkeypatch, orde
     assert_scored_like(textbook, model.score(documents(spark, scored)), scored)
 
 
+def test_ngrams_that_are_hot_only_in_the_scored_texts_are_broadcast_too(spark, workspace, monkeypatch):
+    monkeypatch.setattr(katz, "_HOT_TOKENS", 40)
+    monkeypatch.setattr(katz_scoring, "_DRAW", 2)
+    training = made_up_rows(100, 300)
+    rows = training + [(100 + number, f"w{number} unseen w1 w7 w2") for number in range(200)]
+    model, docs = KatzModel.fit(documents(spark, training), workspace, waves=1), documents(spark, rows)
+    texts = docs.selectExpr("doc_id AS doc", "text")
+    for before, after in zip(model.levels, katz.with_hot_ngrams(texts, model.common, model.levels, 40, workspace)):
+        assert len(after.level.value.frequent) > len(before.level.value.frequent)
+    assert_scored_like(TextbookModel([text for _, text in training], 3), model.score(docs), rows)
+
+
 def test_the_textbook_model_is_normalised_in_every_context():
     textbook = TextbookModel([text for _, text in made_up_rows(150, 400)] + ["always the same"] * 9, 3)
     words = [*textbook.following[()], "unknown"]
