@@ -20,7 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.arrays import bounds_of, distinct, flat_lists, list_array, mix, ranges, row_numbers, run_bounds
+from cupel.llm.arrays import (
+    bounds_of,
+    distinct,
+    flat_lists,
+    hash_rows,
+    list_array,
+    mix,
+    ranges,
+    row_numbers,
+    run_bounds,
+)
 from cupel.llm.simhash import MAX_WINDOW, HammingIndex, Votes
 from cupel.llm.text import AT_PUNCTUATION, Words, split_words, text_chunks
 from cupel.llm.workers import Batches, apply_model, map_batches
@@ -105,6 +115,7 @@ class ItemIndex:
         (words, bounds), (shingles, shingle_bounds) = flat_lists(items["words"]), flat_lists(items["shingles"])
         self._lengths, owners = np.diff(bounds), row_numbers(shingle_bounds)
         self._shingles = pd.Index(_owned(shingles.view(np.uint64), owners))
+        self._any_shingle = pd.Index(distinct(shingles.view(np.uint64)))
         weights = flat_lists(items["weights"])[0]
         self._shares = weights / np.bincount(owners, weights)[owners]
 
@@ -119,12 +130,20 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best window of every item that it holds."""
-        words = split_words(texts, AT_PUNCTUATION)
-        rows, items, starts = np.unique(np.hstack([np.zeros((3, 0), int), *self._candidates(words)]), axis=1)
+        words, width = split_words(texts, AT_PUNCTUATION), self._matching.shingle_words
+        count = max(len(words.hashes) - width + 1, 0)
+        shingles = hash_rows((words.hashes[offset:][:count] for offset in range(width)), count)
+        rows, items, starts = np.hstack([np.zeros((3, 0), int), *self._candidates(words)])
+        ends = np.maximum(np.minimum(starts + self._lengths[items], words.bounds[rows + 1]) - width + 1, starts)
+        # Most candidates only share common words with their item. Without one shingle of any item they score 0.
+        known = np.flatnonzero(self._any_shingle.get_indexer(shingles) >= 0)
+        hopeful = np.searchsorted(known, starts) < np.searchsorted(known, ends)
+        rows, items, starts, ends = np.unique(np.array([rows, items, starts, ends])[:, hopeful], axis=1)
+
         similarities = np.zeros(len(rows))
-        batches = run_bounds(bounds_of(self._lengths[items])[:-1] // _SHINGLES_AT_ONCE)
+        batches = run_bounds(bounds_of(ends - starts)[:-1] // _SHINGLES_AT_ONCE)
         for some in map(slice, batches[:-1], batches[1:]):
-            similarities[some] = self._similarities(words, rows[some], items[some], starts[some])
+            similarities[some] = self._verified(shingles, items[some], starts[some], ends[some])
 
         order = np.lexsort((-similarities, items, rows))
         best = order[run_bounds((rows * len(self._ids) + items)[order])[:-1]]
@@ -158,16 +177,13 @@ class ItemIndex:
                 look_up(size, votes.fingerprints(length)[::length].copy(), starts, length)
         return candidates
 
-    def _similarities(self, words: Words, rows: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        sizes = np.minimum(self._lengths[items], words.bounds[rows + 1] - starts)
-        taken = ranges(starts, sizes)
-        windows = Words(words.hashes[taken], words.lengths[taken], words.heads[taken], bounds_of(sizes))
-        shingles, bounds = windows.shingles(self._matching.shingle_words)
-        window_of = row_numbers(bounds)
-        positions = self._shingles.get_indexer(_owned(shingles, items[window_of]))
+    def _verified(self, shingles: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The share of each item's weight that its run of ``shingles`` holds."""
+        window_of = row_numbers(bounds_of(ends - starts))
+        positions = self._shingles.get_indexer(_owned(shingles[ranges(starts, ends - starts)], items[window_of]))
         shared = distinct((window_of * len(self._shingles) + positions)[positions >= 0])
         window_of, positions = np.divmod(shared, len(self._shingles))
-        return np.bincount(window_of, self._shares[positions], len(rows)).round(12)
+        return np.bincount(window_of, self._shares[positions], len(items)).round(12)
 
 
 def _owned(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
