@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.decontamination import decontaminate
+from cupel.llm.decontamination import decontaminate, with_own_lines
 from cupel.llm.jaccard import JaccardJoin
 from cupel.llm.lines import deduplicate_lines
 from cupel.llm.queries import learn_toxicity, read_table, word_tokenizer
@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or a line of one that earlier stages have cut apart."""
+    return decontaminate(docs, with_own_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,6 +107,18 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     return find_contamination(wrapped, benchmark, matching).where(F.size("matches") == 0).select("row.*")
 
 
+def with_own_lines(benchmark: DataFrame) -> DataFrame:
+    """``benchmark``, and as further items the lines that only one item has; lines of a shared template are left out.
+
+    Use this on documents that have lost their repeated lines, since that leaves only part of a much copied item.
+    """
+    items = benchmark.select("item_id", "text")
+    lines = items.withColumn("item", F.xxhash64("text")).withColumn("text", F.explode(F.split("text", "\n")))
+    is_own = (F.min("item") == F.max("item")).alias("is_own")
+    own = lines.groupBy("text").agg(F.min("item_id").alias("item_id"), is_own).where("is_own")
+    return items.unionByName(own.drop("is_own"))
+
+
 class ItemIndex:
     """The fingerprints and the weighted shingles of some ``items``."""
 

@@ -8,7 +8,7 @@ import string
 import numpy as np
 import pytest
 
-from cupel.llm.decontamination import decontaminate, find_contamination
+from cupel.llm.decontamination import decontaminate, find_contamination, with_own_lines
 from cupel.llm.queries import benchmark_contamination, read_table
 from cupel.llm.simhash import HammingIndex, Votes
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, random_words, shingles_of, words_of
@@ -84,6 +84,15 @@ def test_an_item_split_over_two_documents_is_in_neither(spark):
     assert matches_of(find_contamination(docs, frame(spark, [(0, " ".join(item))], ITEMS))) == {}
 
 
+def test_one_line_of_an_item_can_count_unless_it_is_a_template(spark):
+    template, *lines = (" ".join(random_words(random.Random(seed), 15)) for seed in range(5))
+    items = [(1, "\n".join([template, *lines[:2]])), (2, "\n".join([template, *lines[2:]]))]
+    benchmark = frame(spark, items * 2, ITEMS)
+    docs = documents(spark, [(1, f"before {template} after"), (2, f"before {lines[3]} after")])
+    assert matches_of(find_contamination(docs, benchmark)) == {}
+    assert matches_of(find_contamination(docs, with_own_lines(benchmark))) == {2: [(2, 1.0, 1)]}
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = documents(spark, ODD_ROWS).withColumnRenamed("key", "matches")
     benchmark = frame(spark, [(None, "This row comes three times over; word for word.")], ITEMS)
@@ -94,8 +103,8 @@ def test_clean_rows_stay_unchanged(spark):
 
 def test_the_report_agrees_with_a_search_of_all_shingles(spark, corpus):
     def shingles(table):
-        rows = read_table(spark, corpus, table).collect()
-        return {row[0]: shingles_of(words_of(re.sub(f"[{re.escape(string.punctuation)}]", " ", row.text))) for row in rows}
+        rows, punctuation = read_table(spark, corpus, table).collect(), f"[{re.escape(string.punctuation)}]"
+        return {row[0]: shingles_of(words_of(re.sub(punctuation, " ", row.text))) for row in rows}
 
     items = shingles("benchmark").values()
     wanted = {key for key, own in shingles("documents").items() if any(len(own & i) >= 0.75 * len(i) for i in items)}
