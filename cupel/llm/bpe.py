@@ -32,8 +32,12 @@ _REMEMBERED_PIECES = 400_000
 _MAX_REMEMBERED_BYTES = 64
 # The one word pattern, beside that of byte-level splitting itself, for which the cuts of ``_pieces`` are known to hold.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_STARTS_PIECE = np.isin(np.arange(256), list(f"{WHITE_SPACE}.,;:!?".encode()))
-_IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
+# What a byte allows: a cut before white space, or before a sentence mark.
+_AT_SPACE, _AT_MARK = 1, 2
+_CUT_BEFORE = bytes(_AT_SPACE * (sign in WHITE_SPACE) + _AT_MARK * (sign in ".,;:!?") for sign in map(chr, range(256)))
+_CUT_AFTER = bytes(_AT_SPACE * (value > ord(" ")) + _AT_MARK * bytes([value]).isalnum() for value in range(256))
+# In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+_CUT_TWO_AFTER = bytes(0 if value in (0x80, 0x81, 0x9A, 0xC2) else _AT_SPACE | _AT_MARK for value in range(256))
 
 
 class BpeTokenizer:
@@ -160,18 +164,16 @@ def _round_trip(tokenizer: BpeTokenizer, texts: pa.Array) -> pa.Array:
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """``texts`` cut wherever white space or a sentence mark follows a letter or digit of Latin-1, and their bounds.
+    """``texts`` cut where white space begins and where a sentence mark follows a letter or digit, and their bounds.
 
     A word always ends there, and normalisation joins nothing across, so the pieces can be encoded one by one.
     """
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    text_bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-    ends_word = _IS_ALPHANUMERIC[data]
-    # In UTF-8 the letters of Latin-1 start with this byte, as do only the signs for times and divided by.
-    ends_word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & _STARTS_PIECE[data[1:]]
+    data, text_bounds = b"".join(encoded), bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+    allowed = np.frombuffer(data.translate(_CUT_BEFORE), np.uint8).copy()
+    for distance, table in enumerate([_CUT_AFTER, _CUT_TWO_AFTER], start=1):
+        allowed[distance:] &= np.frombuffer(data.translate(table), np.uint8)[:-distance]
+    is_cut = np.append(allowed > 0, True)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -201,6 +203,7 @@ def _require_supported(definition: dict) -> None:
     *splits, byte_level = steps("pre_tokenizer", "pretokenizers") or [{}]
     word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    special_pieces, _ = _pieces(pa.array([token["content"] for token in specials], pa.string()))
     is_supported = {
         "model": model.get("type", "BPE") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
@@ -211,7 +214,7 @@ def _require_supported(definition: dict) -> None:
         and not byte_level["add_prefix_space"]
         and splits == ([] if byte_level.get("use_regex", True) else [word_split]),
         "decoder": [step["type"] for step in steps("decoder", "decoders")] in ([], ["ByteLevel"]),
-        "added_tokens": len(_pieces(pa.array([token["content"] for token in specials], pa.string()))[0]) == len(specials)
+        "added_tokens": len(special_pieces) == len(specials)
         and not any(token[flag] for token in specials for flag in ("single_word", "lstrip", "rstrip"))
         and not (definition.get("normalizer") and any(token["normalized"] for token in specials)),
     }

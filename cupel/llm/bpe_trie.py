@@ -8,14 +8,12 @@ keeps these states on a stack, and so works out a prefix once for all the words
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from cupel.errors import ConfigError
 
 # Stands for the end of a word in the spelling of tokens. No byte is written as a space in a byte-level vocabulary.
 _END = " "
-# The key under which a node of the trie holds the word that ends there.
-_WORD = ""
 
 
 class Merges:
@@ -52,39 +50,29 @@ class Merges:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each of ``words``, which are not empty and are spelt in the vocabulary's symbols."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in word[:-1]:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node.setdefault(word[-1] + self._end, {})[_WORD] = word
-
         encodings, last_tokens = {}, [-1]
-        pending = [(symbol, 1, child) for symbol, child in root.items()]
-        while pending:
-            prefix, depth, node = pending.pop()
-            del last_tokens[depth:]
-            last_tokens.append(self._last_token(prefix, last_tokens))
-            for symbol, child in node.items():
-                if symbol == _WORD:
-                    encodings[child] = self._unwound(last_tokens)
-                else:
-                    pending.append((prefix + symbol, depth + 1, child))
+        for fork, word in _trie_branches(words):
+            del last_tokens[fork + 1 :]
+            for depth in range(fork + 1, len(word)):
+                last_tokens.append(self._last_token(word, depth, last_tokens))
+            final = self._last_token(word + self._end, len(word) + 1, last_tokens)
+            encodings[word] = self._unwound(last_tokens, final)
         return encodings
 
-    def _last_token(self, prefix: str, last_tokens: list[int]) -> int:
-        """The last token of ``prefix``, given that of each shorter prefix."""
-        longest = len(last_tokens) - 1
-        while longest and prefix[longest - 1 :] in self._endings:
-            longest -= 1
-        for start in range(longest, len(last_tokens) - 1):
-            token = self._ids.get(prefix[start:])
+    def _last_token(self, word: str, end: int, last_tokens: list[int]) -> int:
+        """The last token of ``word`` up to ``end``, given that of each shorter prefix."""
+        ids, endings = self._ids, self._endings
+        start = last = len(last_tokens) - 1
+        while start and word[start - 1 : end] in endings:
+            start -= 1
+        while start < last:
+            token = ids.get(word[start:end])
             if token is not None and (start == 0 or self._may_follow(last_tokens[start], token)):
                 return token
-        symbol = prefix[len(last_tokens) - 1 :]
-        if symbol not in self._ids:
-            raise ConfigError(f"the vocabulary lacks the symbol {symbol!r}")
-        return self._ids[symbol]
+            start += 1
+        if word[last:end] not in ids:
+            raise ConfigError(f"the vocabulary lacks the symbol {word[last:end]!r}")
+        return ids[word[last:end]]
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of two tokens gives just these two.
@@ -102,9 +90,24 @@ class Merges:
                 return True
         return False
 
-    def _unwound(self, last_tokens: list[int]) -> list[int]:
-        tokens, end = [], len(last_tokens) - 1
-        while end:
+    def _unwound(self, last_tokens: list[int], final: int) -> list[int]:
+        """The encoding that ends in ``final``, of a word one symbol longer than the prefixes in ``last_tokens``."""
+        tokens, end = [final], len(last_tokens)
+        while end := end - self._lengths[tokens[-1]]:
             tokens.append(last_tokens[end])
-            end -= self._lengths[tokens[-1]]
         return tokens[::-1]
+
+
+def _trie_branches(words: Iterable[str]) -> Iterator[tuple[int, str]]:
+    """The trie of ``words`` in depth-first order: each word, and the depth at which its branch forks off the path.
+
+    Inserted in sorted order, a word always forks off the path of the one before it. Its last symbol is an edge of its
+    own, since it is marked as an end. A branch is stored as its word, so the trie takes no more room than the words.
+    """
+    path = ""
+    for word in sorted(words):
+        fork, limit = 0, min(len(path), len(word)) - 1
+        while fork < limit and word[fork] == path[fork]:
+            fork += 1
+        yield fork, word
+        path = word

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import random
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -24,6 +25,7 @@ from tests.support import frame, in_order, rows_of
 FILES = [TOKENIZER_FILE, "byte_bpe_50k.json"]
 # Made up for the test: fragments at whose seams normalising and splitting could go wrong.
 FRAGMENTS = [*"aesSt1.,!'<|> \n\t\x0b\x1c\x00×éÉßΣİḰ̸ \u0085　😀", "'ll", "the", "ing", "</w>"]
+FRAGMENTS += ["\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "ж", "語"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "ᄀ", "ᅡ"]
 TEXTS = st.lists(st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=8)
 
@@ -69,6 +71,12 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(own, skip_special_tokens=False) for own in wanted]
 
 
+def test_one_very_long_word_takes_linear_time():
+    codec, library = both(TOKENIZER_FILE)
+    word = "".join(random.Random(0).choices("aeinrst", k=500_000))
+    assert codec.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
+
+
 def test_forgetting_pieces_changes_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 5)
     codec, library = both(TOKENIZER_FILE)
