@@ -25,7 +25,6 @@ from cupel.llm.arrays import distinct, row_numbers
 from cupel.llm.corpus import uniform_draw
 from cupel.llm.text import AT_PUNCTUATION, BYTE_MASKS, folded_bytes, text_chunks
 from cupel.llm.workers import Batches, apply_model, map_batches
-from cupel.operators.rows import first_per_key
 from cupel.sources.workspace import scratch_space
 
 UNDETERMINED = "und"
@@ -139,14 +138,11 @@ def fit_language_classifier(
     languages = sorted(sizes)
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     shares = F.lit([max_examples_per_language / sizes[language] for language in languages])
-    draw = uniform_draw("text")
-    drawn = usable.select("text", label.alias("label")).where(draw < F.get(shares, "label")).distinct()
+    drawn = usable.select("text", label.alias("label")).where(uniform_draw("text") < F.get(shares, "label")).distinct()
     with scratch_space(examples.sparkSession, "language") as scratch:
         sample = scratch.keep(drawn)
-        # Very long texts make poor landmarks, so they come last, the shortest of them first.
-        preference = [F.greatest(F.octet_length("text"), F.lit(_MAX_LANDMARK_BYTES)), draw]
-        chosen = first_per_key(sample, ["label"], preference, max(1, landmarks // len(languages)))
-        kernel, scale, gram = _landmark_kernel(chosen.toArrow().sort_by("text")["text"].combine_chunks(), max_length)
+        chosen = _landmarks(sample, max(1, landmarks // len(languages)))
+        kernel, scale, gram = _landmark_kernel(chosen, max_length)
         moments = _moments(sample, kernel, scale, len(languages))
 
     products, targets = np.hsplit(moments, [len(gram)])
@@ -156,6 +152,14 @@ def fit_language_classifier(
     return LanguageClassifier(languages, PresenceProduct(max_length, kernel.slots, weights))
 
 
+def _landmarks(sample: DataFrame, per_language: int) -> pa.Array:
+    """Texts of the bounded ``sample``, drawn by hash. Very long ones make poor landmarks, so they come last."""
+    size, key = F.greatest(F.octet_length("text"), F.lit(_MAX_LANDMARK_BYTES)), F.xxhash64("label", "text")
+    listed = sample.select("label", size.alias("size"), key.alias("key")).toArrow().to_pandas()
+    keys = listed.sort_values(["size", "key"]).groupby("label").head(per_language)["key"].tolist()
+    return sample.where(key.isin(keys)).toArrow().sort_by("text")["text"].combine_chunks()
+
+
 def _landmark_kernel(landmarks: pa.Array, max_length: int) -> tuple[PresenceProduct, np.ndarray, np.ndarray]:
     """A product and a scale that together give kernel values against ``landmarks``, and their own kernel matrix."""
     slots, bounds = ngram_presence(landmarks, max_length)
