@@ -34,7 +34,8 @@ MAX_LANGUAGES = 1_000
 _SLOT_BITS = 22
 # An odd number for multiplicative hashing: 2^64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 1 << 16
+# Texts are scored in chunks that fit the processor's cache, and a very long one is read a part at a time.
+_CHUNK_BYTES, _BYTES_AT_ONCE = 1 << 16, 1 << 20
 _MAX_LANDMARK_BYTES = 8_192
 
 
@@ -44,16 +45,17 @@ def ngram_presence(texts: pa.Array, max_length: int) -> tuple[np.ndarray, np.nda
     A-Z count as lower case and ASCII punctuation as spaces, and each text starts with a space.
     """
     data, bounds = folded_bytes(texts, AT_PUNCTUATION)
-    rows = row_numbers(bounds)
-    room = bounds[rows + 1] - np.arange(len(rows))
-    following = np.ndarray(len(rows), "<u8", data, strides=1).copy()
     key_type = np.uint32 if len(texts) < 1 << (32 - _SLOT_BITS) else np.uint64
-    row_keys = rows.astype(key_type) << _SLOT_BITS
-    keys = []
-    for length in range(1, max_length + 1):
-        slots = ((following & BYTE_MASKS[length]) * _MULTIPLIER) >> (64 - _SLOT_BITS)
-        keys.append((row_keys | slots.astype(key_type))[room >= length])
-    present = distinct(np.concatenate(keys))
+    present = np.zeros(0, key_type)
+    for start in range(0, bounds[-1], _BYTES_AT_ONCE):
+        rows = row_numbers(bounds.clip(start, start + _BYTES_AT_ONCE))
+        room = bounds[rows + 1] - np.arange(start, start + len(rows))
+        following = np.ndarray(len(rows), "<u8", data, start, strides=1).copy()
+        keys, row_keys = [present], rows.astype(key_type) << _SLOT_BITS
+        for length in range(1, max_length + 1):
+            slots = ((following & BYTE_MASKS[length]) * _MULTIPLIER) >> (64 - _SLOT_BITS)
+            keys.append((row_keys | slots.astype(key_type))[room >= length])
+        present = distinct(np.concatenate(keys))
     row_starts = np.arange(len(texts) + 1, dtype=key_type) << _SLOT_BITS
     return (present & ((1 << _SLOT_BITS) - 1)).astype(np.int32), np.searchsorted(present, row_starts)
 

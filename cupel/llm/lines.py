@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.llm.text import WHITE_SPACE
-from cupel.operators.skew import attach, broadcast_if_small, fits_broadcast, lookup, shuffle_partitions
+from cupel.operators.skew import broadcast_if_small, enrich, shuffle_partitions
 from cupel.session import session_settings
 from cupel.sources.buckets import TRUST_BUCKET_ORDER, open_bucketed, save_bucketed, union_bucketed
 from cupel.sources.folders import finished_writes
@@ -50,12 +50,14 @@ class LineIndex:
 
     The files in ``workspace`` are the whole state, so a later session opens the index by naming the same workspace
     and limits. A run counts once its write has finished, and a compacted run overrules those it was made from.
+    The first batch fixes the number of ``buckets``, by default at one per shuffle partition.
     """
 
     workspace: Workspace
     min_length: int = 20
     min_docs: int = 3
     fan_in: int = 3
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_docs < 2 or self.fan_in < 2:
@@ -86,7 +88,8 @@ class LineIndex:
         is_ascii = F.length("key") == F.octet_length("key")
         folded = F.when(is_ascii, F.lower("key")).otherwise(F.translate("key", _UPPER, _LOWER))
         return (
-            docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(_lines()).alias("position", "line"))
+            docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+            .select("doc_id", "version", F.posexplode(_lines()).alias("position", "line"))
             .withColumn("key", key)
             .where(F.length("key") >= self.min_length)
             .withColumn("key", folded)
@@ -108,7 +111,7 @@ class LineIndex:
     def add_lines(self, lines: DataFrame, batch: int) -> None:
         """As :meth:`add`, for rows that :meth:`lines_of` gave."""
         spark, runs = self.workspace.spark, self.runs()
-        buckets = runs[0].buckets if runs else shuffle_partitions(spark)
+        buckets = runs[0].buckets if runs else self.buckets or shuffle_partitions(spark)
         with session_settings(spark, TRUST_BUCKET_ORDER | RELEASE_SHUFFLES):
             if not runs or batch > runs[-1].last:
                 runs.append(self._write(self.unsettled(lines), Run(batch, batch, 0, buckets)))
@@ -122,14 +125,18 @@ class LineIndex:
             raise ConfigError(f"no batch has been added to the line index in {self.workspace.root}")
         with scratch_space(docs.sparkSession, "lines") as scratch:
             repeated = scratch.keep(self._merged(runs).where(F.col("docs") >= self.min_docs))
-            small = fits_broadcast(repeated)
-            judged = attach(lines, F.broadcast(repeated), _HASH) if small else lookup(lines, repeated, _HASH)
+            judged = enrich(lines, repeated, _HASH)
             lost = judged.where(F.col("docs").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
             drops = materialize(lost.groupBy("doc_id", "version").agg(F.collect_set("position").alias("positions")))
 
         same_row = docs["doc_id"].eqNullSafe(drops["doc_id"]) & (F.xxhash64(docs["text"]) == drops["version"])
         positions = drops["positions"]
-        kept = F.filter(_lines(), lambda _, position: ~F.array_contains(positions, position))
+
+        def remaining(lines: Column) -> Column:
+            return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda at: lines[at])
+
+        # As the argument of a function, the text is split once and not once per line.
+        kept = F.transform(F.array(_lines()), remaining)[0]
         results = {
             "text": F.when(positions.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
             "n_lines": F.size(_lines()).cast("long"),

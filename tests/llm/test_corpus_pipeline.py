@@ -37,7 +37,8 @@ def outputs(spark, corpus):
 
 
 def test_each_stage_drops_its_own_case_and_no_other(outputs):
-    planted = [{row.doc_id for row in docs.where("doc_id BETWEEN 10000 AND 10009").collect()} for docs in outputs.values()]
+    is_planted = F.col("doc_id").between(CLEAN, max(FOOTED))
+    planted = [{row.doc_id for row in docs.where(is_planted).collect()} for docs in outputs.values()]
     dropped = [before - after for before, after in zip(planted, planted[1:])]
     assert dropped == [{TOXIC}, set(), {NEAR_COPY, SAME_SHORT_COPY}, {LEAKED}, set()]
 

@@ -49,7 +49,8 @@ def tangled_rows():
 @given(SETS, st.integers(1, 6))
 def test_merge_skip_counts_like_a_counter(sets, least):
     counts = Counter(value for own in sets for value in own)
-    assert list(merge_skip([[], *map(sorted, sets)], least)) == sorted(item for item in counts.items() if item[1] >= least)
+    wanted = sorted((value, count) for value, count in counts.items() if count >= least)
+    assert list(merge_skip([[], *map(sorted, sets)], least)) == wanted
 
 
 @settings(deadline=None)
@@ -62,7 +63,7 @@ def test_a_search_finds_exactly_the_similar_sets(sets, threshold, scale):
     assert found == [n for n, own in enumerate(sets) if among[n] and len(own & query) >= threshold * len(own | query)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "segment_tokens"), [(5, 0.75, 100_000), (5, 0.75, 900), (2, 0.5, 2_000)])
+@pytest.mark.parametrize(("width", "threshold", "segment_tokens"), [(5, 0.75, 10**5), (5, 0.75, 900), (2, 0.5, 2_000)])
 def test_groups_equal_those_of_all_pairs(spark, as_at_scale, monkeypatch, width, threshold, segment_tokens):
     monkeypatch.setattr(shingle_sets, "_DRAW", 16)
     monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
@@ -77,7 +78,8 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     docs = documents(spark, rows)
     assert rows_of(JaccardJoin().groups(docs)) == all_pairs(rows)
     surplus = {(None, "a row without an id"), *(row for row in rows if row[0] in (2, 4, 6))}
-    assert rows_of(JaccardJoin().deduplicate(docs)) == in_order({row for row in rows_of(docs) if row[:2] not in surplus})
+    kept = {row for row in rows_of(docs) if row[:2] not in surplus}
+    assert rows_of(JaccardJoin().deduplicate(docs)) == in_order(kept)
 
 
 def test_an_empty_table(spark):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cupel.llm import language
 from cupel.llm.language import fit_language_classifier, ngram_presence
 from cupel.llm.queries import document_languages, read_table
 from tests.llm.corpora import ODD_ROWS, documents
@@ -29,18 +30,20 @@ def ngrams(text, max_length=4):
 
 
 def kernel(texts, others):
-    return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in map(ngrams, others)] for a in map(ngrams, texts)])
+    rows, columns = ([ngrams(text) for text in side] for side in (texts, others))
+    return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in columns] for a in rows])
 
 
 @pytest.mark.parametrize("copies", [1, 400])
-def test_presence_vectors_hold_each_distinct_ngram_once(copies):
+def test_presence_vectors_hold_each_distinct_ngram_once(monkeypatch, copies):
+    monkeypatch.setattr(language, "_BYTES_AT_ONCE", 50 * copies)
     texts = ["", "aaaa aaaa", *(text for text, _ in EXAMPLES)] * copies
     assert np.diff(ngram_presence(pa.array(texts), 4)[1]).tolist() == [len(ngrams(text)) for text in texts]
 
 
 def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     texts, new = [text for text, _ in EXAMPLES], ["they think it is nice", "die anderen gehen heute", "хорошая дума"]
-    targets = np.array([[lang == language for language in ("de", "en", "ru")] for _, lang in EXAMPLES])
+    targets = np.array([[lang == learned for learned in ("de", "en", "ru")] for _, lang in EXAMPLES])
     outputs = kernel(new, texts) @ np.linalg.solve(kernel(texts, texts) + 0.1 * np.eye(len(texts)), targets)
     unusable = [(None, "en"), ("123", "xx"), ("no language", None)]
     classifier = fit_language_classifier(frame(spark, EXAMPLES * 2 + unusable, LABELLED), ridge=0.1)

@@ -59,14 +59,20 @@ def test_batches_in_any_order_of_ids_are_compacted_by_levels_and_survive_a_resta
 def test_a_batch_is_merged_against_runs_that_are_neither_shuffled_nor_sorted(spark, workspace):
     index = LineIndex(workspace)
     index.add(documents(spark, [(doc_id, FOOTER) for doc_id in (7, 8, 9)]), 0)
+    batch = frame(spark, [(1, FOOTER), (2, "a line that is new to the index")], DOCS)
     with session_settings(spark, TRUST_BUCKET_ORDER):
-        entries = index.unsettled(index.lines_of(frame(spark, [(1, FOOTER), (2, "a line that is new to the index")], DOCS)))
+        entries = index.unsettled(index.lines_of(batch))
         plan = plan_of(entries)
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
     assert (plan.count("Sort ["), plan.count("Exchange")) == (1, 2)
     assert rows_of(entries.select("docs", "keeper")) == [(1, 2)]
 
 
+def test_a_document_of_very_many_lines_takes_linear_time(spark):
+    rows = [(1, f"{FOOTER}\nshort\n" * 200_000), (2, FOOTER), (3, FOOTER)]
+    assert rows_of(deduplicate_lines(documents(spark, rows), batches=1)) == in_order(by_dictionary(rows))
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
 

@@ -27,8 +27,8 @@ def recall_of(found, vectors, k):
     assert list(listed) == list(range(0, len(vectors), 20))
     for query, own in listed.items():
         assert own == sorted(set(own)) and len(own) == k
-        best = [vec_id for vec_id in np.argsort(-(vectors * vectors[query]).sum(axis=1), stable=True) if vec_id != query]
-        hits += len(set(best[:k]) & {vec_id for _, vec_id in own})
+        best = np.argsort(-(vectors * vectors[query]).sum(axis=1), stable=True)
+        hits += len(set(best[best != query][:k]) & {vec_id for _, vec_id in own})
     return hits / (k * len(listed))
 
 

@@ -35,7 +35,8 @@ def test_the_gradient_is_that_of_the_mean_score():
     design = Design(Counts(np.array([0, 0, 2]), np.array([0, 1, 1]), np.array([1, 5, 2]), np.array([10, 0, 900])))
     weights = np.array([0.3, 0.7, -0.4, -1.0])
     mean, gradient = design.mean_score(weights)
-    assert gradient == pytest.approx([(design.mean_score(weights + d)[0] - mean) / 1e-7 for d in 1e-7 * np.eye(4)], 1e-4)
+    slopes = [(design.mean_score(weights + step)[0] - mean) / 1e-7 for step in 1e-7 * np.eye(4)]
+    assert gradient == pytest.approx(slopes, rel=1e-4)
 
 
 def test_a_model_that_could_memorise_keeps_its_risk_on_clean_text_from_going_negative():
