@@ -32,8 +32,9 @@ INSERTED, UPDATED = "inserted", "updated"
 # A key's first row has version 0. A generation is a partition, which takes appends until its shards are full.
 _VERSION, _GENERATION = "_version", "_generation"
 _BYTES_PER_SHARD = 1 << 30
-# A task holds at most so many rows of a delivery in a hash table; a larger delivery is merged by sorting.
-_MAX_HASHED_ROWS = 1_000_000
+# A task hashes a shard whose files are this small, or else so many rows of a delivery. Only if both are larger does
+# it sort them.
+_MAX_HASHED_BYTES, _MAX_HASHED_ROWS = 16 << 20, 1_000_000
 
 
 class _Storage(NamedTuple):
@@ -48,9 +49,10 @@ class _Storage(NamedTuple):
 class KeyedTable:
     """The catalog entry ``name``, with one row per value of ``keys``, kept current by merging deliveries.
 
-    A merge shuffles the delivery, and neither shuffles nor sorts the stored rows, of which it reads only the range of
-    the delivery's keys. Merging a delivery again writes nothing, so a merge that failed can be repeated. Null keys are
-    refused. The files describe the table fully, so a session without a metastore enters it in its catalog again.
+    A merge shuffles only the delivery. Of a large table it reads just the range of the delivery's keys, and streams
+    that past a hash table of the delivery. Merging a delivery again writes nothing, so a merge that failed can be
+    repeated. Null keys are refused. The files describe the table fully, so a session without a metastore enters it in
+    its catalog again.
 
     ``sequence_by``: a row replaces the stored one only if it is greater in these columns, null
     being least. Without them it replaces a stored row from which it differs in ``compare``
@@ -179,17 +181,25 @@ class KeyedTable:
 
     def _beside_versions(self, rows: DataFrame, storage: _Storage) -> DataFrame:
         """``rows`` as ``new``, left-joined with the stored versions of their keys as ``old``."""
+        stored = storage.versions
+        if sum(size for _, size in _generations(storage).values()) <= _MAX_HASHED_BYTES * storage.shards:
+            rows, stored = rows.repartition(storage.shards, *self._key_columns()), stored.hint("shuffle_hash")
+        else:
+            rows, in_range = self._measured(rows, storage.shards)
+            stored = stored.where(in_range)
+        same_keys = [column(name, "new") == column(name, "old") for name in self.keys]
+        return rows.alias("new").join(stored.alias("old"), same_keys, "left")
+
+    def _measured(self, rows: DataFrame, shards: int) -> tuple[DataFrame, Column]:
+        """``rows`` by shard, to be hashed if they are few enough, and a filter for the range of their keys."""
         first_key, measured = column(self.keys[0]), Observation()
         figures = F.count("*").alias("rows"), F.min(first_key).alias("least"), F.max(first_key).alias("greatest")
-        rows = checkpoint(rows.observe(measured, *figures)).repartition(storage.shards, *self._key_columns())
+        rows = checkpoint(rows.observe(measured, *figures)).repartition(shards, *self._key_columns())
         count, *ends = measured.get.values()
-        stored = storage.versions
         # Only these come back from Python unchanged; text that is not valid UTF-8 does not.
-        if all(isinstance(end, int) or (isinstance(end, str) and "\ufffd" not in end) for end in ends):
-            stored = stored.where(first_key.between(*ends))
-        strategy = "shuffle_hash" if count <= _MAX_HASHED_ROWS * storage.shards else "merge"
-        same_keys = [column(name, "new") == column(name, "old") for name in self.keys]
-        return rows.alias("new").hint(strategy).join(stored.alias("old"), same_keys, "left")
+        is_exact = all(isinstance(end, int) or (isinstance(end, str) and "\ufffd" not in end) for end in ends)
+        strategy = "shuffle_hash" if count <= _MAX_HASHED_ROWS * shards else "merge"
+        return rows.hint(strategy), first_key.between(*ends) if is_exact else F.lit(True)
 
     def _matched(self, rows: DataFrame, storage: _Storage) -> DataFrame:
         """Each of ``rows`` as the struct ``new``, with the current version of its key as ``old``, or else null."""

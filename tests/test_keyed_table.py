@@ -17,6 +17,12 @@ def delivery(spark):
     return lambda *rows: frame(spark, rows, SCHEMA)
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(monkeypatch):
+    """The jobs' tests cover the plan for small tables."""
+    monkeypatch.setattr(keyed, "_MAX_HASHED_BYTES", -1)
+
+
 def files_of(spark, table):
     return set(table.read(spark).inputFiles())
 
@@ -72,6 +78,19 @@ def test_a_merge_reads_a_key_range_and_neither_shuffles_nor_sorts_it(spark, work
     assert "Bucketed: true" in join and "GreaterThanOrEqual(id,40), LessThanOrEqual(id,45)" in join
 
 
+@pytest.mark.parametrize("hashed_bytes", [-1, 1 << 20])
+def test_inserts_and_lookups_neither_shuffle_nor_sort_the_table(workspace, delivery, monkeypatch, hashed_bytes):
+    table, written = KeyedTable(workspace.table("t"), ["id"], unique_deliveries=True), []
+    table.insert_new(delivery((1, 0, "a", None)))
+    monkeypatch.setattr(keyed, "_MAX_HASHED_BYTES", hashed_bytes)
+    monkeypatch.setattr(KeyedTable, "_append", lambda _, rows, storage: written.append(rows))
+    table.insert_new(delivery((2, 0, "b", None)))
+    for rows in (*written, table.find(delivery((1, 0, "b", None)))):
+        join = plan_of(rows).partition("ShuffledHashJoin")[2].splitlines()[1:]
+        stored_side = "".join(line for line in join if not line.lstrip().startswith(":"))
+        assert "Bucketed: true" in stored_side and "Sort" not in stored_side and "Exchange" not in stored_side
+
+
 def test_a_delivery_too_large_to_hash_gives_the_same(spark, workspace, delivery, monkeypatch):
     monkeypatch.setattr(keyed, "_MAX_HASHED_ROWS", 0)
     table = KeyedTable(workspace.table("t"), ["id", "at"])
