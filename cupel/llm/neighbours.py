@@ -259,7 +259,9 @@ def _rank_page(k: int, query_ids: np.ndarray, queries: np.ndarray, page: pa.Tabl
         # A matrix product may round equal vectors differently, so whatever comes close is scored again, pair by pair.
         cut = np.partition(scores, -places, axis=1)[:, -places] - 1e-12 * longest * np.linalg.norm(block, axis=1)
         rows, columns = np.nonzero(is_other & (scores >= cut[:, None]))
-        yield _best(k, block_ids[rows], ids[columns], (block[rows] * vectors[columns]).sum(axis=1))
+        parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * vectors.shape[1] // _SCORES_PER_BLOCK)
+        exact = np.concatenate([(block[rows[part]] * vectors[columns[part]]).sum(axis=1) for part in parts])
+        yield _best(k, block_ids[rows], ids[columns], exact)
 
 
 def _best(k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
