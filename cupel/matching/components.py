@@ -37,7 +37,7 @@ def _roots(links: DataFrame, scratch: Workspace) -> DataFrame:
         if passes and link_count == 0:
             break
         hubs = find_hot_keys(links, ["node"]) if link_count > min_hot_rows(links.sparkSession) else HotKeys()
-        leaders = _choose_leaders(links, number)
+        leaders = scratch.keep(_choose_leaders(links, number))
         passes.append((leaders, hubs))
         for _ in range(2):
             links = lookup(links, leaders, ["node"], hot=hubs).select("other", "leader").toDF("node", "other")
