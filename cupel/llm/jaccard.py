@@ -38,7 +38,7 @@ _SET = ("doc", "size", "tokens")
 # What a set does in a search: it is indexed and queries its neighbours, is only indexed, or only queries.
 _RESIDENT, _HOST, _GUEST = range(3)
 # A set takes up at least so many tokens of a segment, which bounds the number of sets in it too.
-_MIN_VOLUME = 64
+_MIN_VOLUME = 512
 
 
 @dataclass(frozen=True)
