@@ -28,7 +28,7 @@ from cupel.llm.text import WHITE_SPACE
 from cupel.llm.workers import apply_model, prepare_workers
 
 # Per worker, the ids of one to two times so many pieces are remembered, unless the pieces are long.
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 150_000
 _MAX_REMEMBERED_BYTES = 64
 # The one word pattern, beside that of byte-level splitting itself, for which the cuts of ``_pieces`` are known to hold.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
