@@ -142,8 +142,8 @@ def _send(level: Level, docs: np.ndarray, grams: Grams) -> tuple[pa.RecordBatch,
     """The tokens that must go to a shard of ``level``, and the terms of those whose probability is broadcast."""
     placed = level.place(grams)
     probabilities = level.broadcast_probabilities(placed.keys)
-    unknown, known = np.flatnonzero(probabilities == 0), np.flatnonzero(probabilities)
-    tokens = level.route.send(placed.shards[unknown], [values[unknown] for values in (docs, *grams)])
+    unknown, known = np.flatnonzero(probabilities == 0), np.flatnonzero(probabilities > 0)
+    tokens = level.route.send(placed.shards.take(unknown), [values.take(unknown) for values in (docs, *grams)])
     return tokens, (docs[known], rounded_log10(probabilities[known]))
 
 

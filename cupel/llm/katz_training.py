@@ -40,6 +40,7 @@ _COUNTS = "shard long, ngrams binary, spectrum array<long>, frequent array<struc
 _BACKOFFS = "shard long, backoffs binary, sums array<struct<hot: long, total: double, freed: double, covered: double>>"
 # A context is hot if it would fill this part of a shard.
 _HOT_SHARE = 1 / 16
+_TOKENS_PER_TALLY = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class CommonWords:
         padded = np.full(bounds[-1], BOUNDARY, np.uint64)
         padded[ranges(bounds[:-1] + order - 1, sizes)] = self.codes(words.hashes)
         starts = ranges(bounds[:-1], sizes + 1)
-        return [padded[offset:][starts] for offset in range(order)]
+        return [padded[offset:].take(starts) for offset in range(order)]
 
 
 @dataclass(frozen=True)
@@ -202,12 +203,19 @@ class Trainer:
 def count_words(texts: DataFrame) -> DataFrame:
     """The hash of each ``word`` of ``texts``, and of the token that ends them, with its ``count``."""
 
+    def tally(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(tokens), return_counts=True)
+        return pa.record_batch({"word": words.view(np.int64), "count": counts})
+
     def count(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, 4 * PARCEL_CHUNK_BYTES):
-            hashes = [split_words(part["text"]).hashes for part in text_chunks([chunk])]
-            tokens = np.concatenate([*hashes, np.full(len(chunk), BOUNDARY, np.uint64)])
-            words, counts = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+        tokens = []
+        for chunk in text_chunks(batches):
+            if sum(map(len, tokens)) >= _TOKENS_PER_TALLY:
+                yield tally(tokens)
+                tokens = []
+            tokens += [split_words(chunk["text"]).hashes, np.full(len(chunk), BOUNDARY, np.uint64)]
+        if tokens:
+            yield tally(tokens)
 
     return map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -229,8 +237,8 @@ def _occurrences(level: Level, grams: Grams) -> pa.RecordBatch:
     groups, examples = _groups(placed.keys[in_hot])
     counts[in_hot] = 0
     counts[in_hot[examples]] = np.bincount(groups)
-    sent = np.flatnonzero(counts)
-    return level.route.send(placed.shards[sent], [values[sent] for values in (counts, *grams)])
+    sent = np.flatnonzero(counts > 0)
+    return level.route.send(placed.shards.take(sent), [values.take(sent) for values in (counts, *grams)])
 
 
 def _counted(level: Level, parcels: pa.Table, spectrum_size: int, least_frequent: float) -> pa.Table:
@@ -238,16 +246,17 @@ def _counted(level: Level, parcels: pa.Table, spectrum_size: int, least_frequent
     placed = level.place(grams)
     groups, examples = _groups(placed.keys)
     # By first word, which compresses well, and then by context.
-    contexts = _groups(placed.contexts[examples])[0]
-    order = np.argsort(np.minimum(grams[0][examples], MAX_BROADCAST_ENTRIES).view(np.int64) << 32 | contexts)
-    examples, counts = examples[order], np.bincount(groups, occurrences).astype(np.int64)[order]
-    is_frequent = (counts >= least_frequent) & (placed.hot[examples] >= 0)
-    keys, hot = (values[examples[is_frequent]].view(np.int64) for values in (placed.keys, placed.hot))
+    contexts = _groups(placed.contexts.take(examples))[0]
+    order = np.argsort(np.minimum(grams[0].take(examples), MAX_BROADCAST_ENTRIES).view(np.int64) << 32 | contexts)
+    examples, counts = examples.take(order), np.bincount(groups, occurrences.view(np.int64)).astype(int).take(order)
+    frequent = np.flatnonzero(counts >= least_frequent)
+    frequent = frequent[placed.hot[examples[frequent]] >= 0]
+    keys, hot = (values[examples[frequent]].view(np.int64) for values in (placed.keys, placed.hot))
     return _row(
         shard=parcels["shard"][0].as_py(),
-        ngrams=pack_one([*(codes[examples] for codes in grams), counts]),
+        ngrams=pack_one([*(codes.take(examples) for codes in grams), counts]),
         spectrum=np.bincount(counts[counts < spectrum_size], minlength=spectrum_size),
-        frequent=_structs(key=keys, hot=hot, count=counts[is_frequent]),
+        frequent=_structs(key=keys, hot=hot, count=counts[frequent]),
     )
 
 
@@ -256,7 +265,7 @@ def _questions(shard: Shard, number: int, lower: Level) -> pa.RecordBatch:
     askers, endings = shard.context_of + (number << 32), shard.grams[1:]
     placed = lower.place(endings)
     unknown = np.flatnonzero(lower.broadcast_probabilities(placed.keys) == 0)
-    return lower.route.send(placed.shards[unknown], [values[unknown] for values in (askers, *endings)])
+    return lower.route.send(placed.shards.take(unknown), [values.take(unknown) for values in (askers, *endings)])
 
 
 def _answers(lower: Level, stored: pa.Table, parcels: pa.Table) -> pa.Table:

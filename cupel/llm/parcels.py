@@ -32,6 +32,8 @@ MAX_FAN_OUT = 2_048
 _ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "settled": pa.bool_(), "parcel": pa.binary()})
 # From so many records on, each byte position of each column is worth a code table of its own.
 _MANY_RECORDS = 512
+# The gain is in the code tables, so the search for repeated strings is kept as short as can be.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "window_log": 17, "hash_log": 6, "min_match": 7}
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -87,7 +89,7 @@ def pack_one(columns: Sequence[np.ndarray]) -> bytes:
 def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """The ``width`` columns of all records in ``parcels``, as unsigned numbers."""
     decompressor = zstandard.ZstdDecompressor()
-    contents = [decompressor.decompressobj().decompress(parcel) for parcel in parcels.to_pylist()]
+    contents = [decompressor.decompress(parcel) for parcel in parcels.to_pylist()]
     headers = [np.frombuffer(content, np.int64, 2 + 2 * width)[1:].tolist() for content in contents]
     columns = np.zeros((width, sum(header[0] for header in headers)), np.uint64)
     start = 0
@@ -142,7 +144,8 @@ def _encode(columns: list[np.ndarray], bounds: np.ndarray) -> list[bytes]:
     steps[bounds[:-1][: len(steps)]] = columns[0][bounds[:-1][: len(steps)]]
     zigzag = (steps << 1) ^ (steps.view(np.int64) >> 63).view(np.uint64)
     narrowed = [_narrow(values, bounds) for values in (zigzag, *columns[1:])]
-    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    compressor = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION))
+    parcels = []
     for number, (start, end) in enumerate(pairwise(bounds.tolist())):
         header, blocks = [len(columns), end - start], []
         for planes, wide, wide_bounds in narrowed:

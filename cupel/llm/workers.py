@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -18,8 +19,9 @@ Batches = Iterator[pa.RecordBatch]
 Model = TypeVar("Model")
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
-# Only the GNU C library has this function.
-_trim_heap = getattr(ctypes.pythonapi, "malloc_trim", lambda _: 0)
+# Only the GNU C library has these functions. The options are its trim threshold and its mmap threshold.
+_trim_heap, _tune_heap = (getattr(ctypes.pythonapi, name, lambda *_: 0) for name in ("malloc_trim", "mallopt"))
+_HEAP_OPTIONS = {-1: 128 << 20, -3: 32 << 20}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -40,8 +42,8 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     """``function`` applied to the Arrow batches of each partition of ``df``."""
 
     def apply(batches: Batches) -> Batches:
-        yield from function(batches)
-        _release_memory()
+        with _task_memory():
+            yield from function(batches)
 
     prepare_workers(df.sparkSession)
     return df.mapInArrow(apply, schema)
@@ -62,15 +64,24 @@ def apply_model(
     shared = spark.sparkContext.broadcast(model)
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _release_memory()
-        for chunk in text_chunks((pa.record_batch({"text": texts}) for texts in columns), chunk_bytes):
-            yield function(shared.value, chunk["text"])
-        _release_memory()
+        with _task_memory():
+            for chunk in text_chunks((pa.record_batch({"text": texts}) for texts in columns), chunk_bytes):
+                yield function(shared.value, chunk["text"])
 
     # Spark would otherwise copy the call into a filter on its result, and so make it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()("text")
 
 
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Within a task, freed arrays are reused; fetching each from the system anew would take a fifth of the time."""
+    for option, value in _HEAP_OPTIONS.items():
+        _tune_heap(option, value)
+    _release_memory()
+    yield
+    _release_memory()
+
+
 def _release_memory() -> None:
     """A worker serves many jobs in turn. Without this, each allocator would hold on to its peak in any of them."""
     pa.default_memory_pool().release_unused()
