@@ -27,7 +27,7 @@ from cupel.llm.katz_training import CommonWords, StoredLevel, Trainer, common_wo
 from cupel.llm.parcels import SHARD_RECORDS, shard_count
 from cupel.llm.text import split_words, text_chunks
 from cupel.llm.workers import Batches, map_batches
-from cupel.operators.skew import lookup, shuffle_partitions
+from cupel.operators.skew import lookup
 from cupel.sources.folders import exists
 from cupel.sources.literals import literal_rows
 from cupel.sources.workspace import Workspace, materialize, scratch_space
@@ -69,8 +69,8 @@ class KatzModel:
         if not exists(spark, workspace.path("settings", "_SUCCESS")):
             vocabulary = workspace.keep(count_words(texts), "vocabulary")
             words, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-            shards = shard_count(spark, tokens)
-            buckets = min(max(shuffle_partitions(spark), shards // _SHARDS_PER_BUCKET), shards, _MAX_BUCKETS)
+            shards, cores = shard_count(spark, tokens), spark.sparkContext.defaultParallelism
+            buckets = min(max(cores, math.ceil(shards / _SHARDS_PER_BUCKET)), shards, _MAX_BUCKETS)
             settings = (order, words, tokens, max_discounted, shards, buckets, waves)
             workspace.keep(literal_rows(spark, [settings], _SETTINGS), "settings")
         return cls._assemble(workspace, texts)
