@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bank.feeds import ACCOUNTS, FEEDS, Feed
+from cupel.bank.standards import COMPRESSION
 from cupel.errors import AssetError, ConfigError
 from cupel.functions import snake_name
 from cupel.operators.skew import lookup
@@ -63,8 +64,8 @@ def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEE
             bronze["transformations"]["metadata"] = FULL_AUDIT | {"add_source_ts": True}
             bronze |= {"incremental": landed, "write_mode": "append"}
             silver |= {"incremental": refined, "write_mode": "merge", "merge": matching}
-        assets["bronze"].append(bronze)
-        assets["silver"].append(silver)
+        assets["bronze"].append(bronze | {"compression": COMPRESSION})
+        assets["silver"].append(silver | {"compression": COMPRESSION})
     return {"execution": {"order": ["bronze", "silver"]}, "assets": assets}
 
 

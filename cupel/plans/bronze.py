@@ -65,6 +65,7 @@ class BronzeAsset:
     tidy_names: bool = False
     audit: Audit = Audit()
     partition_by: Sequence[str] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         require_types(self.column_types.values())
@@ -83,6 +84,7 @@ class BronzeAsset:
         write_mode: str = "overwrite",
         partition_by: Sequence[str] = (),
         transformations: Settings | None = None,
+        compression: str | None = None,
     ) -> BronzeAsset:
         """The asset that an entry of a configuration's bronze layer describes."""
         source = FileSource.from_settings(source_path, file_format, options, columns)
@@ -101,6 +103,7 @@ class BronzeAsset:
                 tidy_names=normalize_column_names == "snake_case",
                 audit=configure(Audit, metadata, "metadata"),
                 partition_by=partition_by,
+                compression=compression,
             )
 
         return configure(asset, transformations, "transformations")
@@ -113,11 +116,19 @@ class BronzeAsset:
     def run(self, spark: SparkSession, batch: Batch | None = None) -> None:
         """Read the source and write the target, under a new batch id unless one is given."""
         rows = self.transform(self.source.read(spark, as_text=self.column_types), batch or Batch())
-        write_parquet(rows, self.target, self.write_mode, self.partition_by)
+        write_parquet(rows, self.target, self.write_mode, self.partition_by, self.compression)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all that the target holds by ``rows``, as they are."""
-        write_parquet(rows, self.target, "overwrite", self.partition_by)
+        write_parquet(rows, self.target, "overwrite", self.partition_by, self.compression)
+
+    def parquet_folder(self, spark: SparkSession) -> str | None:
+        """The one folder that holds all files of the target, or None if it is partitioned."""
+        return None if self.partition_by else self.target
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Let the session see files that were put into the target's folder."""
+        spark.catalog.refreshByPath(self.target)
 
     def output(self, spark: SparkSession) -> DataFrame | None:
         """What the target holds, or None if it has not been written."""

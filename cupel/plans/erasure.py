@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.operators.skew import enrich
+from cupel.functions import column
+from cupel.operators.skew import fits_broadcast, lookup
 from cupel.plans.config import Settings
 from cupel.plans.pipeline import Stage, read_stages
 from cupel.plans.report import measure_outputs
 from cupel.session import session_settings
-from cupel.sources.folders import exists, read_note, write_note
+from cupel.sources.files import write_parquet
+from cupel.sources.folders import can_move, exists, move_parts, read_note, write_note
 from cupel.sources.literals import literal_rows
-from cupel.sources.workspace import Workspace, scratch_space
+from cupel.sources.tasks import bounded_tasks, settle
+from cupel.sources.workspace import RELEASE_SHUFFLES, Workspace, scratch_space
 
 _IS_DUE = "_cupel_is_due"
+# Some two million ids. Sending them to every executor spares a shuffle of each whole output.
+_MAX_BROADCAST_BYTES = 64 << 20
 
 
 def erase(config: Settings, journal: Workspace, find_due: Callable[[], Mapping[str, DataFrame]]) -> DataFrame:
@@ -44,7 +49,8 @@ def erase(config: Settings, journal: Workspace, find_due: Callable[[], Mapping[s
     counts = [(stage.position, _erase_from(stage, due, journal)) for stage in stages]
     before = literal_rows(spark, counts, "run_order int, rows_before long")
     after = F.col("row_count").alias("rows_after"), F.col("id_count").alias("ids_after")
-    return measure_outputs(spark, config).join(before, "run_order").select("layer", "dataset", "rows_before", *after)
+    outputs = settle(measure_outputs(spark, config))
+    return outputs.join(before, "run_order").select("layer", "dataset", "rows_before", *after)
 
 
 def _erase_from(stage: Stage, due: Mapping[str, DataFrame], journal: Workspace) -> int:
@@ -56,17 +62,39 @@ def _erase_from(stage: Stage, due: Mapping[str, DataFrame], journal: Workspace)
                 raise ConfigError(f"the output of {stage.layer} asset {stage.asset.name} cannot be found")
             kept = rows
             for name in due.keys() & rows.columns:
-                marked = enrich(kept, due[name].withColumn(_IS_DUE, F.lit(True)), [name])
-                kept = marked.where(F.col(_IS_DUE).isNull()).drop(_IS_DUE)
+                kept = _without(kept, due[name], name)
             note = {"rows": rows.count(), "copy": None}
-            if kept.count() < note["rows"]:
-                scratch.keep(kept, "kept")
-                note["copy"] = scratch.path("kept")
+            with bounded_tasks(rows), session_settings(spark, RELEASE_SHUFFLES):
+                if kept.count() < note["rows"]:
+                    note["copy"] = scratch.path("kept")
+                    codec = stage.asset.compression if stage.asset.parquet_folder(spark) else None
+                    write_parquet(kept, note["copy"], compression=codec)
             write_note(spark, copied, json.dumps(note))
         note = json.loads(read_note(spark, copied))
         if note["copy"] and not exists(spark, finished):
             # A partition that loses all its rows must go too.
             with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                stage.asset.rewrite(spark.read.parquet(note["copy"]))
+                _put_back(stage, note["copy"], journal)
             write_note(spark, finished)
     return note["rows"]
+
+
+def _without(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    if fits_broadcast(ids, _MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(ids.toDF(_IS_DUE)), column(name) == F.col(_IS_DUE), "left_anti")
+    return lookup(rows, ids.withColumn(_IS_DUE, F.lit(True)), [name]).where(F.col(_IS_DUE).isNull()).drop(_IS_DUE)
+
+
+def _put_back(stage: Stage, copy: str, journal: Workspace) -> None:
+    """Make the rows in ``copy`` the whole output: by moving their files if it can take them, or else by writing."""
+    spark, asset, emptied = journal.spark, stage.asset, journal.path("emptied", str(stage.position))
+    if not exists(spark, emptied):
+        asset.rewrite(spark.read.parquet(copy).limit(0))
+        folder = asset.parquet_folder(spark)
+        # The way is chosen once: after the first move, the copy alone no longer holds all rows.
+        write_note(spark, emptied, folder if folder and exists(spark, folder) and can_move(spark, copy, folder) else "")
+    if folder := read_note(spark, emptied):
+        move_parts(spark, copy, folder)
+        asset.refresh(spark)
+    else:
+        asset.rewrite(spark.read.parquet(copy))

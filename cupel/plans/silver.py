@@ -14,7 +14,7 @@ from cupel.plans.chain import RuleChain
 from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES
 from cupel.sources.keyed import KeyedTable
-from cupel.sources.tables import save_table
+from cupel.sources.tables import save_table, table_details
 
 # Columns that have one type in every silver table, whatever a delivery made of them.
 DEFAULT_PINNED_TYPES = {"day_raw": "date"}
@@ -41,6 +41,7 @@ class SilverAsset:
     partition_by: Sequence[str] = ()
     target_path: str | None = None
     keyed: KeyedTable | None = None
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         require_types([*self.pinned_types.values(), *(self.schema or {}).values()])
@@ -66,6 +67,7 @@ class SilverAsset:
         partition_by: Sequence[str] = (),
         target_path: str | None = None,
         merge: Settings | None = None,
+        compression: str | None = None,
     ) -> SilverAsset:
         """The asset that an entry of a configuration's silver layer describes."""
         place = {"name": target_table, "path": target_path}
@@ -81,6 +83,7 @@ class SilverAsset:
             partition_by=partition_by,
             target_path=target_path,
             keyed=None if merge is None else configure(KeyedTable, {**merge, **place}, "merge"),
+            compression=compression,
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -102,6 +105,16 @@ class SilverAsset:
         """Replace all that the table holds by ``rows``, as they are."""
         self._save(rows, "overwrite")
 
+    def parquet_folder(self, spark: SparkSession) -> str | None:
+        """The one folder that holds all files of the table, or None if it is partitioned or not plain Parquet."""
+        details = table_details(spark, self.target)
+        is_plain = details.get("Provider", "").lower() == "parquet" and not self.partition_by
+        return details.get("Location") if is_plain else None
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Let the session see files that were put into the table's folder."""
+        spark.catalog.refreshTable(self.target)
+
     def run(self, spark: SparkSession) -> None:
         """Load everything that the source folder holds."""
         self.load(spark.read.parquet(self.source))
@@ -114,4 +127,4 @@ class SilverAsset:
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         layout = {"table_format": self.table_format, "partition_by": self.partition_by, "path": self.target_path}
-        save_table(rows, self.target, mode, **layout)
+        save_table(rows, self.target, mode, compression=self.compression, **layout)

@@ -80,9 +80,11 @@ class FileSource:
         return {**self.options, "header": self.header} if self.file_format == "csv" else dict(self.options)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to a Parquet folder under one of Spark's save modes."""
-    df.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), compression: str | None = None
+) -> None:
+    """Write ``df`` to a Parquet folder under one of Spark's save modes, by default with the session's codec."""
+    df.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=compression)
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:

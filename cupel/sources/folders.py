@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +63,26 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def can_move(spark: SparkSession, source: str, destination: str) -> bool:
+    """Whether the store moves files from one of these folders to the other, as tried with a new empty file."""
+    name = f"_probe_{uuid.uuid4().hex}"
+    (here, store), (there, _) = (hadoop_path(spark, f"{folder}/{name}") for folder in (source, destination))
+    store.createNewFile(here)
+    try:
+        return store.rename(here, there) and store.rename(there, here)
+    except (Py4JJavaError, PySparkException):
+        return False
+
+
+def move_parts(spark: SparkSession, source: str, destination: str) -> None:
+    """Move the data files of the folder ``source`` into ``destination``. A move that was stopped can be repeated."""
+    for name in names_in(spark, source):
+        if not name.startswith(("_", ".")):
+            (here, store), (there, _) = (hadoop_path(spark, f"{folder}/{name}") for folder in (source, destination))
+            if not store.rename(here, there):
+                raise OSError(f"could not move {name} from {source} to {destination}")
+
+
 def measure(spark: SparkSession, folder: str) -> Contents:
     """What ``folder`` holds, with all its subfolders."""
     path, store = hadoop_path(spark, folder)

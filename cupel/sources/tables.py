@@ -18,6 +18,7 @@ def save_table(
     table_format: str | None = None,
     partition_by: Sequence[str] = (),
     path: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Save ``df`` under one of Spark's save modes and return the table. An overwrite replaces the schema too.
 
@@ -26,6 +27,8 @@ def save_table(
     """
     table_format = (table_format or df.sparkSession.conf.get("spark.sql.sources.default")).lower()
     options = {"overwriteSchema": "true"} if (table_format, mode) == ("delta", "overwrite") else {}
+    if compression:
+        options["compression"] = compression
     if path:
         options["path"] = path
         if mode != "overwrite" and not df.sparkSession.catalog.tableExists(name):
@@ -35,6 +38,11 @@ def save_table(
     return df.sparkSession.table(name)
 
 
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says of the table ``name``, such as its ``Provider`` and ``Location``."""
+    return dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+
+
 def point_table_at(spark: SparkSession, name: str, folder: str) -> None:
     """Make the table ``name`` show the Parquet files in ``folder``: in one step, unless its schema changes too."""
     if spark.catalog.tableExists(name):

@@ -41,6 +41,8 @@ def stream_bronze(spark: SparkSession, asset: BronzeAsset, pace: Pace) -> Stream
     schema = asset.source.schema(spark, as_text=asset.column_types)
     rows = asset.transform(asset.source.stream(spark, schema, pace.files_per_batch), Batch())
     writer = rows.writeStream.format("parquet").option("path", asset.target)
+    if asset.compression:
+        writer = writer.option("compression", asset.compression)
     return pace.start(writer.partitionBy(*asset.partition_by) if asset.partition_by else writer)
 
 

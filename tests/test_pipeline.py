@@ -23,6 +23,7 @@ from cupel import (
     read_stages,
     run_pipeline,
 )
+from cupel.plans import erasure
 from cupel.plans.chain import numbered
 from cupel.plans.erasure import erase
 from tests.support import frame, rows_of, write_files
@@ -241,6 +242,45 @@ def test_an_erasure_that_dies_in_an_overwrite_is_completed_by_a_restart(spark, l
     assert [rows_of(stage.asset.output(spark)) for stage in stages] == [[(None, "3"), (8, "1")]] * 2 + [[(8, "1")]] * 2
 
 
+def test_an_erasure_writes_remaining_rows_once_and_survives_a_stop_while_moving_them(
+    spark, landing, workspace, config, monkeypatch
+):
+    write_files(Path(landing), {"b.csv": ["Customer ID,Amount ($)", "8,1"]})
+    for settings in (*config["assets"]["bronze"], *config["assets"]["silver"]):
+        settings["compression"] = "zstd"
+    config["assets"]["silver"][1]["target_path"] = workspace.path("a table")
+    stages, move_parts, copied = run_pipeline(spark, config), erasure.move_parts, set()
+
+    def die_after_one_file(_, source, destination):
+        part = next(Path(source).glob("part-*"))
+        copied.add(part.rename(Path(destination, part.name)).name)
+        raise RuntimeError("stopped by the test")
+
+    def noting(session, source, destination):
+        copied.update(part.name for part in Path(source).glob("part-*"))
+        move_parts(session, source, destination)
+
+    monkeypatch.setattr(erasure, "move_parts", die_after_one_file)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        erase(config, workspace, lambda: {"customer_id": frame(spark, [(7,)], "id int")})
+    monkeypatch.setattr(erasure, "move_parts", noting)
+    erase(config, workspace, lambda: pytest.fail("the ids are settled already"))
+    outputs = [stage.asset.output(spark) for stage in stages]
+    assert list(map(rows_of, outputs)) == [[(None, "3"), (8, "1")]] * 2 + [[(8, "1")]] * 2
+    holding = {name for output in outputs for (name,) in output.select("_metadata.file_name").collect()}
+    assert holding <= copied and all(".zstd." in name for name in holding)
+
+
+@pytest.mark.parametrize("layout", [{"partition_by": ["customer_id"]}, {"table_format": "orc"}])
+def test_an_erasure_of_many_ids_rewrites_a_table_that_cannot_take_files(spark, workspace, config, monkeypatch, layout):
+    monkeypatch.setattr(erasure, "_MAX_BROADCAST_BYTES", 0)
+    frame(spark, [("a", 7), ("b", 8)], "note string, customer_id int").write.parquet(workspace.path("first"))
+    config = {"execution": {"order": ["silver"]}, "assets": {"silver": [config["assets"]["silver"][0] | layout]}}
+    (stage,) = run_pipeline(spark, config)
+    erase(config, workspace, lambda: {"customer_id": frame(spark, [(7,)], "id int")})
+    assert rows_of(stage.asset.output(spark)) == [("b", 8)]
+
+
 def test_variables_fill_locations_but_not_patterns(tmp_path):
     path = tmp_path / "pipeline.json"
     path.write_text(json.dumps({"assets": [{"source_path": "${lake}/raw", "pattern_remove": "${lake}$"}]}))
