@@ -70,7 +70,7 @@ class SilverAsset:
         compression: str | None = None,
     ) -> SilverAsset:
         """The asset that an entry of a configuration's silver layer describes."""
-        place = {"name": target_table, "path": target_path}
+        place = {"name": target_table, "path": target_path, "compression": compression}
         return cls(
             source_path,
             target_table,

@@ -8,9 +8,8 @@ own, gathers small files and drops what has been superseded.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +20,10 @@ from cupel.errors import ConfigError
 from cupel.functions.names import column, quoted_name, quoted_text
 from cupel.operators.rows import deduplicate, newest_first
 from cupel.operators.schema import require_columns, require_schema
-from cupel.operators.skew import shuffle_partitions
+from cupel.session import session_settings
 from cupel.sources.folders import Contents, measure, names_in, read_note, write_note
-from cupel.sources.tables import empty_partition
+from cupel.sources.tables import empty_partition, table_details
+from cupel.sources.tasks import PARTITIONS_SETTING, small_splits, tasks_for
 from cupel.sources.workspace import checkpoint
 
 MERGE_ACTION, PREVIOUS = "merge_action", "previous"
@@ -31,7 +31,6 @@ INSERTED, UPDATED = "inserted", "updated"
 
 # A key's first row has version 0. A generation is a partition, which takes appends until its shards are full.
 _VERSION, _GENERATION = "_version", "_generation"
-_BYTES_PER_SHARD = 1 << 30
 # A task hashes a shard whose files are this small, or else so many rows of a delivery. Only if both are larger does
 # it sort them.
 _MAX_HASHED_BYTES, _MAX_HASHED_ROWS = 16 << 20, 1_000_000
@@ -61,10 +60,11 @@ class KeyedTable:
     ``deleted_flag``: a boolean column that marks a deletion. The row is stored, so that an older
     update cannot bring its key back, but readers see neither it nor that column.
     ``unique_deliveries``: promises one row per key in each delivery, which spares a deduplication.
-    ``shards``: the buckets, fixed when the table is created. By default there is one per gigabyte that the
+    ``shards``: the buckets, fixed when the table is created. By default there is one per 16 MB that the
     first delivery reads, and at least one per core and per shuffle partition.
     ``path``: the folder of the files; by default ``<name>_versions`` in that of the database.
     ``file_bytes``: the size at which compaction leaves files alone.
+    ``compression``: the codec of the files; by default the session's.
     """
 
     name: str
@@ -77,6 +77,7 @@ class KeyedTable:
     shards: int | None = None
     path: str | None = None
     file_bytes: int = 128 << 20
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if not self.keys or isinstance(self.keys, str):
@@ -101,11 +102,12 @@ class KeyedTable:
         """Add the rows whose keys the table lacks, creating it if need be. Only its key columns are read."""
         storage = self._open(delivery.sparkSession) or self._create(delivery)
         rows = self._checked(delivery, storage)
-        if _generations(storage):
-            rows = self._beside_versions(rows, storage).where(column(_VERSION, "old").isNull()).select("new.*")
-        else:
-            rows = rows.repartition(storage.shards, *self._key_columns())
-        self._append(rows, storage)
+        with _by_shard(storage):
+            if _generations(storage):
+                rows = self._beside_versions(rows, storage).where(column(_VERSION, "old").isNull()).select("new.*")
+            else:
+                rows = rows.repartition(storage.shards, *self._key_columns())
+            self._append(rows, storage)
 
     def changes(self, delivery: DataFrame) -> DataFrame:
         """The rows that a merge would write, with their ``merge_action`` and the ``previous`` row that they replace."""
@@ -121,11 +123,13 @@ class KeyedTable:
     def merging(self, delivery: DataFrame, *, update: bool = True) -> Iterator[DataFrame]:
         """A merge whose changes are seen first, and written when the block ends. Without ``update`` it only inserts."""
         storage, counted = self._open(delivery.sparkSession) or self._create(delivery), Observation()
-        changes = self._changes(delivery, storage).where(F.lit(update) | (F.col(MERGE_ACTION) == INSERTED))
-        changes = checkpoint(changes.observe(counted, F.count("*").alias("rows")))
+        with _by_shard(storage):
+            changes = self._changes(delivery, storage).where(F.lit(update) | (F.col(MERGE_ACTION) == INSERTED))
+            changes = checkpoint(changes.observe(counted, F.count("*").alias("rows")))
         yield changes.drop(_VERSION)
         if counted.get["rows"]:
-            self._append(changes.repartition(storage.shards, *self._key_columns()), storage)
+            # The changes still lie by shard, so each shard gets one file without another shuffle.
+            self._append(changes, storage)
 
     def compact(self, spark: SparkSession, max_files: int = 1) -> None:
         """Gather the small files of each generation that has more than ``max_files`` per shard. No row changes."""
@@ -203,6 +207,9 @@ class KeyedTable:
 
     def _matched(self, rows: DataFrame, storage: _Storage) -> DataFrame:
         """Each of ``rows`` as the struct ``new``, with the current version of its key as ``old``, or else null."""
+        if not _generations(storage):
+            nothing = F.lit(None).cast(storage.versions.schema).alias("old")
+            return rows.repartition(storage.shards, *self._key_columns()).select(F.struct("*").alias("new"), nothing)
         keys = [column(name, "new").alias(f"key_{position}") for position, name in enumerate(self.keys)]
         old = F.when(column(_VERSION, "old").isNotNull(), F.struct("old.*")).alias("old")
         pairs = self._beside_versions(rows, storage).select(F.struct("new.*").alias("new"), old, *keys)
@@ -216,7 +223,7 @@ class KeyedTable:
 
         values = {name: column(name, "new") for name in names}
         values |= {name: F.when(is_new, values[name]).otherwise(column(name, "old")) for name in self.preserve}
-        values[_VERSION] = F.coalesce(column(_VERSION, "old") + 1, F.lit(0))
+        values[_VERSION] = F.coalesce(column(_VERSION, "old") + 1, column(_VERSION, "new"))
         values[MERGE_ACTION] = F.when(is_new, INSERTED).otherwise(UPDATED)
         values[PREVIOUS] = F.col("old").dropFields(_VERSION, _GENERATION)
         matched = self._matched(self._checked(delivery, storage), storage)
@@ -230,7 +237,7 @@ class KeyedTable:
 
     def _folder(self, spark: SparkSession) -> str:
         if spark.catalog.tableExists(self._versions):
-            return dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {self._versions}").collect())["Location"]
+            return table_details(spark, self._versions)["Location"]
         database, _, table = self._versions.rpartition(".")
         if database and not spark.catalog.databaseExists(database):
             spark.sql(f"CREATE DATABASE {database}")
@@ -262,9 +269,10 @@ class KeyedTable:
 
     def _register(self, spark: SparkSession, folder: str, columns: str, shards: int) -> None:
         keys, hidden = (", ".join(map(quoted_name, names)) for names in (self.keys, self._hidden()))
+        codec = f", compression {quoted_text(self.compression)}" if self.compression else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._versions} ({columns}, {_VERSION} bigint, {_GENERATION} int) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_GENERATION}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic'{codec}) PARTITIONED BY ({_GENERATION}) "
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {shards} BUCKETS LOCATION {quoted_text(folder)}"
         )
         spark.catalog.recoverPartitions(self._versions)
@@ -281,9 +289,12 @@ def _generations(storage: _Storage) -> dict[int, Contents]:
     return {number: measure(spark, f"{storage.path}/{prefix}{number}") for number in numbers}
 
 
+def _by_shard(storage: _Storage) -> AbstractContextManager[None]:
+    """A block in which a shuffle by the keys, such as a delivery's deduplication, already deals rows to shards."""
+    spark = storage.versions.sparkSession
+    return session_settings(spark, small_splits(spark) | {PARTITIONS_SETTING: storage.shards})
+
+
 def _default_shards(delivery: DataFrame) -> int:
-    spark, sources = delivery.sparkSession, delivery._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
-    # Spark gives the largest size there is for a source that it cannot measure.
-    known = sum(size for size in sizes if size < 1 << 62)
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), math.ceil(known / _BYTES_PER_SHARD))
+    wanted = max(delivery.sparkSession.sparkContext.defaultParallelism, tasks_for(delivery))
+    return min(wanted, int(delivery.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")))

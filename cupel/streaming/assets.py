@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from cupel.errors import ConfigError
 from cupel.plans.bronze import Batch, BronzeAsset
 from cupel.plans.silver import KEYED_MODES, SilverAsset
+from cupel.session import session_settings
 from cupel.sources.files import FileSource, read_if_written
+from cupel.sources.tasks import small_splits
 from cupel.streaming.pace import Pace
 
 # Every batch adds a file to each shard of a table, so its small files are gathered after this many.
@@ -60,4 +62,6 @@ def stream_silver(spark: SparkSession, asset: SilverAsset, schema: StructType |
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             asset.keyed.compact(batch.sparkSession, max_files=BATCHES_PER_COMPACTION // 2)
 
-    return pace.start(rows.writeStream.foreachBatch(load))
+    # A stream keeps the settings that it was started with.
+    with session_settings(spark, small_splits(spark)):
+        return pace.start(rows.writeStream.foreachBatch(load))

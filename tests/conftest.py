@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from cupel.operators.skew import HOT_ROWS_SETTING
 from cupel.session import session_settings, start_local_session
+from cupel.sources import tasks
 from cupel.sources.workspace import SHARED_FOLDER_SETTING, Workspace
 from tests.support import assert_plan_scales
 
@@ -59,6 +60,12 @@ def either_scale(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_at_scale")
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes a few hundred kilobytes of files count as many tasks' worth."""
+    monkeypatch.setattr(tasks, "BYTES_PER_TASK", 16 << 10)
+
+
 @pytest.fixture
 def checked_writes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
     """Checks the plan of every frame that is written or checkpointed, since a job's result often only reads a table."""

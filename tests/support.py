@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from cupel.session import session_settings
+from cupel.sources.workspace import unique_name
 
 UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
@@ -84,6 +85,23 @@ def largest_task_share(df: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def shuffles_of(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Once the block has ended, the tasks and rows of each of its stages that read a shuffle. None are coalesced."""
+    context, tag, found = spark.sparkContext, unique_name("watched"), []
+    context.addJobTag(tag)
+    try:
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            yield found
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    ids = {number for job in engine.statusTracker().getJobIdsForTag(tag) for number in tracker.getJobInfo(job).stageIds}
+    stages = map(engine.statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids)))
+    found += [(stage.numTasks(), stage.shuffleReadRecords()) for stage in stages if stage.shuffleReadRecords()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with each Parquet table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

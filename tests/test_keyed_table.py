@@ -5,9 +5,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupel import ConfigError, KeyedTable, SchemaMismatchError
+from cupel.operators.rows import deduplicate
 from cupel.sources import keyed
 from cupel.sources.tables import save_table
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, shuffles_of
 
 SCHEMA = "id int, at int, value string, sk string"
 
@@ -155,3 +156,18 @@ def test_a_table_that_was_not_made_for_merging_is_refused(workspace, delivery):
     save_table(delivery(), workspace.table("plain"))
     with pytest.raises(ConfigError, match="not created for merging"):
         KeyedTable(workspace.table("plain"), ["id"]).merge(delivery())
+
+
+def test_a_large_first_delivery_gets_more_shards_and_is_shuffled_once(spark, workspace, tiny_tasks):
+    rows = workspace.keep(spark.range(5_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    table = KeyedTable(workspace.table("t"), ["id"], unique_deliveries=True)
+    with shuffles_of(spark) as shuffles:
+        table.merge(deduplicate(rows, ["id"], [F.col("value")]))
+    ((tasks, shuffled),) = shuffles
+    assert shuffled == 5_000 and len(files_of(spark, table)) == tasks > 8
+    assert rows_of(table.read(spark)) == rows_of(rows)
+
+
+def test_a_first_delivery_with_a_null_key_is_refused(workspace, delivery):
+    with pytest.raises(PySparkException, match="null key"):
+        KeyedTable(workspace.table("t"), ["id"]).merge(delivery((1, 0, "a", None), (None, 0, "a", None)))
