@@ -1,9 +1,11 @@
 """Scoring how far each event departs from its owner's habits.
 
 An owner's profile is made of sums: of the logarithms of its incoming and its outgoing amounts, and
-of how often it made each choice of each habit. Sums aggregate before the shuffle, so a busy owner
-costs nothing extra, and an event can be taken out of them again, so it is judged only by the
-owner's other events. An owner with little history leans on the whole population.
+of how often it made each choice of each habit. An event can be taken out of sums again, so it is
+judged only by the owner's other events. An owner with little history leans on the whole population.
+
+Events are shuffled once, by owner, and summed where they then lie. Those of a very busy owner stay
+spread out, and their sums are joined back to them.
 
 A surprise is the natural logarithm of how much likelier the owner's most usual behaviour is than
 this event's. Surprises add up, so a score of 9.2 means ten thousand times less likely.
@@ -11,20 +13,40 @@ this event's. Surprises add up, so a score of 9.2 means ten thousand times less
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import column, is_finite
-from cupel.operators.rows import drop_missing, first_per_key
-from cupel.operators.skew import enrich, find_hot_keys, lookup
-from cupel.sources.workspace import Workspace, materialize, scratch_space
+from cupel.operators.rows import drop_missing
+from cupel.operators.skew import enrich, find_hot_keys, shuffle_partitions
+from cupel.sources.tasks import bounded_tasks
+from cupel.sources.workspace import materialize
 
 # The population counts in each owner's profile as this many events.
 _PRIOR_EVENTS = 2.0
 # Of log amounts: about ten percent either way is never a surprise, even after identical payments.
 _LEAST_VARIANCE = 0.01
+_DIRECTIONS = ("_in", "_out")
+
+_AddTotals = Callable[[DataFrame, Sequence[str], Mapping[str, Column]], DataFrame]
+
+
+class _Choices(NamedTuple):
+    """What the population adds to an owner's tally of each choice of a habit, and the two greatest such ``priors``."""
+
+    priors: DataFrame
+    best: float
+    second: float
+
+
+class _Population(NamedTuple):
+    """The population's share in every profile: of the ``amounts`` by direction, and of the ``choices`` by habit."""
+
+    amounts: Mapping[str, Sequence[float]]
+    choices: Mapping[str, _Choices]
 
 
 def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[str]) -> DataFrame:
@@ -33,21 +55,16 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[st
     A habit's choices are whatever values its column holds, so one that is new to everyone is a great surprise; null
     is none. The sum is the ``anomaly_score``; ``main_reason`` names its greatest part, and is null if it is 0.
     """
-    value, size, keys = column(amount), F.col("_size"), [owner, *habits]
-    rows = materialize(events).withColumn("_size", F.when(is_finite(value), F.log1p(F.abs(value))))
-    moments = [size.isNotNull().cast("double"), size, size * size]
-    directions = {"_in": value > 0, "_out": value <= 0}
-    terms = {name: [F.when(applies, moment) for moment in moments] for name, applies in directions.items()}
-
-    with scratch_space(events.sparkSession, "habits") as scratch:
-        # Everything is worked out per combination of owner and choices, so that the events are joined only once.
-        cells = scratch.keep(rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_events"), *_sums(terms)))
-        profiles = lookup(cells.select(*map(column, keys)), _amount_profiles(cells, owner), [owner])
-        for habit in habits:
-            surprises = _habit_surprises(cells, owner, habit, scratch)
-            profiles = lookup(profiles, surprises, [owner, habit], hot=find_hot_keys(cells, [owner, habit]))
-        profiles = materialize(profiles)
-    scored = _judge_amount(lookup(rows, profiles, keys, match_nulls=True), value)
+    with bounded_tasks(events):
+        rows = materialize(events)
+        population, hot = _population(rows, amount, habits), find_hot_keys(rows, [owner])
+        tasks, is_busy = shuffle_partitions(rows.sparkSession), hot.holds([owner])
+        for habit, choices in population.choices.items():
+            rows = enrich(rows, choices.priors, [habit])
+        by_owner = (rows.where(~is_busy) if hot else rows).repartition(tasks, column(owner))
+        scored = _judge(by_owner, owner, amount, population, _totals_in_place)
+        if hot:
+            scored = scored.unionByName(_judge(rows.where(is_busy), owner, amount, population, _totals_by_join))
 
     reasons = ["amount", *habits]
     parts = [F.coalesce(column(f"{reason}_surprise"), F.lit(0.0)).alias(f"{reason}_surprise") for reason in reasons]
@@ -62,38 +79,75 @@ def score_events(events: DataFrame, owner: str, amount: str, habits: Sequence[st
     )
 
 
-def _amount_profiles(cells: DataFrame, owner: str) -> DataFrame:
-    """Per owner, ``_in`` and ``_out``: count, sum and sum of squares of log amounts, with the population's share."""
-    own = {name: [F.col(name)[place] for place in range(3)] for name in ("_in", "_out")}
-    leaning = {
-        name: F.array(*(mine + _PRIOR_EVENTS * total / max(totals[0], 1.0) for mine, total in zip(own[name], totals)))
-        for name, totals in cells.agg(*_sums(own)).first().asDict().items()
+def _size(value: Column) -> Column:
+    return F.when(is_finite(value), F.log1p(F.abs(value)))
+
+
+def _amount_sums(value: Column) -> dict[str, Column]:
+    """Per direction, the count, sum and sum of squares of log amounts, named by their power."""
+    size = F.col("_size")
+    moments = [size.isNotNull().cast("double"), size, size * size]
+    return {
+        f"{name}_{power}": F.sum(F.coalesce(F.when(applies, moment), F.lit(0.0)))
+        for name, applies in zip(_DIRECTIONS, [value > 0, value <= 0])
+        for power, moment in enumerate(moments)
+    }
+
+
+def _population(rows: DataFrame, amount: str, habits: Sequence[str]) -> _Population:
+    sums = [total.alias(name) for name, total in _amount_sums(column(amount)).items()]
+    totals = rows.withColumn("_size", _size(column(amount))).agg(*sums).fillna(0.0).first()
+    amounts = {
+        name: [_PRIOR_EVENTS * totals[f"{name}_{power}"] / max(totals[f"{name}_0"], 1.0) for power in range(3)]
+        for name in _DIRECTIONS
     }
-    return cells.groupBy(column(owner)).agg(*_sums(own)).withColumns(leaning)
+    return _Population(amounts, {habit: _choices(rows, habit) for habit in habits})
 
 
-def _habit_surprises(cells: DataFrame, owner: str, habit: str, scratch: Workspace) -> DataFrame:
-    """Per owner and choice, how the tally of the likeliest other choice compares with its own, less one event."""
-    counts = drop_missing(cells, [habit]).groupBy(column(owner).alias("owner"), column(habit).alias("choice"))
-    counts = counts.agg(F.sum("_events").alias("count"))
-    popular = scratch.keep(counts.groupBy("choice").agg((F.sum("count") + 1).alias("popularity")))
+def _choices(rows: DataFrame, habit: str) -> _Choices:
+    made = drop_missing(rows, [habit]).groupBy(column(habit).alias("choice"))
+    popular = materialize(made.agg((F.count("*") + 1).alias("popularity")))
     unit = _PRIOR_EVENTS / (popular.agg(F.sum("popularity")).first()[0] or 1)
     best, second, *_ = [unit * row.popularity for row in popular.orderBy(F.desc("popularity")).take(2)] + [0.0, 0.0]
-    prior, tally = unit * F.col("popularity"), F.col("tally")
-    tallies = scratch.keep(enrich(counts, popular, ["choice"]).withColumn("tally", F.col("count") + prior))
+    return _Choices(popular.select("choice", unit * F.col("popularity")).toDF(habit, f"_{habit}_prior"), best, second)
+
+
+def _totals_in_place(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Give each row the ``totals`` of its ``keys``, of which the first is the owner that the rows lie by."""
+    group, has_owner = Window.partitionBy(*map(column, keys)), column(keys[0]).isNotNull()
+    return rows.withColumns({name: F.when(has_owner, total.over(group)) for name, total in totals.items()})
 
-    two_highest = first_per_key(tallies, ["owner"], [tally.desc()], 2).groupBy("owner")
-    highest = two_highest.agg(F.sort_array(F.collect_list(tally), asc=False).alias("highest"))
-    among_own = F.get("highest", (tally == F.get("highest", 0)).cast("int"))
-    rival = F.greatest(among_own, F.when(prior == best, second).otherwise(best), tally - 1)
-    surprises = lookup(tallies, highest, ["owner"]).select("owner", "choice", F.log(rival / (tally - 1)))
-    return surprises.toDF(owner, habit, f"{habit}_surprise")
 
+def _totals_by_join(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """The same for owners who are too busy for one task."""
+    groups = rows.groupBy(*map(column, keys)).agg(*(total.alias(name) for name, total in totals.items()))
+    return enrich(rows, materialize(groups), keys)
 
-def _sums(terms: Mapping[str, Sequence[Column]]) -> list[Column]:
-    return [
-        F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in summed)).alias(name) for name, summed in terms.items()
-    ]
+
+def _judge(rows: DataFrame, owner: str, amount: str, population: _Population, add_totals: _AddTotals) -> DataFrame:
+    """Add the surprises. That at a choice compares the likeliest other's tally with its own, less one event."""
+    value, habits = column(amount), population.choices
+    for habit in habits:
+        rows = add_totals(rows, [owner, habit], {f"_{habit}_events": F.count("*")})
+    tallies = {habit: column(f"_{habit}_events") + column(f"_{habit}_prior") for habit in habits}
+
+    profile, runners_up, surprises = _amount_sums(value), {}, {}
+    for habit, (_, best, second) in habits.items():
+        tally, is_usual = tallies[habit], column(habit) == column(f"_{habit}_usual")
+        profile |= {f"_{habit}_usual": F.max_by(column(habit), tally), f"_{habit}_highest": F.max(tally)}
+        runners_up[f"_{habit}_next"] = F.max(F.when(~is_usual, tally))
+        among_own = F.when(is_usual, column(f"_{habit}_next")).otherwise(column(f"_{habit}_highest"))
+        rival = F.greatest(among_own, F.when(column(f"_{habit}_prior") == best, second).otherwise(best), tally - 1)
+        surprises[f"{habit}_surprise"] = F.log(rival / (tally - 1))
+    rows = add_totals(rows.withColumn("_size", _size(value)), [owner], profile)
+    if habits:
+        rows = add_totals(rows, [owner], runners_up)
+
+    leaning = {
+        name: F.array(*(F.col(f"{name}_{power}") + share for power, share in enumerate(shares)))
+        for name, shares in population.amounts.items()
+    }
+    return _judge_amount(rows.withColumns(surprises | leaning), value)
 
 
 def _judge_amount(profiled: DataFrame, value: Column) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cupel.learning.additive import fit_probability, fit_value, predict
 from cupel.learning.habits import score_events
 from cupel.learning.segments import segment
-from tests.support import frame
+from cupel.operators.skew import HOT_ROWS_SETTING
+from cupel.session import session_settings
+from tests.support import frame, rows_of, shuffles_of
 
 
 def predictions(spark, model, features):
@@ -76,3 +78,21 @@ def test_an_event_is_judged_by_its_own_owners_habits(spark, either_scale):
     assert first.usual_amount == pytest.approx(-10, abs=1)
     assert len(others) == len(rows) - 3
     assert all(0 <= row.anomaly_score < 2 for row in others)
+
+
+def test_scoring_shuffles_the_events_once(spark):
+    events = spark.range(6_000).selectExpr("id % 1999 AS owner", "double(id) AS amount", "id % 3 AS a", "id % 5 AS b")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffles_of(spark) as shuffles:
+        assert len(score_events(events, "owner", "amount", ["a", "b"]).collect()) == 6_000
+    assert 6_000 <= sum(rows for _, rows in shuffles) < 6_600
+
+
+def test_busy_owners_are_scored_like_any_other(spark):
+    chance = random.Random(3)
+    choices = [["busy", None] * 5 + list("abcde"), [None, 0.0, -5.0, -7.5, 12.0, 90.0, math.nan], [None, "card", "web"]]
+    rows = [(number, *map(chance.choice, choices)) for number in range(150)]
+    events = frame(spark, rows, "id int, owner string, amount double, channel string")
+    together = rows_of(score_events(events, "owner", "amount", ["channel"]))
+    with session_settings(spark, {HOT_ROWS_SETTING: 20}):
+        spread = rows_of(score_events(events, "owner", "amount", ["channel"]))
+    assert spread == [pytest.approx(row, nan_ok=True) for row in together]
