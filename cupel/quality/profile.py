@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cupel.functions import column, date_in_format, shape_of
 from cupel.operators.frequent import frequent_values, merge_group
 from cupel.sources.literals import literal_rows
+from cupel.sources.tasks import settle
 
 # A leading zero marks a code rather than a number, and 18 digits always fit a bigint.
 _NUMBER = r"\A-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?\z"
@@ -23,7 +24,10 @@ _HLL_BITS = 14
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts of null, blank, padded, non-ASCII and distinct values, and the greatest length."""
+    """Counts of null, blank, padded, non-ASCII and distinct values, and the greatest length.
+
+    They are counted at once, since tasks hold distinct values in memory and so must be sized by the tables.
+    """
     value = F.col("value")
     is_blank = F.trim(value) == ""
     counted = {
@@ -36,7 +40,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = {name: F.sum(F.when(condition, F.col("count"))) for name, condition in counted.items()}
     distinct = _cells(tables).groupBy("column_no", "value").count()
     counts["distinct_count"] = F.count(value)
-    return _per_column(tables, distinct, counts, max_length=F.max(F.length(value)))
+    return settle(_per_column(tables, distinct, counts, max_length=F.max(F.length(value))))
 
 
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from cupel.functions import parse_number
 from cupel.quality import csv_files, formats, integrity, profile
 from cupel.quality.drift import measure_drift
 from cupel.quality.quarantine import RoutedFolder, screen
-from tests.support import evaluate, frame, rows_of
+from tests.support import evaluate, frame, rows_of, shuffles_of
 
 LINES = "file_name string, line_id int, line_text string"
 
@@ -23,6 +23,14 @@ def test_the_profile_reports_columns_without_values_too(spark):
     ]
 
 
+def test_a_larger_table_is_profiled_in_more_tasks_not_larger_ones(spark, workspace, tiny_tasks):
+    for count in (4_000, 12_000):
+        rows = workspace.keep(spark.range(count).select(F.md5(F.col("id").cast("string")).alias("code")))
+        with shuffles_of(spark) as shuffles:
+            assert profile.profile_columns({"t": rows}).first().distinct_count == count
+        assert max(values / tasks for tasks, values in shuffles) < 700
+
+
 def test_suggested_types_keep_leading_zeros(spark):
     rows = [("007", " 1", "1.5", "2024-02-29"), ("008", "-2", "2", "2023-02-29"), ("9", "x", "", "2024-01-01")]
     suggested = profile.suggest_types({"t": frame(spark, rows, "code string, n string, x string, day string")})
