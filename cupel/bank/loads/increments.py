@@ -25,6 +25,7 @@ from cupel.bank.feeds import (
     read_table,
 )
 from cupel.bank.loads.landing import TIME_AND_BATCH, parquet_export
+from cupel.bank.standards import COMPRESSION
 from cupel.operators.changes import compare_versions
 from cupel.operators.history import versions
 from cupel.plans.bronze import BATCH_ID, Batch, BronzeAsset
@@ -43,7 +44,8 @@ CHANGE_ORDER = ["changed_at", DELETED, "record_id"]
 
 def corrected_postings(name: str) -> KeyedTable:
     """A table of transactions in which a row with other values replaces the stored one but keeps its key."""
-    return KeyedTable(name, ["txn_id"], compare=POSTING_VALUES, preserve=["txn_sk"], unique_deliveries=True)
+    matching = {"compare": POSTING_VALUES, "preserve": ["txn_sk"], "unique_deliveries": True}
+    return KeyedTable(name, ["txn_id"], compression=COMPRESSION, **matching)
 
 
 def accounts_table(name: str, order: Sequence[str], deleted_flag: str | None = None) -> KeyedTable:

@@ -23,13 +23,14 @@ from cupel.bank.feeds import (
 from cupel.bank.loads.increments import ACCOUNT_KEY_RULE, ACCOUNT_VALUES, DELETED, accounts_table, corrected_postings
 from cupel.bank.loads.landing import TIME_AND_BATCH
 from cupel.bank.reports.summaries import MONEY, booked_cents
-from cupel.bank.standards import PUBLICATION_CHECKS
+from cupel.bank.standards import COMPRESSION, PUBLICATION_CHECKS
 from cupel.operators.skew import attach
 from cupel.plans.bronze import BATCH_ID, Batch
 from cupel.quality.gate import Candidate, publish_if_sound
 from cupel.sources.batches import BatchedTable
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.summaries import REFRESH_ACTION, Summary
+from cupel.sources.tasks import bounded_tasks
 from cupel.sources.workspace import Workspace
 
 
@@ -51,10 +52,10 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, workspace: W
     workspace = workspace or Workspace.create(spark, "summary")
     groups = {"account_id": F.col("account_id"), "month_start": F.trunc("txn_timestamp", "month")}
     sums = {"net_amount": booked_cents().cast(MONEY)}
-    summary = Summary(workspace.table("account_months"), groups, sums, count_name="txn_count")
+    summary = Summary(workspace.table("account_months"), groups, sums, count_name="txn_count", compression=COMPRESSION)
     silver = corrected_postings(workspace.table("summarized_transactions"))
     for load, delivery in enumerate([TRANSACTIONS.silver(spark, data_dir), next_postings(spark, data_dir)]):
-        with silver.merging(delivery, update=load > 0) as changes:
+        with bounded_tasks(delivery), silver.merging(delivery, update=load > 0) as changes:
             refreshed = summary.refresh(changes, load)
     remaining = attach(summary.read(spark), refreshed, list(groups), match_nulls=True).fillna({REFRESH_ACTION: "kept"})
     return remaining.unionByName(refreshed.where(F.col(REFRESH_ACTION) == "deleted"), allowMissingColumns=True)

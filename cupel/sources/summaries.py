@@ -30,6 +30,7 @@ class Summary:
     groups: Mapping[str, Column]
     sums: Mapping[str, Column]
     count_name: str = "row_count"
+    compression: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The groups and their figures."""
@@ -59,7 +60,8 @@ class Summary:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.name, [_GROUP], sequence_by=[_LOAD], deleted_flag=_IS_EMPTY, unique_deliveries=True)
+        matching = {"sequence_by": [_LOAD], "deleted_flag": _IS_EMPTY, "unique_deliveries": True}
+        return KeyedTable(self.name, [_GROUP], compression=self.compression, **matching)
 
     @property
     def _figures(self) -> list[str]:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import KeyedTable, run_pipeline
-from cupel.bank.feeds import ACCOUNT_UPDATES, ACCOUNTS, TRANSACTIONS, read_table
+from cupel.bank.feeds import ACCOUNT_UPDATES, ACCOUNTS, NEXT_TRANSACTIONS, TRANSACTIONS, read_table
 from cupel.bank.loads import increments, upkeep
 from cupel.bank.loads.medallion import daily_config
 from cupel.bank.loads.quarantine import transactions_quarantine, transactions_quarantine_retry
@@ -20,7 +20,7 @@ from cupel.bank.loads.streams import ACCOUNT_SCHEMA, POSTING_SCHEMA, UPDATE_SCHE
 from cupel.bank.statements import statement_for
 from cupel.quality.gate import Candidate, publish_if_sound
 from cupel.quality.quarantine import RoutedFolder
-from tests.support import add_parquet_file, assert_matches_sql, frame, rows_of, write_files
+from tests.support import add_parquet_file, assert_matches_sql, frame, rows_of, shuffles_of, write_files
 
 
 def files_of(spark, table):
@@ -148,6 +148,18 @@ def test_a_summary_survives_a_stop_between_its_refresh_and_the_merge(spark, awkw
     assert files_of(spark, summary) == written
 
 
+def test_a_summarized_ledger_is_shuffled_once_and_stored_compactly(spark, workspace, tmp_path):
+    postings = [(f"T{number}", "A1", "2024-03-05 10:00:00", "1.50", "cr", "web") for number in range(2_000)]
+    add_parquet_file(tmp_path / f"{TRANSACTIONS.table}.parquet", postings[1:], POSTING_SCHEMA)
+    add_parquet_file(tmp_path / f"{NEXT_TRANSACTIONS}.parquet", postings[:2], POSTING_SCHEMA)
+    with shuffles_of(spark) as shuffles:
+        (month,) = upkeep.summary_incremental_refresh(spark, str(tmp_path), workspace).collect()
+    assert month[2:] == (2_000, 3_000, "updated")
+    assert 2_000 <= sum(rows for _, rows in shuffles) < 2_200
+    for table in ("account_months", "summarized_transactions"):
+        assert {path.split(".")[-2] for path in files_of(spark, workspace.table(table))} == {"zstd"}
+
+
 def test_a_refused_candidate_leaves_the_published_version_and_stops_no_other(spark, workspace):
     def publish(rows, nulls):
         candidate = spark.range(rows).withColumn("value", F.when(F.col("id") >= nulls, "x"))
