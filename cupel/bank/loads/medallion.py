@@ -22,6 +22,7 @@ from cupel.plans.erasure import erase
 from cupel.plans.pipeline import run_pipeline
 from cupel.plans.report import measure_outputs
 from cupel.sources.files import DOUBLED_QUOTES
+from cupel.sources.tasks import settle
 from cupel.sources.workspace import Workspace, checkpoint
 
 logger = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def daily_config(landing: str, workspace: Workspace, feeds: Sequence[Feed] = FEE
 def load_all_feeds(spark: SparkSession, config: Settings, journal: str | None = None) -> DataFrame:
     """Run ``config``, and report the rows and distinct ids that each asset left in storage."""
     run_pipeline(spark, config, journal)
-    return measure_outputs(spark, config).drop("is_written")
+    return settle(measure_outputs(spark, config).drop("is_written"))
 
 
 def load_with_restarts(spark: SparkSession, releases: Iterable[Settings], journal: str) -> DataFrame:

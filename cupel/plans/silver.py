@@ -15,6 +15,7 @@ from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.tables import save_table, table_details
+from cupel.sources.tasks import bounded_tasks
 
 # Columns that have one type in every silver table, whatever a delivery made of them.
 DEFAULT_PINNED_TYPES = {"day_raw": "date"}
@@ -99,7 +100,8 @@ class SilverAsset:
         elif self.write_mode == "insert_new":
             self.keyed.insert_new(cleaned)
         else:
-            self._save(cleaned, self.write_mode)
+            with bounded_tasks(rows):
+                self._save(cleaned, self.write_mode)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all that the table holds by ``rows``, as they are."""

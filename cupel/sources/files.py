@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import ConfigError
+from cupel.sources.tasks import BYTES_PER_TASK
 
 FILE_FORMATS = ("csv", "parquet")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 # Reader options for CSV that doubles a quote inside a field. Without the second, quoted NUL characters are lost.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A row group is the least that a task can read.
+SMALL_ROW_GROUPS = {"parquet.block.size": BYTES_PER_TASK // 2}
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), compression: str | None = None
 ) -> None:
     """Write ``df`` to a Parquet folder under one of Spark's save modes, by default with the session's codec."""
-    df.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=compression)
+    writer = df.write.options(**SMALL_ROW_GROUPS)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=compression)
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:

@@ -10,7 +10,7 @@ from cupel.errors import ConfigError
 from cupel.plans.bronze import Batch, BronzeAsset
 from cupel.plans.silver import KEYED_MODES, SilverAsset
 from cupel.session import session_settings
-from cupel.sources.files import FileSource, read_if_written
+from cupel.sources.files import SMALL_ROW_GROUPS, FileSource, read_if_written
 from cupel.sources.tasks import small_splits
 from cupel.streaming.pace import Pace
 
@@ -42,7 +42,7 @@ def stream_bronze(spark: SparkSession, asset: BronzeAsset, pace: Pace) -> Stream
     require_replayable(asset)
     schema = asset.source.schema(spark, as_text=asset.column_types)
     rows = asset.transform(asset.source.stream(spark, schema, pace.files_per_batch), Batch())
-    writer = rows.writeStream.format("parquet").option("path", asset.target)
+    writer = rows.writeStream.format("parquet").options(path=asset.target, **SMALL_ROW_GROUPS)
     if asset.compression:
         writer = writer.option("compression", asset.compression)
     return pace.start(writer.partitionBy(*asset.partition_by) if asset.partition_by else writer)
