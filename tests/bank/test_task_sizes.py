@@ -28,3 +28,13 @@ def test_a_run_cleans_and_counts_in_small_tasks(spark, workspace, landing):
         report = medallion.load_all_feeds(spark, medallion.daily_config(landing, workspace, [TRANSACTIONS]))
         assert rows_of(report.select("row_count", "id_count")) == [(POSTINGS, POSTINGS)] * 2
     assert_tasks_are_small(shuffles)
+
+
+def test_a_restart_cleans_in_small_tasks(spark, workspace, landing):
+    releases = [medallion.daily_config(landing, workspace, [TRANSACTIONS]) for _ in range(2)]
+    demand = {"order": 0, "schema_validation": {"required_columns": ["branch_code"]}}
+    releases[0]["assets"]["silver"][0]["transformations"].append(demand)
+    with shuffles_of(spark) as shuffles:
+        report = medallion.load_with_restarts(spark, releases, workspace.path("journal"))
+    assert rows_of(report.where("layer = 'silver'").select("attempt", "row_count")) == [(1, None), (2, POSTINGS)]
+    assert_tasks_are_small(shuffles)
