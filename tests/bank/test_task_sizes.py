@@ -38,3 +38,11 @@ def test_a_restart_cleans_in_small_tasks(spark, workspace, landing):
         report = medallion.load_with_restarts(spark, releases, workspace.path("journal"))
     assert rows_of(report.where("layer = 'silver'").select("attempt", "row_count")) == [(1, None), (2, POSTINGS)]
     assert_tasks_are_small(shuffles)
+
+
+def test_one_feed_is_cleaned_in_small_tasks_and_the_session_keeps_its_settings(spark, workspace, landing):
+    settings = spark.conf.getAll
+    with shuffles_of(spark) as shuffles:
+        assert medallion.load_feed(TRANSACTIONS, landing, workspace).count() == POSTINGS
+    assert_tasks_are_small(shuffles)
+    assert spark.conf.getAll == settings
