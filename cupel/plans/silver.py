@@ -15,7 +15,7 @@ from cupel.plans.config import Settings, configure, require_types
 from cupel.sources.files import SAVE_MODES
 from cupel.sources.keyed import KeyedTable
 from cupel.sources.tables import save_table, table_details
-from cupel.sources.tasks import bounded_tasks
+from cupel.sources.tasks import counted_tasks
 
 # Columns that have one type in every silver table, whatever a delivery made of them.
 DEFAULT_PINNED_TYPES = {"day_raw": "date"}
@@ -100,7 +100,7 @@ class SilverAsset:
         elif self.write_mode == "insert_new":
             self.keyed.insert_new(cleaned)
         else:
-            with bounded_tasks(rows):
+            with counted_tasks(rows):
                 self._save(cleaned, self.write_mode)
 
     def rewrite(self, rows: DataFrame) -> None:

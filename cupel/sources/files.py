@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import ConfigError
-from cupel.sources.tasks import BYTES_PER_TASK
+from cupel.sources.tasks import BYTES_PER_TASK, rows_per_file
 
 FILE_FORMATS = ("csv", "parquet")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -87,7 +87,7 @@ def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), compression: str | None = None
 ) -> None:
     """Write ``df`` to a Parquet folder under one of Spark's save modes, by default with the session's codec."""
-    writer = df.write.options(**SMALL_ROW_GROUPS)
+    writer = df.write.options(maxRecordsPerFile=rows_per_file(df.sparkSession), **SMALL_ROW_GROUPS)
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=compression)
 
 

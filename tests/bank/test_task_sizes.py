@@ -6,7 +6,7 @@ import pytest
 
 from cupel.bank.feeds import TRANSACTIONS
 from cupel.bank.loads import medallion
-from tests.support import rows_of, shuffles_of, write_files
+from tests.support import rows_of, shuffled_per_task, shuffles_of, write_files
 
 POSTINGS = 12_000
 
@@ -19,6 +19,11 @@ def landing(tmp_path, tiny_tasks):
     return str(tmp_path)
 
 
+def fees(numbers):
+    """Ledger lines that differ only in a running id, and so take a few bytes each in Parquet."""
+    return [f"T{number:012},A1,2024-03-31 23:00:00,-2.50,db,branch" for number in numbers]
+
+
 def assert_tasks_are_small(shuffles):
     assert max(rows / tasks for tasks, rows in shuffles) < POSTINGS / 12
 
@@ -40,6 +45,17 @@ def test_a_restart_cleans_in_small_tasks(spark, workspace, landing):
     assert_tasks_are_small(shuffles)
 
 
+def test_a_restart_cleans_a_well_compressed_ledger_in_small_tasks(spark, workspace, tmp_path, task_rows):
+    write_files(tmp_path / TRANSACTIONS.name, {"ledger.csv": [",".join(TRANSACTIONS.columns), *fees(range(POSTINGS))]})
+    releases = [medallion.daily_config(str(tmp_path), workspace, [TRANSACTIONS]) for _ in range(2)]
+    demand = {"order": 0, "schema_validation": {"required_columns": ["branch_code"]}}
+    releases[0]["assets"]["silver"][0]["transformations"].append(demand)
+    with shuffled_per_task(spark) as shuffled:
+        report = medallion.load_with_restarts(spark, releases, workspace.path("journal"))
+    assert rows_of(report.where("layer = 'silver'").select("attempt", "row_count")) == [(1, None), (2, POSTINGS)]
+    assert max(shuffled) < 1.5 * task_rows
+
+
 def test_one_feed_is_cleaned_in_small_tasks_and_the_session_keeps_its_settings(spark, workspace, landing):
     settings = spark.conf.getAll
     with shuffles_of(spark) as shuffles:

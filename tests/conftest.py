@@ -66,6 +66,14 @@ def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(tasks, "BYTES_PER_TASK", 16 << 10)
 
 
+@pytest.fixture
+def task_rows(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[int]:
+    """Makes a few hundred rows a task's worth, and keeps Spark from merging partitions just for being that small."""
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 500)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        yield tasks.ROWS_PER_TASK
+
+
 @pytest.fixture
 def checked_writes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
     """Checks the plan of every frame that is written or checkpointed, since a job's result often only reads a table."""

@@ -86,22 +86,41 @@ def largest_task_share(df: DataFrame) -> float:
 
 
 @contextmanager
-def shuffles_of(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
-    """Once the block has ended, the tasks and rows of each of its stages that read a shuffle. None are coalesced."""
+def _stages_of(spark: SparkSession) -> Iterator[list]:
+    """Once the block has ended, Spark's record of each of its stages."""
     context, tag, found = spark.sparkContext, unique_name("watched"), []
     context.addJobTag(tag)
     try:
-        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-            yield found
+        yield found
     finally:
         context.removeJobTag(tag)
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
     ids = {number for job in engine.statusTracker().getJobIdsForTag(tag) for number in tracker.getJobInfo(job).stageIds}
-    stages = map(engine.statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids)))
+    found += map(engine.statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids)))
+
+
+@contextmanager
+def shuffles_of(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Once the block has ended, the tasks and rows of each of its stages that read a shuffle. None are coalesced."""
+    found = []
+    with _stages_of(spark) as stages, session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield found
     found += [(stage.numTasks(), stage.shuffleReadRecords()) for stage in stages if stage.shuffleReadRecords()]
 
 
+@contextmanager
+def shuffled_per_task(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, how many rows each of its tasks read from a shuffle, and how many it wrote to one."""
+    found, store = [], spark.sparkContext._jsc.sc().statusStore()
+    with _stages_of(spark) as stages:
+        yield found
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for metrics in (tasks.apply(index).taskMetrics().get() for index in range(tasks.size())):
+            found += [metrics.shuffleReadMetrics().recordsRead(), metrics.shuffleWriteMetrics().recordsWritten()]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with each Parquet table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
