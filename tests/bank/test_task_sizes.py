@@ -62,3 +62,18 @@ def test_one_feed_is_cleaned_in_small_tasks_and_the_session_keeps_its_settings(s
         assert medallion.load_feed(TRANSACTIONS, landing, workspace).count() == POSTINGS
     assert_tasks_are_small(shuffles)
     assert spark.conf.getAll == settings
+
+
+def test_one_feed_is_cleaned_in_small_tasks_where_only_part_of_it_compresses(spark, workspace, tmp_path, task_rows):
+    header, ids = ",".join(TRANSACTIONS.columns), range(POSTINGS)
+    noises = (hashlib.shake_128(str(number).encode()).hexdigest(200) for number in ids)
+    varied = [f"V{number},A1,2024-03-05 10:00:00,1.50,cr,{noise}" for number, noise in enumerate(noises)]
+    files = {"varied.csv": [header, *varied], "fees.csv": [header, *fees(ids)], "again.csv": [header, *fees(ids[::7])]}
+    write_files(tmp_path / TRANSACTIONS.name, files)
+    settings = spark.conf.getAll
+    with shuffled_per_task(spark) as shuffled:
+        silver = medallion.load_feed(TRANSACTIONS, str(tmp_path), workspace)
+    expected = [(f"T{number:012}", -2.5) for number in ids] + [(f"V{number}", 1.5) for number in ids]
+    assert rows_of(silver.select("txn_id", "amount")) == sorted(expected)
+    assert max(shuffled) < 1.5 * task_rows
+    assert spark.conf.getAll == settings
