@@ -23,7 +23,7 @@ from cupel.operators.schema import require_columns, require_schema
 from cupel.session import session_settings
 from cupel.sources.folders import Contents, measure, names_in, read_note, write_note
 from cupel.sources.tables import empty_partition, table_details
-from cupel.sources.tasks import PARTITIONS_SETTING, small_splits, tasks_for
+from cupel.sources.tasks import enough_partitions, small_splits, tasks_for
 from cupel.sources.workspace import checkpoint
 
 MERGE_ACTION, PREVIOUS = "merge_action", "previous"
@@ -292,7 +292,7 @@ def _generations(storage: _Storage) -> dict[int, Contents]:
 def _by_shard(storage: _Storage) -> AbstractContextManager[None]:
     """A block in which a shuffle by the keys, such as a delivery's deduplication, already deals rows to shards."""
     spark = storage.versions.sparkSession
-    return session_settings(spark, small_splits(spark) | {PARTITIONS_SETTING: storage.shards})
+    return session_settings(spark, small_splits(spark) | enough_partitions(spark, storage.shards))
 
 
 def _default_shards(delivery: DataFrame) -> int:

@@ -6,9 +6,15 @@ import pytest
 
 from cupel.bank.feeds import TRANSACTIONS
 from cupel.bank.loads import medallion
+from cupel.session import session_settings
 from tests.support import rows_of, shuffled_per_task, shuffles_of, write_files
 
 POSTINGS = 12_000
+FEW_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 2,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256m",
+    "spark.sql.files.maxPartitionNum": 2,
+}
 
 
 @pytest.fixture
@@ -77,3 +83,24 @@ def test_one_feed_is_cleaned_in_small_tasks_where_only_part_of_it_compresses(spa
     assert rows_of(silver.select("txn_id", "amount")) == sorted(expected)
     assert max(shuffled) < 1.5 * task_rows
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("setting", FEW_TASKS)
+def test_one_feed_is_cleaned_in_small_tasks_in_a_session_set_for_few(spark, workspace, tmp_path, task_rows, setting):
+    header, ids = ",".join(TRANSACTIONS.columns), range(POSTINGS)
+    write_files(tmp_path / TRANSACTIONS.name, {"ledger.csv": [header, *fees(ids), *fees(ids[::7])]})
+    with session_settings(spark, {setting: FEW_TASKS[setting]}):
+        settings = spark.conf.getAll
+        with shuffled_per_task(spark) as shuffled:
+            silver = medallion.load_feed(TRANSACTIONS, str(tmp_path), workspace)
+        assert spark.conf.getAll == settings
+    assert rows_of(silver.select("txn_id", "amount")) == [(f"T{number:012}", -2.5) for number in ids]
+    assert max(shuffled) < 1.5 * task_rows
+
+
+def test_a_run_cleans_and_counts_in_small_tasks_in_a_session_set_for_few(spark, workspace, landing):
+    with session_settings(spark, FEW_TASKS | {"spark.sql.files.maxRecordsPerFile": 250}):
+        with shuffled_per_task(spark) as shuffled:
+            report = medallion.load_all_feeds(spark, medallion.daily_config(landing, workspace, [TRANSACTIONS]))
+    assert rows_of(report.select("row_count", "id_count")) == [(POSTINGS, POSTINGS)] * 2
+    assert max(shuffled) < POSTINGS / 12
